@@ -10,18 +10,30 @@ from pyspark.sql import DataFrame
 
 _ROOT = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_AREAS = (
+    "plans.profiling",
+    "plans.cleaning",
+    "plans.modelling",
+    "plans.validation",
+    "plans.loading",
+    "plans.measures",
+    "plans.dashboard",
+    "plans.analysis",
+    "plans.incremental",
+    "streaming",
+    "plans.learning",
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``queries`` modules. Each takes a session and a data folder."""
-    found = {}
-    for path in sorted(_ROOT.rglob("queries.py")):
-        module = import_module(".".join(path.relative_to(_ROOT.parent).with_suffix("").parts))
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__:
-                if not name.startswith("_"):
-                    found[name] = member
-    return found
+    modules = [import_module(f"starlens.{area}.queries") for area in _AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def sql_files() -> dict[str, Path]:

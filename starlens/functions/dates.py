@@ -55,7 +55,8 @@ def month_index(name: str) -> Column:
 
 def enclosing_periods(name: str) -> Column:
     """Three rows of ``period_type`` and ``period_start``: a date's year, quarter and month."""
-    periods = ", ".join(f"'{unit}', trunc({name}, '{unit}')" for unit in ("year", "quarter", "month"))
+    units = ("year", "quarter", "month")
+    periods = ", ".join(f"'{unit}', trunc({name}, '{unit}')" for unit in units)
     return F.expr(f"stack(3, {periods}) AS (period_type, period_start)")
 
 

@@ -1,4 +1,4 @@
-"""Strict parsing of text that must be exactly one JSON array of objects."""
+"""Strict parsing of a named text column that must hold exactly one JSON array of objects."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ _STANDARD_JSON = {
 _SEAL = "_seal"
 
 
-def _parse(text: Column, element_type: str) -> Column:
+def _parse(text: str, element_type: str) -> Column:
     """The array's elements, or null unless the whole text is one array of objects.
 
     ``from_json`` alone accepts a lone object and ignores whatever follows the first value. So
@@ -40,7 +40,7 @@ def _parse(text: Column, element_type: str) -> Column:
     return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), unseal)[0]
 
 
-def parse_records(text: Column, field_names: list[str]) -> Column:
+def parse_records(text: str, field_names: list[str]) -> Column:
     """The objects as structs of the given fields, all read as text; null for invalid JSON.
 
     Reading values as text keeps one value of the wrong type from spoiling its whole file.
@@ -49,11 +49,11 @@ def parse_records(text: Column, field_names: list[str]) -> Column:
     return _parse(text, f"struct<{fields}>")
 
 
-def count_records(text: Column) -> Column:
+def count_records(text: str) -> Column:
     """The number of objects; null for invalid JSON. The cheapest check, as it keeps no values."""
     return F.array_size(parse_records(text, []))
 
 
-def record_field_names(text: Column) -> Column:
+def record_field_names(text: str) -> Column:
     """The field names of each object; null for invalid JSON."""
     return F.transform(_parse(text, "map<string,string>"), F.map_keys)

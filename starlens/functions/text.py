@@ -28,6 +28,11 @@ def row_hash(names: Sequence[str]) -> str:
     return f"xxhash64({marked})"
 
 
+def row_digest(names: Sequence[str]) -> Column:
+    """32 bytes (SHA-256) that stand for the columns' values wherever whole rows cost too much."""
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(map(quoted, names))})), 256))")
+
+
 def trimmed(name: str) -> Column:
     """The named column without leading and trailing padding.
 

@@ -47,7 +47,8 @@ def flag_nonpositive(rows: DataFrame, column: str, flag: str) -> DataFrame:
 
 def fill_unknown(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls with ``Unknown`` in those of the columns that exist. Empty text stays."""
-    return rows.fillna(UNKNOWN, [name for name in columns if name in rows.columns])
+    present = [name for name in columns if name in rows.columns]
+    return rows.fillna(UNKNOWN, present) if present else rows
 
 
 def standardize_types(

@@ -37,7 +37,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, "max_by")
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
     position = ", ".join(map(quoted, order))
     return (

@@ -2,38 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.text import quoted
+from starlens.sources.workspace import checkpoint
 
 _SAMPLE_FRACTION = 0.01
-# A key is hot once it would fill this much of an average shuffle partition by itself.
-_HOT_PARTITION_SHARE = 0.5
+# A hot key is cut into pieces of which this many fill an average shuffle partition.
+_PIECES_PER_PARTITION = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.numShufflePartitions()
-
-
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that are too frequent for one task.
-
-    They are estimated from a sample. That affects only how work is spread, never a result.
-    """
-    most = int(_shuffle_partitions(rows) / _HOT_PARTITION_SHARE)
-    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key).count()
-    largest = counts.orderBy(F.desc("count")).limit(most + 1).collect()
-    sampled = max((count for _, count in largest), default=0)
-    return [value for value, count in largest if value is not None and count * most >= sampled]
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -50,24 +35,36 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, key, "left")
 
-    salts = _shuffle_partitions(rows)
-    is_hot = F.col(key).isin(find_hot_keys(rows if sample_from is None else sample_from, key))
-    row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(table.withColumn("_salt", F.explode(table_salts)), [key, "_salt"], "left")
-        .drop("_salt")
-    )
+    hot_keys = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, key))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_groups(side, hot_keys, [key], "left").withColumn("_salt", salt).drop("_pieces")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that are worth cutting up, each with ``_pieces`` in proportion to its rows.
+
+    The pieces add up to a fixed multiple of the shuffle partitions, which bounds this table. It
+    comes from a sample, so it is checkpointed: both sides of a join must see the same one.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = (share * partitions * _PIECES_PER_PARTITION).cast("int")
+    return checkpoint(counts.select(key, pieces.alias("_pieces")).where("_pieces > 1"))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_group = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same_group), how).drop(
-        *renamed.values()
-    )
+    same_group = " AND ".join(f"{quoted(key)} <=> {quoted(renamed[key])}" for key in keys)
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(same_group), how)
+    return joined.drop(*renamed.values())
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -71,7 +71,11 @@ def dense_rank(rows: DataFrame, value: str, within: Sequence[str], name: str) ->
     # Only the first group of a slice can have begun earlier: at most one row per slice remains.
     offsets = (
         ranked.groupBy(*piece)
-        .agg(F.max("_rank").alias("ranks"), F.max(value).alias("highest"), F.min(value).alias("lowest"))
+        .agg(
+            F.max("_rank").alias("ranks"),
+            F.max(value).alias("highest"),
+            F.min(value).alias("lowest"),
+        )
         .withColumn("step", F.lag("ranks").over(by_slice) - continues_tie)
         .select(*piece, F.sum("step").over(by_slice).alias("_offset"))
         .where("_offset > 0")

@@ -7,6 +7,12 @@ from starlens.functions.money import or_zero, ratio, total
 from starlens.operators.ordering import running_total
 from starlens.star import Star
 
+# What a product that sold in both years contributes to the change.
+_EFFECTS = {
+    "volume_effect": "(units_after - units_before) * price_before",
+    "price_effect": "(price_after - price_before) * units_after",
+}
+
 
 def explain_growth(star: Star, year: int) -> DataFrame:
     """Split each brand's change from the year before into new, lost, volume and price effects.
@@ -39,8 +45,7 @@ def explain_growth(star: Star, year: int) -> DataFrame:
             or_zero(total("sales_after")).alias(f"sales_{year}"),
             or_zero(total("sales_after", F.isnull("sales_before"))).alias("new_sales"),
             or_zero(total("sales_before", F.isnull("sales_after"))).alias("lost_sales"),
-            F.expr("coalesce(sum((units_after - units_before) * price_before), 0) AS volume_effect"),
-            F.expr("coalesce(sum((price_after - price_before) * units_after), 0) AS price_effect"),
+            *(F.expr(f"coalesce(sum({effect}), 0) AS {name}") for name, effect in _EFFECTS.items()),
         )
     )
 

@@ -18,7 +18,7 @@ _FORECAST_METRICS = {**_INTAKE, "kept": "count(*)", "flagged": "count_if(needs_r
 
 
 def reconcile_rows(tidied_sales: DataFrame, tidied_forecast: DataFrame) -> DataFrame:
-    """A ``row_count`` per ``dataset`` and ``metric``, from the tidied distinct rows of both exports.
+    """A ``row_count`` per ``dataset`` and ``metric``, from both exports' tidied distinct rows.
 
     Rows read always equal duplicates plus rejects plus rows kept.
     """

@@ -91,4 +91,5 @@ def rejected_rows(export: DataFrame) -> DataFrame:
 
 def check_color(export: DataFrame) -> RedundancyCheck:
     """The distinct, trimmed rows, without ``color`` if it only ever repeats the subcategory."""
-    return drop_redundant_column(checkpoint(trim_text(distinct_rows(export))), "color", "subcategory")
+    rows = checkpoint(trim_text(distinct_rows(export)))
+    return drop_redundant_column(rows, "color", "subcategory")

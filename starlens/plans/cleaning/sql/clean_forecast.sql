@@ -1,7 +1,7 @@
 -- uses: padding
 WITH kept AS (
     SELECT min(source_order) AS source_order, country_region, brand,
-           nullif(forecast, 'NaN') AS amount, forecast_year
+           if(isnan(forecast), NULL, forecast) AS amount, forecast_year
     FROM forecast_export
     GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 SELECT min(source_order) AS source_order,
        * EXCLUDE (source_order, quantity, net_price),
-       nullif(quantity, 'NaN') AS quantity,
-       nullif(net_price, 'NaN') AS net_price,
+       if(isnan(quantity), NULL, quantity) AS quantity,
+       if(isnan(net_price), NULL, net_price) AS net_price,
        count(*) AS copies
 FROM sales_export
 GROUP BY ALL

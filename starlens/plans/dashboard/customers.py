@@ -69,9 +69,9 @@ def purchase_history(star: Star, customer_keys: Sequence[int]) -> DataFrame:
     """
     described = ["calendar_date", "product_name", "brand", "category"]
     lines = star.where(F.col("customer_key").isin(list(customer_keys))).lines(*described)
-    return number_rows(lines, [F.asc_nulls_last("calendar_date"), "sales_key"], "line_number").select(
-        "sales_key", "customer_key", "line_number", *described, "quantity", "net_price", "sales_amount"
-    )
+    numbered = number_rows(lines, [F.asc_nulls_last("calendar_date"), "sales_key"], "line_number")
+    amounts = ["quantity", "net_price", "sales_amount"]
+    return numbered.select("sales_key", "customer_key", "line_number", *described, *amounts)
 
 
 def _by_spend() -> list[Column]:

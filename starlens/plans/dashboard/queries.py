@@ -42,6 +42,16 @@ def kpi_summary(spark: SparkSession, folder: str, year: int = REPORTING_YEAR) ->
     return cards.kpi_grid(read_star(spark, folder), year)
 
 
+def sliced_kpis(
+    spark: SparkSession,
+    folder: str,
+    slicers: Slicers = DEFAULT_SELECTION,
+    year: int = REPORTING_YEAR,
+) -> DataFrame:
+    """The five headline figures under any selection, states and several values included."""
+    return cards.kpi_cards(read_star(spark, folder), year, slicers)
+
+
 def sales_trend(spark: SparkSession, folder: str, slicers: Slicers | None = None) -> DataFrame:
     """Sales by year, quarter, month and day, for drilling down."""
     return charts.drill_down_trend(read_star(spark, folder), slicers)

@@ -44,7 +44,7 @@ def refresh_dashboard(spark: SparkSession, model: str, output: str, year: int) -
 
     The model's files are listed once, so all visuals show the same state of it.
     """
-    published = publish_parquet(output, dashboard_tables(read_star(spark, model), year))
+    published = publish_parquet(output, dashboard_tables(read_star(spark, model).pinned(), year))
     controls = []
     for visual, table in published.items():
         summed = _CONTROL_COLUMNS.get(visual, "sales").format(year=year)

@@ -1,17 +1,18 @@
 """Load overlapping JSON deliveries into one sales table, never loading a line twice.
 
-The store holds ``sales_lines``, the outcome of all ``deliveries``, and ``seen_records``: every
-distinct raw record so far, since without a transaction key only a whole record identifies a line.
+The store holds ``sales_lines``, the outcome of all ``deliveries``, and ``seen_records``. Without a
+transaction key only a whole raw record identifies a line, so that table has a digest of each.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.money import line_amount, or_zero, total
+from starlens.functions.text import row_digest
 from starlens.operators.dedup import dedup_exact
-from starlens.operators.joins import join_groups, lookup
+from starlens.operators.joins import lookup
 from starlens.operators.reshape import union_all
-from starlens.plans.cleaning.sales import clean_rows, raw_order_date
+from starlens.plans.cleaning.sales import tidy, valid_lines
 from starlens.plans.loading.deliveries import extract_records, judge_deliveries
 from starlens.sources.schemas import SALES_RECORD
 from starlens.sources.store import TableStore
@@ -30,27 +31,32 @@ def load_deliveries(store: TableStore, files: DataFrame, through: int | None = N
             recorded = update.read("deliveries").select("delivery_id", "status")
             files = lookup(files, recorded, "delivery_id", "file_id").where("status IS NULL")
         verdicts = judge_deliveries(files)
-        records = extract_records(files, verdicts, SALES_RECORD, keep=["delivery_id"])
-        fresh = (
-            dedup_exact(records.drop("record_number"), "delivery_id")
-            .drop("copies")
-            .withColumn("order_month", F.trunc(raw_order_date(), "month"))
-        )
+        fresh = _distinct_records(files, verdicts)
         if "seen_records" in update:
-            fresh = _unseen(checkpoint(fresh), update.read("seen_records"))
-        fresh = update.append("seen_records", fresh.sortWithinPartitions("order_month"))
-        lines = update.append(
-            "sales_lines",
-            clean_rows(fresh.drop("order_month")).withColumn("sales_amount", line_amount()),
-        )
-        update.append("deliveries", _outcomes(verdicts, fresh, lines))
+            fresh = _unseen(fresh, update.read("seen_records"))
+
+        seen = fresh.select("order_month", "digest").sortWithinPartitions("order_month")
+        lines = valid_lines(fresh.drop(*seen.columns)).withColumn("sales_amount", line_amount())
+        outcomes = _outcomes(verdicts, fresh, lines)
+        update.append_all({"seen_records": seen, "sales_lines": lines, "deliveries": outcomes})
+
+
+def _distinct_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each distinct record, tidied, under its first delivery and with its raw values' digest."""
+    records = extract_records(files, verdicts, SALES_RECORD, keep=["delivery_id"])
+    return checkpoint(
+        dedup_exact(records.drop("record_number"), "delivery_id")
+        .withColumn("digest", row_digest(SALES_RECORD.columns))
+        .transform(tidy)
+        .withColumn("order_month", F.trunc("order_date", "month"))
+    )
 
 
 def _unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Copies share their order date, so only the history of the records' own months is read."""
     months = [month for (month,) in records.select("order_month").dropna().distinct().collect()]
     same_months = seen.where(F.col("order_month").isin(months) | F.isnull("order_month"))
-    return join_groups(records, same_months, SALES_RECORD.columns, "left_anti")
+    return checkpoint(records.join(same_months, "digest", "left_anti"))
 
 
 def _outcomes(verdicts: DataFrame, fresh: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from starlens.functions.text import UNKNOWN
 from starlens.operators.dedup import last_per_key
 from starlens.operators.ordering import number_rows
 from starlens.operators.reshape import union_all
-from starlens.plans.modelling.dimensions import brands, countries
+from starlens.plans.modelling.dimensions import brands, countries, markets
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, DEMOGRAPHICS, SOURCE_ORDER
 from starlens.sources.store import TableStore, Update
+from starlens.star import SHARED_NAMES
 
 
 def upsert_customers(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def upsert_customers(store: TableStore, lines: DataFrame) -> DataFrame:
         else f"new.{name} AS {name}"
         for name in CUSTOMER_ATTRIBUTES
     )
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = merged THEN 'unchanged' ELSE 'updated' END"
+    action = """
+        CASE WHEN old IS NULL THEN 'inserted' WHEN old = merged THEN 'unchanged' ELSE 'updated' END
+    """
     with store.update() as update:
         return update.replace(
             "dim_customer",
@@ -49,17 +52,11 @@ def extend_shared_dimensions(store: TableStore, lines: DataFrame, forecast: Data
 
     Stored keys never change, as stored facts use them. Returns the members of both dimensions.
     """
+    sold = markets(lines)
+    found = {"brand": brands(sold, forecast), "geography": countries(sold, forecast)}
     with store.update() as update:
-        extended = run_together(
-            store.spark,
-            {
-                dimension: partial(_extend, update, dimension, name, found(lines, forecast))
-                for dimension, name, found in [
-                    ("brand", "brand", brands),
-                    ("geography", "country_region", countries),
-                ]
-            },
-        )
+        steps = {role: partial(_extend, update, role, members) for role, members in found.items()}
+        extended = run_together(store.spark, steps)
     return union_all(extended.values()).select(
         "dimension_name", "member_key", "member_name", "continent", "is_new"
     )
@@ -71,13 +68,14 @@ def continue_keys(numbered: DataFrame, stored: DataFrame, key: str) -> DataFrame
     return numbered.withColumn(key, F.col(key) + largest)
 
 
-def _extend(update: Update, dimension: str, name: str, found: DataFrame) -> DataFrame:
-    table, key = f"dim_{dimension}", f"{dimension}_key"
+def _extend(update: Update, dimension: str, found: DataFrame) -> DataFrame:
+    table, key, name = f"dim_{dimension}", f"{dimension}_key", SHARED_NAMES[dimension]
     stored = update.read(table)
     numbered = number_rows(found.join(stored, name, "left_anti"), [name], key)
     added = update.append(table, continue_keys(numbered, stored, key))
     return (
-        union_all([stored.selectExpr("*", "false AS is_new"), added.selectExpr("*", "true AS is_new")])
+        stored.selectExpr("*", "false AS is_new")
+        .unionByName(added.selectExpr("*", "true AS is_new"))
         .withColumnsRenamed({key: "member_key", name: "member_name"})
         .withColumn("dimension_name", F.lit(dimension))
     )

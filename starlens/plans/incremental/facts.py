@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starlens.functions.money import total
 from starlens.functions.text import row_hash
-from starlens.operators.reshape import union_all
 from starlens.plans.cleaning.sales import clean_sales_export
 from starlens.plans.incremental.dimensions import continue_keys
 from starlens.plans.modelling.facts import sales_fact
@@ -19,7 +18,8 @@ _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _ENTRY)
 
 def export_fingerprint(export: DataFrame) -> str:
     """An id that follows an export's content, whatever its path or its split into files."""
-    rows, digest = export.selectExpr("count(*)", f"hex(bit_xor({row_hash(export.columns)}))").first()
+    all_rows_hash = f"hex(bit_xor({row_hash(export.columns)}))"
+    rows, digest = export.selectExpr("count(*)", all_rows_hash).first()
     return f"{rows}-{digest}"
 
 
@@ -44,9 +44,8 @@ def forecast_cells(entries: DataFrame) -> DataFrame:
 def adopt_forecast(store: TableStore, star: Star) -> None:
     """Start the stored ``forecast`` from a star's, setting incomplete entries aside."""
     entries = star.named_forecast()
-    store.initialise(
-        {"forecast": forecast_cells(entries), "unusable_stored": entries.where(f"NOT ({_IS_COMPLETE})")}
-    )
+    unusable = entries.where(f"NOT ({_IS_COMPLETE})")
+    store.initialise({"forecast": forecast_cells(entries), "unusable_stored": unusable})
 
 
 def merge_forecast(store: TableStore, entries: DataFrame) -> DataFrame:

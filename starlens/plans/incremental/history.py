@@ -13,8 +13,9 @@ def location_versions(lines: DataFrame) -> DataFrame:
     The last line of a day gives that day's location. Lines are reduced to those first, so the
     windows see at most one row per calendar day of a customer.
     """
+    place = "struct(city, state_name, country_region) AS place"
     located = lines.where("customer_key IS NOT NULL").selectExpr(
-        "customer_key", "order_date", SOURCE_ORDER, "struct(city, state_name, country_region) AS place"
+        "customer_key", "order_date", SOURCE_ORDER, place
     )
     by_date = Window.partitionBy("customer_key").orderBy("order_date")
     return (

@@ -16,8 +16,6 @@ from starlens.sources.store import Snapshot, TableStore, Update
 
 _VERSIONS = "line_versions"
 _REJECTS = "rejected_messages"
-# Superseded versions are dropped once this many batches have piled up.
-_COMPACT_AFTER = 16
 
 _LINE = ["order_date", "product_key", "customer_key", "quantity", "net_price", "sales_amount"]
 _BOOKED = "if(is_cancelled, NULL, struct(order_date, product_key, sales_amount))"
@@ -53,9 +51,7 @@ def merge_messages(update: Update, messages: DataFrame) -> DataFrame:
     else:
         stored = incoming.limit(0)
     written = update.append_all({_REJECTS: rejects, _VERSIONS: _winners(incoming, stored)})
-
-    if update.part_count(_VERSIONS) > _COMPACT_AFTER:
-        update.replace(_VERSIONS, _newest(update.read(_VERSIONS)))
+    update.compact(_VERSIONS, _newest)
     return _movements(written[_VERSIONS])
 
 

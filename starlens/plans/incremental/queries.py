@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from starlens.plans.cleaning.queries import clean_forecast, clean_sales
 from starlens.plans.cleaning.sales import clean_rows
-from starlens.plans.incremental import deliveries, dimensions, facts, history, order_lines, restatement
-from starlens.sources.schemas import EXPORT_FILES, MART, ORDER_LINE_FEED, SALES_EXPORT
+from starlens.plans.incremental import dimensions, facts, history, order_lines, restatement
+from starlens.plans.incremental.deliveries import load_deliveries
+from starlens.plans.loading.deliveries import read_files
+from starlens.sources.schemas import MART, ORDER_LINE_FEED, SALES_EXPORT
 from starlens.sources.store import open_store
 from starlens.sources.tables import read_table
 from starlens.star import read_star
@@ -34,9 +36,9 @@ def incremental_delivery_load(
     spark: SparkSession, folder: str, output: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Load all deliveries in ``runs`` separate commits, and report what each delivery added."""
-    store, files = open_store(spark, output), read_table(spark, folder, EXPORT_FILES)
+    store, files = open_store(spark, output), read_files(spark, folder)
     for through in [*_cut_points(files, "delivery_id", runs), None]:
-        deliveries.load_deliveries(store, files, through)
+        load_deliveries(store, files, through)
     return store.read("deliveries")
 
 
@@ -53,7 +55,10 @@ def merge_order_lines(
 
 
 def restate_monthly_sales(
-    spark: SparkSession, folder: str, output: str | None = None, cut_off: datetime = REPORTING_CUT_OFF
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    cut_off: datetime = REPORTING_CUT_OFF,
 ) -> DataFrame:
     """Monthly sales per brand as reported at ``cut_off``, and as the later messages left them."""
     store, feed = open_store(spark, output), read_table(spark, folder, ORDER_LINE_FEED)

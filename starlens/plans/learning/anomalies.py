@@ -5,10 +5,10 @@ series' normal count is its level in that month times its factor for that weekda
 lasts most of a month therefore passes as normal; the report on days without sales shows those.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.money import or_zero, total
+from starlens.functions.money import fraction, or_zero, total
 from starlens.operators.joins import join_groups
 from starlens.operators.reshape import subtotals
 from starlens.plans.learning.forecasting import daily_series
@@ -29,41 +29,56 @@ def export_alerts(
     The wider scopes catch faults that no small series could show by itself. A day must be both
     unlikely, by at least ``min_score`` standard deviations, and far enough from normal in size.
     """
-    series = ", ".join(_SERIES)
-    overall = f"OVER (PARTITION BY {series})"
-    on_weekday = f"OVER (PARTITION BY {series}, weekday(calendar_date))"
-    in_month = f"OVER (PARTITION BY {series}, trunc(calendar_date, 'month'))"
+    alert = (
+        F.when(F.col("line_count") == 0, "missing")
+        .when(F.col("line_ratio") <= partial_below, "partial")
+        .when(F.col("line_ratio") >= doubled_above, "doubled")
+    )
+    evidence = ["line_count", "expected_lines", "sales", "expected_sales", "score"]
+    return (
+        _every_day(star)
+        .transform(_with_expectation)
+        .transform(_with_score)
+        .withColumn("alert", alert)
+        .where((F.abs("score") >= min_score) & F.isnotnull("alert"))
+        .select(*_SERIES, "calendar_date", "alert", *evidence)
+    )
+
+
+def _with_expectation(days: DataFrame) -> DataFrame:
+    """Add ``expected_lines`` and ``expected_sales``. A window holds one row per calendar day."""
+    series = Window.partitionBy(*_SERIES)
+    weekday = Window.partitionBy(*_SERIES, F.weekday("calendar_date"))
+    month = Window.partitionBy(*_SERIES, "month")
+    level = F.when(F.col("median") >= _DENSE_LINES, F.col("median")).otherwise(F.col("mean"))
+    return (
+        days.withColumns(
+            {
+                "month": F.trunc("calendar_date", "month"),
+                "usual_lines": F.avg("line_count").over(series),
+                "usual_sales": F.avg(F.col("sales").cast("double")).over(series),
+            }
+        )
+        .withColumn("weekday_factor", fraction(F.avg("line_count").over(weekday), "usual_lines"))
+        .withColumn("adjusted", fraction("line_count", "weekday_factor"))
+        .withColumns(
+            {"median": F.median("adjusted").over(month), "mean": F.avg("adjusted").over(month)}
+        )
+        .withColumn("expected_lines", level * F.col("weekday_factor"))
+        .withColumn("expected_sales", F.expr("expected_lines * usual_sales / usual_lines"))
+    )
+
+
+def _with_score(days: DataFrame) -> DataFrame:
+    """Add ``line_ratio`` and ``score``, the distance from normal in standard deviations."""
     # The signed root of the Poisson deviance is close to standard normal even for small counts.
     deviance = "2 * (coalesce(line_count * ln(line_ratio), 0) - line_count + expected_lines)"
-    steps = {
-        "weekday_factor": f"try_divide(avg(line_count) {on_weekday}, avg(line_count) {overall})",
-        "adjusted": "try_divide(line_count, weekday_factor)",
-        "level": f"if(median(adjusted) {in_month} >= {_DENSE_LINES},"
-        f" median(adjusted) {in_month}, avg(adjusted) {in_month})",
-        "expected_lines": "level * weekday_factor",
-        "line_ratio": "try_divide(line_count, expected_lines)",
-        "residual": f"sign(line_ratio - 1) * sqrt(greatest({deviance}, 0))",
-        # Real series vary more than Poisson counts do, so each is scaled by its own spread.
-        "score": f"residual / greatest(median(abs(residual)) {overall} / {_NORMAL_MEDIAN}, 1)",
-        "expected_sales": f"expected_lines * sum(sales) {overall} / sum(line_count) {overall}",
-        "alert": f"""
-            CASE WHEN line_count = 0 THEN 'missing'
-                 WHEN line_ratio <= {partial_below} THEN 'partial'
-                 WHEN line_ratio >= {doubled_above} THEN 'doubled' END
-        """,
-    }
-    days = _every_day(star)
-    for name, formula in steps.items():
-        days = days.withColumn(name, F.expr(formula))
-    return days.where(f"abs(score) >= {min_score} AND alert IS NOT NULL").select(
-        *_SERIES,
-        "calendar_date",
-        "alert",
-        "line_count",
-        "expected_lines",
-        "sales",
-        "expected_sales",
-        "score",
+    # Real series vary more than Poisson counts do, so each is scaled by its own spread.
+    spread = F.median(F.abs("residual")).over(Window.partitionBy(*_SERIES)) / _NORMAL_MEDIAN
+    return (
+        days.withColumn("line_ratio", fraction("line_count", "expected_lines"))
+        .withColumn("residual", F.expr(f"sign(line_ratio - 1) * sqrt(greatest({deviance}, 0))"))
+        .withColumn("score", F.col("residual") / F.greatest(spread, F.lit(1.0)))
     )
 
 

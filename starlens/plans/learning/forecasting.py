@@ -55,8 +55,9 @@ def forecast_year(star: Star, year: int) -> DataFrame:
     )
     sums = [total("sales").alias("sales"), F.expr("sum(line_count) AS line_count")]
     past = f"calendar_year < {year:d}"
-    company = daily.where(past).groupBy(*_MONTH).agg(*sums, F.count_distinct("calendar_date").alias("days"))
-    season = _learn_season(company.collect(), year)
+    trading_days = F.count_distinct("calendar_date").alias("days")
+    company_months = daily.where(past).groupBy(*_MONTH).agg(*sums, trading_days)
+    season = _learn_season(company_months.collect(), year)
 
     monthly = daily.dropna(subset=_PAIR).groupBy(*_PAIR, *_MONTH).agg(*sums)
     periods = [(str(y), str(m), f"{weight:e}") for (y, m), weight in season.exposure.items()]
@@ -75,12 +76,11 @@ def forecast_year(star: Star, year: int) -> DataFrame:
             or_zero(total("sales", F.col("calendar_year") == year - 1)).alias("prior_year"),
         )
     )
-    sales, lines, base = (
-        F.sum(name).over(Window.partitionBy(*_PAIR)) for name in ("past_sales", "past_lines", "past_base")
-    )
+    pair = Window.partitionBy(*_PAIR)
+    sales, lines, base = (F.sum(f"past_{name}").over(pair) for name in ("sales", "lines", "base"))
     level = _blend(F.try_divide("past_sales", "past_base"), F.try_divide(sales, base), lines / 12)
-    predicted = F.greatest(level * F.col("coming_base"), F.lit(0.0))
-    return per_month.select(*_PAIR, "month_number", predicted.alias("predicted"), "actual", "prior_year")
+    predicted = F.greatest(level * F.col("coming_base"), F.lit(0.0)).alias("predicted")
+    return per_month.select(*_PAIR, "month_number", predicted, "actual", "prior_year")
 
 
 def _learn_season(months: list[Row], year: int) -> Season:
@@ -91,12 +91,15 @@ def _learn_season(months: list[Row], year: int) -> Season:
         cell = years.index(month.calendar_year), month.month_number - 1
         sales[cell], days[cell] = max(float(month.sales), 0.01), month.days
 
-    by_month = np.ones(12)
+    by_month, traded = np.ones(12), days.any(axis=0)
     for _ in range(_SEASON_SWEEPS):
         by_year = sales.sum(axis=1) / (days @ by_month)
-        by_month = np.divide(sales.sum(axis=0), by_year @ days, out=np.ones(12), where=days.any(axis=0))
+        by_month = np.divide(sales.sum(axis=0), by_year @ days, out=np.ones(12), where=traded)
 
-    exposure = {(m.calendar_year, m.month_number): m.days * by_month[m.month_number - 1] for m in months}
+    exposure = {
+        (month.calendar_year, month.month_number): month.days * by_month[month.month_number - 1]
+        for month in months
+    }
     open_share = days.sum() / max(sum(monthrange(*period)[1] for period in exposure), 1)
     for number in range(1, 13):
         exposure[year, number] = monthrange(year, number)[1] * open_share * by_month[number - 1]

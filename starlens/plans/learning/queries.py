@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans.learning import anomalies, forecasting, identity, occupation, raking, segments, trends
+from starlens.plans.learning import (
+    anomalies,
+    forecasting,
+    identity,
+    occupation,
+    raking,
+    segments,
+    trends,
+)
 from starlens.plans.measures.queries import REPORTING_YEAR
 from starlens.star import read_star
 

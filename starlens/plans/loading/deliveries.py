@@ -2,16 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.json_arrays import count_records, parse_records, record_field_names
+from starlens.functions.money import ratio
 from starlens.operators.joins import lookup
+from starlens.operators.reshape import union_all
 from starlens.sources.json_exports import typed_fields
-from starlens.sources.schemas import SALES_RECORD, Table
+from starlens.sources.schemas import EXPORT_FILES, FORECAST_RECORD, SALES_RECORD, Table
+from starlens.sources.tables import local_table, read_table
 from starlens.sources.workspace import checkpoint, stage
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files, spread out if their scan has fewer splits than there are cores.
+
+    JSON text compresses so well that splits, which are cut by stored size, understate the work.
+    """
+    files, cores = read_table(spark, folder, EXPORT_FILES), spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+
+
 def file_status(is_valid: Column) -> Column:
     """``missing`` without ``file_text``, else ``ok`` or ``invalid``."""
     return F.when(F.isnull("file_text"), "missing").when(is_valid, "ok").otherwise("invalid")
@@ -20,9 +32,7 @@ def file_status(is_valid: Column) -> Column:
 def inspect_files(files: DataFrame) -> DataFrame:
     """Each file's status, records and distinct fields, and whether its whole delivery is sound."""
     inspected = checkpoint(
-        _use_all_cores(files)
-        .withColumn("names", record_field_names(F.col("file_text")))
-        .select(
+        files.withColumn("names", record_field_names("file_text")).select(
             "file_id",
             "delivery_id",
             "file_path",
@@ -36,11 +46,56 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return judged.select(*inspected.columns, "delivery_ok")
 
 
+def field_usage(
+    files: DataFrame, datasets: Sequence[Table] = (SALES_RECORD, FORECAST_RECORD)
+) -> DataFrame:
+    """How many records of the valid files carry each field, and in which deliveries.
+
+    A load reads an absent field as null and skips an undeclared one, both in silence. Here a field
+    that the source renamed shows up as one ``sometimes_absent`` and one ``undeclared``.
+    """
+    # Every record also counts under a null name, which gives each dataset's total.
+    counts = checkpoint(
+        files.withColumn("names", F.explode(record_field_names("file_text")))
+        .withColumn("field_name", F.expr("explode(array_union(names, array(string(NULL))))"))
+        .groupBy("dataset", "field_name")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("min(delivery_id) AS first_delivery"),
+            F.expr("max(delivery_id) AS last_delivery"),
+        )
+    )
+    totals = counts.where("field_name IS NULL").selectExpr("dataset", "records AS all_records")
+    declared = local_table(
+        files.sparkSession,
+        [(dataset.name, label, True) for dataset in datasets for label in dataset.labels],
+        "dataset string, field_name string, declared boolean",
+    )
+    status = """
+        CASE WHEN declared IS NULL THEN 'undeclared'
+             WHEN records = 0 THEN 'always_absent'
+             WHEN records < all_records THEN 'sometimes_absent'
+             ELSE 'always_present' END
+    """
+    return (
+        union_all([counts.where("field_name IS NOT NULL"), declared])
+        .groupBy("dataset", "field_name")
+        .agg(
+            F.expr("bool_or(declared) AS declared"),
+            F.expr("coalesce(sum(records), 0) AS records"),
+            F.expr("min(first_delivery) AS first_delivery"),
+            F.expr("max(last_delivery) AS last_delivery"),
+        )
+        .join(totals, "dataset", "left")
+        .withColumns({"record_share": ratio("records", "all_records"), "status": F.expr(status)})
+        .drop("declared", "all_records")
+    )
+
+
 def judge_deliveries(files: DataFrame) -> DataFrame:
     """Per delivery, whether all its files came and are valid, and its number of sales records."""
     return stage(
-        _use_all_cores(files)
-        .withColumn("records", count_records(F.col("file_text")))
+        files.withColumn("records", count_records("file_text"))
         .groupBy("delivery_id")
         .agg(
             F.expr("every(records IS NOT NULL) AS delivery_ok"),
@@ -54,20 +109,10 @@ def extract_records(
 ) -> DataFrame:
     """The typed raw records of one dataset in the sound deliveries, numbered within their file."""
     of_dataset = files.where(F.col("dataset") == record.name)
-    sound = lookup(of_dataset, verdicts, "delivery_id", spread_by="file_id").where("delivery_ok")
-    records = parse_records(F.col("file_text"), record.labels)
+    records = parse_records("file_text", record.labels)
     return (
-        _use_all_cores(sound, like=files)
+        lookup(of_dataset, verdicts, "delivery_id", spread_by="file_id")
+        .where("delivery_ok")
         .select(*keep, F.posexplode(records).alias("position", "record"))
         .select(*keep, F.expr("position + 1 AS record_number"), *typed_fields(record))
     )
-
-
-def _use_all_cores(files: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread the files if their scan has fewer splits than there are cores to parse them.
-
-    JSON text compresses so well that splits, which are cut by stored size, understate the work.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    splits = (files if like is None else like).rdd.getNumPartitions()
-    return files.repartition(cores, "file_id") if splits < cores else files

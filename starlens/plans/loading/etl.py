@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.concurrency import run_together
+from starlens.functions.money import TOTAL
 from starlens.operators.columns import drop_redundant_column
 from starlens.plans.cleaning.forecast import tidy_forecast
 from starlens.plans.cleaning.reconciliation import reconcile_rows
@@ -30,7 +31,7 @@ logger = logging.getLogger(__name__)
 SALES_FILES = "[Ss]ales*"
 FORECAST_FILES = "[Ff]orecast*"
 
-_SUMMARY = "table_name string, row_count bigint, column_count int, total decimal(28,2), written boolean"
+_SUMMARY = f"table_name string, row_count bigint, column_count int, total {TOTAL}, written boolean"
 
 
 class RunLog:
@@ -41,8 +42,8 @@ class RunLog:
 
     def add(self, stage_name: str, level: int = logging.INFO, **facts: object) -> None:
         """Record one event."""
-        entry = {"time": datetime.now(UTC), "level": logging.getLevelName(level), "stage": stage_name}
-        self.lines.append(json.dumps(entry | facts, default=str))
+        heading = {"time": datetime.now(UTC), "level": logging.getLevelName(level)}
+        self.lines.append(json.dumps({**heading, "stage": stage_name, **facts}, default=str))
         logger.log(level, "%s: %s", stage_name, json.dumps(facts, default=str))
 
 

@@ -10,10 +10,9 @@ from starlens.plans.loading import deliveries, star_files, warehouse
 from starlens.plans.measures.forecast import against_forecast
 from starlens.plans.modelling.assembly import planning_star
 from starlens.sources.publishing import publish_table
-from starlens.sources.schemas import EXPORT_FILES, FORECAST_RECORD, MART, SALES_RECORD
-from starlens.sources.tables import read_table
+from starlens.sources.schemas import FORECAST_RECORD, MART, SALES_RECORD
 from starlens.sources.workspace import work_folder
-from starlens.star import read_star
+from starlens.star import read_star, read_star_csv
 
 
 def exports_to_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,21 +23,26 @@ def exports_to_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_export_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Judge every landed file and its delivery, and write the paths of the ``bad_files``."""
-    files = deliveries.inspect_files(read_table(spark, folder, EXPORT_FILES))
+    files = deliveries.inspect_files(deliveries.read_files(spark, folder))
     bad = files.where("status != 'ok'").select("file_id", "delivery_id", "file_path", "status")
     publish_table(output or work_folder(spark, "file-check"), "bad_files", bad)
     return files.drop("file_path")
 
 
+def export_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON fields of each dataset against its declared schema: absent, sporadic or extra."""
+    return deliveries.field_usage(deliveries.read_files(spark, folder))
+
+
 def extract_sales_json(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales records of all sound deliveries, typed and with their place in the file."""
-    files = read_table(spark, folder, EXPORT_FILES)
+    files = deliveries.read_files(spark, folder)
     return deliveries.extract_records(files, deliveries.judge_deliveries(files), SALES_RECORD)
 
 
 def extract_forecast_json(spark: SparkSession, folder: str) -> DataFrame:
     """The raw forecast records of all sound deliveries, typed and with their place in the file."""
-    files = read_table(spark, folder, EXPORT_FILES)
+    files = deliveries.read_files(spark, folder)
     return deliveries.extract_records(files, deliveries.judge_deliveries(files), FORECAST_RECORD)
 
 
@@ -46,7 +50,7 @@ def publish_star_csv(spark: SparkSession, folder: str, output: str | None = None
     """Write the stored star as CSV and describe every column as read back from the files."""
     output = output or work_folder(spark, "star-csv")
     star_files.write_star_csv(read_star(spark, folder), output, MART)
-    return star_files.column_inventory(star_files.read_star_csv(spark, output, MART), MART)
+    return star_files.column_inventory(read_star_csv(spark, output, MART), MART)
 
 
 def load_warehouse_tables(

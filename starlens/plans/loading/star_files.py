@@ -5,36 +5,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.operators.reshape import stack, union_all
-from starlens.sources.csv_tables import read_csv, write_csv
-from starlens.sources.files import Folder
+from starlens.sources.csv_tables import write_csv
 from starlens.sources.publishing import publish
 from starlens.sources.schemas import MODEL, Layout, Table
-from starlens.star import Star
+from starlens.star import Star, read_star_csv
 
 
 def write_star_csv(star: Star, path: str, layout: Layout = MODEL) -> None:
     """Write each table as the folder ``<path>/<name>``, in place of any earlier output."""
     writers = {
-        table.name: partial(write_csv, getattr(star, role), table) for role, table in layout.items()
+        table.name: partial(write_csv, star.table(role), table) for role, table in layout.items()
     }
     publish(star.sales.sparkSession, path, writers)
 
 
-def read_star_csv(spark: SparkSession, path: str, layout: Layout = MODEL) -> Star:
-    """Read a star whose tables are folders ``<name>`` or single files ``<name>.csv``."""
-    folder = Folder(spark, path)
-
-    def read(table: Table) -> DataFrame:
-        name = table.name if folder.exists(table.name) else f"{table.name}.csv"
-        return read_csv(spark, table, folder / name)
-
-    return Star(**{role: read(table) for role, table in layout.items()})
-
-
 def import_star(spark: SparkSession, path: str, layout: Layout = MODEL) -> Star:
     """Read a CSV star and make its seven tables queryable by name in this session."""
     star = read_star_csv(spark, path, layout)
-    star.create_views(layout)
+    for name, rows in star.tables(layout).items():
+        rows.createOrReplaceTempView(name)
     return star
 
 
@@ -48,7 +37,7 @@ def described_sales(star: Star) -> DataFrame:
 
 def column_inventory(star: Star, layout: Layout) -> DataFrame:
     """Rows, empty fields and text length per column: figures that any damage in transit changes."""
-    return union_all(_inventory(getattr(star, role), table) for role, table in layout.items())
+    return union_all(_inventory(star.table(role), table) for role, table in layout.items())
 
 
 def _inventory(rows: DataFrame, table: Table) -> DataFrame:
@@ -58,8 +47,9 @@ def _inventory(rows: DataFrame, table: Table) -> DataFrame:
             filled, length = f"count_if({name} != '')", f"coalesce(sum(length({name})), 0)"
         else:
             filled, length = f"count({name})", "bigint(NULL)"
-        figures += [f"count(*) - {filled} AS empty_{name}", f"{length} AS length_{name}"]
-        columns.append((f"'{label}'", str(position), "row_count", f"empty_{name}", f"length_{name}"))
+        own = {f"empty_{name}": f"count(*) - {filled}", f"length_{name}": length}
+        figures += [f"{figure} AS {alias}" for alias, figure in own.items()]
+        columns.append((f"'{label}'", str(position), "row_count", *own))
     names = ["column_name", "column_position", "row_count", "empty_fields", "text_length"]
     return (
         rows.selectExpr(*figures)

@@ -1,6 +1,5 @@
 """Warehouse tables whose foreign keys all hold. Fact rows that would break one are set aside."""
 
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -38,7 +37,7 @@ class Warehouse(NamedTuple):
 
         names = ", ".join(literal(table.name) for table in MART.values())
         parts = [
-            *(counted(role, getattr(self.star, role), True) for role in MART),
+            *(counted(role, self.star.table(role), True) for role in MART),
             *(counted(role, rows, False) for role, rows in self.quarantined.items()),
             self.star.sales.sparkSession.sql(f"SELECT explode(array({names})) AS table_name"),
         ]
@@ -65,13 +64,13 @@ def load_warehouse(star: Star, path: str, database: str | None = None) -> Wareho
     )
     sound = {fact: rows.where("reasons = ''").drop("reasons") for fact, rows in judged.items()}
     aside = {f"quarantined_{fact}": rows.where("reasons != ''") for fact, rows in judged.items()}
-    written = publish_parquet(path, replace(star, **sound).tables(MART) | aside)
+    written = publish_parquet(path, star.replacing(**sound).tables(MART) | aside)
 
     for name, rows in written.items():
         if database is None:
             rows.createOrReplaceTempView(f"warehouse_{name}")
         else:
-            _register(rows, database, name, f"{path}/{name}")
+            _register(rows, database, name, f"{path}/{name}.parquet")
     return Warehouse(
         Star(**{role: written[table.name] for role, table in MART.items()}),
         {fact: written[f"quarantined_{fact}"] for fact in LINKS},
@@ -80,11 +79,11 @@ def load_warehouse(star: Star, path: str, database: str | None = None) -> Wareho
 
 def _with_reasons(star: Star, fact: str) -> DataFrame:
     """The fact with every rule that each row breaks, comma-separated; empty for a sound row."""
-    original = rows = getattr(star, fact)
+    original = rows = star.table(fact)
     rules = {}
     for dimension in LINKS[fact]:
         key = f"{dimension}_key"
-        known = getattr(star, dimension).selectExpr(key, f"true AS has_{dimension}")
+        known = star.table(dimension).selectExpr(key, f"true AS has_{dimension}")
         rows = lookup(rows, known, key, spread_by=f"{fact}_key", sample_from=original)
         rules[f"orphan_{dimension}"] = f"has_{dimension} IS NULL"
     rules |= _RANGE_RULES.get(fact, {})
@@ -97,6 +96,7 @@ def _register(rows: DataFrame, database: str, name: str, path: str) -> None:
     table = f"{quoted(database)}.{quoted(name)}"
     location = f"LOCATION {literal(Folder(spark, path).path)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toDDL()}) USING parquet {location}")
+    columns = rows.schema.toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {location}")
     spark.sql(f"ALTER TABLE {table} SET {location}")
     spark.catalog.refreshTable(table)

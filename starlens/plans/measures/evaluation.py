@@ -21,6 +21,10 @@ class Measure(NamedTuple):
     formula: Callable[[], Column]
 
 
+def _variance() -> Column:
+    return relative_change("sales", "forecast")
+
+
 MEASURES = {
     "total_sales": Measure(None, lambda: F.col("sales")),
     "year_sales": Measure("years", lambda: F.col("year_sales")),
@@ -31,8 +35,8 @@ MEASURES = {
     "product_share": Measure("share", lambda: F.col("sales_share")),
     "forecast_amount": Measure("forecast", lambda: F.col("forecast")),
     "forecast_vs_actual": Measure("forecast", lambda: difference("sales", "forecast")),
-    "forecast_variance": Measure("forecast", lambda: relative_change("sales", "forecast")),
-    "forecast_accuracy": Measure("forecast", lambda: accuracy(relative_change("sales", "forecast"))),
+    "forecast_variance": Measure("forecast", _variance),
+    "forecast_accuracy": Measure("forecast", lambda: accuracy(_variance())),
 }
 
 
@@ -57,7 +61,8 @@ def evaluate(
         grain = [*by, *remaining, *(["calendar_year"] if "years" in inputs else [])]
         summed = star.condensed(*grain, slicers=without(slicers, remaining))
 
-    parts = [summed.sales_by(by, remaining)]
+    # Ranks and shares bring each group's sales along.
+    parts = [] if inputs & {"rank", "share"} else [summed.sales_by(by, remaining)]
     if "rank" in inputs:
         parts.append(product_ranks(summed, _other_than(by, "product_name"), remaining))
     if "share" in inputs:

@@ -53,7 +53,8 @@ def growth_by_year(
 
 def product_ranks(star: Star, within: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
     """The dense ``sales_rank`` of every product name in each group; namesakes merge."""
-    return dense_rank(star.sales_by([*within, "product_name"], slicers), "sales", within, "sales_rank")
+    sales = star.sales_by([*within, "product_name"], slicers)
+    return dense_rank(sales, "sales", within, "sales_rank")
 
 
 def product_shares(star: Star, by: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
@@ -69,7 +70,8 @@ def product_shares(star: Star, by: Sequence[str], slicers: Slicers | None = None
     base = sales.groupBy(*base_by).agg(total("sales").alias("base_sales"))
     if product_slicers:
         sales = apply_slicers(sales, slicers).groupBy(*by).agg(total("sales").alias("sales"))
-    return attach_totals(sales, base, base_by).withColumn("sales_share", ratio("sales", "base_sales"))
+    with_base = attach_totals(sales, base, base_by)
+    return with_base.withColumn("sales_share", ratio("sales", "base_sales"))
 
 
 def hierarchy_sales(star: Star, dimension: str, slicers: Slicers | None = None) -> DataFrame:
@@ -80,7 +82,7 @@ def hierarchy_sales(star: Star, dimension: str, slicers: Slicers | None = None)
         .lines(slicers=slicers)
         .groupBy(F.expr(f"{key} AS fact_key"))
         .agg(total("sales_amount").alias("sales"), F.expr("count(*) AS line_count"))
-        .join(getattr(star, dimension), F.expr(f"fact_key = {key}"), "left")
+        .join(star.table(dimension), F.expr(f"fact_key = {key}"), "left")
     )
     return subtotals(
         per_member,

@@ -1,7 +1,7 @@
 """Sales against the same dates one year earlier.
 
 Dates are shifted rather than rows lagged, so a period without sales never lets an older one
-stand in for it.
+stand in for it. Only lists of days and periods are broadcast, and the calendar bounds those.
 """
 
 from collections.abc import Sequence
@@ -52,7 +52,9 @@ def change_by_period(star: Star, by: Sequence[str]) -> DataFrame:
         .agg(total("sales_amount").alias("amount"))
     )
     periods = star.date.select(enclosing_periods("calendar_date"))
-    roles = stack(["counted_in", "is_prior"], [("sold_in", "false"), ("add_months(sold_in, 12)", "true")])
+    roles = stack(
+        ["counted_in", "is_prior"], [("sold_in", "false"), ("add_months(sold_in, 12)", "true")]
+    )
     counted = (
         monthly.select("*", roles)
         .select("*", enclosing_periods("counted_in"))
@@ -77,6 +79,9 @@ def _compare(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     is_prior = F.col("is_prior")
     return (
         counted.groupBy(*by)
-        .agg(total("amount", ~is_prior).alias("sales"), total("amount", is_prior).alias("prior_sales"))
+        .agg(
+            total("amount", ~is_prior).alias("sales"),
+            total("amount", is_prior).alias("prior_sales"),
+        )
         .withColumn("difference", difference("sales", "prior_sales"))
     )

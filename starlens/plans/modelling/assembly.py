@@ -8,6 +8,7 @@ from starlens.plans.modelling.dimensions import (
     customer_dimension,
     date_dimension,
     geography_dimension,
+    markets,
     product_dimension,
 )
 from starlens.plans.modelling.facts import forecast_fact, priced_lines, sales_fact
@@ -25,29 +26,38 @@ def build_star(lines: DataFrame, forecast: DataFrame) -> Star:
             "date": lambda: checkpoint(date_dimension(lines, forecast)),
             "product": lambda: checkpoint(product_dimension(lines)),
             "customer": lambda: checkpoint(customer_dimension(lines)),
-            "geography": lambda: geography_dimension(lines, forecast),
-            "brand": lambda: brand_dimension(lines, forecast),
+            "plan": lambda: forecast_tables(lines, forecast),
         },
     )
-    return Star(**tables, forecast=forecast_fact(forecast, tables["geography"], tables["brand"]))
+    plan = tables.pop("plan")
+    return Star.of(**tables, **plan)
+
+
+def forecast_tables(lines: DataFrame, forecast: DataFrame) -> dict[str, DataFrame]:
+    """The ``forecast`` fact and the two shared dimensions that it points at."""
+    sold = markets(lines)
+    shared = run_together(
+        lines.sparkSession,
+        {
+            "geography": lambda: geography_dimension(sold, forecast),
+            "brand": lambda: brand_dimension(sold, forecast),
+        },
+    )
+    return shared | {"forecast": forecast_fact(forecast, **shared)}
 
 
 def planning_star(lines: DataFrame, forecast: DataFrame) -> Star:
     """Just enough of a star to compare sales with the forecast by date, country and brand.
 
-    It gives the same answers as ``build_star``, but names and export positions serve as its keys,
-    so nothing has to be sorted.
+    It gives the same answers as ``build_star``, but export positions serve as its keys and the
+    forecast keeps its names, so nothing has to be numbered.
     """
     needed = ["order_date", "product_key", "brand", "customer_key", "country_region"]
     lines = checkpoint(lines.selectExpr(SOURCE_ORDER, *needed, "quantity", "net_price"))
-    return Star(
+    return Star.of(
         date=date_dimension(lines, forecast),
         product=product_dimension(lines, ["brand"]),
         customer=customer_dimension(lines, ["country_region"]),
-        geography=forecast.selectExpr("country_region AS geography_key", "country_region").distinct(),
-        brand=forecast.selectExpr("brand AS brand_key", "brand").distinct(),
         sales=priced_lines(lines).withColumnRenamed(SOURCE_ORDER, "sales_key"),
-        forecast=forecast.withColumnsRenamed(
-            {SOURCE_ORDER: "forecast_key", "country_region": "geography_key", "brand": "brand_key"}
-        ),
+        forecast=forecast.withColumnRenamed(SOURCE_ORDER, "forecast_key"),
     )

@@ -11,9 +11,12 @@ from starlens.operators.dedup import first_per_key
 from starlens.operators.ordering import number_rows
 from starlens.operators.reshape import union_all
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, SOURCE_ORDER
+from starlens.sources.workspace import checkpoint
 
 
-def product_dimension(lines: DataFrame, attributes: Sequence[str] = PRODUCT_ATTRIBUTES) -> DataFrame:
+def product_dimension(
+    lines: DataFrame, attributes: Sequence[str] = PRODUCT_ATTRIBUTES
+) -> DataFrame:
     """One row per product, as its first line describes it."""
     return _first_description(lines, "product_key", attributes)
 
@@ -26,13 +29,23 @@ def customer_dimension(
 
 
 def _first_description(lines: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    keyed = lines.where(f"{key} IS NOT NULL").selectExpr(key, *attributes, SOURCE_ORDER)
-    return first_per_key(keyed, [key], [SOURCE_ORDER]).drop(SOURCE_ORDER)
+    # Picking a whole row needs a sort, so the lines are first hashed down to their few variants.
+    variants = _first_seen(lines.where(f"{key} IS NOT NULL"), key, *attributes)
+    return first_per_key(variants, [key], [SOURCE_ORDER]).drop(SOURCE_ORDER)
+
+
+def _first_seen(lines: DataFrame, *columns: str) -> DataFrame:
+    return lines.groupBy(*columns).agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
+
+
+def markets(lines: DataFrame) -> DataFrame:
+    """All that the country and brand dimensions need of the lines, from a single pass."""
+    return checkpoint(_first_seen(lines, "continent", "country_region", "brand"))
 
 
 def countries(lines: DataFrame, forecast: DataFrame) -> DataFrame:
     """Every country of either input, with the continent on its first line or else ``Unknown``."""
-    sold = lines.groupBy("country_region", "continent").agg(F.min(SOURCE_ORDER).alias(SOURCE_ORDER))
+    sold = _first_seen(lines, "country_region", "continent")
     return (
         union_all([sold, forecast.select("country_region")])
         .where("country_region IS NOT NULL")

@@ -5,10 +5,10 @@ A key's first line is never a copy, so only the sales fact pays for removing cop
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.concurrency import run_together
 from starlens.plans.cleaning.queries import clean_forecast, clean_sales
 from starlens.plans.cleaning.sales import clean_rows
 from starlens.plans.modelling import dimensions, facts
+from starlens.plans.modelling.assembly import forecast_tables
 from starlens.sources.schemas import SALES_EXPORT
 from starlens.sources.tables import read_table
 
@@ -53,11 +53,4 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast fact, pointing at the shared country and brand dimensions."""
     lines, forecast = _lines_with_copies(spark, folder), clean_forecast(spark, folder)
-    shared = run_together(
-        spark,
-        {
-            "geography": lambda: dimensions.geography_dimension(lines, forecast),
-            "brand": lambda: dimensions.brand_dimension(lines, forecast),
-        },
-    )
-    return facts.forecast_fact(forecast, **shared)
+    return forecast_tables(lines, forecast)["forecast"]

@@ -22,6 +22,13 @@ def _kind(data_type: DataType) -> str:
     return "float" if isinstance(data_type, NumericType) else "text"
 
 
+def _by_kind(name: str, own_kind: str) -> list[str]:
+    """One SQL value per kind: the column under its own kind, and null under the others."""
+    return [
+        f"{cast}({quoted(name) if kind == own_kind else 'NULL'})" for kind, cast in _KINDS.items()
+    ]
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, extremes, padding and non-positive numbers.
 
@@ -29,19 +36,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     kinds = {field.name: _kind(field.dataType) for field in rows.schema}
     slots = ["position", *(f"as_{kind}" for kind in _KINDS)]
-    cells = [
-        [
-            str(position),
-            *(f"{cast}({quoted(name) if kind == own else 'NULL'})" for kind, cast in _KINDS.items()),
-        ]
-        for position, (name, own) in enumerate(kinds.items())
-    ]
+    cells = [[str(position), *_by_kind(*column)] for position, column in enumerate(kinds.items())]
     values = (
         nan_to_null(rows)
         .select(stack(slots, cells))
         .groupBy(*slots)
         .agg(F.expr("count(*) AS n"))
-        .withColumns({"number": F.expr("coalesce(as_float, as_integer)"), "padded": is_padded("as_text")})
+        .withColumn("number", F.expr("coalesce(as_float, as_integer)"))
+        .withColumn("padded", is_padded("as_text"))
         .withColumn("missing", F.expr("as_text IS NULL AND number IS NULL"))
     )
     figures = values.groupBy("position").agg(

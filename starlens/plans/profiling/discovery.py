@@ -13,7 +13,7 @@ _FORECAST_CELL = ["country_region", "brand", "forecast_year"]
 
 
 def discovery_findings(distinct: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Rows ``examined`` and ``affected`` per finding, from distinct raw sales and a clean forecast."""
+    """Rows ``examined`` and ``affected`` per finding, from distinct raw sales and the forecast."""
     row_findings = {
         "padded_text": F.greatest(*map(is_padded, SALES_RECORD.text_columns)),
         "color_is_subcategory": trimmed("color") == trimmed("subcategory"),

@@ -15,7 +15,9 @@ SKETCH_BITS = 14
 
 def estimate_distinct_values(rows: DataFrame) -> DataFrame:
     """Filled rows and estimated distinct values per column, and under ``*`` for whole rows."""
-    hashes = {name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in rows.columns}
+    hashes = {
+        name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in rows.columns
+    }
     hashes["*"] = row_hash(rows.columns)
 
     figures, cells = [], []

@@ -30,14 +30,14 @@ def orphans(star: Star, fact: str, dimension: str) -> DataFrame:
     """
     key = f"{dimension}_key"
     return (
-        getattr(star, fact)
+        star.table(fact)
         .groupBy(key)
         .agg(
             F.expr("count(*) AS fact_rows"),
             total(AMOUNTS[fact]).alias("amount"),
             F.expr(f"min({fact}_key) AS first_fact_key"),
         )
-        .join(getattr(star, dimension), key, "left_anti")
+        .join(star.table(dimension), key, "left_anti")
         .selectExpr(f"'{key}' AS key_column", f"{key} AS missing_key", f"* EXCEPT ({key})")
     )
 

@@ -16,7 +16,7 @@ _FIGURES = {
 def table_totals(star: Star, layout: Layout) -> DataFrame:
     """Per table its rows, for a fact its total, and for the calendar its first and last day."""
     return union_all(
-        getattr(star, role).selectExpr(
+        star.table(role).selectExpr(
             f"'{table.name}' AS table_name", "count(*) AS row_count", *_FIGURES.get(role, [])
         )
         for role, table in layout.items()

@@ -12,6 +12,8 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the Python call site of every column expression slows down building plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Spark renders the plan again after every stage, even with its web page off.
+        .config("spark.sql.ui.explainMode", "simple")
         # A load runs a few hundred distinct stages, more than the default of 100 keeps compiled.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
     )

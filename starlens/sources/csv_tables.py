@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.functions.text import quoted
+from starlens.sources.files import Folder
 from starlens.sources.schemas import Table
 
 # A file whose values may hold line breaks can't be split on reading, so none may grow large.
@@ -25,11 +26,20 @@ def write_csv(rows: DataFrame, table: Table, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Read a CSV file or folder as typed rows. Empty text comes back as null.
+def find_csv(folder: Folder, table: Table) -> str | None:
+    """The path of the table's subfolder or single ``.csv`` file, if the folder has either."""
+    names = filter(folder.exists, [table.name, f"{table.name}.csv"])
+    return next((folder / name for name in names), None)
+
+
+def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read a table of a folder as typed rows. Empty text comes back as null.
 
     A wrong header or a malformed value fails the read instead of turning into nulls.
     """
+    path = find_csv(Folder(spark, folder), table)
+    if path is None:
+        raise FileNotFoundError(f"{folder} holds no table {table.name}")
     schema = ", ".join(
         f"{quoted(label)} {field.type}" for label, field in zip(table.labels, table.fields)
     )

@@ -1,4 +1,9 @@
-"""Exports as JSON: files that each hold one array of flat records."""
+"""Exports as JSON: files that each hold one array of flat records.
+
+Spark's JSON source reads an array in one task and accepts some broken ones. So small files are
+read as text and parsed strictly, and large ones are first cut between records, which lets many
+tasks share one file.
+"""
 
 import re
 from collections.abc import Iterator
@@ -10,10 +15,14 @@ from pyspark.sql import functions as F
 
 from starlens.functions.json_arrays import parse_records
 from starlens.functions.text import quoted
+from starlens.operators.joins import lookup
 from starlens.sources.schemas import SOURCE_ORDER, Table
 from starlens.sources.tables import local_table
 
 _INVALID_FILE = "not a JSON array of objects: "
+_WHOLE_FILE_BYTES = 16 * 2**20
+# This grows along a file, because a task reads fewer records than its split has bytes.
+_PLACE_IN_FILE = f"split_start + (monotonically_increasing_id() & {2**33 - 1})"
 
 
 class ExportError(ValueError):
@@ -40,42 +49,87 @@ def typed_fields(record: Table, struct: str = "record") -> list[Column]:
     ]
 
 
-def read_json_export(spark: SparkSession, path: str, record: Table) -> DataFrame:
+def read_json_export(
+    spark: SparkSession, path: str, record: Table, whole_file_bytes: int = _WHOLE_FILE_BYTES
+) -> DataFrame:
     """Read a file, folder or pattern of JSON arrays as typed rows.
 
     ``source_order`` follows the file paths and then the position in each file. A missing or empty
-    file raises ``ExportError`` at once; invalid JSON fails the first action, naming its file.
-    An array can't be split, so a large export should come as many files.
+    file raises ``ExportError`` at once; invalid JSON fails the first action at the latest, naming
+    its file. Files are cut up as soon as one is larger than ``whole_file_bytes``.
     """
-    try:
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    except AnalysisException as error:
-        raise ExportError(f"no export at {path}") from error
-    numbers = _file_numbers(spark, path, files.inputFiles())
+    files, largest = _list_files(spark, path)
+    boundary = _record_boundary(spark, path, record) if largest > whole_file_bytes else None
+    arrays = _cut_at(spark, path, boundary) if boundary else _read_text(spark, path, wholetext=True)
 
     fail = F.raise_error(F.concat(F.lit(_INVALID_FILE), "file_path"))
-    records = F.coalesce(parse_records(F.col("value"), record.labels), fail)
-    return (
-        files.withColumn("file_path", F.input_file_name())
-        .join(F.broadcast(numbers), "file_path")
-        .select("file_number", F.posexplode(records).alias("position", "record"))
-        .select(
-            F.expr(f"shiftleft(file_number, 32) + position + 1 AS {SOURCE_ORDER}"),
-            *typed_fields(record),
-        )
+    records = F.coalesce(parse_records("value", record.labels), fail)
+    placed = arrays.withColumn("record", F.explode(records)).select(
+        "file_path", F.expr(f"{_PLACE_IN_FILE} AS place"), *typed_fields(record)
     )
+    rows = lookup(placed, files, "file_path", spread_by="place", sample_from=arrays)
+    return rows.selectExpr(f"file_start + place AS {SOURCE_ORDER}", *record.columns)
 
 
-def _file_numbers(spark: SparkSession, path: str, listed: list[str]) -> DataFrame:
-    """Number the listed files. The table is no larger than the listing that Spark keeps anyway."""
-    if not listed:
+def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True, **options).selectExpr(
+        "input_file_name() AS file_path", "input_file_block_start() AS split_start", "value"
+    )
+
+
+def _list_files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """Each file with the start of its own range of positions, and the size of the largest."""
+    try:
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        raise ExportError(f"no export at {path}") from error
+    paths = sorted(listing.inputFiles())
+    if not paths:
         raise ExportError(f"no export at {path}")
-    numbers = local_table(spark, list(enumerate(sorted(listed))), "file_number bigint, file_path string")
+    starts = [(name, number * (2**62 // len(paths))) for number, name in enumerate(paths)]
+    files = local_table(spark, starts, "file_path string, file_start bigint")
+
     # Scans skip files of zero bytes without a word. This one reads no content.
-    scanned = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
-        F.input_file_name().alias("file_path")
-    )
-    if scanned.count() < len(listed):
-        empty = numbers.join(scanned, "file_path", "left_anti").first()
+    scanned, largest = listing.agg(F.count("*"), F.max("length")).first()
+    if scanned < len(paths):
+        filled = listing.selectExpr("input_file_name() AS file_path")
+        empty = files.join(filled, "file_path", "left_anti").first()
         raise ExportError(f"empty export file: {empty.file_path}")
-    return numbers
+    return files, largest
+
+
+def _record_boundary(spark: SparkSession, path: str, record: Table) -> str | None:
+    """How the export spells the step from one record to the next, such as ``},{"ProductKey"``.
+
+    It ends in a quoted field name, so it can't occur inside a JSON string.
+    """
+    step = rf'\A[ \t\r\n]*,[ \t\r\n]*\{{[ \t\r\n]*"({"|".join(map(re.escape, record.labels))})"'
+    after_brace = _read_text(spark, path, lineSep="}").where(F.col("value").rlike(step))
+    found = after_brace.select(F.regexp_extract("value", step, 0)).first()
+    return "}" + found[0] if found else None
+
+
+def _cut_at(spark: SparkSession, path: str, boundary: str) -> DataFrame:
+    """The text between boundaries, each piece completed to an array of its own."""
+    pieces = _read_text(spark, path, lineSep=boundary).withColumns(
+        {
+            "opens": F.col("value").rlike(r"\A\s*\["),
+            "closes": F.col("value").contains("]") & F.col("value").rlike(r"[\[}]\s*]\s*\z"),
+        }
+    )
+    # Valid pieces make a valid file only if just the first opens the array and the last closes it.
+    unframed = (
+        pieces.withColumn("place", F.expr(_PLACE_IN_FILE))
+        .groupBy("file_path")
+        .agg(
+            F.expr("max(place) FILTER (WHERE opens) <=> min(place) AS opened"),
+            F.expr("min(place) FILTER (WHERE closes) <=> max(place) AS closed"),
+        )
+        .where("NOT (opened AND closed)")
+        .first()
+    )
+    if unframed:
+        raise ExportError(_INVALID_FILE + unframed.file_path)
+    head = F.when(~F.col("opens"), "[" + boundary[boundary.index("{") :])
+    tail = F.when(~F.col("closes"), "}]")
+    return pieces.withColumn("value", F.concat_ws("", head, "value", tail))

@@ -17,10 +17,9 @@ def publish(spark: SparkSession, path: str, writers: Mapping[str, Callable[[str]
     """
     folder = Folder(spark, path)
     run = new_run_id()
-    run_together(
-        spark,
-        {name: partial(write, folder / f"_staging/{run}/{name}") for name, write in writers.items()},
-    )
+    staging = folder / f"_staging/{run}"
+    writes = {name: partial(write, f"{staging}/{name}") for name, write in writers.items()}
+    run_together(spark, writes)
     for name in writers:
         if folder.exists(name):
             folder.rename(name, f"_previous/{run}/{name}")
@@ -28,11 +27,11 @@ def publish(spark: SparkSession, path: str, writers: Mapping[str, Callable[[str]
 
 
 def publish_parquet(path: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish the tables as Parquet and return them as read back."""
+    """Publish each table as ``<path>/<name>.parquet``, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
-    publish(spark, path, {name: rows.write.parquet for name, rows in tables.items()})
+    publish(spark, path, {f"{name}.parquet": rows.write.parquet for name, rows in tables.items()})
     return {
-        name: spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+        name: spark.read.schema(rows.schema).parquet(f"{path}/{name}.parquet")
         for name, rows in tables.items()
     }
 

@@ -6,7 +6,7 @@ stops earlier has changed nothing that a reader can see. A store has one writer
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -17,6 +17,9 @@ from starlens.concurrency import run_together
 from starlens.sources.files import Folder, new_run_id
 from starlens.sources.workspace import work_folder
 
+# A table is worth rewriting once it consists of more appends than this.
+COMPACT_AFTER = 16
+
 
 class Snapshot:
     """The tables of a store as of one commit."""
@@ -37,10 +40,6 @@ class Snapshot:
         paths = [self._folder / part for part in table["parts"]]
         return self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
 
-    def part_count(self, name: str) -> int:
-        """How many writes make up the table."""
-        return len(self._tables[name]["parts"]) if name in self else 0
-
 
 class Update(Snapshot):
     """Changes that become visible together. Reads already include them."""
@@ -63,6 +62,11 @@ class Update(Snapshot):
         self._tables.pop(name, None)
         return self.append(name, rows)
 
+    def compact(self, name: str, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by its condensed rows, if enough appends have piled up."""
+        if len(self._tables[name]["parts"]) > COMPACT_AFTER:
+            self.replace(name, condense(self.read(name)))
+
 
 class TableStore:
     """A folder of tables with a record of the batches applied to them."""

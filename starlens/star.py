@@ -4,8 +4,8 @@ Filters flow from the date, product and customer dimensions to the sales fact. T
 kept per country, brand and year, so it is reached through those three values instead of by key.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from starlens.functions.dates import CALENDAR_ATTRIBUTES
 from starlens.functions.money import total
 from starlens.operators.joins import fits_broadcast, lookup
-from starlens.sources.schemas import MART, Layout
+from starlens.sources.csv_tables import find_csv, read_csv
+from starlens.sources.files import Folder
+from starlens.sources.schemas import MART, MODEL, Layout
 from starlens.sources.tables import read_table
 from starlens.sources.workspace import checkpoint
 
@@ -30,6 +32,8 @@ ATTRIBUTES = {
 
 # The attribute of each dimension that the forecast shares.
 FORECAST_GRAIN = {"date": "calendar_year", "product": "brand", "customer": "country_region"}
+# The dimensions that describe only the forecast, with the name that each gives it.
+SHARED_NAMES = {"geography": "country_region", "brand": "brand"}
 
 
 def attributes_of(dimension: str, names: Iterable[str]) -> list[str]:
@@ -64,32 +68,52 @@ def apply_slicers(rows: DataFrame, slicers: Slicers | None) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
+def _role(name: str) -> property:
+    return property(lambda star: star.table(name), doc=f"The {name} table.")
+
+
 class Star:
-    """Five dimensions and two facts. The first column of each is its unique key."""
-
-    date: DataFrame
-    product: DataFrame
-    customer: DataFrame
-    geography: DataFrame
-    brand: DataFrame
-    sales: DataFrame
-    forecast: DataFrame
-    # The dimension attributes that the sales rows already carry.
-    resolved: frozenset[str] = frozenset()
+    """Five dimensions and two facts. The first column of each is its unique key.
+
+    ``open_table`` gives the table of a role. It is asked once and only when needed, so a report
+    lists no files but its own. ``resolved`` names the attributes that the sales rows already carry.
+    """
+
+    date = _role("date")
+    product = _role("product")
+    customer = _role("customer")
+    geography = _role("geography")
+    brand = _role("brand")
+    sales = _role("sales")
+    forecast = _role("forecast")
+
+    def __init__(self, open_table: Callable[[str], DataFrame], resolved: Collection[str] = ()):
+        self.table = cache(open_table)
+        self._resolved = frozenset(resolved)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Self:
+        """A star of the given tables, named by their roles."""
+        return cls(tables.__getitem__)
+
+    def replacing(self, resolved: Collection[str] | None = None, **tables: DataFrame) -> Self:
+        """The star with other tables in some roles."""
+        return type(self)(
+            lambda role: tables[role] if role in tables else self.table(role),
+            self._resolved if resolved is None else resolved,
+        )
+
+    def pinned(self) -> Self:
+        """The star with all tables opened now, so that files added later stay out of sight."""
+        return self.replacing(**{role: self.table(role) for role in MODEL})
 
     def tables(self, layout: Layout) -> dict[str, DataFrame]:
         """The seven tables under the layout's names."""
-        return {table.name: getattr(self, role) for role, table in layout.items()}
-
-    def create_views(self, layout: Layout) -> None:
-        """Make the tables queryable by name in this session."""
-        for name, rows in self.tables(layout).items():
-            rows.createOrReplaceTempView(name)
+        return {table.name: self.table(role) for role, table in layout.items()}
 
     def where(self, condition: Column | str) -> Self:
         """The star with only the sales rows that meet a condition on the fact's own columns."""
-        return replace(self, sales=self.sales.where(condition))
+        return self.replacing(sales=self.sales.where(condition))
 
     def booked(self) -> Self:
         """The star with only the sales rows that have an amount, returns included."""
@@ -112,7 +136,7 @@ class Star:
         Only the dimensions that are asked for are joined. An attribute is null where the row's
         key is unmatched, and that goes for a key that is asked for as an attribute too.
         """
-        rows = self.sales
+        rows = fact = self._sales_near(slicers)
         for dimension, names in self._missing([*attributes, *(slicers or {})]).items():
             key = f"{dimension}_key"
             rows = rows.withColumn("_key", F.expr(key)).drop(*names)
@@ -121,7 +145,7 @@ class Star:
                 # One row per day: the calendar can't grow with the data.
                 rows = rows.join(F.broadcast(table), "_key", "left")
             else:
-                fact_keys = self.sales.selectExpr(f"{key} AS _key")
+                fact_keys = fact.selectExpr(f"{key} AS _key")
                 rows = lookup(rows, table, "_key", spread_by="sales_key", sample_from=fact_keys)
         return apply_slicers(rows.drop("_key"), slicers)
 
@@ -129,13 +153,17 @@ class Star:
         """Total ``sales`` per group with lines; without ``by``, one row for everything."""
         star = self.booked()
         missing = self._missing([*by, *(slicers or {})])
-        if len(missing) == 1 and not self.resolved:
+        missing.pop("date", None)
+        if len(missing) == 1:
             ((dimension, names),) = missing.items()
             table = self._dimension(dimension, names)
             if not fits_broadcast(table):
-                # Summing per key first leaves one row per key to join, in the same shuffle.
-                per_key = star.sales.groupBy(F.expr(f"{dimension}_key AS _key")).agg(
-                    total("sales_amount").alias("sales_amount")
+                # Summing first leaves a key one row per period to join, however hot it is.
+                periods = attributes_of("date", by)
+                per_key = (
+                    star.lines(*periods, slicers=without(slicers, names))
+                    .groupBy(F.expr(f"{dimension}_key AS _key"), *periods)
+                    .agg(total("sales_amount").alias("sales_amount"))
                 )
                 return _sum_sales(apply_slicers(per_key.join(table, "_key", "left"), slicers), by)
         return _sum_sales(star.lines(*by, slicers=slicers), by)
@@ -147,11 +175,11 @@ class Star:
 
     def named_forecast(self) -> DataFrame:
         """The forecast rows with their country and brand by name; null where a key is unmatched."""
-        return (
-            self.forecast.join(self.geography, "geography_key", "left")
-            .join(self.brand, "brand_key", "left")
-            .selectExpr("forecast_key", "country_region", "brand", "forecast_year", "forecast")
-        )
+        rows = self.forecast
+        for dimension, name in SHARED_NAMES.items():
+            if name not in self.forecast.columns:
+                rows = rows.join(self.table(dimension), f"{dimension}_key", "left")
+        return rows.selectExpr("forecast_key", *SHARED_NAMES.values(), "forecast_year", "forecast")
 
     def forecast_entries(self) -> DataFrame:
         """The forecast rows that have an amount, under the attribute names of the sales side."""
@@ -179,23 +207,39 @@ class Star:
         """
         names = list(dict.fromkeys(attributes))
         sales = self.sales_by(names, slicers).withColumnRenamed("sales", "sales_amount")
-        return replace(self, sales=checkpoint(sales), resolved=frozenset(names))
+        return self.replacing(resolved=names, sales=checkpoint(sales))
+
+    def _sales_near(self, slicers: Slicers | None) -> DataFrame:
+        """A large fact cut to the key range of the selected days, so that its scan skips files."""
+        names = self._missing(list(slicers or {})).get("date")
+        if names is None or fits_broadcast(self.sales):
+            return self.sales
+        days = apply_slicers(self._dimension("date", names), slicers)
+        first, last = days.agg(F.min("_key"), F.max("_key")).first()
+        return self.sales.where(F.col("date_key").between(first, last))
 
     def _missing(self, attributes: Sequence[str]) -> dict[str, list[str]]:
         """The attributes that still have to be joined, by dimension."""
-        wanted = [name for name in attributes if name not in self.resolved]
+        wanted = [name for name in attributes if name not in self._resolved]
         found = {dimension: attributes_of(dimension, wanted) for dimension in ATTRIBUTES}
         return {dimension: names for dimension, names in found.items() if names}
 
     def _dimension(self, dimension: str, names: Sequence[str]) -> DataFrame:
         columns = [f"{CALENDAR_ATTRIBUTES.get(name, name)} AS {name}" for name in names]
-        return getattr(self, dimension).selectExpr(f"{dimension}_key AS _key", *columns)
+        return self.table(dimension).selectExpr(f"{dimension}_key AS _key", *columns)
 
 
 def _sum_sales(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by).agg(total("sales_amount").alias("sales"))
 
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """The stored star of a data folder."""
-    return Star(**{role: read_table(spark, folder, table) for role, table in MART.items()})
+def read_star(spark: SparkSession, path: str) -> Star:
+    """The star in a folder: the CSV tables that a load wrote, or else the Parquet mart tables."""
+    if find_csv(Folder(spark, path), MODEL["sales"]):
+        return read_star_csv(spark, path)
+    return Star(lambda role: read_table(spark, path, MART[role]))
+
+
+def read_star_csv(spark: SparkSession, path: str, layout: Layout = MODEL) -> Star:
+    """A star whose tables are CSV folders ``<name>`` or single files ``<name>.csv``."""
+    return Star(lambda role: read_csv(spark, path, layout[role]))

@@ -6,14 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlens.functions.dates import utc_hour
 from starlens.operators.ordering import top_ranked
-from starlens.plans.incremental.order_lines import by_product_attribute, merge_messages, message_fault
+from starlens.plans.incremental.order_lines import (
+    by_product_attribute,
+    merge_messages,
+    message_fault,
+)
 from starlens.plans.incremental.totals import net_totals
 from starlens.sources.store import TableStore, Update
 from starlens.streaming.runner import arrived_now, start_updating, with_batch_time
 
 _LATE_AFTER_HOURS = 24
-# The monthly movements are netted once this many batches have piled up.
-_COMPACT_AFTER = 16
 
 
 def follow_top_products(
@@ -30,8 +32,7 @@ def follow_top_products(
         movements = by_product_attribute(merge_messages(update, batch), product, "product_name")
         months = update.append("product_movements", movements).select("year_month").distinct()
         is_touched = F.col("year_month").isin([month for (month,) in months.collect()])
-        if update.part_count("product_movements") > _COMPACT_AFTER:
-            update.replace("product_movements", net_totals(update.read("product_movements"), keys))
+        update.compact("product_movements", lambda rows: net_totals(rows, keys))
 
         sales = net_totals(update.read("product_movements").where(is_touched), keys)
         ranking = top_ranked(sales, "sales", ["year_month"], "sales_rank", n)
@@ -71,8 +72,9 @@ def follow_feed_quality(
 
     def apply(update: Update, batch: DataFrame) -> None:
         if "feed_quality" in update:
-            stored = update.read("feed_quality").selectExpr("*", "messages + redeliveries AS all_rows")
-            batch = batch.unionByName(stored.drop("redeliveries"))
+            stored = update.read("feed_quality")
+            counted = stored.withColumn("all_rows", F.expr("messages + redeliveries"))
+            batch = batch.unionByName(counted.drop("redeliveries"))
         hourly = batch.groupBy("hour_start").agg(
             F.expr("sum(messages) AS messages"),
             F.expr("max(all_rows) - sum(messages) AS redeliveries"),

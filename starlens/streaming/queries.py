@@ -48,7 +48,8 @@ def stream_forecast_attainment(
 ) -> DataFrame:
     """The share of each forecast that has been sold, and the day on which it was reached."""
     store, export = open_store(spark, output), stream_table(spark, folder, SALES_EXPORT)
-    sales.follow_attainment(export, clean_forecast(spark, folder), store, interval).awaitTermination()
+    forecast = clean_forecast(spark, folder)
+    sales.follow_attainment(export, forecast, store, interval).awaitTermination()
     return store.read("attainment")
 
 

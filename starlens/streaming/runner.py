@@ -74,7 +74,7 @@ def start_updating(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Defaults for state that outgrows memory. A query copies the session's settings as it starts."""
+    """Defaults for state that outgrows memory. A query copies the settings as it starts."""
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",

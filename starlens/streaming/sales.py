@@ -1,4 +1,4 @@
-"""Streams of raw sales. Their state holds each distinct valid record, to recognise its copies."""
+"""Streams of raw sales. Their state has one entry per distinct record, to recognise its copies."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlens.functions.json_arrays import parse_records
 from starlens.functions.money import line_amount, or_zero, ratio, total
-from starlens.plans.cleaning.sales import clean_rows
+from starlens.functions.text import row_digest
+from starlens.plans.cleaning.sales import clean_rows, tidy, valid_lines
 from starlens.plans.incremental.facts import forecast_cells
 from starlens.plans.incremental.totals import add_to_totals
 from starlens.plans.loading.deliveries import file_status
@@ -28,15 +29,15 @@ def follow_sales_files(
     # A bad file travels as a single row without a record, so that one pass feeds both tables.
     rows = (
         files.where(F.col("dataset") == SALES_RECORD.name)
-        .withColumn("records", parse_records(F.col("file_text"), SALES_RECORD.labels))
+        .withColumn("records", parse_records("file_text", SALES_RECORD.labels))
         .select(F.when(F.isnull("records"), bad_file).alias("bad_file"), "records")
         .select("bad_file", F.explode_outer("records").alias("record"))
         .select("bad_file", *typed_fields(SALES_RECORD))
     )
 
     def apply(update: Update, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        lines = clean_rows(batch.drop("bad_file")).withColumn("sales_amount", line_amount())
+        batch = checkpoint(tidy(batch))
+        lines = valid_lines(batch.drop("bad_file")).withColumn("sales_amount", line_amount())
         bad_files = batch.where("bad_file IS NOT NULL").select("bad_file.*")
         update.append_all({"sales_lines": lines, "bad_files": bad_files})
 
@@ -52,14 +53,14 @@ def follow_daily_sales(
     def apply(update: Update, batch: DataFrame) -> None:
         add_to_totals(update, "daily_sales", batch, keys)
 
-    changes = _new_lines(export).select(*keys, "line_count", "quantity", "sales")
+    changes = _new_lines(export, keys).select(*keys, "line_count", "quantity", "sales")
     return start_updating(changes, store, apply, interval)
 
 
 def follow_attainment(
     export: DataFrame, forecast: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``attainment`` current: how much of each clean forecast is sold, and since when all of it.
+    """Keep ``attainment`` current: how much of each forecast is sold, and since when all of it.
 
     A late line can move that day, so it is derived from stored daily totals after every batch.
     """
@@ -70,12 +71,14 @@ def follow_attainment(
         daily = add_to_totals(update, "daily_brand_sales", batch, keys)
         update.replace("attainment", _attainment(cells, daily))
 
-    changes = _new_lines(export).select(*keys, "line_count", "sales")
+    changes = _new_lines(export, keys).select(*keys, "line_count", "sales")
     return start_updating(changes, store, apply, interval)
 
 
-def _new_lines(export: DataFrame) -> DataFrame:
-    lines = clean_rows(first_arrivals(export.select(*SALES_RECORD.columns)))
+def _new_lines(export: DataFrame, keys: list[str]) -> DataFrame:
+    """The lines not seen before. A digest stands in for the columns that the totals don't need."""
+    digest = row_digest(SALES_RECORD.columns).alias("digest")
+    lines = clean_rows(first_arrivals(export.select(digest, *keys, "quantity", "net_price")))
     return lines.withColumns({"line_count": F.expr("1L"), "sales": line_amount()})
 
 
@@ -89,5 +92,6 @@ def _attainment(cells: DataFrame, daily: DataFrame) -> DataFrame:
             or_zero(total("sales")).alias("sales"),
             F.expr("min(order_date) FILTER (WHERE sold_so_far >= forecast) AS reached_on"),
         )
-        .select(*_CELL, "forecast", "sales", ratio("sales", "forecast").alias("attainment"), "reached_on")
+        .withColumn("attainment", ratio("sales", "forecast"))
+        .select(*_CELL, "forecast", "sales", "attainment", "reached_on")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from starlens.session import session_builder
 from tests.datasets import awkward_tables, write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Tests are many short jobs, which end before the optimising JIT compiler pays off.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -42,3 +47,9 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_folder(request: pytest.FixtureRequest) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_folder")

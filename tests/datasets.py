@@ -43,12 +43,14 @@ _STATES = ["Central", "Coastal", "", None]
 _CATEGORIES = ["Tools", "tools", "Äpfel", "", None]
 _NAMES = [*"ABCDEFGHIJKLMNO", "a", " A ", "two\r\nlines", "one\nmore", "back\\", '12" x', "", None]
 _PROFILES = ["Unknown", "Unknown", "Office", "Care", "Trades", ""]
-_PADS = ["", "", "", "", "", " ", "\t", " ", "　", "\x1f", "\x85", "​"]
+_PADS = ["", "", "", "", "", " ", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x1f", "\x85"]
+_PADS += ["\N{ZERO WIDTH SPACE}"]
 _DATES = ["1/2/2010", "01/02/2010", "2/29/2012", "12/31/2010", "7/4/2011", "11/30/2009", "8/1/2012"]
 _BAD_DATES = ["2/29/2011", "13/1/2010", "1/1/10", "2010-01-02", "1/2/2010 0:00", "001/2/2010"]
 _BAD_DATES += ["0/1/2010", "1/1/0000", "1/ 2/2010", "١/٢/٢٠١٠", "", None]
 _BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.0]
-_BAD_FILES = [None, "", "{}", '[{"Brand": "x"', '[{"Brand": "x"},]', "[] []", "[1]", "[null]", "oops"]
+_BAD_FILES = [None, "", "{}", '[{"Brand": "x"', '[{"Brand": "x"},]']
+_BAD_FILES += ["[] []", "[1]", "[null]", "oops"]
 
 
 def write_parquet(path: Path, name: str, rows: Sequence[Mapping]) -> None:
@@ -183,13 +185,21 @@ def _order_line_feed(rng: random.Random) -> Rows:
 def _dimensions(rng: random.Random) -> dict[str, Rows]:
     pick = rng.choice
     products = [
-        (key, pick(_NAMES), pick(_BRANDS), pick(_CATEGORIES), pick(_CATEGORIES)) for key in range(40)
+        (key, pick(_NAMES), pick(_BRANDS), pick(_CATEGORIES), pick(_CATEGORIES))
+        for key in range(40)
     ]
     codes = [*(f"{code:04d}" for code in range(80)), "", "", "Unknown", "Unknown", None]
     customers = [
-        (key, pick(codes), *rng.choices(_PROFILES, k=3), *rng.choices(_STATES, k=3), pick(_COUNTRIES))
+        (
+            key,
+            pick(codes),
+            *rng.choices(_PROFILES, k=3),
+            *rng.choices(_STATES, k=3),
+            pick(_COUNTRIES),
+        )
         for key in range(60)
     ]
+    countries = [(key, "North", name) for key, name in enumerate(["Mu", *_COUNTRIES])]
     days = calendar_rows(date(2007, 11, 20), date(2009, 8, 10))
     return {
         "mart_product": table_rows("mart_product", *products),
@@ -198,9 +208,7 @@ def _dimensions(rng: random.Random) -> dict[str, Rows]:
         "mart_date": [day for day in days if day["date_key"] % 100 != 13]
         + table_rows("mart_date", (5, date(2009, 2, 28))),
         "mart_brand": table_rows("mart_brand", *enumerate([*_BRANDS[:-3], "Retired"])),
-        "mart_geography": table_rows(
-            "mart_geography", *((key, "North", name) for key, name in enumerate(["Mu", *_COUNTRIES]))
-        ),
+        "mart_geography": table_rows("mart_geography", *countries),
     }
 
 
@@ -221,8 +229,9 @@ def _facts(rng: random.Random) -> dict[str, Rows]:
         )
         for key in rng.sample(range(-10, 2**40), 900)
     ]
+    years = [2008, 2009, 2009, 2010]
     forecast = [
-        (key, pick([2008, 2009, 2009, 2010]), pick([*range(9), None]), pick([*range(8), None]), amount)
+        (key, pick(years), pick([*range(9), None]), pick([*range(8), None]), amount)
         for key, amount in enumerate(rng.choices(amounts, k=250))
     ]
     return {

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.catalog import with_dependencies
+from starlens.sources.tables import local_table
 from tests.datasets import TABLES
 
 # Settings under which small tables take the paths of large ones: no automatic broadcasts, and
@@ -35,6 +36,12 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable) -> DataFrame:
+    """Test rows spread over several partitions. Rows of one column may be bare values."""
+    records = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return local_table(spark, records, ddl).repartition(3)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
