@@ -30,7 +30,9 @@ def row_hash(names: Sequence[str]) -> str:
 
 def row_digest(names: Sequence[str]) -> Column:
     """32 bytes (SHA-256) that stand for the columns' values wherever whole rows cost too much."""
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(map(quoted, names))})), 256))")
+    # UTF-8 text never holds the bytes FE and FF, so these can mark a null and a separator.
+    values = [f"coalesce(binary(string({quoted(name)})), X'FE')" for name in names]
+    return F.unhex(F.sha2(F.expr(" || X'FF' || ".join(values)), 256))
 
 
 def trimmed(name: str) -> Column:

@@ -30,7 +30,9 @@ def trim_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def parse_dates(rows: DataFrame, column: str) -> DataFrame:
     """Turn month/day/year text into a date, or into null where it isn't a real one."""
-    return rows.withColumn(column, parse_month_day_year(F.col(column)))
+    # As a plain projection, the parse would be copied into every later filter on the date and
+    # pushed down to rows that are still full of copies. A generator's output is computed once.
+    return rows.withColumn(column, F.explode(F.array(parse_month_day_year(F.col(column)))))
 
 
 def filter_positive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,6 +19,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def within_range(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """A large table cut to the range of the given keys ahead of a join with them.
+
+    The bounds reach the scan, which then skips the files and row groups outside them.
+    """
+    if fits_broadcast(table):
+        return table
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(lowest, highest))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starlens.functions.money import TOTAL, difference, fraction, or_zero, ratio, total
 from starlens.operators.ordering import top_ranked
 from starlens.operators.reshape import union_all
-from starlens.sources.workspace import checkpoint
+from starlens.sources.workspace import stage
 from starlens.star import Slicers, Star
 
 _CELL = ["country_region", "brand"]
@@ -85,7 +85,7 @@ def allocate_forecast(star: Star, year: int) -> DataFrame:
     basis = star.purchases().condensed(*detail, slicers={"calendar_year": [year - 1]})
     cell_basis = basis.sales_by(_CELL).withColumnRenamed("sales", "cell_basis")
     weight = F.coalesce(fraction("basis_sales", "cell_basis"), F.lit(1.0))
-    cells = checkpoint(_planned_cells(star, year).join(cell_basis, _CELL, "left"))
+    cells = stage(_planned_cells(star, year).join(cell_basis, _CELL, "left"))
     spread = basis.sales.withColumnRenamed("sales_amount", "basis_sales").join(cells, _CELL)
     return union_all([spread, cells.where("cell_basis IS NULL")]).select(
         *detail, "basis_sales", (F.col("forecast") * weight).alias("allocated")

@@ -21,22 +21,22 @@ def best_sellers(star: Star, slicers: Slicers | None = None, n: int = 10) -> Dat
 
 
 def best_sellers_per_selection(
-    star: Star, attributes: Sequence[str] = ("category", "brand"), n: int = 10
+    star: Star,
+    slicers: Slicers | None = None,
+    n: int = 10,
+    attributes: Sequence[str] = ("category", "brand"),
 ) -> DataFrame:
     """``best_sellers`` after a click on any one value of any of the product attributes."""
-    sales = star.sales_by([*attributes, "product_name"])
     selection = ["selection_type", "selection"]
     selected = (
-        sales.unpivot(["product_name", "sales"], list(attributes), *selection)
+        product_shares(star, [*attributes, "product_name"], slicers)
+        .unpivot(["product_name", "sales", "base_sales"], list(attributes), *selection)
         .where("selection IS NOT NULL")
         .groupBy(*selection, "product_name")
-        .agg(total("sales").alias("sales"))
-    )
-    return (
-        top_ranked(selected, "sales", selection, "sales_rank", n)
-        .withColumn("sales_share", ratio("sales", sales.agg(F.sum("sales")).scalar()))
-        .select(*selection, *_CHART)
+        .agg(total("sales").alias("sales"), F.expr("max(base_sales) AS base_sales"))
+        .withColumn("sales_share", ratio("sales", "base_sales"))
     )
+    return top_ranked(selected, "sales", selection, "sales_rank", n).select(*selection, *_CHART)
 
 
 def monthly_sales_of(star: Star, products: DataFrame, slicers: Slicers | None = None) -> DataFrame:

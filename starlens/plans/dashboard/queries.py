@@ -89,9 +89,11 @@ def top_products(spark: SparkSession, folder: str, slicers: Slicers | None = Non
     return products.best_sellers(read_star(spark, folder), slicers)
 
 
-def cross_filter_products(spark: SparkSession, folder: str) -> DataFrame:
+def cross_filter_products(
+    spark: SparkSession, folder: str, slicers: Slicers | None = None
+) -> DataFrame:
     """The ten best-selling product names of every category and of every brand."""
-    return products.best_sellers_per_selection(read_star(spark, folder))
+    return products.best_sellers_per_selection(read_star(spark, folder), slicers)
 
 
 def product_trend(spark: SparkSession, folder: str, slicers: Slicers | None = None) -> DataFrame:

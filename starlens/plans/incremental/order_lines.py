@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.money import line_amount, total
 from starlens.operators.dedup import last_per_key
+from starlens.operators.joins import within_range
 from starlens.operators.reshape import stack
 from starlens.plans.cleaning.sales import raw_order_date, reject_reason, tidy, typed_numbers
 from starlens.sources.store import Snapshot, TableStore, Update
@@ -41,13 +42,15 @@ def merge_messages(update: Update, messages: DataFrame) -> DataFrame:
     judged = messages.withColumn("reason", message_fault())
     rejects = judged.where("reason IS NOT NULL").distinct()
     if _REJECTS in update:
-        rejects = rejects.join(update.read(_REJECTS), "message_id", "left_anti")
+        known = within_range(update.read(_REJECTS), messages, "message_id")
+        rejects = rejects.join(known, "message_id", "left_anti")
 
     valid = _newest(judged.where("reason IS NULL").drop("reason"))
     incoming = typed_numbers(tidy(valid)).withColumn("sales_amount", line_amount())
     if _VERSIONS in update:
         touched = messages.select("order_line_id").distinct()
-        stored = _newest(update.read(_VERSIONS).join(touched, "order_line_id", "left_semi"))
+        nearby = within_range(update.read(_VERSIONS), messages, "order_line_id")
+        stored = _newest(nearby.join(touched, "order_line_id", "left_semi"))
     else:
         stored = incoming.limit(0)
     written = update.append_all({_REJECTS: rejects, _VERSIONS: _winners(incoming, stored)})

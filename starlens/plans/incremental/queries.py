@@ -88,12 +88,17 @@ def extend_conformed_dimensions(
     return dimensions.extend_shared_dimensions(store, lines, clean_forecast(spark, folder))
 
 
-def append_fact_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The sales fact with the export appended once; ``is_new`` marks that export's lines."""
+def append_fact_sales(
+    spark: SparkSession, folder: str, output: str | None = None, export_id: str | None = None
+) -> DataFrame:
+    """The sales fact with the export appended once; ``is_new`` marks that export's lines.
+
+    Without an ``export_id`` from the source, the export is recognised by its content.
+    """
     store, export = open_store(spark, output), read_table(spark, folder, SALES_EXPORT)
     stored = read_table(spark, folder, MART["sales"])
     store.initialise({"fact_sales": stored.selectExpr("*", "string(NULL) AS export_id")})
-    export_id = facts.export_fingerprint(export)
+    export_id = export_id or facts.export_fingerprint(export)
     facts.append_sales(store, export, export_id)
     is_new = F.col("export_id").eqNullSafe(export_id)
     return store.read("fact_sales").withColumn("is_new", is_new).drop("export_id")

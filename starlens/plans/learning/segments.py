@@ -42,7 +42,8 @@ def behaviour_segments(star: Star, segments: int = 5, seed: int = 1) -> DataFram
     points = behaviour.withColumn("raw", array_to_vector(F.expr(_FEATURES)))
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=100).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=100, solver="row").fit(points)
 
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])

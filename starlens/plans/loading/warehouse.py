@@ -72,7 +72,7 @@ def load_warehouse(star: Star, path: str, database: str | None = None) -> Wareho
         else:
             _register(rows, database, name, f"{path}/{name}.parquet")
     return Warehouse(
-        Star(**{role: written[table.name] for role, table in MART.items()}),
+        Star.of(**{role: written[table.name] for role, table in MART.items()}),
         {fact: written[f"quarantined_{fact}"] for fact in LINKS},
     )
 

@@ -31,8 +31,9 @@ def sales_for_years(
     star: Star, by: Sequence[str], years: Sequence[int], slicers: Slicers | None = None
 ) -> DataFrame:
     """One ``sales_<year>`` column per year. The years replace any slicer on the year."""
-    lines = star.booked().lines(*by, slicers={**(slicers or {}), "calendar_year": years})
-    return lines.groupBy(*by).agg(*(year_total("sales_amount", year) for year in years))
+    in_years = {**(slicers or {}), "calendar_year": years}
+    amounts = star.amounts(*by, "calendar_year", slicers=in_years)
+    return amounts.groupBy(*by).agg(*(year_total("sales_amount", year) for year in years))
 
 
 def growth_by_year(

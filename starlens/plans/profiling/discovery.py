@@ -1,15 +1,23 @@
-"""The data quality findings on a pair of exports, from one pass over the sales."""
+"""What a pair of exports holds and what is wrong with it, each from one pass over the sales."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.money import fraction
+from starlens.functions.money import fraction, line_amount, total
 from starlens.functions.text import is_padded, trimmed
 from starlens.operators.reshape import stack
 from starlens.plans.cleaning.sales import REJECT_REASONS, broken_rules, raw_order_date
 from starlens.sources.schemas import DEMOGRAPHICS, SALES_RECORD
 
 _FORECAST_CELL = ["country_region", "brand", "forecast_year"]
+_MEMBERS = {
+    "selling_days": "order_date",
+    "products": "product_key",
+    "brands": "brand",
+    "categories": "category",
+    "customers": "customer_key",
+    "countries": "country_region",
+}
 
 
 def discovery_findings(distinct: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -52,3 +60,15 @@ def discovery_findings(distinct: DataFrame, forecast: DataFrame) -> DataFrame:
         .select(stack(["finding", "examined", "affected"], findings))
         .withColumn("affected_share", fraction("affected", "examined"))
     )
+
+
+def key_figures(lines: DataFrame) -> DataFrame:
+    """One row that sizes up the clean lines: their sales, period and distinct members."""
+    distinct = [F.expr(f"count(DISTINCT {column}) AS {name}") for name, column in _MEMBERS.items()]
+    return lines.agg(
+        F.expr("count(*) AS line_count"),
+        total(line_amount()).alias("sales"),
+        F.expr("min(order_date) AS first_date"),
+        F.expr("max(order_date) AS last_date"),
+        *distinct,
+    )

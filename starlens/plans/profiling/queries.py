@@ -17,6 +17,11 @@ def data_discovery_report(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.discovery_findings(distinct, forecast)
 
 
+def export_key_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load would yield: lines, sales, period, products, customers and markets."""
+    return discovery.key_figures(clean_sales(spark, folder))
+
+
 def duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the sales export is copies, and by what factor they overstate revenue."""
     return duplicates.copy_inflation(dedup_sales_export(spark, folder))

@@ -20,15 +20,18 @@ def estimate_distinct_values(rows: DataFrame) -> DataFrame:
     }
     hashes["*"] = row_hash(rows.columns)
 
-    figures, cells = [], []
-    for position, (name, value) in enumerate(hashes.items()):
+    # Sketches evaluate their input without generated code, so hashing is a step of its own.
+    hashed, figures, cells = [], [], []
+    for slot, (name, value) in enumerate(hashes.items()):
+        hashed.append(f"{value} AS hash_{slot}")
         figures += [
-            f"count({value}) AS filled_{position}",
-            f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS})) AS distinct_{position}",
+            f"count(hash_{slot}) AS filled_{slot}",
+            f"hll_sketch_estimate(hll_sketch_agg(hash_{slot}, {SKETCH_BITS})) AS distinct_{slot}",
         ]
-        cells.append((literal(name), f"filled_{position}", f"distinct_{position}"))
+        cells.append((literal(name), f"filled_{slot}", f"distinct_{slot}"))
     return (
         nan_to_null(rows)
+        .selectExpr(*hashed)
         .selectExpr(*figures)
         .select(stack(["column_name", "filled_rows", "distinct_estimate"], cells))
     )

@@ -10,6 +10,8 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streams checkpoint every batch; Spark drops each once nothing refers to it any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column expression slows down building plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Spark renders the plan again after every stage, even with its web page off.

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.json_arrays import parse_records
+from starlens.functions.json_arrays import count_records, parse_records
 from starlens.functions.text import quoted
 from starlens.operators.joins import lookup
 from starlens.sources.schemas import SOURCE_ORDER, Table
@@ -111,11 +111,13 @@ def _record_boundary(spark: SparkSession, path: str, record: Table) -> str | Non
 
 def _cut_at(spark: SparkSession, path: str, boundary: str) -> DataFrame:
     """The text between boundaries, each piece completed to an array of its own."""
-    pieces = _read_text(spark, path, lineSep=boundary).withColumns(
-        {
-            "opens": F.col("value").rlike(r"\A\s*\["),
-            "closes": F.col("value").contains("]") & F.col("value").rlike(r"[\[}]\s*]\s*\z"),
-        }
+    opening = F.when(~F.col("opens"), "[" + boundary[boundary.index("{") :])
+    is_complete = F.col("value").contains("]") & count_records("value").isNotNull()
+    pieces = (
+        _read_text(spark, path, lineSep=boundary)
+        .withColumn("opens", F.col("value").rlike(r"\A\s*\["))
+        .withColumn("value", F.concat_ws("", opening, "value"))
+        .withColumn("closes", is_complete)
     )
     # Valid pieces make a valid file only if just the first opens the array and the last closes it.
     unframed = (
@@ -130,6 +132,4 @@ def _cut_at(spark: SparkSession, path: str, boundary: str) -> DataFrame:
     )
     if unframed:
         raise ExportError(_INVALID_FILE + unframed.file_path)
-    head = F.when(~F.col("opens"), "[" + boundary[boundary.index("{") :])
-    tail = F.when(~F.col("closes"), "}]")
-    return pieces.withColumn("value", F.concat_ws("", head, "value", tail))
+    return pieces.withColumn("value", F.expr("if(closes, value, value || '}]')"))

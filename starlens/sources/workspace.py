@@ -19,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None:
-            if not re.fullmatch(r"local(\[.*])?", context.master):
+            if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="starlens-")
         context.setCheckpointDir(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.dates import CALENDAR_ATTRIBUTES
 from starlens.functions.money import total
-from starlens.operators.joins import fits_broadcast, lookup
+from starlens.operators.joins import fits_broadcast, lookup, within_range
 from starlens.sources.csv_tables import find_csv, read_csv
 from starlens.sources.files import Folder
 from starlens.sources.schemas import MART, MODEL, Layout
@@ -149,24 +149,32 @@ class Star:
                 rows = lookup(rows, table, "_key", spread_by="sales_key", sample_from=fact_keys)
         return apply_slicers(rows.drop("_key"), slicers)
 
-    def sales_by(self, by: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
-        """Total ``sales`` per group with lines; without ``by``, one row for everything."""
-        star = self.booked()
-        missing = self._missing([*by, *(slicers or {})])
-        missing.pop("date", None)
-        if len(missing) == 1:
-            ((dimension, names),) = missing.items()
+    def amounts(self, *attributes: str, slicers: Slicers | None = None) -> DataFrame:
+        """Rows whose ``sales_amount`` adds up to the sales of each combination of the attributes.
+
+        If they need just one dimension and it is too large to broadcast, the fact is first summed
+        per key and period. That leaves a key few rows to shuffle, however hot it is.
+        """
+        growing = self._missing([*attributes, *(slicers or {})])
+        growing.pop("date", None)
+        if len(growing) == 1:
+            ((dimension, names),) = growing.items()
             table = self._dimension(dimension, names)
             if not fits_broadcast(table):
-                # Summing first leaves a key one row per period to join, however hot it is.
-                periods = attributes_of("date", by)
-                per_key = (
-                    star.lines(*periods, slicers=without(slicers, names))
+                periods = attributes_of("date", attributes)
+                return (
+                    self.booked()
+                    .lines(*periods, slicers=without(slicers, names))
                     .groupBy(F.expr(f"{dimension}_key AS _key"), *periods)
                     .agg(total("sales_amount").alias("sales_amount"))
+                    .join(table, "_key", "left")
+                    .transform(apply_slicers, slicers)
                 )
-                return _sum_sales(apply_slicers(per_key.join(table, "_key", "left"), slicers), by)
-        return _sum_sales(star.lines(*by, slicers=slicers), by)
+        return self.booked().lines(*attributes, slicers=slicers)
+
+    def sales_by(self, by: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
+        """Total ``sales`` per group with lines; without ``by``, one row for everything."""
+        return _sum_sales(self.amounts(*by, slicers=slicers), by)
 
     def sales_per_customer(self, slicers: Slicers | None = None) -> DataFrame:
         """The rows of the customer dimension that have lines, each with its total ``sales``."""
@@ -210,13 +218,12 @@ class Star:
         return self.replacing(resolved=names, sales=checkpoint(sales))
 
     def _sales_near(self, slicers: Slicers | None) -> DataFrame:
-        """A large fact cut to the key range of the selected days, so that its scan skips files."""
+        """The fact, limited to the key range of the selected days where that saves reading."""
         names = self._missing(list(slicers or {})).get("date")
-        if names is None or fits_broadcast(self.sales):
+        if names is None:
             return self.sales
         days = apply_slicers(self._dimension("date", names), slicers)
-        first, last = days.agg(F.min("_key"), F.max("_key")).first()
-        return self.sales.where(F.col("date_key").between(first, last))
+        return within_range(self.sales, days.withColumnRenamed("_key", "date_key"), "date_key")
 
     def _missing(self, attributes: Sequence[str]) -> dict[str, list[str]]:
         """The attributes that still have to be joined, by dimension."""

@@ -77,8 +77,9 @@ def follow_attainment(
 
 def _new_lines(export: DataFrame, keys: list[str]) -> DataFrame:
     """The lines not seen before. A digest stands in for the columns that the totals don't need."""
-    digest = row_digest(SALES_RECORD.columns).alias("digest")
-    lines = clean_rows(first_arrivals(export.select(digest, *keys, "quantity", "net_price")))
+    needed = [*keys, "quantity", "net_price"]
+    digest = row_digest([name for name in SALES_RECORD.columns if name not in needed])
+    lines = clean_rows(first_arrivals(export.select(digest.alias("digest"), *needed)))
     return lines.withColumns({"line_count": F.expr("1L"), "sales": line_amount()})
 
 

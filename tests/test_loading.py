@@ -12,9 +12,10 @@ from starlens.plans.dashboard.refresh import refresh_dashboard
 from starlens.plans.loading.queries import check_export_files, load_warehouse_tables
 from starlens.plans.loading.star_files import import_star, write_star_csv
 from starlens.plans.validation.integrity import failed_checks
+from starlens.sources.csv_tables import read_csv, write_csv
 from starlens.sources.schemas import MART, SALES_EXPORT
 from starlens.star import read_star
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
 
 LAMP = {"ProductKey": 2, "Product Name": 'Lamp, 12"', "Brand": "Zeta", "Category": "Home"}
 LAMP |= {"Subcategory": "Light", "Color": "Light"}
@@ -155,6 +156,16 @@ def test_any_csv_reader_gets_the_stored_text(spark, awkward_folder, tmp_path):
     assert_same_rows(rows, stored)
 
 
+def test_csv_round_trips_hard_text(spark, tmp_path):
+    texts = ['"', '""', '"a"', '\\"', "a\\", "\r", "a\r\nb", "\n", " ", "\t,", "#", "null", "\\N"]
+    texts += ["\ufeffé", "😀" * 9000]
+    rows = list(enumerate(texts))
+    write_csv(frame(spark, MART["brand"].ddl, rows), MART["brand"], f"{tmp_path}/mart_brand")
+    assert_same_rows(read_csv(spark, str(tmp_path), MART["brand"]), rows)
+    _, written = read_csv_folder(tmp_path / "mart_brand")
+    assert_same_rows(written, [(str(key), text) for key, text in rows])
+
+
 def test_warehouse_tables_pass_the_gate_and_are_replaced(spark, awkward_folder, tmp_path):
     for _ in range(2):
         summary = load_warehouse_tables(spark, awkward_folder, str(tmp_path), database="shop")
