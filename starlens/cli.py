@@ -16,7 +16,7 @@ from starlens.plans.validation.integrity import ValidationError, enforce_gate
 from starlens.plans.validation.invariants import invariant_report
 from starlens.session import session_builder
 from starlens.sources.json_exports import ExportError
-from starlens.star import Slicers, read_star
+from starlens.star import RequestError, Slicers, read_star
 
 _PREVIEW_ROWS = 40
 
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starlens").setLevel(logging.INFO)
     try:
         result = args.job(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (ExportError, ValidationError) as error:
+    except (ExportError, RequestError, ValidationError) as error:
         print(f"starlens: {error}", file=sys.stderr)
         return 1
     if args.save:
@@ -67,7 +67,9 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
     """Evaluate measures for a grouping under slicers."""
-    return evaluate(read_star(spark, args.model), args.measures, args.by, _slicers(args), args.year)
+    star = read_star(spark, args.model)
+    result = evaluate(star, args.measures, args.by, _slicers(args), args.year)
+    return result.orderBy(*args.by) if args.by and not args.save else result
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:

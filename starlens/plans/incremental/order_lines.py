@@ -55,6 +55,7 @@ def merge_messages(update: Update, messages: DataFrame) -> DataFrame:
         stored = incoming.limit(0)
     written = update.append_all({_REJECTS: rejects, _VERSIONS: _winners(incoming, stored)})
     update.compact(_VERSIONS, _newest)
+    update.compact(_REJECTS)
     return _movements(written[_VERSIONS])
 
 

@@ -10,14 +10,19 @@ from starlens.functions.money import total
 from starlens.sources.store import Update
 
 
-def net_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every column but the keys. A group whose ``line_count`` comes to 0 no longer exists."""
+def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum every column but the keys."""
     sums = [
         (total if isinstance(field.dataType, DecimalType) else F.sum)(field.name).alias(field.name)
         for field in changes.schema
         if field.name not in keys
     ]
-    return changes.groupBy(*keys).agg(*sums).where("line_count != 0")
+    return changes.groupBy(*keys).agg(*sums)
+
+
+def net_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The outcome of all changes so far. A group whose ``line_count`` comes to 0 is gone."""
+    return net_changes(changes, keys).where("line_count != 0")
 
 
 def add_to_totals(update: Update, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

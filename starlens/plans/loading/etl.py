@@ -5,9 +5,10 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from starlens.concurrency import run_together
 from starlens.functions.money import TOTAL
@@ -24,6 +25,7 @@ from starlens.sources.json_exports import read_json_export, reporting_invalid_fi
 from starlens.sources.schemas import FORECAST_RECORD, MODEL, SALES_RECORD, Table
 from starlens.sources.tables import local_table
 from starlens.sources.workspace import stage
+from starlens.star import Star
 
 logger = logging.getLogger(__name__)
 
@@ -84,34 +86,21 @@ def attempt_etl(spark: SparkSession, source: str, output: str) -> LoadResult:
     with _run_log(spark, output) as log:
         log.add("extract", source=source)
         sales, forecast = _extract(spark, source)
-        star = build_star(valid_lines(sales), forecast)
-        audit = run_together(
-            spark,
-            {
-                "clean": lambda: reconcile_rows(sales, forecast).collect(),
-                "color": lambda: drop_redundant_column(sales, "color", "subcategory").mismatches,
-                "model": lambda: table_totals(star, MODEL).collect(),
-                "validate": lambda: failed_checks(star),
-            },
-        )
-        for count in audit["clean"]:
-            log.add("clean", **count.asDict())
-        log.add("clean", dataset="sales", metric="color_mismatch", row_count=audit["color"])
-        for table in audit["model"]:
-            log.add("model", **table.asDict())
-
-        failures = audit["validate"]
-        for check, violations in failures.items():
-            log.add("validate", logging.ERROR, check_name=check, violations=violations)
+        steps = {
+            "audit": partial(_audit_cleaning, log, sales, forecast),
+            "star": partial(build_star, valid_lines(sales), forecast),
+        }
+        star = run_together(spark, steps)["star"]
+        steps = {"tables": partial(_describe, log, star), "failures": partial(_validate, log, star)}
+        tables, failures = run_together(spark, steps).values()
         if not failures:
-            log.add("validate", passed=True)
             write_star_csv(star, output)
-            log.add("write", output=output, row_count=sum(t.row_count for t in audit["model"]))
+            log.add("write", output=output, row_count=sum(table.row_count for table in tables))
 
     widths = {table.name: len(table.columns) for table in MODEL.values()}
     summary = [
         (table.table_name, table.row_count, widths[table.table_name], table.total, not failures)
-        for table in audit["model"]
+        for table in tables
     ]
     return LoadResult(local_table(spark, summary, _SUMMARY), failures)
 
@@ -131,3 +120,28 @@ def _extract(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
             },
         )
     return staged["sales"], staged["forecast"]
+
+
+def _audit_cleaning(log: RunLog, sales: DataFrame, forecast: DataFrame) -> None:
+    for count in reconcile_rows(sales, forecast).collect():
+        log.add("clean", **count.asDict())
+    # Color reaches no table. If it stops repeating the subcategory, it may be worth modelling.
+    color = drop_redundant_column(sales, "color", "subcategory")
+    level = logging.INFO if color.dropped else logging.WARNING
+    log.add("clean", level, dataset="sales", metric="color_mismatch", row_count=color.mismatches)
+
+
+def _describe(log: RunLog, star: Star) -> list[Row]:
+    tables = table_totals(star, MODEL).collect()
+    for table in tables:
+        log.add("model", **table.asDict())
+    return tables
+
+
+def _validate(log: RunLog, star: Star) -> dict[str, int]:
+    failures = failed_checks(star)
+    for check, violations in failures.items():
+        log.add("validate", logging.ERROR, check_name=check, violations=violations)
+    if not failures:
+        log.add("validate", passed=True)
+    return failures

@@ -11,7 +11,7 @@ from starlens.operators.joins import attach_totals
 from starlens.operators.reshape import union_all
 from starlens.plans.measures.sales import product_ranks, product_shares, sales_for_years
 from starlens.plans.measures.year_over_year import prior_year_sales
-from starlens.star import ATTRIBUTES, Slicers, Star, without
+from starlens.star import ATTRIBUTES, RequestError, Slicers, Star, without
 
 
 class Measure(NamedTuple):
@@ -86,12 +86,12 @@ def _inputs(measures: Sequence[str], by: Sequence[str], year: int | None) -> set
     """What the measures need, after checking that the request can supply it."""
     unknown = [name for name in measures if name not in MEASURES]
     if unknown:
-        raise ValueError(f"unknown measures: {', '.join(unknown)}")
+        raise RequestError(f"unknown measures: {', '.join(unknown)}")
     inputs = {MEASURES[name].input for name in measures}
     if "rank" in inputs and "product_name" not in by:
-        raise ValueError("product_rank needs a grouping by product_name")
+        raise RequestError("product_rank needs a grouping by product_name")
     if "years" in inputs and year is None:
-        raise ValueError("year_sales, base_year_sales and sales_growth need a year")
+        raise RequestError("year_sales, base_year_sales and sales_growth need a year")
     return inputs
 
 

@@ -2,20 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Don't sort the fact for a join when every partition of the dimension turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams checkpoint every batch; Spark drops each once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Looking for a streaming sink's log under a file pattern prints a stack trace on every load.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the plan again after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
+    # A load runs a few hundred distinct stages, more than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with settings that suit these jobs. Master and resources are left to the caller."""
-    return (
-        SparkSession.builder.appName("starlens")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Streams checkpoint every batch; Spark drops each once nothing refers to it any more.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording the Python call site of every column expression slows down building plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Spark renders the plan again after every stage, even with its web page off.
-        .config("spark.sql.ui.explainMode", "simple")
-        # A load runs a few hundred distinct stages, more than the default of 100 keeps compiled.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-    )
+    return SparkSession.builder.appName("starlens").config(map=_SETTINGS)

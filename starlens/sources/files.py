@@ -27,12 +27,6 @@ class Folder:
         """Whether a file or folder has this name."""
         return self._file_system.exists(self._hadoop_path(self / name))
 
-    def count_files(self, name: str) -> int:
-        """The number of entries in a subfolder; 0 if there is no such folder."""
-        if not self.exists(name):
-            return 0
-        return len(self._file_system.listStatus(self._hadoop_path(self / name)))
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path(self / name))

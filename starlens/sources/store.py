@@ -6,9 +6,11 @@ stops earlier has changed nothing that a reader can see. A store has one writer
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,14 +19,29 @@ from starlens.concurrency import run_together
 from starlens.sources.files import Folder, new_run_id
 from starlens.sources.workspace import work_folder
 
-# A table is worth rewriting once it consists of more appends than this.
+# This many folders of one generation are compacted into one of the next.
 COMPACT_AFTER = 16
 
 
+class _Listing(TypedDict):
+    """A table's schema, and its data folders with how often each one's rows were compacted."""
+
+    schema: dict
+    parts: dict[str, int]
+
+
+class _Commit(TypedDict):
+    """The content of a commit file. ``applied`` holds the last batch of each source."""
+
+    number: int
+    tables: dict[str, _Listing]
+    applied: dict[str, int]
+
+
 class Snapshot:
     """The tables of a store as of one commit."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, tables: dict[str, dict]):
+    def __init__(self, spark: SparkSession, folder: Folder, tables: dict[str, _Listing]):
         self._spark = spark
         self._folder = folder
         self._tables = tables
@@ -36,9 +53,11 @@ class Snapshot:
         """All rows of a table."""
         if name not in self:
             raise LookupError(f"{self._folder.path} holds no table {name!r}")
-        table = self._tables[name]
-        paths = [self._folder / part for part in table["parts"]]
-        return self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        return self._read_parts(name, self._tables[name]["parts"])
+
+    def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        return self._spark.read.schema(schema).parquet(*(self._folder / part for part in parts))
 
 
 class Update(Snapshot):
@@ -46,11 +65,7 @@ class Update(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if needed, and return them as written."""
-        part = f"{name}/{new_run_id()}"
-        rows.write.parquet(self._folder / part)
-        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": []})
-        table["parts"].append(part)
-        return self._spark.read.schema(rows.schema).parquet(self._folder / part)
+        return self._write_part(name, rows, generation=0)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``append`` to several tables at the same time."""
@@ -62,10 +77,27 @@ class Update(Snapshot):
         self._tables.pop(name, None)
         return self.append(name, rows)
 
-    def compact(self, name: str, condense: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by its condensed rows, if enough appends have piled up."""
-        if len(self._tables[name]["parts"]) > COMPACT_AFTER:
-            self.replace(name, condense(self.read(name)))
+    def compact(
+        self, name: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite a table's latest folders as one, condensed, if enough have piled up.
+
+        Older, larger folders are left alone until they have enough equals, so a row is rewritten
+        only a few times in the table's life. ``condense`` therefore sees just some of the rows.
+        """
+        parts, generation = self._tables[name]["parts"], 0
+        while len(due := [part for part in parts if parts[part] == generation]) >= COMPACT_AFTER:
+            generation += 1
+            self._write_part(name, condense(self._read_parts(name, due)), generation)
+            for part in due:
+                del parts[part]
+
+    def _write_part(self, name: str, rows: DataFrame, generation: int) -> DataFrame:
+        part = f"{name}/{new_run_id()}"
+        rows.write.parquet(self._folder / part)
+        listing = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": {}})
+        listing["parts"][part] = generation
+        return self._read_parts(name, [part])
 
 
 class TableStore:
@@ -107,8 +139,16 @@ class TableStore:
         self.folder.write_text(draft, json.dumps(commit))
         self.folder.rename(draft, _commit_file(commit["number"]))
 
-    def _latest_commit(self) -> dict:
-        number = self.folder.count_files("_commits")
+    def _latest_commit(self) -> _Commit:
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_commit_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=is_free)
         if number == 0:
             return {"number": 0, "tables": {}, "applied": {}}
         return json.loads(self.folder.read_text(_commit_file(number)))

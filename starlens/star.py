@@ -36,12 +36,16 @@ FORECAST_GRAIN = {"date": "calendar_year", "product": "brand", "customer": "coun
 SHARED_NAMES = {"geography": "country_region", "brand": "brand"}
 
 
+class RequestError(ValueError):
+    """A grouping, slicer or measure that a star can't answer."""
+
+
 def attributes_of(dimension: str, names: Iterable[str]) -> list[str]:
     """Those of the attribute names that belong to the dimension, without repeats."""
     names = list(dict.fromkeys(names))
     unknown = set(names).difference(*ATTRIBUTES.values())
     if unknown:
-        raise ValueError(f"unknown attributes: {', '.join(sorted(unknown))}")
+        raise RequestError(f"unknown attributes: {', '.join(sorted(unknown))}")
     return [name for name in names if name in ATTRIBUTES[dimension]]
 
 

@@ -11,7 +11,7 @@ from starlens.plans.incremental.order_lines import (
     merge_messages,
     message_fault,
 )
-from starlens.plans.incremental.totals import net_totals
+from starlens.plans.incremental.totals import net_changes, net_totals
 from starlens.sources.store import TableStore, Update
 from starlens.streaming.runner import arrived_now, start_updating, with_batch_time
 
@@ -32,7 +32,7 @@ def follow_top_products(
         movements = by_product_attribute(merge_messages(update, batch), product, "product_name")
         months = update.append("product_movements", movements).select("year_month").distinct()
         is_touched = F.col("year_month").isin([month for (month,) in months.collect()])
-        update.compact("product_movements", lambda rows: net_totals(rows, keys))
+        update.compact("product_movements", lambda rows: net_changes(rows, keys))
 
         sales = net_totals(update.read("product_movements").where(is_touched), keys)
         ranking = top_ranked(sales, "sales", ["year_month"], "sales_rank", n)

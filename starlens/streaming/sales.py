@@ -39,7 +39,8 @@ def follow_sales_files(
         batch = checkpoint(tidy(batch))
         lines = valid_lines(batch.drop("bad_file")).withColumn("sales_amount", line_amount())
         bad_files = batch.where("bad_file IS NOT NULL").select("bad_file.*")
-        update.append_all({"sales_lines": lines, "bad_files": bad_files})
+        for name in update.append_all({"sales_lines": lines, "bad_files": bad_files}):
+            update.compact(name)
 
     return start_updating(first_arrivals(rows), store, apply, interval)
 

@@ -104,7 +104,10 @@ def test_a_failed_gate_names_every_check_and_keeps_earlier_output(model, tmp_pat
     assert main(["load", write_exports(tmp_path, sales), str(model)]) == 1
     assert "orphan_product: 1 rows, nonpositive_amount: 1 rows" in capsys.readouterr().err
     assert read_csv_folder(model / "fact_sales") == before
-    assert [entry["stage"] for entry in latest_log(model)[-2:]] == ["validate", "validate"]
+    log = latest_log(model)
+    errors = [entry["check_name"] for entry in log if entry["level"] == "ERROR"]
+    assert errors == ["orphan_product", "nonpositive_amount"]
+    assert "write" not in {entry["stage"] for entry in log}
 
 
 def test_an_invalid_file_stops_the_load(spark, tmp_path, capsys):
@@ -139,6 +142,11 @@ def test_the_gate_decides_the_exit_status(model, awkward_folder):
     assert main(["validate", awkward_folder]) == 1
 
 
+def test_an_unknown_attribute_is_reported_in_one_line(model, capsys):
+    assert main(["measure", str(model), "total_sales", "--by", "colour"]) == 1
+    assert capsys.readouterr().err == "starlens: unknown attributes: colour\n"
+
+
 def test_queries_are_listed_and_refuse_foreign_options(capsys):
     assert main(["list"]) == 0
     assert "top_products" in capsys.readouterr().out

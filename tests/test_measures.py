@@ -7,7 +7,7 @@ import pytest
 
 from starlens.plans.dashboard.products import best_sellers
 from starlens.plans.measures.evaluation import evaluate
-from starlens.star import narrowed, read_star
+from starlens.star import RequestError, narrowed, read_star
 from tests.datasets import calendar_rows, table_rows, write_tables
 from tests.support import assert_same_rows
 
@@ -120,5 +120,5 @@ def test_fixed_years_are_the_same_in_every_year_of_a_grouping(star):
     ],
 )
 def test_impossible_requests_are_refused(star, request_, complaint):
-    with pytest.raises(ValueError, match=complaint):
+    with pytest.raises(RequestError, match=complaint):
         evaluate(star, **request_)

@@ -61,6 +61,12 @@ def test_raking_weights_equal_a_fit_per_customer(spark, any_folder):
     assert_same_rows(queries.demographic_raking_weights(spark, any_folder), expected)
 
 
+def test_raking_is_the_same_when_its_cells_are_shuffled(spark, awkward_folder, monkeypatch):
+    expected = rows_of(queries.demographic_raking_weights(spark, awkward_folder))
+    monkeypatch.setattr("starlens.plans.learning.raking._FEW_CELLS", 0)
+    assert_same_rows(queries.demographic_raking_weights(spark, awkward_folder), expected)
+
+
 def test_product_trends_equal_least_squares_on_full_series(spark, any_folder):
     month = "year(calendar_date) * 12 + month(calendar_date) AS month"
     months = [row["month"] for row in records(any_folder, f"SELECT {month} FROM mart_date")]

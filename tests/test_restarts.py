@@ -12,7 +12,9 @@ from starlens.sources.files import Folder
 from starlens.sources.publishing import publish, publish_table
 from starlens.sources.schemas import ORDER_LINE_FEED
 from starlens.sources.store import TableStore
-from starlens.sources.tables import read_table
+from starlens.sources.tables import read_table, stream_table
+from starlens.star import read_star
+from starlens.streaming.order_feed import follow_top_products
 from tests.datasets import awkward_tables, write_parquet
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
@@ -27,6 +29,11 @@ def stop(*_):
     raise StoppedError
 
 
+@pytest.fixture(autouse=True)
+def compact_early(monkeypatch):
+    monkeypatch.setattr("starlens.sources.store.COMPACT_AFTER", 2)
+
+
 def test_an_unfinished_update_is_invisible(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.initialise({"numbers": spark.range(2)})
@@ -44,6 +51,17 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert store.has_applied("quick") and not store.has_applied("slow")
 
 
+def test_compaction_keeps_every_row_in_few_folders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(7):
+        with store.update() as update:
+            update.append("numbers", spark.range(number, number + 1, numPartitions=1))
+            update.compact("numbers")
+    numbers = store.read("numbers")
+    assert_same_rows(numbers, spark.range(7))
+    assert len({Path(file).parent for file in numbers.inputFiles()}) == 3
+
+
 def test_one_failed_table_keeps_all_earlier_ones(spark, tmp_path):
     publish_table(str(tmp_path), "numbers", spark.range(2))
     writers = {"numbers.parquet": spark.range(9).write.parquet, "other.parquet": stop}
@@ -98,8 +116,7 @@ def test_deliveries_may_be_split_into_any_runs(spark, awkward_folder, runs):
     assert_matches_sql(result, awkward_folder, "incremental_delivery_load")
 
 
-def test_messages_may_come_in_any_order(spark, awkward_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr("starlens.sources.store.COMPACT_AFTER", 2)
+def test_messages_may_come_in_any_order(spark, awkward_folder, tmp_path):
     store = TableStore(spark, str(tmp_path))
     feed = read_table(spark, awkward_folder, ORDER_LINE_FEED)
     for batch in ("message_id >= 250", "message_id % 2 = 0", "message_id < 300", "message_id < 9"):
@@ -111,6 +128,18 @@ def test_messages_may_come_in_any_order(spark, awkward_folder, tmp_path, monkeyp
     assert_same_rows(rejected, run_sql(awkward_folder, invalid))
 
 
+def test_a_ranking_follows_corrections_over_many_small_batches(spark, awkward_folder, tmp_path):
+    messages = awkward_tables(seed=1)["order_line_feed"]
+    for part in range(5):
+        path = tmp_path / "order_line_feed.parquet" / f"{part}.parquet"
+        write_parquet(path, "order_line_feed", messages[part::5])
+    store = TableStore(spark, str(tmp_path / "store"))
+    feed = stream_table(spark, str(tmp_path), ORDER_LINE_FEED, files_per_batch=1)
+    follow_top_products(feed, read_star(spark, awkward_folder).product, store).awaitTermination()
+    assert store.has_applied("stream", 4)
+    assert_matches_sql(store.read("top_products"), awkward_folder, "stream_top_products")
+
+
 STREAMED_TABLES = {
     "stream_clean_sales": "export_files",
     "stream_daily_sales": "sales_export",
@@ -122,7 +151,7 @@ STREAMED_TABLES = {
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_a_stream_survives_stops_on_both_sides_of_a_commit(
-    spark, awkward_folder, tmp_path: Path, monkeypatch, name, table
+    spark, awkward_folder, tmp_path, monkeypatch, name, table
 ):
     tables = awkward_tables(seed=1)
     for static in ("forecast_export", "mart_product"):
