@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from starlens.functions.money import line_amount, or_zero, total
 from starlens.functions.text import row_digest
 from starlens.operators.dedup import dedup_exact
-from starlens.operators.joins import lookup
+from starlens.operators.joins import lookup, within_range
 from starlens.operators.reshape import union_all
 from starlens.plans.cleaning.sales import tidy, valid_lines
 from starlens.plans.loading.deliveries import extract_records, judge_deliveries
 from starlens.sources.schemas import SALES_RECORD
 from starlens.sources.store import TableStore
-from starlens.sources.workspace import checkpoint
+from starlens.sources.workspace import checkpoint, stage
 
 
 def load_deliveries(store: TableStore, files: DataFrame, through: int | None = None) -> None:
@@ -28,8 +28,7 @@ def load_deliveries(store: TableStore, files: DataFrame, through: int | None = N
         files = files.where(F.col("delivery_id") <= through)
     with store.update() as update:
         if "deliveries" in update:
-            recorded = update.read("deliveries").select("delivery_id", "status")
-            files = lookup(files, recorded, "delivery_id", "file_id").where("status IS NULL")
+            files = _pending(files, update.read("deliveries"))
         verdicts = judge_deliveries(files)
         fresh = _distinct_records(files, verdicts)
         if "seen_records" in update:
@@ -41,6 +40,15 @@ def load_deliveries(store: TableStore, files: DataFrame, through: int | None = N
         update.append_all({"seen_records": seen, "sales_lines": lines, "deliveries": outcomes})
 
 
+def _pending(files: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The files of unrecorded deliveries. They are found by id first, to leave old text unread."""
+    key = "delivery_id"
+    ids = stage(files.select(key).distinct().join(recorded, key, "left_anti"))
+    marked = ids.withColumn("is_pending", F.lit(True))
+    recent = within_range(files, ids, key)
+    return lookup(recent, marked, key, spread_by="file_id").where("is_pending")
+
+
 def _distinct_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each distinct record, tidied, under its first delivery and with its raw values' digest."""
     records = extract_records(files, verdicts, SALES_RECORD, keep=["delivery_id"])

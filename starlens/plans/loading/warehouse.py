@@ -1,20 +1,18 @@
 """Warehouse tables whose foreign keys all hold. Fact rows that would break one are set aside."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.concurrency import run_together
 from starlens.functions.text import literal, quoted
-from starlens.operators.joins import lookup
+from starlens.operators.joins import fits_broadcast, lookup
 from starlens.operators.reshape import union_all
-from starlens.plans.validation.integrity import AMOUNTS, LINKS
+from starlens.plans.validation.integrity import AMOUNTS, LINKS, orphans
 from starlens.sources.files import Folder
 from starlens.sources.publishing import publish_parquet
 from starlens.sources.schemas import MART
-from starlens.sources.workspace import checkpoint
+from starlens.sources.workspace import stage
 from starlens.star import Star
 
 _RANGE_RULES = {"sales": {"nonpositive_amount": "sales_amount <= 0"}}
@@ -59,9 +57,7 @@ def load_warehouse(star: Star, path: str, database: str | None = None) -> Wareho
     With a ``database`` they become external tables in the catalog; without one, session views
     called ``warehouse_<table>``.
     """
-    judged = run_together(
-        star.sales.sparkSession, {fact: partial(_with_reasons, star, fact) for fact in LINKS}
-    )
+    judged = {fact: _with_reasons(star, fact) for fact in LINKS}
     sound = {fact: rows.where("reasons = ''").drop("reasons") for fact, rows in judged.items()}
     aside = {f"quarantined_{fact}": rows.where("reasons != ''") for fact, rows in judged.items()}
     written = publish_parquet(path, star.replacing(**sound).tables(MART) | aside)
@@ -79,16 +75,28 @@ def load_warehouse(star: Star, path: str, database: str | None = None) -> Wareho
 
 def _with_reasons(star: Star, fact: str) -> DataFrame:
     """The fact with every rule that each row breaks, comma-separated; empty for a sound row."""
-    original = rows = star.table(fact)
-    rules = {}
+    rows = star.table(fact)
     for dimension in LINKS[fact]:
-        key = f"{dimension}_key"
-        known = star.table(dimension).selectExpr(key, f"true AS has_{dimension}")
-        rows = lookup(rows, known, key, spread_by=f"{fact}_key", sample_from=original)
-        rules[f"orphan_{dimension}"] = f"has_{dimension} IS NULL"
+        rows = _flag_orphans(rows, star, fact, dimension)
+    rules = {f"orphan_{dimension}": f"lacks_{dimension}" for dimension in LINKS[fact]}
     rules |= _RANGE_RULES.get(fact, {})
     reasons = ", ".join(f"if({broken}, '{reason}', NULL)" for reason, broken in rules.items())
-    return checkpoint(rows.selectExpr(*original.columns, f"concat_ws(',', {reasons}) AS reasons"))
+    return rows.selectExpr(*star.table(fact).columns, f"concat_ws(',', {reasons}) AS reasons")
+
+
+def _flag_orphans(rows: DataFrame, star: Star, fact: str, dimension: str) -> DataFrame:
+    """Add ``lacks_<dimension>``. A large dimension is represented by the few keys that it lacks."""
+    key = f"{dimension}_key"
+    keys, is_orphan = star.table(dimension).select(key), "listed IS NULL"
+    if not fits_broadcast(keys):
+        keys = stage(orphans(star, fact, dimension).selectExpr(f"missing_key AS {key}"))
+        is_orphan = f"listed OR {key} IS NULL"
+    listed = keys.withColumn("listed", F.lit(True))
+    return (
+        lookup(rows, listed, key, spread_by=f"{fact}_key", sample_from=star.table(fact))
+        .withColumn(f"lacks_{dimension}", F.expr(is_orphan))
+        .drop("listed")
+    )
 
 
 def _register(rows: DataFrame, database: str, name: str, path: str) -> None:

@@ -1,7 +1,8 @@
 WITH checks(check_name, found) AS (
     SELECT 'amount_formula', count(*)
     FROM mart_sales
-    WHERE ((sales_amount * 100)::DOUBLE = round_even(quantity * net_price * 100, 0)) IS NOT TRUE
+    WHERE ((sales_amount::DECIMAL(28, 2) * 100)::DOUBLE = round_even(quantity * net_price * 100, 0))
+        IS NOT TRUE
     UNION ALL
     SELECT 'sales_key_gaps', max(sales_key) - min(sales_key) + 1 - count(*) FROM mart_sales
     UNION ALL

@@ -18,7 +18,7 @@ from starlens.sources.csv_tables import find_csv, read_csv
 from starlens.sources.files import Folder
 from starlens.sources.schemas import MART, MODEL, Layout
 from starlens.sources.tables import read_table
-from starlens.sources.workspace import checkpoint
+from starlens.sources.workspace import checkpoint, stage
 
 # Allowed values by attribute: a row must match one value of every attribute. Null matches nothing.
 Slicers = Mapping[str, Collection]
@@ -149,7 +149,7 @@ class Star:
                 # One row per day: the calendar can't grow with the data.
                 rows = rows.join(F.broadcast(table), "_key", "left")
             else:
-                fact_keys = fact.selectExpr(f"{key} AS _key")
+                table, fact_keys = _shrunk(table, slicers), fact.selectExpr(f"{key} AS _key")
                 rows = lookup(rows, table, "_key", spread_by="sales_key", sample_from=fact_keys)
         return apply_slicers(rows.drop("_key"), slicers)
 
@@ -240,6 +240,13 @@ class Star:
         return self.table(dimension).selectExpr(f"{dimension}_key AS _key", *columns)
 
 
+def _shrunk(dimension: DataFrame, slicers: Slicers | None) -> DataFrame:
+    """A large dimension staged under its slicers, since what is left of it may fit a broadcast."""
+    if set(dimension.columns).isdisjoint(slicers or {}) or fits_broadcast(dimension):
+        return dimension
+    return stage(apply_slicers(dimension, slicers))
+
+
 def _sum_sales(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by).agg(total("sales_amount").alias("sales"))
 

@@ -7,6 +7,8 @@ import pytest
 
 from starlens.catalog import all_queries
 from starlens.sources.workspace import CHECKPOINT_SETTING, work_folder
+from starlens.star import read_star
+from tests.datasets import write_tables
 from tests.support import AS_IF_LARGE, plan_of, settings
 
 QUERIES = all_queries()
@@ -52,6 +54,18 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, awkward_folde
     assert operators(plan).count("SortMergeJoin") == 2
 
 
+def test_a_narrow_slicer_lets_a_large_dimension_be_broadcast(spark, tmp_path):
+    customers = [{"customer_key": key, "city": f"City {key}"} for key in range(50_000)]
+    sales = [{"sales_key": key, "customer_key": key} for key in range(50_000)]
+    tables = {"mart_customer": customers, "mart_sales": sales}
+    star = read_star(spark, write_tables(tmp_path, tables))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        assert "SortMergeJoin" in plan_of(star.lines("city"))
+        one_city = star.lines(slicers={"city": ["City 7"]})
+        assert "SortMergeJoin" not in plan_of(one_city)
+        assert [line.sales_key for line in one_city.collect()] == [7]
+
+
 @pytest.mark.parametrize(
     "name", ["top_products", "cross_filter_products", "cross_filter_customers"]
 )
