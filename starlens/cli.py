@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from starlens.sources.json_exports import ExportError
 from starlens.star import RequestError, Slicers, read_star
 
 _PREVIEW_ROWS = 40
+_QUERY_OPTIONS = ("output", "year", "interval", "customer_key", "database", "export_id", "cut_off")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -78,7 +80,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _query_options(args: Namespace) -> dict[str, object]:
-    options = {name: getattr(args, name) for name in ("output", "year", "interval", "customer_key")}
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS}
     options["slicers"] = _slicers(args) or None
     return {name: value for name, value in options.items() if value is not None}
 
@@ -97,6 +99,11 @@ def _selection(text: str) -> tuple[str, str]:
     return attribute, value
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starlens", description="Sales and forecast analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -125,6 +132,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--output", help="folder for the tables that the query keeps")
     run.add_argument("--interval", help="keep a stream running at this pace, such as '1 minute'")
     run.add_argument("--customer-key", type=int, help="whose history to show")
+    run.add_argument("--database", help="where in the catalog to register warehouse tables")
+    run.add_argument("--export-id", help="the source's name for the export that is appended")
+    run.add_argument("--cut-off", type=_moment, help="when sales were reported, in ISO 8601")
 
     for sub in (dashboard, measure, run):
         sub.add_argument("--year", type=int, required=sub is dashboard, help="the year reported on")

@@ -81,7 +81,8 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group in ``totals``; without keys, of its only row.
 
-    A window would do the same, but would gather each group in one task.
+    A window would do the same, but would gather each group in one task. As a join, Spark measures
+    the totals at run time, broadcasts them if they are few, and otherwise splits skewed groups.
     """
     if keys:
         return join_groups(rows, totals, keys, "left")

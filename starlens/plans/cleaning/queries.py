@@ -55,7 +55,7 @@ def quarantine_sales_rejects(
 
 def redundant_color_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write ``checked_sales``, without color if it only repeats the subcategory, and say which."""
-    check = check_color(read_table(spark, folder, SALES_EXPORT))
+    check = check_color(read_table(spark, folder, SALES_EXPORT, optional=["color"]))
     publish_table(output or work_folder(spark, "color-check"), "checked_sales", check.rows)
     return local_table(
         spark,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.money import fraction, or_zero, total
+from starlens.functions.text import row_hash
 from starlens.operators.joins import join_groups
 from starlens.operators.reshape import subtotals
 from starlens.plans.learning.forecasting import daily_series
@@ -19,6 +20,10 @@ _SERIES = ["scope", "country_region", "brand"]
 _DENSE_LINES = 5
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN = 0.6745
+# The hashes of equal lines cancel out, so a day on which every line comes twice has a parity of 0.
+_PARITY = f"bit_xor({row_hash(['product_key', 'customer_key', 'quantity', 'net_price'])})"
+# Fewer lines than this may all be pairs by chance.
+_MIN_PAIRED_LINES = 6
 
 
 def export_alerts(
@@ -26,8 +31,9 @@ def export_alerts(
 ) -> DataFrame:
     """One row per suspicious day of a country and brand, of a country, or of the whole company.
 
-    The wider scopes catch faults that no small series could show by itself. A day must be both
-    unlikely, by at least ``min_score`` standard deviations, and far enough from normal in size.
+    The wider scopes catch faults that no small series could show by itself. A day must be far
+    enough from normal in size, and also unlikely: either by ``min_score`` standard deviations, or
+    because ``all_paired`` shows that each of its lines has a copy.
     """
     alert = (
         F.when(F.col("line_count") == 0, "missing")
@@ -35,13 +41,15 @@ def export_alerts(
         .when(F.col("line_ratio") >= doubled_above, "doubled")
     )
     evidence = ["line_count", "expected_lines", "sales", "expected_sales", "score"]
+    all_paired = F.expr(f"parity <=> 0 AND line_count >= {_MIN_PAIRED_LINES}")
+    unlikely = (F.abs("score") >= min_score) | F.expr("all_paired AND alert = 'doubled'")
     return (
         _every_day(star)
         .transform(_with_expectation)
         .transform(_with_score)
-        .withColumn("alert", alert)
-        .where((F.abs("score") >= min_score) & F.isnotnull("alert"))
-        .select(*_SERIES, "calendar_date", "alert", *evidence)
+        .withColumns({"alert": alert, "all_paired": all_paired})
+        .where(unlikely & F.isnotnull("alert"))
+        .select(*_SERIES, "calendar_date", "alert", *evidence, "all_paired")
     )
 
 
@@ -84,8 +92,12 @@ def _with_score(days: DataFrame) -> DataFrame:
 
 def _every_day(star: Star) -> DataFrame:
     """Each series on every calendar day from its own first sale to the latest sale of any."""
-    daily = daily_series(star)
-    sums = [total("sales").alias("sales"), F.expr("sum(line_count) AS line_count")]
+    daily = daily_series(star, F.expr(f"{_PARITY} AS parity"))
+    sums = [
+        total("sales").alias("sales"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("bit_xor(parity) AS parity"),
+    ]
     observed = subtotals(daily, _SERIES[1:], *sums, within=["calendar_date"]).withColumn(
         "scope", F.expr("array('company', 'country', 'country_brand')[level_number]")
     )

@@ -34,14 +34,14 @@ class Season(NamedTuple):
     recent_years: list[int]
 
 
-def daily_series(star: Star) -> DataFrame:
-    """``sales`` and ``line_count`` per country, brand and day with sales."""
+def daily_series(star: Star, *more: Column) -> DataFrame:
+    """``sales``, ``line_count`` and ``more`` aggregates per country, brand and day with sales."""
     return checkpoint(
         star.booked()
         .lines(*_PAIR, "calendar_date")
         .where("calendar_date IS NOT NULL")
         .groupBy(*_PAIR, "calendar_date")
-        .agg(total("sales_amount").alias("sales"), F.expr("count(*) AS line_count"))
+        .agg(total("sales_amount").alias("sales"), F.expr("count(*) AS line_count"), *more)
     )
 
 

@@ -52,6 +52,9 @@ def evaluate(
     ``year_sales``, ``base_year_sales`` and ``sales_growth`` compare ``year`` with the year before.
     ``product_rank`` needs ``product_name`` in ``by`` and ranks within the other columns. The sales
     fact is read once, and once more for ``yoy_difference``.
+
+    A group sees a forecast even if it never sold. Grouping the forecast measures by both single
+    products and single customers therefore gives a row for every combination of the two.
     """
     inputs = _inputs(measures, by, year)
     summed, remaining = star, slicers

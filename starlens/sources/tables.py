@@ -11,9 +11,15 @@ from pyspark.sql.types import StructType
 from starlens.sources.schemas import Table
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
+def read_table(
+    spark: SparkSession, folder: str, table: Table, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Read a table with its declared schema, less the ``optional`` columns that its files lack."""
+    path = f"{folder}/{table.name}.parquet"
+    rows = spark.read.schema(table.ddl).parquet(path)
+    if not optional:
+        return rows
+    return rows.drop(*set(optional).difference(spark.read.parquet(path).columns))
 
 
 def stream_table(

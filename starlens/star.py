@@ -24,10 +24,11 @@ from starlens.sources.workspace import checkpoint, stage
 Slicers = Mapping[str, Collection]
 
 # What can be grouped and sliced by, per dimension, in the order in which the dimensions are joined.
+# Products come last, so that their long names don't travel through another join's shuffle.
 ATTRIBUTES = {
     "date": tuple(CALENDAR_ATTRIBUTES),
-    "product": tuple(MART["product"].columns),
     "customer": tuple(MART["customer"].columns),
+    "product": tuple(MART["product"].columns),
 }
 
 # The attribute of each dimension that the forecast shares.

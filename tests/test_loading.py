@@ -4,10 +4,11 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starlens.cli import main
-from starlens.plans.cleaning.queries import quarantine_sales_rejects
+from starlens.plans.cleaning.queries import quarantine_sales_rejects, redundant_color_check
 from starlens.plans.dashboard.refresh import refresh_dashboard
 from starlens.plans.loading.queries import check_export_files, load_warehouse_tables
 from starlens.plans.loading.star_files import import_star, write_star_csv
@@ -189,6 +190,20 @@ def test_dashboard_tables_hold_their_queries_rows(spark, awkward_folder, tmp_pat
         assert_matches_sql(table, awkward_folder, control.visual)
 
 
+@pytest.mark.parametrize(
+    ("columns", "dropped"), [("* EXCLUDE (color)", False), ("* REPLACE ('x' AS color)", True)]
+)
+def test_an_absent_or_redundant_color_is_not_delivered(
+    spark, awkward_folder, tmp_path, columns, dropped
+):
+    export = f"SELECT {columns} FROM (SELECT * REPLACE (' x' AS subcategory) FROM sales_export)"
+    pq.write_table(run_sql(awkward_folder, export), tmp_path / "sales_export.parquet")
+    check = redundant_color_check(spark, str(tmp_path), str(tmp_path)).first()
+    delivered = spark.read.parquet(f"{tmp_path}/checked_sales.parquet")
+    assert tuple(check) == (delivered.count(), 0, dropped)
+    assert "color" not in delivered.columns
+
+
 def test_rejects_and_bad_files_are_written_for_their_owners(spark, awkward_folder, tmp_path):
     quarantine_sales_rejects(spark, awkward_folder, str(tmp_path))
     rejects = spark.read.parquet(f"{tmp_path}/sales_rejects.parquet")

@@ -210,6 +210,20 @@ def test_alerts_find_planted_faults_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_a_small_market_that_was_sent_twice_differs_from_a_busy_day(spark, tmp_path):
+    days = calendar_rows(date(2009, 1, 1), date(2009, 2, 28))
+    quantities = {20090114: [1, 2, 3, 4] * 2, 20090210: range(1, 9)}
+    lines = [
+        (day["date_key"], 1, 1, quantity, 5.0, Decimal(5 * quantity))
+        for day in days
+        for quantity in quantities.get(day["date_key"], [1, 2, 3, 4])
+    ]
+    sales = table_rows("mart_sales", *((key, *line) for key, line in enumerate(lines)))
+    folder = write_tables(tmp_path, {"mart_date": days, "mart_sales": sales})
+    alerts = queries.sales_anomaly_alerts(spark, folder).select("calendar_date", "alert")
+    assert_same_rows(alerts.distinct(), [(date(2009, 1, 14), "doubled")])
+
+
 @pytest.mark.parametrize("fixture", ["awkward_folder", "empty_folder"])
 def test_alerts_name_each_series_and_day_once(spark, request, fixture):
     alerts = queries.sales_anomaly_alerts(spark, request.getfixturevalue(fixture)).collect()
