@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlens.functions.text import quoted
 from starlens.sources.workspace import checkpoint
 
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces of which this many fill an average shuffle partition.
 _PIECES_PER_PARTITION = 8
@@ -63,7 +64,8 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     The pieces add up to a fixed multiple of the shuffle partitions, which bounds this table. It
     comes from a sample, so it is checkpointed: both sides of a join must see the same one.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get(_ADAPTIVE_PARTITIONS, conf.get("spark.sql.shuffle.partitions")))
     counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = (share * partitions * _PIECES_PER_PARTITION).cast("int")

@@ -56,12 +56,15 @@ def kpi_grid(star: Star, year: int) -> DataFrame:
 
 
 def _country_brand_choices(star: Star) -> DataFrame:
-    """Each entry of the country slicer with the entries of the brand slicer, blanks included."""
-    brands = star.product.agg(F.collect_set("brand")).scalar()
-    blank = star.customer.sparkSession.range(1).selectExpr("string(NULL)")
+    """Each entry of the brand slicer with the entries of the country slicer, blanks included.
+
+    Only the countries are gathered into one list, as they don't grow with the business.
+    """
+    countries = star.customer.agg(F.collect_set("country_region")).scalar()
+    blank = star.product.sparkSession.range(1).selectExpr("string(NULL)")
     return (
-        star.members("customer", ["country_region"])
+        star.members("product", ["brand"])
         .union(blank)
-        .withColumn("brands", brands)
-        .selectExpr("country_region", "explode_outer(brands) AS brand")
+        .withColumn("countries", countries)
+        .selectExpr("brand", "explode_outer(countries) AS country_region")
     )

@@ -63,12 +63,13 @@ def read_json_export(
     arrays = _cut_at(spark, path, boundary) if boundary else _read_text(spark, path, wholetext=True)
 
     fail = F.raise_error(F.concat(F.lit(_INVALID_FILE), "file_path"))
-    records = F.coalesce(parse_records("value", record.labels), fail)
-    placed = arrays.withColumn("record", F.explode(records)).select(
+    records = F.when(F.is_valid_utf8("value"), parse_records("value", record.labels))
+    placed = arrays.withColumn("record", F.explode(F.coalesce(records, fail))).select(
         "file_path", F.expr(f"{_PLACE_IN_FILE} AS place"), *typed_fields(record)
     )
     rows = lookup(placed, files, "file_path", spread_by="place", sample_from=arrays)
-    return rows.selectExpr(f"file_start + place AS {SOURCE_ORDER}", *record.columns)
+    file_start = "coalesce(file_start, raise_error('landed during the load: ' || file_path))"
+    return rows.selectExpr(f"{file_start} + place AS {SOURCE_ORDER}", *record.columns)
 
 
 def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:

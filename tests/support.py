@@ -2,8 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -44,10 +43,9 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable) -> DataFrame:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan that ``explain`` would print; threads can't share captured output."""
+    helpers = result.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

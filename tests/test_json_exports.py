@@ -78,6 +78,12 @@ def test_a_broken_file_is_named(spark, tmp_path, text, whole_file_bytes):
         read_in_order(spark, tmp_path, whole_file_bytes)
 
 
+def test_text_in_another_encoding_is_refused(spark, tmp_path):
+    (tmp_path / "latin.json").write_bytes('[{"Brand": "Café"}]'.encode("latin-1"))
+    with pytest.raises(ExportError, match=r"latin\.json"):
+        read_in_order(spark, tmp_path, WHOLE)
+
+
 def test_a_missing_export_is_an_error(spark, tmp_path):
     for path in (tmp_path, tmp_path / "nothing.json"):
         with pytest.raises(ExportError, match="no export"):

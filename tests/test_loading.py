@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -148,9 +149,15 @@ def test_an_unknown_attribute_is_reported_in_one_line(model, capsys):
     assert capsys.readouterr().err == "starlens: unknown attributes: colour\n"
 
 
-def test_queries_are_listed_and_refuse_foreign_options(capsys):
+def test_every_listed_query_is_documented(capsys):
     assert main(["list"]) == 0
-    assert "top_products" in capsys.readouterr().out
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert "top_products" in listed
+    assert listed == set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE))
+
+
+def test_a_query_refuses_foreign_options(capsys):
     with pytest.raises(SystemExit):
         main(["run", "clean_sales", "anywhere", "--year", "2009"])
     assert "clean_sales takes no year" in capsys.readouterr().err

@@ -71,6 +71,15 @@ def test_one_failed_table_keeps_all_earlier_ones(spark, tmp_path):
     assert publish_table(str(tmp_path), "numbers", spark.range(3)).count() == 3
 
 
+def test_a_rerun_repairs_a_stop_in_the_middle_of_a_swap(spark, tmp_path, monkeypatch):
+    publish_table(str(tmp_path), "numbers", spark.range(2))
+    rename = Folder.rename
+    with monkeypatch.context() as patch, pytest.raises(StoppedError):
+        patch.setattr(Folder, "rename", lambda *args: stop(rename(*args)))
+        publish_table(str(tmp_path), "numbers", spark.range(3))
+    assert_same_rows(publish_table(str(tmp_path), "numbers", spark.range(3)), spark.range(3))
+
+
 @pytest.mark.parametrize(
     "name",
     [
