@@ -9,6 +9,7 @@ from starlens.functions.money import ratio, total
 from starlens.operators.joins import join_groups
 from starlens.operators.ordering import top_ranked
 from starlens.plans.measures.sales import product_shares
+from starlens.sources.workspace import stage
 from starlens.star import Slicers, Star
 
 _CHART = ["product_name", "sales_rank", "sales", "sales_share"]
@@ -41,5 +42,9 @@ def best_sellers_per_selection(
 
 def monthly_sales_of(star: Star, products: DataFrame, slicers: Slicers | None = None) -> DataFrame:
     """Sales per ``year_month`` of each ``product_name`` in ``products``."""
-    monthly = star.sales_by(["product_name", "year_month"], slicers).where("year_month IS NOT NULL")
-    return join_groups(monthly, products, ["product_name"], "left_semi")
+    by = ["product_name", "year_month"]
+    dated = star.amounts(*by, slicers=slicers).where("year_month IS NOT NULL")
+    # Staged, the names have a known size, so that a short list is broadcast.
+    names = stage(products.select("product_name"))
+    chosen = join_groups(dated, names, ["product_name"], "left_semi")
+    return chosen.groupBy(*by).agg(total("sales_amount").alias("sales"))

@@ -98,8 +98,8 @@ def cross_filter_products(
 
 def product_trend(spark: SparkSession, folder: str, slicers: Slicers | None = None) -> DataFrame:
     """The monthly sales of the ten best-selling product names."""
-    star = read_star(spark, folder).condensed("product_name", "year_month", slicers=slicers)
-    return products.monthly_sales_of(star, products.best_sellers(star))
+    star = read_star(spark, folder)
+    return products.monthly_sales_of(star, products.best_sellers(star, slicers), slicers)
 
 
 def top_customers(spark: SparkSession, folder: str, slicers: Slicers | None = None) -> DataFrame:

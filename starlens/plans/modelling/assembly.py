@@ -11,7 +11,7 @@ from starlens.plans.modelling.dimensions import (
     markets,
     product_dimension,
 )
-from starlens.plans.modelling.facts import forecast_fact, priced_lines, sales_fact
+from starlens.plans.modelling.facts import forecast_fact, priced_lines, with_sales_keys
 from starlens.sources.schemas import SOURCE_ORDER
 from starlens.sources.workspace import checkpoint
 from starlens.star import Star
@@ -22,7 +22,7 @@ def build_star(lines: DataFrame, forecast: DataFrame) -> Star:
     tables = run_together(
         lines.sparkSession,
         {
-            "sales": lambda: sales_fact(lines),
+            "sales": lambda: with_sales_keys(priced_lines(lines)),
             "date": lambda: checkpoint(date_dimension(lines, forecast)),
             "product": lambda: checkpoint(product_dimension(lines)),
             "customer": lambda: checkpoint(customer_dimension(lines)),

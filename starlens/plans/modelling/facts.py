@@ -6,6 +6,7 @@ from starlens.functions.dates import date_key
 from starlens.functions.money import line_amount
 from starlens.operators.ordering import number_rows
 from starlens.sources.schemas import SOURCE_ORDER
+from starlens.sources.workspace import checkpoint
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -23,7 +24,13 @@ def priced_lines(lines: DataFrame) -> DataFrame:
 
 def sales_fact(lines: DataFrame) -> DataFrame:
     """One row per clean line, with its date key and amount."""
-    return number_rows(priced_lines(lines), [SOURCE_ORDER], "sales_key").drop(SOURCE_ORDER)
+    # Numbering reads its input twice, which must not repeat the removal of copies.
+    return with_sales_keys(checkpoint(priced_lines(lines)))
+
+
+def with_sales_keys(priced: DataFrame) -> DataFrame:
+    """Swap the export positions of priced lines for gap-free keys."""
+    return number_rows(priced, [SOURCE_ORDER], "sales_key").drop(SOURCE_ORDER)
 
 
 def forecast_fact(forecast: DataFrame, geography: DataFrame, brand: DataFrame) -> DataFrame:

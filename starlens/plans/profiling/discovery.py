@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.money import fraction, line_amount, total
-from starlens.functions.text import is_padded, trimmed
+from starlens.operators.columns import parse_dates, trim_text
 from starlens.operators.reshape import stack
-from starlens.plans.cleaning.sales import REJECT_REASONS, broken_rules, raw_order_date
+from starlens.plans.cleaning.sales import REJECT_REASONS, broken_rules
 from starlens.sources.schemas import DEMOGRAPHICS, SALES_RECORD
 
 _FORECAST_CELL = ["country_region", "brand", "forecast_year"]
@@ -22,19 +22,23 @@ _MEMBERS = {
 
 def discovery_findings(distinct: DataFrame, forecast: DataFrame) -> DataFrame:
     """Rows ``examined`` and ``affected`` per finding, from distinct raw sales and the forecast."""
+    text_bytes = F.octet_length(F.concat_ws("", *SALES_RECORD.text_columns))
     row_findings = {
-        "padded_text": F.greatest(*map(is_padded, SALES_RECORD.text_columns)),
-        "color_is_subcategory": trimmed("color") == trimmed("subcategory"),
+        "padded_text": F.expr("trimmed_bytes < raw_bytes"),
+        "color_is_subcategory": F.expr("color = subcategory"),
         "no_demographics": F.isnull(F.coalesce(*DEMOGRAPHICS)),
         "missing_key": F.expr("product_key IS NULL OR customer_key IS NULL"),
-        **broken_rules(F.col("day")),
+        **broken_rules(F.col("order_date")),
     }
     per_cell = (
-        distinct.withColumn("day", raw_order_date())
+        distinct.withColumn("raw_bytes", text_bytes)
+        .transform(trim_text)
+        .withColumn("trimmed_bytes", text_bytes)
+        .transform(parse_dates, "order_date")
         .select(
-            trimmed("country_region").alias("country_region"),
-            trimmed("brand").alias("brand"),
-            F.year("day").alias("forecast_year"),
+            "country_region",
+            "brand",
+            F.year("order_date").alias("forecast_year"),
             "copies",
             *(shown.alias(name) for name, shown in row_findings.items()),
         )

@@ -26,10 +26,12 @@ def conflicting_members(lines: DataFrame) -> DataFrame:
     descriptions = lines.groupingSets([product, customer], *product, *customer).agg(
         F.expr("count(*) AS n"), F.min(SOURCE_ORDER).alias("first_line")
     )
-    member = ["child_column", "parent_column", "child_value"]
+    member = ["child_value", "dependency"]
     claims = [
-        (f"'{child}'", f"'{parent}'", f"string({child})", parent) for child, parent in DEPENDENCIES
+        (f"string({child})", str(number), parent)
+        for number, (child, parent) in enumerate(DEPENDENCIES)
     ]
+    children, parents = (F.lit(list(names)) for names in zip(*DEPENDENCIES))
     return (
         descriptions.select(stack([*member, "parent_value"], claims), "n", "first_line")
         .where("child_value IS NOT NULL")
@@ -42,4 +44,12 @@ def conflicting_members(lines: DataFrame) -> DataFrame:
             F.expr("sum(n) - min_by(n, first_line) AS other_lines"),
         )
         .where("parent_values > 1")
+        .select(
+            F.get(children, "dependency").alias("child_column"),
+            F.get(parents, "dependency").alias("parent_column"),
+            "child_value",
+            "parent_values",
+            "first_parent",
+            "other_lines",
+        )
     )

@@ -15,26 +15,21 @@ SKETCH_BITS = 14
 
 def estimate_distinct_values(rows: DataFrame) -> DataFrame:
     """Filled rows and estimated distinct values per column, and under ``*`` for whole rows."""
-    hashes = {
-        name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in rows.columns
-    }
-    hashes["*"] = row_hash(rows.columns)
-
+    hashes = [f"nvl2({column}, xxhash64({column}), NULL)" for column in map(quoted, rows.columns)]
+    slots = [f"hash_{position}" for position in range(len(hashes))]
     # Sketches evaluate their input without generated code, so hashing is a step of its own.
-    hashed, figures, cells = [], [], []
-    for slot, (name, value) in enumerate(hashes.items()):
-        hashed.append(f"{value} AS hash_{slot}")
+    hashed = nan_to_null(rows).selectExpr(*hashes).toDF(*slots)
+    hashed = hashed.withColumn("row_hash", F.expr(row_hash(slots)))
+
+    figures, cells = [], []
+    for name, slot in zip([*rows.columns, "*"], hashed.columns):
         figures += [
-            f"count(hash_{slot}) AS filled_{slot}",
-            f"hll_sketch_estimate(hll_sketch_agg(hash_{slot}, {SKETCH_BITS})) AS distinct_{slot}",
+            f"count({slot}) AS filled_{slot}",
+            f"hll_sketch_estimate(hll_sketch_agg({slot}, {SKETCH_BITS})) AS distinct_{slot}",
         ]
         cells.append((literal(name), f"filled_{slot}", f"distinct_{slot}"))
-    return (
-        nan_to_null(rows)
-        .selectExpr(*hashed)
-        .selectExpr(*figures)
-        .select(stack(["column_name", "filled_rows", "distinct_estimate"], cells))
-    )
+    per_column = stack(["column_name", "filled_rows", "distinct_estimate"], cells)
+    return hashed.selectExpr(*figures).select(per_column)
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

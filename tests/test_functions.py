@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starlens.functions.dates import parse_month_day_year
 from starlens.functions.json_arrays import count_records, record_field_names
 from starlens.functions.money import accuracy, relative_change, round_half_even, to_amount
-from starlens.functions.text import PADDING, row_digest, trimmed
+from starlens.functions.text import PADDING, is_padded, row_digest, trimmed
 from tests.support import frame, settings
 
 few_examples = hypothesis_settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -31,6 +31,8 @@ def applied(spark, data_type, values, expression):
 def test_trimming_equals_python_strip(spark, texts):
     texts = [*texts, *(f"{pad}a{pad}b{pad}" for pad in PADDING)]
     assert applied(spark, "string", texts, trimmed("x")) == {text: text.strip() for text in texts}
+    padded = applied(spark, "string", texts, is_padded("x"))
+    assert padded == {text: text != text.strip() for text in texts}
 
 
 @few_examples
