@@ -13,6 +13,7 @@ from starlens.plans.cleaning.sales import (
     distinct_rows,
     rejected_rows,
     tidy,
+    without_redundant_color,
 )
 from starlens.sources.publishing import publish_table
 from starlens.sources.schemas import FORECAST_EXPORT, SALES_EXPORT
@@ -55,11 +56,14 @@ def quarantine_sales_rejects(
 
 def redundant_color_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write ``checked_sales``, without color if it only repeats the subcategory, and say which."""
-    check = check_color(read_table(spark, folder, SALES_EXPORT, optional=["color"]))
-    publish_table(output or work_folder(spark, "color-check"), "checked_sales", check.rows)
+    export = read_table(spark, folder, SALES_EXPORT, optional=["color"])
+    output = output or work_folder(spark, "color-check")
+    delivered = publish_table(output, "checked_sales", without_redundant_color(export))
+    check = check_color(delivered)
+    dropped = "color" in export.columns and "color" not in delivered.columns
     return local_table(
         spark,
-        [(check.rows_checked, check.mismatches, check.dropped)],
+        [(check.rows_checked, check.mismatches, dropped)],
         "rows_checked bigint, mismatches bigint, color_dropped boolean",
     )
 

@@ -22,7 +22,6 @@ from starlens.operators.columns import (
 )
 from starlens.operators.dedup import dedup_exact
 from starlens.sources.schemas import DEMOGRAPHICS, SOURCE_ORDER
-from starlens.sources.workspace import checkpoint
 
 REJECT_REASONS = ("bad_date", "bad_quantity", "bad_price")
 
@@ -89,7 +88,15 @@ def rejected_rows(export: DataFrame) -> DataFrame:
     return distinct_rows(export.where(reason.isNotNull())).withColumn("reason", reason)
 
 
-def check_color(export: DataFrame) -> RedundancyCheck:
-    """The distinct, trimmed rows, without ``color`` if it only ever repeats the subcategory."""
-    rows = checkpoint(trim_text(distinct_rows(export)))
-    return drop_redundant_column(rows, "color", "subcategory")
+def check_color(trimmed_rows: DataFrame) -> RedundancyCheck:
+    """Whether ``color`` only ever repeats the subcategory, as it does when it is mis-mapped."""
+    return drop_redundant_column(trimmed_rows, "color", "subcategory")
+
+
+def without_redundant_color(export: DataFrame) -> DataFrame:
+    """The distinct, trimmed rows, less ``color`` if it is redundant.
+
+    Copies can't change that verdict, so it comes from a scan of just the two raw columns.
+    """
+    rows = trim_text(distinct_rows(export))
+    return rows.drop("color") if check_color(trim_text(export)).dropped else rows

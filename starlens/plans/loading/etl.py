@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from starlens.concurrency import run_together
 from starlens.functions.money import TOTAL
-from starlens.operators.columns import drop_redundant_column
 from starlens.plans.cleaning.forecast import tidy_forecast
 from starlens.plans.cleaning.reconciliation import reconcile_rows
-from starlens.plans.cleaning.sales import distinct_rows, tidy, valid_lines
+from starlens.plans.cleaning.sales import (
+    REJECT_REASONS,
+    check_color,
+    distinct_rows,
+    tidy,
+    valid_lines,
+)
 from starlens.plans.loading.star_files import write_star_csv
 from starlens.plans.modelling.assembly import build_star
 from starlens.plans.validation.integrity import ValidationError, failed_checks
@@ -33,6 +38,7 @@ logger = logging.getLogger(__name__)
 SALES_FILES = "[Ss]ales*"
 FORECAST_FILES = "[Ff]orecast*"
 
+_NEEDS_ATTENTION = {*REJECT_REASONS, "flagged", "color_mismatch"}
 _SUMMARY = f"table_name string, row_count bigint, column_count int, total {TOTAL}, written boolean"
 
 
@@ -123,12 +129,12 @@ def _extract(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _audit_cleaning(log: RunLog, sales: DataFrame, forecast: DataFrame) -> None:
-    for count in reconcile_rows(sales, forecast).collect():
-        log.add("clean", **count.asDict())
+    counts = reconcile_rows(sales, forecast).collect()
     # Color reaches no table. If it stops repeating the subcategory, it may be worth modelling.
-    color = drop_redundant_column(sales, "color", "subcategory")
-    level = logging.INFO if color.dropped else logging.WARNING
-    log.add("clean", level, dataset="sales", metric="color_mismatch", row_count=color.mismatches)
+    color = "sales", "color_mismatch", check_color(sales).mismatches
+    for dataset, metric, rows in [*counts, color]:
+        level = logging.WARNING if rows and metric in _NEEDS_ATTENTION else logging.INFO
+        log.add("clean", level, dataset=dataset, metric=metric, row_count=rows)
 
 
 def _describe(log: RunLog, star: Star) -> list[Row]:

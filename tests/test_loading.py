@@ -94,10 +94,12 @@ def test_a_load_writes_the_seven_tables(model):
 
 
 def test_the_run_log_accounts_for_every_row(model):
-    entries = map(json.loads, min(model.glob("_logs/*.jsonl")).read_text().splitlines())
+    entries = list(map(json.loads, min(model.glob("_logs/*.jsonl")).read_text().splitlines()))
     sales = {e["metric"]: e["row_count"] for e in entries if e.get("dataset") == "sales"}
     expected = {"read": 6, "duplicate": 1, "bad_date": 1, "bad_quantity": 1, "kept": 3}
     assert expected.items() <= sales.items()
+    warnings = {entry["metric"] for entry in entries if entry["level"] == "WARNING"}
+    assert warnings == {"bad_date", "bad_quantity", "flagged"}
 
 
 def test_a_failed_gate_names_every_check_and_keeps_earlier_output(model, tmp_path, capsys):
