@@ -52,6 +52,9 @@ class BytePairCodec(ChunkEncoder):
         for token, rank in self._ranks.items():
             self._tokens[rank] = token
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_remembered"}
+
     def encode_chunks(self, chunks: list[str]) -> Iterable[Sequence[int]]:
         for chunk in chunks:
             ids: list[int] = []
