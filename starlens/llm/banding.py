@@ -27,6 +27,8 @@ from starlens.llm.union_find import FOREST, union_find
 from starlens.llm.verification import Sketcher, link_tiles
 
 _REACH_GROWTH = 16
+# A text first goes to the smallest anchor of its buckets, and an anchor also to its own group.
+_FIRST_GROUPS = "array_distinct(array(min(anchor), if(max(anchor) = node, node, min(anchor))))"
 
 
 @dataclass(frozen=True)
@@ -46,29 +48,31 @@ def similar_components(
     """Each ``node`` that is linked to a smaller one, with the smallest it can reach as ``root``.
 
     ``items`` has a unique ``node`` and its ``signature``, and is read several times. ``add_text``
-    adds the ``text`` to those of its rows that share a bucket; it is called once.
+    is called once, with those of its rows that share a bucket and a further column ``entry``. It
+    returns that column and the ``text``.
     """
     placed = items.select("node", F.explode(_buckets(sketcher)).alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("kinds"))
-    members = _in_open_buckets(placed, shared)
-    choices = settle(members.groupBy("node").agg(F.min("anchor").alias("anchor")))
+    first_node = F.min("node").alias("anchor")
+    members = settle(placed.join(_open_buckets(placed, first_node), "bucket"))
+    homes = members.groupBy("node").agg(F.expr(f"{_FIRST_GROUPS} AS anchors"))
+    wanted = settle(items.join(homes.hint("shuffle_hash"), "node"))
     candidates = settle(
-        add_text(items.join(choices.hint("shuffle_hash"), "node", "left_semi")).select(
-            "node", "signature", "text", F.octet_length("text").alias("text_bytes")
+        add_text(wanted.withColumn("entry", F.struct("node", "signature", "anchors"))).select(
+            "entry.*", "text", F.octet_length("text").alias("text_bytes")
         )
     )
-    compare = partial(_compare, candidates=candidates, sketcher=sketcher, block=block)
-
-    gathered = choices.selectExpr("anchor", "explode(array(node, anchor)) AS node")
-    links, _ = compare(gathered.withColumn("label", F.col("node")), reach=1)
-    forest, reach = union_find(links), 1
-    while not (members := _reopened(members, forest)).isEmpty():
-        reach *= _REACH_GROWTH
-        links, unfinished = compare(members, reach=reach)
+
+    entries, reach = candidates.selectExpr("*", "node AS label", "explode(anchors) AS anchor"), 1
+    links, _ = _compare(entries, sketcher, block, reach)
+    forest = union_find(links)
+    while (members := _reopened(members, forest)) is not None:
+        grouped = members.select("anchor", "node", "label").distinct()
+        entries = settle(grouped.join(candidates.drop("anchors"), "node"))
+        links, unfinished = _compare(entries, sketcher, block, reach := reach * _REACH_GROWTH)
         forest = union_find(forest.unionByName(links))
         if unfinished.isEmpty():
             break
-        members = members.join(unfinished, "anchor", "left_semi")
+        members = settle(members.join(unfinished, "anchor", "left_semi"))
     return forest
 
 
@@ -81,29 +85,26 @@ def _buckets(sketcher: Sketcher) -> Column:
     return F.expr(f"array({', '.join(keys)})")
 
 
-def _in_open_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of buckets that hold several ``kinds``, each with its bucket's ``anchor``."""
-    anchors = settle(buckets.where("kinds > 1").select("bucket", "anchor"))
-    return settle(members.join(anchors.hint("shuffle_hash"), "bucket"))
+def _open_buckets(contents: DataFrame, anchor: Column) -> DataFrame:
+    """The buckets that have more than one row of contents, each with its ``anchor``."""
+    buckets = contents.groupBy("bucket").agg(anchor, F.count("*").alias("rows"))
+    return settle(buckets.where("rows > 1").drop("rows")).hint("shuffle_hash")
 
 
-def _reopened(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, each with its component's ``label``."""
+def _reopened(members: DataFrame, forest: DataFrame) -> DataFrame | None:
+    """The members of buckets that span several components, with their ``label``; None if none."""
     labelled = members.join(forest, "node", "left").selectExpr(
         "bucket", "node", "coalesce(root, node) AS label"
     )
     commonest = F.expr("min_by(label, struct(-count, label)) AS anchor")
-    per_label = labelled.groupBy("bucket", "label").count()
-    return _in_open_buckets(
-        labelled, per_label.groupBy("bucket").agg(commonest, F.count("*").alias("kinds"))
-    )
+    buckets = _open_buckets(labelled.groupBy("bucket", "label").count(), commonest)
+    return None if buckets.isEmpty() else labelled.join(buckets, "bucket")
 
 
 def _compare(
-    members: DataFrame, candidates: DataFrame, sketcher: Sketcher, block: BlockSize, reach: int
+    entries: DataFrame, sketcher: Sketcher, block: BlockSize, reach: int
 ) -> tuple[DataFrame, DataFrame]:
     """Links within groups, and the anchors of those with over ``reach`` blocks of outsiders."""
-    entries = members.select("anchor", "node", "label").distinct().join(candidates, "node")
     large = settle(
         entries.groupBy("anchor")
         .agg(

@@ -73,7 +73,7 @@ def dedup_lines(
         .groupBy("place.document")
         .agg(F.collect_list("place.number").alias("numbers"))
     )
-    return _rewritten(docs, settle(keepers))
+    return _rewritten(docs, keepers)
 
 
 def _lines(text: Column) -> Column:
@@ -95,14 +95,14 @@ def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
 
 def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = lines.groupBy("place.document").agg(
-        F.collect_list(F.struct("place.number", "node", "signature")).alias("wanted")
+        F.collect_list(F.struct("place.number", "entry")).alias("wanted")
     )
     return (
         docs.select(row_identity().alias("document"), "text")
         .join(wanted.hint("shuffle_hash"), "document")
         .select(_once(_lines(valid_text())).alias("lines"), "wanted")
-        .selectExpr("inline(transform(wanted, w -> struct(w.node, w.signature, lines[w.number])))")
-        .toDF("node", "signature", "text")
+        .selectExpr("inline(transform(wanted, w -> struct(w.entry, lines[w.number])))")
+        .toDF("entry", "text")
     )
 
 
