@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,21 @@ _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNu
 _SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces of which this many fill an average shuffle partition.
 _PIECES_PER_PARTITION = 8
+_CALENDAR_BYTES = 8 * 2**20
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_calendar(days: DataFrame) -> DataFrame:
+    """A table of days, broadcast unless a mistyped year has stretched it over millennia."""
+    return F.broadcast(days) if _estimated_bytes(days) <= _CALENDAR_BYTES else days
 
 
 def within_range(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -37,17 +46,20 @@ def lookup(
     key: str,
     spread_by: str,
     sample_from: DataFrame | None = None,
+    known_hot_keys: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Left-join a table that has one row per ``key``.
 
     A table within the broadcast threshold is joined without a shuffle. Beyond it, the rows of hot
     and null keys are salted by the hash of ``spread_by``, and only the hot keys' table rows are
-    repeated to meet them. ``sample_from`` is a cheaper source of the same keys than ``rows``.
+    repeated to meet them. ``sample_from`` is a cheaper source of the same keys than ``rows``, and
+    ``known_hot_keys`` gives a result of ``find_hot_keys`` that several joins share.
     """
     if fits_broadcast(table):
         return rows.join(table, key, "left")
 
-    hot_keys = F.broadcast(_hot_keys(rows if sample_from is None else sample_from, key))
+    sample_from = rows if sample_from is None else sample_from
+    hot_keys = F.broadcast(known_hot_keys() if known_hot_keys else find_hot_keys(sample_from, key))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -58,7 +70,7 @@ def lookup(
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that are worth cutting up, each with ``_pieces`` in proportion to its rows.
 
     The pieces add up to a fixed multiple of the shuffle partitions, which bounds this table. It

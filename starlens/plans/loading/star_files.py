@@ -8,17 +8,28 @@ from starlens.operators.reshape import stack, union_all
 from starlens.sources.csv_tables import write_csv
 from starlens.sources.publishing import publish
 from starlens.sources.schemas import MODEL, Layout, Table
-from starlens.star import Star, read_star_csv
+from starlens.star import COLUMNAR_COPY, Star, read_star_csv
 
 
 def write_star_csv(star: Star, path: str, layout: Layout = MODEL) -> None:
-    """Write each table as the folder ``<path>/<name>``, in place of any earlier output."""
+    """Write each table as the folder ``<path>/<name>``, in place of any earlier output.
+
+    A model's sales also get a columnar copy, from which reports read only the days they need.
+    """
     writers = {
         table.name: partial(write_csv, star.table(role), table) for role, table in layout.items()
     }
+    if layout is MODEL:
+        writers[MODEL["sales"].name] = partial(_write_sales, star.sales)
     publish(star.sales.sparkSession, path, writers)
 
 
+def _write_sales(sales: DataFrame, path: str) -> None:
+    write_csv(sales, MODEL["sales"], path)
+    by_date = sales.select(MODEL["sales"].columns).orderBy("date_key", "sales_key")
+    by_date.write.parquet(f"{path}/{COLUMNAR_COPY}")
+
+
 def import_star(spark: SparkSession, path: str, layout: Layout = MODEL) -> Star:
     """Read a CSV star and make its seven tables queryable by name in this session."""
     star = read_star_csv(spark, path, layout)

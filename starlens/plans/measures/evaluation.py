@@ -53,8 +53,8 @@ def evaluate(
     ``product_rank`` needs ``product_name`` in ``by`` and ranks within the other columns. The sales
     fact is read once, and once more for ``yoy_difference``.
 
-    A group sees a forecast even if it never sold. Grouping the forecast measures by both single
-    products and single customers therefore gives a row for every combination of the two.
+    A group sees a forecast even if it never sold, except in a grouping by both single products and
+    single customers: there only the pairs with sales do, at the cost of one more read.
     """
     inputs = _inputs(measures, by, year)
     summed, remaining = star, slicers

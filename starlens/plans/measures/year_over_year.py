@@ -1,7 +1,7 @@
 """Sales against the same dates one year earlier.
 
 Dates are shifted rather than rows lagged, so a period without sales never lets an older one
-stand in for it. Only lists of days and periods are broadcast, and the calendar bounds those.
+stand in for it. Only lists of days and periods are broadcast, after a check of their size.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.dates import DAY_ATTRIBUTES, enclosing_periods
 from starlens.functions.money import difference, total
+from starlens.operators.joins import broadcast_calendar
 from starlens.operators.reshape import stack
 from starlens.star import ATTRIBUTES, Slicers, Star, attributes_of, without
 
@@ -37,7 +38,7 @@ def prior_year_sales(star: Star, by: Sequence[str], slicers: Slicers | None = No
         star.booked()
         .lines("calendar_date", *other_by, slicers=without(slicers, ATTRIBUTES["date"]))
         .selectExpr("calendar_date AS sold_on", *other_by, "sales_amount")
-        .join(F.broadcast(earlier_days), "sold_on")
+        .join(broadcast_calendar(earlier_days), "sold_on")
         .groupBy(*by)
         .agg(total("sales_amount").alias("prior_sales"))
     )
@@ -58,7 +59,7 @@ def change_by_period(star: Star, by: Sequence[str]) -> DataFrame:
     counted = (
         monthly.select("*", roles)
         .select("*", enclosing_periods("counted_in"))
-        .join(F.broadcast(periods), periods.columns, "left_semi")
+        .join(broadcast_calendar(periods), periods.columns, "left_semi")
     )
     return _compare(counted, [*by, *periods.columns])
 
@@ -70,7 +71,7 @@ def change_by_day(star: Star, by: Sequence[str]) -> DataFrame:
     counted = (
         star.sales_by([*by, "calendar_date"])
         .withColumnsRenamed({"calendar_date": "sold_on", "sales": "amount"})
-        .join(F.broadcast(days.select("*", roles)), "sold_on")
+        .join(broadcast_calendar(days.select("*", roles)), "sold_on")
     )
     return _compare(counted, [*by, *days.columns])
 

@@ -63,6 +63,14 @@ class Snapshot:
 class Update(Snapshot):
     """Changes that become visible together. Reads already include them."""
 
+    def __init__(self, spark: SparkSession, folder: Folder, commit: _Commit):
+        super().__init__(spark, folder, commit["tables"])
+        self._applied = commit["applied"]
+
+    def mark_applied(self, source: str, batch: int = 0) -> None:
+        """Note that these changes hold a batch of the source."""
+        self._applied[source] = batch
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if needed, and return them as written."""
         return self._write_part(name, rows, generation=0)
@@ -107,6 +115,10 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def exists(self) -> bool:
+        """Whether anything has been committed to this folder."""
+        return self.folder.exists(_commit_file(1))
+
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
         return Snapshot(self.spark, self.folder, self._latest_commit()["tables"])
@@ -131,10 +143,11 @@ class TableStore:
     def update(self, source: str | None = None, batch: int = 0) -> Iterator[Update]:
         """Commit the block's changes, and the batch they came from, unless the block raises."""
         commit = self._latest_commit()
-        yield Update(self.spark, self.folder, commit["tables"])
+        update = Update(self.spark, self.folder, commit)
+        yield update
         commit["number"] += 1
         if source is not None:
-            commit["applied"][source] = batch
+            update.mark_applied(source, batch)
         draft = f"_drafts/{new_run_id()}.json"
         self.folder.write_text(draft, json.dumps(commit))
         self.folder.rename(draft, _commit_file(commit["number"]))

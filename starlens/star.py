@@ -5,7 +5,8 @@ kept per country, brand and year, so it is reached through those three values in
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import cache
+from functools import cache, partial
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starlens.functions.dates import CALENDAR_ATTRIBUTES
 from starlens.functions.money import total
-from starlens.operators.joins import fits_broadcast, lookup, within_range
+from starlens.operators import joins
+from starlens.operators.joins import fits_broadcast, join_groups, lookup, within_range
 from starlens.sources.csv_tables import find_csv, read_csv
 from starlens.sources.files import Folder
 from starlens.sources.schemas import MART, MODEL, Layout
+from starlens.sources.store import Snapshot, TableStore
 from starlens.sources.tables import read_table
 from starlens.sources.workspace import checkpoint, stage
 
@@ -35,6 +38,16 @@ ATTRIBUTES = {
 FORECAST_GRAIN = {"date": "calendar_year", "product": "brand", "customer": "country_region"}
 # The dimensions that describe only the forecast, with the name that each gives it.
 SHARED_NAMES = {"geography": "country_region", "brand": "brand"}
+# The attributes that have ever more values as their dimension grows.
+_FINE_ATTRIBUTES = {
+    "product": {"product_key", "product_name"},
+    "customer": {"customer_key", "customer_code", "customer_name", "city"},
+}
+
+# Inside the CSV folder of a sales fact, where CSV readers skip it: the rows as Parquet, by date.
+COLUMNAR_COPY = "_columnar/by_date"
+# The file in which a store names the star that it was started from.
+_ORIGIN = "_origin"
 
 
 class RequestError(ValueError):
@@ -95,6 +108,9 @@ class Star:
     def __init__(self, open_table: Callable[[str], DataFrame], resolved: Collection[str] = ()):
         self.table = cache(open_table)
         self._resolved = frozenset(resolved)
+        self._unfiltered = self
+        self._hot_keys: dict[tuple, DataFrame] = {}
+        self._hot_keys_lock = Lock()
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Self:
@@ -118,7 +134,9 @@ class Star:
 
     def where(self, condition: Column | str) -> Self:
         """The star with only the sales rows that meet a condition on the fact's own columns."""
-        return self.replacing(sales=self.sales.where(condition))
+        filtered = self.replacing(sales=self.sales.where(condition))
+        filtered._unfiltered = self._unfiltered
+        return filtered
 
     def booked(self) -> Self:
         """The star with only the sales rows that have an amount, returns included."""
@@ -141,36 +159,32 @@ class Star:
         Only the dimensions that are asked for are joined. An attribute is null where the row's
         key is unmatched, and that goes for a key that is asked for as an attribute too.
         """
-        rows = fact = self._sales_near(slicers)
+        rows = self._sales_near(slicers)
         for dimension, names in self._missing([*attributes, *(slicers or {})]).items():
             key = f"{dimension}_key"
             rows = rows.withColumn("_key", F.expr(key)).drop(*names)
             table = self._dimension(dimension, names)
             if dimension == "date":
-                # One row per day: the calendar can't grow with the data.
-                rows = rows.join(F.broadcast(table), "_key", "left")
+                rows = rows.join(joins.broadcast_calendar(table), "_key", "left")
             else:
-                table, fact_keys = _shrunk(table, slicers), fact.selectExpr(f"{key} AS _key")
-                rows = lookup(rows, table, "_key", spread_by="sales_key", sample_from=fact_keys)
+                hot = partial(self._unfiltered._find_hot_keys, dimension, slicers)
+                rows = lookup(rows, _shrunk(table, slicers), "_key", "sales_key", known_hot_keys=hot)
         return apply_slicers(rows.drop("_key"), slicers)
 
     def amounts(self, *attributes: str, slicers: Slicers | None = None) -> DataFrame:
         """Rows whose ``sales_amount`` adds up to the sales of each combination of the attributes.
 
-        If they need just one dimension and it is too large to broadcast, the fact is first summed
-        per key and period. That leaves a key few rows to shuffle, however hot it is.
+        The fact is summed before it meets the last dimension that is too large to broadcast. That
+        leaves a key few rows to shuffle, however hot it is, and raw lines are shuffled once at most.
         """
-        growing = self._missing([*attributes, *(slicers or {})])
-        growing.pop("date", None)
-        if len(growing) == 1:
-            ((dimension, names),) = growing.items()
+        for dimension, names in reversed(self._missing([*attributes, *(slicers or {})]).items()):
             table = self._dimension(dimension, names)
-            if not fits_broadcast(table):
-                periods = attributes_of("date", attributes)
+            if dimension != "date" and not fits_broadcast(table):
+                others = [name for name in dict.fromkeys(attributes) if name not in names]
                 return (
                     self.booked()
-                    .lines(*periods, slicers=without(slicers, names))
-                    .groupBy(F.expr(f"{dimension}_key AS _key"), *periods)
+                    .lines(*others, slicers=without(slicers, names))
+                    .groupBy(F.expr(f"{dimension}_key AS _key"), *others)
                     .agg(total("sales_amount").alias("sales_amount"))
                     .join(table, "_key", "left")
                     .transform(apply_slicers, slicers)
@@ -204,11 +218,26 @@ class Star:
 
         A group sees the years, brands and countries of its dimension rows. Nothing is split: a
         state gets its country's whole forecast and a month its year's, so groups needn't add up.
+
+        Every product can be paired with every customer. So where ``by`` tells single products and
+        single customers apart, only the groups with sales are returned.
         """
+        visible = {
+            shared: self.members(dimension, [shared, *attributes_of(dimension, by)], slicers)
+            for dimension, shared in FORECAST_GRAIN.items()
+        }
         entries = self.forecast_entries()
-        for dimension, shared in FORECAST_GRAIN.items():
-            visible = self.members(dimension, [shared, *attributes_of(dimension, by)], slicers)
-            entries = entries.join(visible, shared)
+        if any(fine.isdisjoint(by) for fine in _FINE_ATTRIBUTES.values()):
+            for shared, members in visible.items():
+                entries = entries.join(members, shared)
+        else:
+            groups = self.sales_by(by, slicers).select(*by)
+            for shared, members in visible.items():
+                if keys := [name for name in members.columns if name in by]:
+                    groups = join_groups(groups, stage(members), keys, "inner")
+                else:
+                    entries = entries.join(members, shared)
+            entries = groups.join(stage(entries), [n for n in visible if n in groups.columns])
         return entries.groupBy(*by).agg(
             total("forecast").alias("forecast"), F.expr("count(*) AS forecast_rows")
         )
@@ -222,6 +251,16 @@ class Star:
         sales = self.sales_by(names, slicers).withColumnRenamed("sales", "sales_amount")
         return self.replacing(resolved=names, sales=checkpoint(sales))
 
+    def _find_hot_keys(self, dimension: str, slicers: Slicers | None) -> DataFrame:
+        """The fact's hot keys of a dimension, sampled once for each choice of days."""
+        days = {name: tuple(slicers[name]) for name in attributes_of("date", slicers or {})}
+        request = dimension, *days.items()
+        with self._hot_keys_lock:
+            if request not in self._hot_keys:
+                keys = self._sales_near(days).selectExpr(f"{dimension}_key AS _key")
+                self._hot_keys[request] = joins.find_hot_keys(keys, "_key")
+        return self._hot_keys[request]
+
     def _sales_near(self, slicers: Slicers | None) -> DataFrame:
         """The fact, limited to the key range of the selected days where that saves reading."""
         names = self._missing(list(slicers or {})).get("date")
@@ -253,12 +292,45 @@ def _sum_sales(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def read_star(spark: SparkSession, path: str) -> Star:
-    """The star in a folder: the CSV tables that a load wrote, or else the Parquet mart tables."""
-    if find_csv(Folder(spark, path), MODEL["sales"]):
-        return read_star_csv(spark, path)
+    """The star in a folder: a load's CSV tables, a store's latest version, or Parquet mart tables.
+
+    Tables that a store doesn't hold come from the star that it was started from.
+    """
+    folder, store = Folder(spark, path), TableStore(spark, path)
+    if store.exists():
+        origin = read_star(spark, folder.read_text(_ORIGIN)) if folder.exists(_ORIGIN) else None
+        return star_in(store.snapshot(), origin)
+    if find_csv(folder, MODEL["sales"]):
+        star, copy = read_star_csv(spark, path), f"{MODEL['sales'].name}/{COLUMNAR_COPY}"
+        if folder.exists(copy):
+            return star.replacing(sales=spark.read.schema(MODEL["sales"].ddl).parquet(folder / copy))
+        return star
     return Star(lambda role: read_table(spark, path, MART[role]))
 
 
+def star_in(snapshot: Snapshot, origin: Star | None = None) -> Star:
+    """The star of one version of a store; ``origin`` supplies the tables that it lacks."""
+
+    def open_table(role: str) -> DataFrame:
+        name = MODEL[role].name
+        return snapshot.read(name) if name in snapshot or origin is None else origin.table(role)
+
+    return Star(open_table)
+
+
+def copy_star(store: TableStore, origin: str, roles: Iterable[str]) -> TableStore:
+    """Start a store from some tables of the star in ``origin``, unless it holds them already."""
+    star = read_star(store.spark, origin)
+    tables = {role: star.table(role).select(MART[role].columns) for role in roles}
+    if "sales" in tables:
+        tables["sales"] = tables["sales"].withColumn("export_id", F.expr("string(NULL)"))
+    origin = Folder(store.spark, origin).path
+    if origin != store.folder.path and not store.folder.exists(_ORIGIN):
+        store.folder.write_text(_ORIGIN, origin)
+    store.initialise({MODEL[role].name: rows for role, rows in tables.items()})
+    return store
+
+
 def read_star_csv(spark: SparkSession, path: str, layout: Layout = MODEL) -> Star:
     """A star whose tables are CSV folders ``<name>`` or single files ``<name>.csv``."""
     return Star(lambda role: read_csv(spark, path, layout[role]))
