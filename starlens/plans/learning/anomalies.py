@@ -1,11 +1,15 @@
 """Days whose number of sales lines suggests a doubled, partial or missing export.
 
 A faulty export changes how many lines there are, and counts are far less noisy than amounts. A
-series' normal count is its level in that month times its factor for that weekday. A fault that
-lasts most of a month therefore passes as normal; the report on days without sales shows those.
+series has a factor for each weekday and, at every day, two levels: that of the nearest healthy days
+before it and that of those after it. Any count between the two is normal, so a change of season
+raises no alert. Healthy days are found by repetition, starting without the long runs of zeros, so
+an outage of any length lowers no level.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starlens.functions.money import fraction, or_zero, total
@@ -16,82 +20,134 @@ from starlens.plans.learning.forecasting import daily_series
 from starlens.star import Star
 
 _SERIES = ["scope", "country_region", "brand"]
-# Below this many lines a day a median is too coarse, and the mean is the level.
-_DENSE_LINES = 5
+_PASSES = 3
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN = 0.6745
 # The hashes of equal lines cancel out, so a day on which every line comes twice has a parity of 0.
 _PARITY = f"bit_xor({row_hash(['product_key', 'customer_key', 'quantity', 'net_price'])})"
-# Fewer lines than this may all be pairs by chance.
-_MIN_PAIRED_LINES = 6
 
 
 def export_alerts(
-    star: Star, min_score: float = 4.5, partial_below: float = 0.7, doubled_above: float = 1.5
+    star: Star,
+    as_of: date | None = None,
+    min_score: float = 4.5,
+    partial_below: float = 0.7,
+    doubled_above: float = 1.5,
+    level_days: int = 28,
+    min_paired_lines: int = 6,
 ) -> DataFrame:
     """One row per suspicious day of a country and brand, of a country, or of the whole company.
 
-    The wider scopes catch faults that no small series could show by itself. A day must be far
-    enough from normal in size, and also unlikely: either by ``min_score`` standard deviations, or
-    because ``all_paired`` shows that each of its lines has a copy.
+    Each is judged on every calendar day from its first sale to ``as_of``, by default the
+    calendar's end, so an outage that is still going on is found. The wider scopes catch faults that
+    no small series could show. A level is the mean of ``level_days`` healthy days.
+
+    A day must be far enough from normal in size, and also unlikely: either by ``min_score``
+    standard deviations, where a run of empty days is scored as a whole, or because ``all_paired``
+    shows that each of its lines has a copy. Fewer than ``min_paired_lines`` may pair by chance.
     """
     alert = (
-        F.when(F.col("line_count") == 0, "missing")
+        F.when(F.col("line_ratio") == 0, "missing")
         .when(F.col("line_ratio") <= partial_below, "partial")
         .when(F.col("line_ratio") >= doubled_above, "doubled")
     )
-    evidence = ["line_count", "expected_lines", "sales", "expected_sales", "score"]
-    all_paired = F.expr(f"parity <=> 0 AND line_count >= {_MIN_PAIRED_LINES}")
-    unlikely = (F.abs("score") >= min_score) | F.expr("all_paired AND alert = 'doubled'")
-    return (
-        _every_day(star)
-        .transform(_with_expectation)
-        .transform(_with_score)
-        .withColumns({"alert": alert, "all_paired": all_paired})
-        .where(unlikely & F.isnotnull("alert"))
-        .select(*_SERIES, "calendar_date", "alert", *evidence, "all_paired")
-    )
+    all_paired = F.expr(f"parity <=> 0 AND line_count >= {min_paired_lines:d}")
+    unlikely = (F.abs("score") >= min_score) | (all_paired & (alert == "doubled"))
 
+    days = _every_day(star, as_of).repartition(*_SERIES)
+    sales_days = F.count_if(F.col("line_count") > 0).over(_series().orderBy("calendar_date"))
+    days = days.withColumns({"run": sales_days, "rough": F.avg("line_count").over(_weekday())})
+    days = days.withColumn("healthy", _run_total("rough") < min_score**2 / 2)
+    for _ in range(_PASSES):
+        days = _with_score(_with_expectation(days, level_days))
+        days = days.withColumn("alert", F.when(unlikely, alert))
+        days = days.withColumn("healthy", F.isnull("alert"))
+    price = fraction(_if_healthy("sales", _series()), _if_healthy("line_count", _series()))
+    return days.select(
+        *_SERIES,
+        "calendar_date",
+        "alert",
+        "line_count",
+        "expected_lines",
+        "sales",
+        (F.col("expected_lines") * price).alias("expected_sales"),
+        "score",
+        all_paired.alias("all_paired"),
+    ).where("alert IS NOT NULL")
 
-def _with_expectation(days: DataFrame) -> DataFrame:
-    """Add ``expected_lines`` and ``expected_sales``. A window holds one row per calendar day."""
-    series = Window.partitionBy(*_SERIES)
-    weekday = Window.partitionBy(*_SERIES, F.weekday("calendar_date"))
-    month = Window.partitionBy(*_SERIES, "month")
-    level = F.when(F.col("median") >= _DENSE_LINES, F.col("median")).otherwise(F.col("mean"))
-    return (
-        days.withColumns(
-            {
-                "month": F.trunc("calendar_date", "month"),
-                "usual_lines": F.avg("line_count").over(series),
-                "usual_sales": F.avg(F.col("sales").cast("double")).over(series),
-            }
-        )
-        .withColumn("weekday_factor", fraction(F.avg("line_count").over(weekday), "usual_lines"))
-        .withColumn("adjusted", fraction("line_count", "weekday_factor"))
-        .withColumns(
-            {"median": F.median("adjusted").over(month), "mean": F.avg("adjusted").over(month)}
-        )
-        .withColumn("expected_lines", level * F.col("weekday_factor"))
-        .withColumn("expected_sales", F.expr("expected_lines * usual_sales / usual_lines"))
+
+def _series(*more: Column | str) -> WindowSpec:
+    """A window that holds at most one row per calendar day."""
+    return Window.partitionBy(*_SERIES, *more)
+
+
+def _weekday() -> WindowSpec:
+    return _series(F.weekday("calendar_date"))
+
+
+def _if_healthy(value: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.expr(f"sum(if(healthy, {value}, 0))").over(window), F.lit(0))
+
+
+def _run_total(value: str) -> Column:
+    """The sum of a value over an empty day's run of empty days; 0 on other days."""
+    in_run = F.expr(f"sum(if(line_count = 0, {value}, 0))").over(_series("run"))
+    return F.when(F.col("line_count") == 0, in_run).otherwise(0)
+
+
+def _with_expectation(days: DataFrame, level_days: int) -> DataFrame:
+    """Add ``expected_lines``, the normal count nearest to the day's, and the ``middle`` of those."""
+
+    def mean(window: WindowSpec) -> Column:
+        return F.expr("avg(if(healthy, line_count, NULL))").over(window)
+
+    # Healthy days get even places and the others the odd place after, so a range skips any gap.
+    place = 2 * _if_healthy("1", _series().orderBy("calendar_date")) + F.expr("int(NOT healthy)")
+    days = days.withColumns({"factor": fraction(mean(_weekday()), mean(_series())), "place": place})
+    sides = {"before": (-2 * level_days, -1), "after": (1, 2 * level_days)}
+    days = days.withColumns(
+        {
+            f"{name}_{side}": _if_healthy(value, _series().orderBy("place").rangeBetween(*bounds))
+            for side, bounds in sides.items()
+            for name, value in {"lines": "line_count", "weight": "factor", "days": "1"}.items()
+        }
     )
+    # Near either end of a series, the days that one side lacks are filled in at the common level.
+    common = "try_divide(lines_before + lines_after, weight_before + weight_after)"
+    before, after = (
+        f"factor * try_divide(lines_{side} + ({level_days:d} - days_{side}) * {common},"
+        f" weight_{side} + {level_days:d} - days_{side})"
+        for side in sides
+    )
+    nearest = f"least(greatest(line_count, least({before}, {after})), greatest({before}, {after}))"
+    return days.withColumns(
+        {"expected_lines": F.expr(nearest), "middle": F.expr(f"factor * {common}")}
+    )
+
+
+def _residual(expected: Column) -> Column:
+    """The signed root of the Poisson deviance: close to standard normal even for small counts."""
+    count = F.col("line_count")
+    deviance = 2 * (F.coalesce(count * F.ln(fraction(count, expected)), F.lit(0)) - count + expected)
+    return F.sign(count - expected) * F.sqrt(F.greatest(deviance, F.lit(0)))
 
 
 def _with_score(days: DataFrame) -> DataFrame:
     """Add ``line_ratio`` and ``score``, the distance from normal in standard deviations."""
-    # The signed root of the Poisson deviance is close to standard normal even for small counts.
-    deviance = "2 * (coalesce(line_count * ln(line_ratio), 0) - line_count + expected_lines)"
     # Real series vary more than Poisson counts do, so each is scaled by its own spread.
-    spread = F.median(F.abs("residual")).over(Window.partitionBy(*_SERIES)) / _NORMAL_MEDIAN
-    return (
-        days.withColumn("line_ratio", fraction("line_count", "expected_lines"))
-        .withColumn("residual", F.expr(f"sign(line_ratio - 1) * sqrt(greatest({deviance}, 0))"))
-        .withColumn("score", F.col("residual") / F.greatest(spread, F.lit(1.0)))
+    usual = F.when(F.expr("healthy AND factor > 0"), F.abs(_residual(F.col("middle"))))
+    spread = F.greatest(F.median(usual).over(_series()) / _NORMAL_MEDIAN, F.lit(1.0))
+    days = days.withColumns({"spread": spread, "in_run": _run_total("expected_lines")})
+    return days.withColumns(
+        {
+            "line_ratio": fraction("line_count", "expected_lines"),
+            "score": _residual(F.greatest("in_run", "expected_lines")) / F.col("spread"),
+        }
     )
 
 
-def _every_day(star: Star) -> DataFrame:
-    """Each series on every calendar day from its own first sale to the latest sale of any."""
+def _every_day(star: Star, as_of: date | None) -> DataFrame:
+    """Each series on every calendar day from its own first sale on."""
     daily = daily_series(star, F.expr(f"{_PARITY} AS parity"))
     sums = [
         total("sales").alias("sales"),
@@ -101,12 +157,14 @@ def _every_day(star: Star) -> DataFrame:
     observed = subtotals(daily, _SERIES[1:], *sums, within=["calendar_date"]).withColumn(
         "scope", F.expr("array('company', 'country', 'country_brand')[level_number]")
     )
+    calendar = star.date if as_of is None else star.date.where(F.col("calendar_date") <= as_of)
     return (
         observed.groupBy(*_SERIES)
         .agg(F.expr("min(calendar_date) AS first_day"))
-        .withColumn("last_day", daily.agg(F.max("calendar_date")).scalar())
-        .selectExpr(*_SERIES, "explode(sequence(first_day, last_day)) AS calendar_date")
-        .join(F.broadcast(star.date), "calendar_date", "left_semi")
+        .withColumn("last_day", calendar.agg(F.max("calendar_date")).scalar())
+        .selectExpr(*_SERIES, "sequence(first_day, greatest(first_day, last_day)) AS days")
+        .selectExpr(*_SERIES, "explode(days) AS calendar_date")
+        .join(calendar, "calendar_date", "left_semi")
         .transform(join_groups, observed, [*_SERIES, "calendar_date"], "left")
         .withColumns({"line_count": F.expr("coalesce(line_count, 0)"), "sales": or_zero("sales")})
     )

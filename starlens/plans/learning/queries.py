@@ -1,5 +1,7 @@
 """Models fitted to the stored star of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans.learning import (
@@ -12,6 +14,8 @@ from starlens.plans.learning import (
     trends,
 )
 from starlens.plans.measures.queries import REPORTING_YEAR
+from starlens.sources.schemas import STAGED_SALES
+from starlens.sources.tables import read_table
 from starlens.star import read_star
 
 
@@ -47,6 +51,12 @@ def predict_occupation(spark: SparkSession, folder: str) -> DataFrame:
     return occupation.predict_occupations(read_star(spark, folder))
 
 
-def sales_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def sales_anomaly_alerts(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Days with far more or fewer lines than normal, each with the export fault it suggests."""
-    return anomalies.export_alerts(read_star(spark, folder))
+    return anomalies.export_alerts(read_star(spark, folder), as_of)
+
+
+def staged_sales_alerts(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """The same alerts for freshly loaded ``staged_sales``, before those lines join the star."""
+    star = read_star(spark, folder).replacing(sales=read_table(spark, folder, STAGED_SALES))
+    return anomalies.export_alerts(star, as_of)

@@ -9,6 +9,7 @@ class Field(NamedTuple):
     name: str
     type: str
     label: str | None = None
+    optional: bool = False
 
 
 class Table:
@@ -19,6 +20,7 @@ class Table:
         self.fields = fields
         self.columns = [field.name for field in fields]
         self.labels = [field.label or field.name for field in fields]
+        self.required = [field for field in fields if not field.optional]
         self.text_columns = [field.name for field in fields if field.type == "string"]
         self.ddl = ", ".join(f"{field.name} {field.type}" for field in fields)
 
@@ -32,7 +34,7 @@ SALES_RECORD = Table(
     Field("product_key", "bigint", "ProductKey"),
     Field("product_name", "string", "Product Name"),
     Field("brand", "string", "Brand"),
-    Field("color", "string", "Color"),
+    Field("color", "string", "Color", optional=True),
     Field("subcategory", "string", "Subcategory"),
     Field("category", "string", "Category"),
     Field("customer_key", "bigint", "CustomerKey"),
@@ -160,6 +162,9 @@ MART: Layout = {
     for role, table in MODEL.items()
 } | {"date": Table("mart_date", Field("date_key", "bigint"), Field("calendar_date", "date"))}
 
+# Sales lines that share the stored star's dimensions, but that nobody has checked yet.
+STAGED_SALES = Table("staged_sales", *MART["sales"].fields)
+
 PRODUCT_ATTRIBUTES = tuple(MODEL["product"].columns[1:])
 CUSTOMER_ATTRIBUTES = tuple(MODEL["customer"].columns[1:])
 DEMOGRAPHICS = ("customer_name", "education", "occupation")

@@ -22,6 +22,7 @@ TABLES = {
         schemas.FORECAST_EXPORT,
         schemas.EXPORT_FILES,
         schemas.ORDER_LINE_FEED,
+        schemas.STAGED_SALES,
         *schemas.MART.values(),
     ]
 }

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -182,12 +182,27 @@ def test_without_known_occupations_nothing_is_predicted(spark, tmp_path):
     assert_same_rows(predicted, [(1, "Unknown", "unknown", None)])
 
 
-def test_alerts_find_planted_faults_and_nothing_else(spark, tmp_path):
-    faults = {
+def lasting(first: date, days: int, alert: str, factor: float) -> dict:
+    """The same fault on each of some consecutive days on which the shops are open."""
+    run = (first + timedelta(offset) for offset in range(days))
+    return {day: (alert, factor) for day in run if day.weekday() != 6}
+
+
+FAULTS = {
+    "single days": {
         date(2009, 1, 14): ("doubled", 2.0),
         date(2009, 2, 10): ("partial", 0.3),
         date(2009, 3, 19): ("missing", 0.0),
-    }
+    },
+    "a month and the last days": lasting(date(2009, 2, 1), 28, "missing", 0)
+    | lasting(date(2009, 4, 21), 10, "missing", 0),
+    "most of a month": lasting(date(2009, 3, 1), 20, "missing", 0),
+    "a doubled week": lasting(date(2009, 2, 9), 7, "doubled", 2.2),
+}
+
+
+@pytest.mark.parametrize("faults", FAULTS.values(), ids=FAULTS)
+def test_alerts_find_planted_faults_and_nothing_else(spark, tmp_path, faults):
     rng, days = random.Random(6), calendar_rows(date(2009, 1, 1), date(2009, 4, 30))
     lines = []
     for day in days:
@@ -210,6 +225,15 @@ def test_alerts_find_planted_faults_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_staged_sales_are_examined_up_to_a_given_day(spark, tmp_path):
+    days = calendar_rows(date(2009, 1, 1), date(2009, 12, 31))
+    lines = [(n, day["date_key"], 1, 1, n, 5.0, Decimal(5)) for day in days[:31] for n in range(30)]
+    tables = {"mart_date": days, "staged_sales": table_rows("staged_sales", *lines)}
+    alerts = queries.staged_sales_alerts(spark, write_tables(tmp_path, tables), date(2009, 2, 2))
+    found = {(alert.calendar_date.day, alert.alert) for alert in alerts.collect()}
+    assert found == {(1, "missing"), (2, "missing")}
+
+
 def test_a_small_market_that_was_sent_twice_differs_from_a_busy_day(spark, tmp_path):
     days = calendar_rows(date(2009, 1, 1), date(2009, 2, 28))
     quantities = {20090114: [1, 2, 3, 4] * 2, 20090210: range(1, 9)}
