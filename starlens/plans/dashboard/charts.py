@@ -28,10 +28,13 @@ def months_side_by_side(
 
 
 def countries_side_by_side(star: Star, year: int, slicers: Slicers | None = None) -> DataFrame:
-    """Per customer country, the sales of ``year`` and the year before, and the year's forecast."""
+    """Per customer country, the sales of ``year`` and the year before, and the year's forecast.
+
+    The sales ignore a slicer on the year; the forecast shows only while ``year`` is selected.
+    """
     by = ["country_region"]
     sales = sales_for_years(star, by, [year, year - 1], slicers)
-    forecast = star.forecast_by(by, {**(slicers or {}), "calendar_year": [year]})
+    forecast = star.forecast_by([*by, "calendar_year"], slicers).where(f"calendar_year = {year:d}")
     series = [f"sales_{year}", f"sales_{year - 1}", "forecast"]
     return union_all([sales, forecast]).groupBy(*by).agg(*(total(c).alias(c) for c in series))
 

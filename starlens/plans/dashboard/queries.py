@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans.dashboard import cards, charts, customers, products
-from starlens.plans.dashboard.refresh import refresh_dashboard
+from starlens.plans.dashboard.refresh import column_controls, publish_dashboard, refresh_dashboard
 from starlens.plans.dashboard.slicers import detail_lines, slicer_choices
 from starlens.plans.measures.queries import REPORTING_YEAR
 from starlens.sources.workspace import work_folder
@@ -25,6 +25,18 @@ def dashboard_refresh(
     return refresh_dashboard(spark, folder, output or work_folder(spark, "dashboard"), year)
 
 
+def sliced_dashboard(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    slicers: Slicers = DEFAULT_SELECTION,
+    year: int = REPORTING_YEAR,
+) -> DataFrame:
+    """Publish the eight dashboard tables under one selection, with a total for every figure."""
+    output = output or work_folder(spark, "dashboard")
+    return column_controls(publish_dashboard(spark, folder, output, year, slicers))
+
+
 def sliced_sales(
     spark: SparkSession, folder: str, slicers: Slicers = DEFAULT_SELECTION
 ) -> DataFrame:

@@ -1,13 +1,16 @@
 """Rebuild and publish all tables of the dashboard in one run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import FractionalType
 
 from starlens.concurrency import run_together
 from starlens.functions.money import TOTAL
-from starlens.operators.reshape import union_all
-from starlens.plans.dashboard import cards, charts, customers, products, slicers
+from starlens.operators.reshape import stack, union_all
+from starlens.plans.dashboard import cards, charts, customers, products
+from starlens.plans.dashboard.slicers import slicer_choices
 from starlens.sources.publishing import publish_parquet
-from starlens.star import Star, read_star
+from starlens.sources.schemas import PRODUCT_ATTRIBUTES
+from starlens.star import ATTRIBUTES, Slicers, Star, read_star, without
 
 # The column that is summed as a table's control total, where it isn't `sales`.
 _CONTROL_COLUMNS = {
@@ -17,36 +20,56 @@ _CONTROL_COLUMNS = {
 }
 
 
-def dashboard_tables(star: Star, year: int) -> dict[str, DataFrame]:
-    """The table behind each visual. Six of them share two summaries of the sales fact."""
-    shared = run_together(
+def dashboard_tables(star: Star, year: int, slicers: Slicers | None = None) -> dict[str, DataFrame]:
+    """The table behind each visual. Six of them share two summaries of the sales fact.
+
+    Under ``slicers`` the cards are one row. Without any, they are precomputed for every choice.
+    """
+
+    def summary(*attributes: str, ignoring: tuple[str, ...]) -> Star:
+        # Some figures ignore some slicers, so those are left for each visual to apply.
+        return star.condensed(*attributes, *(slicers or {}), slicers=without(slicers, ignoring))
+
+    grain = "country_region", "brand", *charts.DATE_HIERARCHY
+    markets, catalogue, top_customers = run_together(
         star.sales.sparkSession,
         {
-            "markets": lambda: star.condensed("country_region", "brand", *charts.DATE_HIERARCHY),
-            "catalogue": lambda: star.condensed("product_name", "brand", "category", "subcategory"),
-            "top_customers": lambda: customers.best_customers(star),
+            "markets": lambda: summary(*grain, ignoring=("calendar_year",)),
+            "catalogue": lambda: summary(*PRODUCT_ATTRIBUTES, ignoring=ATTRIBUTES["product"]),
+            "top_customers": lambda: customers.best_customers(star, slicers),
         },
-    )
+    ).values()
+    unsliced = slicers is None
+    kpis = cards.kpi_grid(markets, year) if unsliced else cards.kpi_cards(markets, year, slicers)
     return {
-        "kpi_summary": cards.kpi_grid(shared["markets"], year),
-        "sales_trend": charts.drill_down_trend(shared["markets"]),
-        "country_comparison": charts.countries_side_by_side(shared["markets"], year),
-        "top_products": products.best_sellers(shared["catalogue"]),
-        "top_customers": shared["top_customers"],
-        "category_breakdown": charts.category_tree(shared["catalogue"]),
-        "brand_mix": charts.brand_shares(shared["catalogue"]),
-        "slicer_options": slicers.slicer_choices(star),
+        "kpi_summary": kpis,
+        "sales_trend": charts.drill_down_trend(markets, slicers),
+        "country_comparison": charts.countries_side_by_side(markets, year, slicers),
+        "top_products": products.best_sellers(catalogue, slicers),
+        "top_customers": top_customers,
+        "category_breakdown": charts.category_tree(catalogue, slicers),
+        "brand_mix": charts.brand_shares(catalogue, slicers),
+        "slicer_options": slicer_choices(star, slicers),
     }
 
 
-def refresh_dashboard(spark: SparkSession, model: str, output: str, year: int) -> DataFrame:
-    """Replace the dashboard tables in ``output`` and return control figures of what was written.
+def publish_dashboard(
+    spark: SparkSession, model: str, output: str, year: int, slicers: Slicers | None = None
+) -> dict[str, DataFrame]:
+    """Replace the dashboard tables in ``output``, and return them as read back.
 
     The model's files are listed once, so all visuals show the same state of it.
     """
-    published = publish_parquet(output, dashboard_tables(read_star(spark, model).pinned(), year))
+    star = read_star(spark, model).pinned()
+    return publish_parquet(output, dashboard_tables(star, year, slicers))
+
+
+def refresh_dashboard(
+    spark: SparkSession, model: str, output: str, year: int, slicers: Slicers | None = None
+) -> DataFrame:
+    """Publish the dashboard and return each table's rows and the total of its main column."""
     controls = []
-    for visual, table in published.items():
+    for visual, table in publish_dashboard(spark, model, output, year, slicers).items():
         summed = _CONTROL_COLUMNS.get(visual, "sales").format(year=year)
         controls.append(
             table.selectExpr(
@@ -56,3 +79,19 @@ def refresh_dashboard(spark: SparkSession, model: str, output: str, year: int) -
             )
         )
     return union_all(controls)
+
+
+def column_controls(published: dict[str, DataFrame]) -> DataFrame:
+    """Each table's rows, with the total of every amount, ratio and count of members in it."""
+    controls = []
+    for visual, table in published.items():
+        names = [
+            field.name
+            for field in table.schema
+            if isinstance(field.dataType, FractionalType) or field.name == "members"
+        ]
+        sums = table.selectExpr("count(*) AS n", *(f"sum({name}) AS {name}" for name in names))
+        rows = [(f"'{visual}'", f"'{name}'", "n", f"double({name})") for name in names]
+        columns = ["visual", "column_name", "row_count", "control_total"]
+        controls.append(sums.select(stack(columns, rows)))
+    return union_all(controls)

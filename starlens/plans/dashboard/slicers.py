@@ -9,18 +9,22 @@ from starlens.star import Slicers, Star
 _CHOICE = ["slicer", "parent_country", "choice"]
 
 
-def slicer_choices(star: Star) -> DataFrame:
+def slicer_choices(star: Star, slicers: Slicers | None = None) -> DataFrame:
     """Every choice of the country, state, brand and year slicers, with its dimension rows.
 
-    A state is listed once per country, so selecting countries cascades by ``parent_country``.
+    A state is listed once per ``parent_country``, and only under the countries that are selected.
     ``Star.members`` gives the choices of any attribute under any slicers.
     """
     places = [
         ("'country_region'", "string(NULL)", "country_region"),
         ("'state_name'", "country_region", "state_name"),
     ]
+    of_customers = star.customer.select(stack(_CHOICE, places))
+    if "country_region" in (slicers or {}):
+        selected = F.col("parent_country").isin(list(slicers["country_region"]))
+        of_customers = of_customers.where(selected | (F.col("slicer") != "state_name"))
     offered = [
-        star.customer.select(stack(_CHOICE, places)),
+        of_customers,
         star.product.selectExpr("'brand' AS slicer", "brand AS choice"),
         star.date.selectExpr("'calendar_year' AS slicer", "string(year(calendar_date)) AS choice"),
     ]
