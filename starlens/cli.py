@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +18,10 @@ from starlens.plans.validation.invariants import invariant_report
 from starlens.session import session_builder
 from starlens.sources.json_exports import ExportError
 from starlens.star import RequestError, Slicers, read_star
+from starlens.streaming.runner import StreamOptions
 
 _PREVIEW_ROWS = 40
-_QUERY_OPTIONS = ("output", "year", "interval", "customer_key", "database", "export_id", "cut_off")
+_QUERY_OPTIONS = ("output", "year", "as_of", "customer_key", "database", "export_id", "cut_off")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of JSON exports into a validated star of seven CSV tables."""
-    return run_etl(spark, args.source, args.output)
+    return run_etl(spark, args.source, args.output, args.format)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -63,8 +64,8 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild and publish the dashboard's tables."""
-    return refresh_dashboard(spark, args.model, args.output, args.year)
+    """Rebuild and publish the dashboard's tables, under any slicers."""
+    return refresh_dashboard(spark, args.model, args.output, args.year, _slicers(args) or None)
 
 
 def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -82,6 +83,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query_options(args: Namespace) -> dict[str, object]:
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS}
     options["slicers"] = _slicers(args) or None
+    if args.interval or args.state_partitions:
+        options["options"] = StreamOptions(args.interval, args.state_partitions)
     return {name: value for name, value in options.items() if value is not None}
 
 
@@ -117,8 +120,9 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         return sub
 
-    model = "folder of a star: a load's CSV output, or Parquet mart tables"
-    command("load", _load, source="folder with Sales* and Forecast* files", output="star folder")
+    model = "folder of a star: a load's CSV output, a store, or Parquet mart tables"
+    load = command("load", _load, source="folder of Sales* and Forecast*", output="star folder")
+    load.add_argument("--format", choices=["array", "lines"], default="array", help="kind of JSON")
     command("validate", _validate, model=model)
     dashboard = command("dashboard", _dashboard, model=model, output="folder for the tables")
 
@@ -131,6 +135,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("folder", help="folder of the input tables")
     run.add_argument("--output", help="folder for the tables that the query keeps")
     run.add_argument("--interval", help="keep a stream running at this pace, such as '1 minute'")
+    run.add_argument("--state-partitions", type=int, help="in how many parts a stream keeps state")
+    run.add_argument("--as-of", type=date.fromisoformat, help="the last day that alerts examine")
     run.add_argument("--customer-key", type=int, help="whose history to show")
     run.add_argument("--database", help="where in the catalog to register warehouse tables")
     run.add_argument("--export-id", help="the source's name for the export that is appended")
@@ -138,7 +144,6 @@ def _parser() -> ArgumentParser:
 
     for sub in (dashboard, measure, run):
         sub.add_argument("--year", type=int, required=sub is dashboard, help="the year reported on")
-    for sub in (measure, run):
         sub.add_argument(
             "--slice",
             action="append",

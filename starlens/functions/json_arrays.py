@@ -1,4 +1,4 @@
-"""Strict parsing of a named text column that must hold exactly one JSON array of objects."""
+"""Strict parsing of text that must hold exactly one JSON array of objects, or one of those."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +49,15 @@ def parse_records(text: str, field_names: list[str]) -> Column:
     return _parse(text, f"struct<{fields}>")
 
 
+def parse_object(text: Column, field_names: list[str]) -> Column:
+    """The given fields of the object that a text begins with, as text.
+
+    The further field ``corrupt`` is null unless the object is invalid.
+    """
+    fields = ", ".join(f"{quoted(name)} string" for name in [*field_names, "corrupt"])
+    return F.from_json(text, fields, _STANDARD_JSON)
+
+
 def count_records(text: str) -> Column:
     """The number of objects; null for invalid JSON. The cheapest check, as it keeps no values."""
     return F.array_size(parse_records(text, []))

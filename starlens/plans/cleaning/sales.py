@@ -5,12 +5,14 @@ They are removed first, on the raw values: rows that only become equal through c
 different records and all stay.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.dates import parse_month_day_year
 from starlens.functions.money import is_positive
-from starlens.functions.text import trimmed
+from starlens.functions.text import row_digest, trimmed
 from starlens.operators.columns import (
     RedundancyCheck,
     drop_redundant_column,
@@ -21,7 +23,7 @@ from starlens.operators.columns import (
     trim_text,
 )
 from starlens.operators.dedup import dedup_exact
-from starlens.sources.schemas import DEMOGRAPHICS, SOURCE_ORDER
+from starlens.sources.schemas import DEMOGRAPHICS, SALES_RECORD, SOURCE_ORDER
 
 REJECT_REASONS = ("bad_date", "bad_quantity", "bad_price")
 
@@ -31,6 +33,12 @@ def distinct_rows(export: DataFrame) -> DataFrame:
     return dedup_exact(export, SOURCE_ORDER)
 
 
+def digest_others(export: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The export with one ``digest`` for the data columns that only serve to tell copies apart."""
+    others = [name for name in SALES_RECORD.columns if name not in needed]
+    return export.select(row_digest(others).alias("digest"), "*").drop(*others)
+
+
 def raw_order_date() -> Column:
     """The date of a row whose ``order_date`` is still text; null if it is unusable."""
     return parse_month_day_year(trimmed("order_date"))

@@ -13,9 +13,9 @@ from starlens.operators.dedup import dedup_exact
 from starlens.operators.joins import lookup, within_range
 from starlens.operators.reshape import union_all
 from starlens.plans.cleaning.sales import tidy, valid_lines
-from starlens.plans.loading.deliveries import extract_records, judge_deliveries
+from starlens.plans.loading.deliveries import judge_deliveries, parse_files, sound_records
 from starlens.sources.schemas import SALES_RECORD
-from starlens.sources.store import TableStore
+from starlens.sources.store import TableStore, Update
 from starlens.sources.workspace import checkpoint, stage
 
 
@@ -29,15 +29,30 @@ def load_deliveries(store: TableStore, files: DataFrame, through: int | None = N
     with store.update() as update:
         if "deliveries" in update:
             files = _pending(files, update.read("deliveries"))
-        verdicts = judge_deliveries(files)
-        fresh = _distinct_records(files, verdicts)
-        if "seen_records" in update:
-            fresh = _unseen(fresh, update.read("seen_records"))
+        parsed = parse_files(files, SALES_RECORD)
+        records = sound_records(parsed).drop("file_id", "record_number")
+        fresh = unseen_records(update, dedup_exact(records, "delivery_id"))
+        tables = line_tables(fresh)
+        outcomes = _outcomes(judge_deliveries(parsed), fresh, tables["sales_lines"])
+        for name in update.append_all(tables | {"deliveries": outcomes}):
+            update.compact(name)
 
-        seen = fresh.select("order_month", "digest").sortWithinPartitions("order_month")
-        lines = valid_lines(fresh.drop(*seen.columns)).withColumn("sales_amount", line_amount())
-        outcomes = _outcomes(verdicts, fresh, lines)
-        update.append_all({"seen_records": seen, "sales_lines": lines, "deliveries": outcomes})
+
+def unseen_records(update: Update, records: DataFrame) -> DataFrame:
+    """Those of some distinct raw records that the store hasn't seen, tidied and with a digest."""
+    tidied = checkpoint(
+        records.withColumn("digest", row_digest(SALES_RECORD.columns))
+        .transform(tidy)
+        .withColumn("order_month", F.trunc("order_date", "month"))
+    )
+    return _unseen(tidied, update.read("seen_records")) if "seen_records" in update else tidied
+
+
+def line_tables(fresh: DataFrame) -> dict[str, DataFrame]:
+    """What unseen records add to ``seen_records`` and ``sales_lines``."""
+    seen = fresh.select("order_month", "digest").sortWithinPartitions("order_month")
+    lines = valid_lines(fresh.drop(*seen.columns)).withColumn("sales_amount", line_amount())
+    return {"seen_records": seen, "sales_lines": lines}
 
 
 def _pending(files: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -49,17 +64,6 @@ def _pending(files: DataFrame, recorded: DataFrame) -> DataFrame:
     return lookup(recent, marked, key, spread_by="file_id").where("is_pending")
 
 
-def _distinct_records(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each distinct record, tidied, under its first delivery and with its raw values' digest."""
-    records = extract_records(files, verdicts, SALES_RECORD, keep=["delivery_id"])
-    return checkpoint(
-        dedup_exact(records.drop("record_number"), "delivery_id")
-        .withColumn("digest", row_digest(SALES_RECORD.columns))
-        .transform(tidy)
-        .withColumn("order_month", F.trunc("order_date", "month"))
-    )
-
-
 def _unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Copies share their order date, so only the history of the records' own months is read."""
     months = [month for (month,) in records.select("order_month").dropna().distinct().collect()]
@@ -78,10 +82,10 @@ def _outcomes(verdicts: DataFrame, fresh: DataFrame, lines: DataFrame) -> DataFr
         .groupBy("delivery_id")
         .agg(
             F.expr("if(every(delivery_ok), 'loaded', 'rejected') AS status"),
-            F.expr("sum(if(delivery_ok, sales_records, 0)) AS record_count"),
+            F.expr("sum(if(delivery_ok, records, 0)) AS record_count"),
             F.expr("count(is_line) AS new_lines"),
             F.expr("count(is_fresh) - count(is_line) AS bad_lines"),
-            F.expr("sum(if(delivery_ok, sales_records, 0)) - count(is_fresh) AS duplicates"),
+            F.expr("sum(if(delivery_ok, records, 0)) - count(is_fresh) AS duplicates"),
             or_zero(total("sales_amount")).alias("sales"),
         )
     )

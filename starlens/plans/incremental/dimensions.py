@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.concurrency import run_together
+from starlens.functions.dates import date_key
 from starlens.functions.text import UNKNOWN
 from starlens.operators.dedup import last_per_key
 from starlens.operators.ordering import number_rows
@@ -16,7 +17,7 @@ from starlens.sources.store import TableStore, Update
 from starlens.star import SHARED_NAMES
 
 
-def upsert_customers(store: TableStore, lines: DataFrame) -> DataFrame:
+def upsert_customers(update: Update, lines: DataFrame) -> DataFrame:
     """Describe each customer in the stored ``dim_customer`` by their most recent clean line.
 
     ``Unknown`` never replaces known demographics. Returns the new dimension, in which
@@ -36,15 +37,36 @@ def upsert_customers(store: TableStore, lines: DataFrame) -> DataFrame:
     action = """
         CASE WHEN old IS NULL THEN 'inserted' WHEN old = merged THEN 'unchanged' ELSE 'updated' END
     """
-    with store.update() as update:
-        return update.replace(
-            "dim_customer",
-            update.read("dim_customer")
-            .selectExpr("customer_key", f"struct({attributes}) AS old")
-            .join(incoming, "customer_key", "full")
-            .withColumn("merged", F.expr(f"if(new IS NULL, old, struct({merged}))"))
-            .selectExpr("customer_key", "merged.*", f"{action} AS merge_action"),
-        )
+    return update.replace(
+        "dim_customer",
+        update.read("dim_customer")
+        .selectExpr("customer_key", f"struct({attributes}) AS old")
+        .join(incoming, "customer_key", "full")
+        .withColumn("merged", F.expr(f"if(new IS NULL, old, struct({merged}))"))
+        .selectExpr("customer_key", "merged.*", f"{action} AS merge_action"),
+    )
+
+
+def add_products(update: Update, products: DataFrame) -> None:
+    """Append the products whose keys ``dim_product`` lacks. Stored ones stay as they are."""
+    _append_missing(update, "dim_product", products, "product_key")
+
+
+def extend_calendar(update: Update, calendar: DataFrame) -> None:
+    """Give ``dim_date`` every day that it lacks between the ends of itself and another calendar."""
+    days = (
+        union_all(rows.select("calendar_date") for rows in (update.read("dim_date"), calendar))
+        .selectExpr("sequence(unix_date(min(calendar_date)), unix_date(max(calendar_date))) AS days")
+        .selectExpr("explode(days) AS day")
+        .selectExpr("date_from_unix_date(day) AS calendar_date")
+        .select(date_key("calendar_date").alias("date_key"), "calendar_date")
+    )
+    _append_missing(update, "dim_date", days, "date_key")
+
+
+def _append_missing(update: Update, table: str, rows: DataFrame, key: str) -> None:
+    update.append(table, rows.join(update.read(table), key, "left_anti"))
+    update.compact(table)
 
 
 def extend_shared_dimensions(store: TableStore, lines: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -55,7 +77,7 @@ def extend_shared_dimensions(store: TableStore, lines: DataFrame, forecast: Data
     sold = markets(lines)
     found = {"brand": brands(sold, forecast), "geography": countries(sold, forecast)}
     with store.update() as update:
-        steps = {role: partial(_extend, update, role, members) for role, members in found.items()}
+        steps = {role: partial(extend_dimension, update, role, found[role]) for role in found}
         extended = run_together(store.spark, steps)
     return union_all(extended.values()).select(
         "dimension_name", "member_key", "member_name", "continent", "is_new"
@@ -68,11 +90,13 @@ def continue_keys(numbered: DataFrame, stored: DataFrame, key: str) -> DataFrame
     return numbered.withColumn(key, F.col(key) + largest)
 
 
-def _extend(update: Update, dimension: str, found: DataFrame) -> DataFrame:
+def extend_dimension(update: Update, dimension: str, found: DataFrame) -> DataFrame:
+    """Append the names that a shared dimension lacks under new keys, and return all members."""
     table, key, name = f"dim_{dimension}", f"{dimension}_key", SHARED_NAMES[dimension]
     stored = update.read(table)
-    numbered = number_rows(found.join(stored, name, "left_anti"), [name], key)
+    numbered = number_rows(found.drop(key).join(stored, name, "left_anti"), [name], key)
     added = update.append(table, continue_keys(numbered, stored, key))
+    update.compact(table)
     return (
         stored.selectExpr("*", "false AS is_new")
         .unionByName(added.selectExpr("*", "true AS is_new"))

@@ -8,8 +8,7 @@ from starlens.functions.text import row_hash
 from starlens.plans.cleaning.sales import clean_sales_export
 from starlens.plans.incremental.dimensions import continue_keys
 from starlens.plans.modelling.facts import sales_fact
-from starlens.sources.store import TableStore
-from starlens.star import Star
+from starlens.sources.store import TableStore, Update
 
 _CELL = ["country_region", "brand", "forecast_year"]
 _ENTRY = [*_CELL, "forecast"]
@@ -23,17 +22,26 @@ def export_fingerprint(export: DataFrame) -> str:
     return f"{rows}-{digest}"
 
 
+def sales_source(export_id: str) -> str:
+    """The name under which a store notes that an export's lines are in it."""
+    return f"sales export {export_id}"
+
+
 def append_sales(store: TableStore, export: DataFrame, export_id: str) -> None:
     """Append a raw export to the stored ``fact_sales``, unless that id has been loaded before.
 
     Lines have no key to match them by, so the export as a whole is what is loaded only once.
     """
-    source = f"sales export {export_id}"
-    if store.has_applied(source):
-        return
-    with store.update(source) as update:
-        fact = sales_fact(clean_sales_export(export)).withColumn("export_id", F.lit(export_id))
-        update.append("fact_sales", continue_keys(fact, update.read("fact_sales"), "sales_key"))
+    if not store.has_applied(sales_source(export_id)):
+        with store.update(sales_source(export_id)) as update:
+            append_fact(update, sales_fact(clean_sales_export(export)), export_id)
+
+
+def append_fact(update: Update, fact: DataFrame, export_id: str) -> None:
+    """Append fact rows that are keyed from 1 to ``fact_sales``, marked with their export."""
+    marked = fact.withColumn("export_id", F.lit(export_id))
+    update.append("fact_sales", continue_keys(marked, update.read("fact_sales"), "sales_key"))
+    update.compact("fact_sales")
 
 
 def forecast_cells(entries: DataFrame) -> DataFrame:
@@ -41,14 +49,13 @@ def forecast_cells(entries: DataFrame) -> DataFrame:
     return entries.where(_IS_COMPLETE).groupBy(*_CELL).agg(total("forecast").alias("forecast"))
 
 
-def adopt_forecast(store: TableStore, star: Star) -> None:
-    """Start the stored ``forecast`` from a star's, setting incomplete entries aside."""
-    entries = star.named_forecast()
+def adopted_forecast(entries: DataFrame) -> dict[str, DataFrame]:
+    """A star's named entries as a store's tables: the cells, and the incomplete entries."""
     unusable = entries.where(f"NOT ({_IS_COMPLETE})")
-    store.initialise({"forecast": forecast_cells(entries), "unusable_stored": unusable})
+    return {"forecast": forecast_cells(entries), "unusable_stored": unusable}
 
 
-def merge_forecast(store: TableStore, entries: DataFrame) -> DataFrame:
+def merge_forecast(update: Update, entries: DataFrame) -> DataFrame:
     """Replace the stored cells that the clean entries revise, add new ones and keep the rest.
 
     Incomplete entries go to ``unusable_incoming``. Returns the new table, which shows each cell's
@@ -59,13 +66,12 @@ def merge_forecast(store: TableStore, entries: DataFrame) -> DataFrame:
              WHEN old_forecast = forecast THEN 'unchanged'
              ELSE 'updated' END
     """
-    with store.update() as update:
-        update.replace("unusable_incoming", entries.where(f"NOT ({_IS_COMPLETE})"))
-        return update.replace(
-            "forecast",
-            update.read("forecast")
-            .selectExpr(*_CELL, "forecast AS old_forecast")
-            .join(forecast_cells(entries), _CELL, "full")
-            .withColumn("forecast", F.coalesce("forecast", "old_forecast"))
-            .withColumn("merge_action", F.expr(action)),
-        )
+    update.replace("unusable_incoming", entries.where(f"NOT ({_IS_COMPLETE})"))
+    return update.replace(
+        "forecast",
+        update.read("forecast")
+        .selectExpr(*_CELL, "forecast AS old_forecast")
+        .join(forecast_cells(entries), _CELL, "full")
+        .withColumn("forecast", F.coalesce("forecast", "old_forecast"))
+        .withColumn("merge_action", F.expr(action)),
+    )

@@ -14,6 +14,7 @@ from starlens.operators.joins import within_range
 from starlens.operators.reshape import stack
 from starlens.plans.cleaning.sales import raw_order_date, reject_reason, tidy, typed_numbers
 from starlens.sources.store import Snapshot, TableStore, Update
+from starlens.sources.workspace import checkpoint
 
 _VERSIONS = "line_versions"
 _REJECTS = "rejected_messages"
@@ -33,30 +34,33 @@ def merge_batch(store: TableStore, messages: DataFrame) -> None:
         merge_messages(update, messages)
 
 
-def merge_messages(update: Update, messages: DataFrame) -> DataFrame:
-    """Store the winning messages and quarantine the invalid ones.
+def merge_messages(update: Update, messages: DataFrame, versions: str = _VERSIONS) -> DataFrame:
+    """Store the winning messages in the table ``versions`` and quarantine the invalid ones.
 
     Returns the effect on sales as signed rows of ``year_month``, ``product_key``, ``line_count``
     and ``sales``: what each changed line counts now, and minus what it counted before.
     """
     judged = messages.withColumn("reason", message_fault())
+    if versions in update:
+        # Comparing with stored tables takes several more looks at the batch.
+        judged = checkpoint(judged)
     rejects = judged.where("reason IS NOT NULL").distinct()
     if _REJECTS in update:
-        known = within_range(update.read(_REJECTS), messages, "message_id")
+        known = within_range(update.read(_REJECTS), judged, "message_id")
         rejects = rejects.join(known, "message_id", "left_anti")
 
     valid = _newest(judged.where("reason IS NULL").drop("reason"))
     incoming = typed_numbers(tidy(valid)).withColumn("sales_amount", line_amount())
-    if _VERSIONS in update:
-        touched = messages.select("order_line_id").distinct()
-        nearby = within_range(update.read(_VERSIONS), messages, "order_line_id")
+    if versions in update:
+        touched = judged.select("order_line_id").distinct()
+        nearby = within_range(update.read(versions), judged, "order_line_id")
         stored = _newest(nearby.join(touched, "order_line_id", "left_semi"))
     else:
         stored = incoming.limit(0)
-    written = update.append_all({_REJECTS: rejects, _VERSIONS: _winners(incoming, stored)})
-    update.compact(_VERSIONS, _newest)
+    written = update.append_all({_REJECTS: rejects, versions: _winners(incoming, stored)})
+    update.compact(versions, _newest)
     update.compact(_REJECTS)
-    return _movements(written[_VERSIONS])
+    return _movements(written[versions])
 
 
 def by_product_attribute(movements: DataFrame, product: DataFrame, attribute: str) -> DataFrame:

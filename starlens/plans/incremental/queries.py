@@ -2,6 +2,7 @@
 
 Each keeps its tables in the store folder ``output``, which it starts from the stored star where
 needed. Pass the same folder again to continue; without one, a new one on shared storage is used.
+A store that was started from a star can be given to any report in place of the data folder.
 """
 
 from datetime import UTC, datetime
@@ -14,11 +15,12 @@ from starlens.plans.cleaning.queries import clean_forecast, clean_sales
 from starlens.plans.cleaning.sales import clean_rows
 from starlens.plans.incremental import dimensions, facts, history, order_lines, restatement
 from starlens.plans.incremental.deliveries import load_deliveries
+from starlens.plans.incremental.star_load import apply_exports, load_report
 from starlens.plans.loading.deliveries import read_files
-from starlens.sources.schemas import MART, ORDER_LINE_FEED, SALES_EXPORT
+from starlens.sources.schemas import FORECAST_EXPORT, MART, ORDER_LINE_FEED, SALES_EXPORT
 from starlens.sources.store import open_store
 from starlens.sources.tables import read_table
-from starlens.star import read_star
+from starlens.star import SHARED_NAMES, copy_star, read_star, star_in
 
 # When monthly sales were last reported, unless a caller says otherwise.
 REPORTING_CUT_OFF = datetime(2012, 9, 1, tzinfo=UTC)
@@ -62,28 +64,29 @@ def restate_monthly_sales(
 ) -> DataFrame:
     """Monthly sales per brand as reported at ``cut_off``, and as the later messages left them."""
     store, feed = open_store(spark, output), read_table(spark, folder, ORDER_LINE_FEED)
-    product = read_table(spark, folder, MART["product"])
-    in_time = F.col("received_at") < cut_off
-    restatement.report_monthly_sales(store, feed.where(in_time), product)
-    restatement.update_monthly_sales(store, feed.where(~in_time), product)
-    return restatement.restatement(store.snapshot())
+    restatement.update_monthly_sales(store, feed, cut_off)
+    return restatement.restatement(store.snapshot(), read_table(spark, folder, MART["product"]))
+
+
+def incremental_star_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply both exports to the whole star if they pass the gate; report sales against forecast."""
+    store = copy_star(open_store(spark, output), folder, MART)
+    exports = (read_table(spark, folder, table) for table in (SALES_EXPORT, FORECAST_EXPORT))
+    outcome = apply_exports(store, *exports)
+    return load_report(star_in(store.snapshot()), outcome)
 
 
 def upsert_dim_customer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The customer dimension after taking over each customer's most recent sales line."""
-    store = open_store(spark, output)
-    store.initialise({"dim_customer": read_table(spark, folder, MART["customer"])})
-    return dimensions.upsert_customers(store, clean_sales(spark, folder))
+    with copy_star(open_store(spark, output), folder, ["customer"]).update() as update:
+        return dimensions.upsert_customers(update, clean_sales(spark, folder))
 
 
 def extend_conformed_dimensions(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The brand and country dimensions with the exports' new members under new keys."""
-    store = open_store(spark, output)
-    store.initialise(
-        {f"dim_{role}": read_table(spark, folder, MART[role]) for role in ("brand", "geography")}
-    )
+    store = copy_star(open_store(spark, output), folder, SHARED_NAMES)
     lines = clean_rows(read_table(spark, folder, SALES_EXPORT))
     return dimensions.extend_shared_dimensions(store, lines, clean_forecast(spark, folder))
 
@@ -95,9 +98,8 @@ def append_fact_sales(
 
     Without an ``export_id`` from the source, the export is recognised by its content.
     """
-    store, export = open_store(spark, output), read_table(spark, folder, SALES_EXPORT)
-    stored = read_table(spark, folder, MART["sales"])
-    store.initialise({"fact_sales": stored.selectExpr("*", "string(NULL) AS export_id")})
+    store = copy_star(open_store(spark, output), folder, ["sales"])
+    export = read_table(spark, folder, SALES_EXPORT)
     export_id = export_id or facts.export_fingerprint(export)
     facts.append_sales(store, export, export_id)
     is_new = F.col("export_id").eqNullSafe(export_id)
@@ -109,8 +111,9 @@ def merge_forecast_revision(
 ) -> DataFrame:
     """The forecast per country, brand and year, before and after merging the forecast export."""
     store = open_store(spark, output)
-    facts.adopt_forecast(store, read_star(spark, folder))
-    return facts.merge_forecast(store, clean_forecast(spark, folder))
+    store.initialise(facts.adopted_forecast(read_star(spark, folder).named_forecast()))
+    with store.update() as update:
+        return facts.merge_forecast(update, clean_forecast(spark, folder))
 
 
 def customer_location_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,47 +1,51 @@
-"""Monthly sales per brand as they were reported, and as later messages have changed them.
+"""Monthly sales per brand as they stood at a cut-off, and as all messages have left them.
 
-A line leaves its old group under its product's present brand, so the product dimension must not
-rebrand a product between runs.
+Each of the two states has its own line versions and totals, so a message counts in the right ones
+whenever it turns up. Totals are kept per product and get their brand on reading, so a product that
+arrives late or is rebranded moves all its sales.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starlens.functions.money import difference, or_zero, total
 from starlens.operators.reshape import union_all
-from starlens.plans.incremental.order_lines import by_product_attribute, merge_messages
+from starlens.plans.incremental.order_lines import merge_messages
 from starlens.plans.incremental.totals import add_to_totals
-from starlens.sources.store import Snapshot, TableStore, Update
-
-_GROUP = ["year_month", "brand"]
+from starlens.sources.store import Snapshot, TableStore
+from starlens.sources.tables import local_table
+from starlens.star import RequestError
 
+_STATES = ("reported", "restated")
 
-def report_monthly_sales(store: TableStore, messages: DataFrame, product: DataFrame) -> None:
-    """Book the messages up to the cut-off, and keep the result as ``reported_sales`` for good."""
-    if "reported_sales" not in store.snapshot():
-        with store.update() as update:
-            update.replace("reported_sales", _book(update, messages, product))
 
+def update_monthly_sales(store: TableStore, messages: DataFrame, cut_off: datetime) -> None:
+    """Adjust both states by the lines that the messages change, in one commit.
 
-def update_monthly_sales(store: TableStore, messages: DataFrame, product: DataFrame) -> None:
-    """Adjust ``monthly_sales`` by the lines that the messages change."""
+    The store remembers its ``cut_off`` and raises ``RequestError`` for another, because the
+    messages that it would take to move it may be gone.
+    """
+    wanted = cut_off.astimezone(UTC).isoformat()
     with store.update() as update:
-        _book(update, messages, product)
+        if "cut_off" not in update:
+            update.replace("cut_off", local_table(store.spark, [(wanted,)], "cut_off string"))
+        elif (stored := update.read("cut_off").first().cut_off) != wanted:
+            raise RequestError(f"this store reports as of {stored}; use a new one for {wanted}")
+        in_time = messages.where(F.col("received_at") < cut_off)
+        for state, own in zip(_STATES, [in_time, messages]):
+            changes = merge_messages(update, own, f"{state}_versions")
+            add_to_totals(update, f"{state}_totals", changes, ["year_month", "product_key"])
 
 
-def restatement(snapshot: Snapshot) -> DataFrame:
+def restatement(snapshot: Snapshot, product: DataFrame) -> DataFrame:
     """The reported and the present sales of every month and brand, and the difference."""
-    states = {
-        "reported_sales": snapshot.read("reported_sales"),
-        "restated_sales": snapshot.read("monthly_sales"),
-    }
+    states = {f"{state}_sales": snapshot.read(f"{state}_totals") for state in _STATES}
     return (
         union_all(rows.withColumnRenamed("sales", name) for name, rows in states.items())
-        .groupBy(*_GROUP)
+        .join(product, "product_key", "left")
+        .groupBy("year_month", "brand")
         .agg(*(or_zero(total(name)).alias(name) for name in states))
         .withColumn("difference", difference("restated_sales", "reported_sales"))
     )
-
-
-def _book(update: Update, messages: DataFrame, product: DataFrame) -> DataFrame:
-    changes = by_product_attribute(merge_messages(update, messages), product, "brand")
-    return add_to_totals(update, "monthly_sales", changes, _GROUP)

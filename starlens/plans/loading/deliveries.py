@@ -92,27 +92,41 @@ def field_usage(
     )
 
 
-def judge_deliveries(files: DataFrame) -> DataFrame:
-    """Per delivery, whether all its files came and are valid, and its number of sales records."""
+def parse_files(files: DataFrame, record: Table) -> DataFrame:
+    """Parse every file once, and stage the typed records of one dataset in place of the text.
+
+    Each row says whether its file came and ``is_valid``. A file that yields no record has one row
+    without a ``record_number``.
+    """
+    own = F.when(F.col("dataset") == record.name, F.col("records"))
     return stage(
-        files.withColumn("records", count_records("file_text"))
-        .groupBy("delivery_id")
-        .agg(
-            F.expr("every(records IS NOT NULL) AS delivery_ok"),
-            F.expr(f"sum(if(dataset = '{SALES_RECORD.name}', records, 0)) AS sales_records"),
+        files.withColumn("records", parse_records("file_text", record.labels))
+        .select("*", F.isnotnull("records").alias("is_valid"), own.alias("own"))
+        .select("*", F.posexplode_outer("own").alias("position", "record"))
+        .select(
+            "file_id",
+            "delivery_id",
+            "is_valid",
+            F.expr("position + 1 AS record_number"),
+            *typed_fields(record),
         )
     )
 
 
-def extract_records(
-    files: DataFrame, verdicts: DataFrame, record: Table, keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """The typed raw records of one dataset in the sound deliveries, numbered within their file."""
-    of_dataset = files.where(F.col("dataset") == record.name)
-    records = parse_records("file_text", record.labels)
-    return (
-        lookup(of_dataset, verdicts, "delivery_id", spread_by="file_id")
-        .where("delivery_ok")
-        .select(*keep, F.posexplode(records).alias("position", "record"))
-        .select(*keep, F.expr("position + 1 AS record_number"), *typed_fields(record))
+def judge_deliveries(parsed: DataFrame) -> DataFrame:
+    """Per delivery, whether all its files came and are valid, and its number of ``records``."""
+    return parsed.groupBy("delivery_id").agg(
+        F.expr("every(is_valid) AS delivery_ok"), F.expr("count(record_number) AS records")
     )
+
+
+def sound_records(parsed: DataFrame) -> DataFrame:
+    """The records of the sound deliveries. Only the ids of the rejected ones are joined."""
+    rejected = stage(parsed.where("NOT is_valid").select("delivery_id").distinct())
+    records = parsed.where("record_number IS NOT NULL").drop("is_valid")
+    return records.join(rejected, "delivery_id", "left_anti").select(records.columns)
+
+
+def extract_records(files: DataFrame, record: Table) -> DataFrame:
+    """The typed raw records of one dataset in the sound deliveries, numbered within their file."""
+    return sound_records(parse_files(files, record)).drop("delivery_id")

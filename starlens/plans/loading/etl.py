@@ -26,7 +26,7 @@ from starlens.plans.modelling.assembly import build_star
 from starlens.plans.validation.integrity import ValidationError, failed_checks
 from starlens.plans.validation.totals import table_totals
 from starlens.sources.files import Folder, new_run_id
-from starlens.sources.json_exports import read_json_export, reporting_invalid_files
+from starlens.sources.json_exports import ExportFormat, read_json_export
 from starlens.sources.schemas import FORECAST_RECORD, MODEL, SALES_RECORD, Table
 from starlens.sources.tables import local_table
 from starlens.sources.workspace import stage
@@ -75,23 +75,27 @@ class LoadResult(NamedTuple):
     failures: dict[str, int]
 
 
-def run_etl(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_etl(
+    spark: SparkSession, source: str, output: str, export_format: ExportFormat = "array"
+) -> DataFrame:
     """Load the exports in ``source`` into seven CSV tables in ``output`` and describe the tables.
 
-    Raises ``ExportError`` for a missing, empty or invalid file and ``ValidationError`` for a star
-    that fails the gate. Either way earlier output stays as it was.
+    Raises ``ExportError`` for a missing, empty or invalid file or a required field that no record
+    has, and ``ValidationError`` for a star that fails the gate. Either way earlier output stays.
     """
-    result = attempt_etl(spark, source, output)
+    result = attempt_etl(spark, source, output, export_format)
     if result.failures:
         raise ValidationError(result.failures)
     return result.tables
 
 
-def attempt_etl(spark: SparkSession, source: str, output: str) -> LoadResult:
+def attempt_etl(
+    spark: SparkSession, source: str, output: str, export_format: ExportFormat = "array"
+) -> LoadResult:
     """Like ``run_etl``, but a star that fails the gate is described instead of raising."""
     with _run_log(spark, output) as log:
         log.add("extract", source=source)
-        sales, forecast = _extract(spark, source)
+        sales, forecast = _extract(spark, source, export_format)
         steps = {
             "audit": partial(_audit_cleaning, log, sales, forecast),
             "star": partial(build_star, valid_lines(sales), forecast),
@@ -111,20 +115,21 @@ def attempt_etl(spark: SparkSession, source: str, output: str) -> LoadResult:
     return LoadResult(local_table(spark, summary, _SUMMARY), failures)
 
 
-def _extract(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def _extract(
+    spark: SparkSession, source: str, export_format: ExportFormat
+) -> tuple[DataFrame, DataFrame]:
     """Parse both exports once and stage their distinct, tidied rows."""
 
     def distinct(pattern: str, record: Table) -> DataFrame:
-        return distinct_rows(read_json_export(spark, f"{source}/{pattern}", record))
-
-    with reporting_invalid_files():
-        staged = run_together(
-            spark,
-            {
-                "sales": lambda: stage(tidy(distinct(SALES_FILES, SALES_RECORD))),
-                "forecast": lambda: stage(tidy_forecast(distinct(FORECAST_FILES, FORECAST_RECORD))),
-            },
-        )
+        return distinct_rows(read_json_export(spark, f"{source}/{pattern}", record, export_format))
+
+    staged = run_together(
+        spark,
+        {
+            "sales": lambda: stage(tidy(distinct(SALES_FILES, SALES_RECORD))),
+            "forecast": lambda: stage(tidy_forecast(distinct(FORECAST_FILES, FORECAST_RECORD))),
+        },
+    )
     return staged["sales"], staged["forecast"]
 
 

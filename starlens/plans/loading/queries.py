@@ -5,19 +5,22 @@ Jobs that write take an ``output`` folder, and use a new one on shared storage w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans.cleaning.queries import clean_forecast, clean_sales
-from starlens.plans.loading import deliveries, star_files, warehouse
+from starlens.plans.cleaning.queries import clean_forecast
+from starlens.plans.cleaning.sales import clean_sales_export, digest_others
+from starlens.plans.loading import deliveries, json_lines, star_files, warehouse
 from starlens.plans.measures.forecast import against_forecast
-from starlens.plans.modelling.assembly import planning_star
+from starlens.plans.modelling.assembly import PLANNING_COLUMNS, planning_star
 from starlens.sources.publishing import publish_table
-from starlens.sources.schemas import FORECAST_RECORD, MART, SALES_RECORD
+from starlens.sources.schemas import FORECAST_RECORD, MART, SALES_EXPORT, SALES_RECORD
+from starlens.sources.tables import read_table
 from starlens.sources.workspace import work_folder
 from starlens.star import read_star, read_star_csv
 
 
 def exports_to_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's sales against its forecast by year, straight from the two raw exports."""
-    star = planning_star(clean_sales(spark, folder), clean_forecast(spark, folder))
+    export = digest_others(read_table(spark, folder, SALES_EXPORT), PLANNING_COLUMNS)
+    star = planning_star(clean_sales_export(export), clean_forecast(spark, folder))
     return against_forecast(star, ["country_region", "calendar_year"])
 
 
@@ -36,14 +39,18 @@ def export_field_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_sales_json(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sales records of all sound deliveries, typed and with their place in the file."""
-    files = deliveries.read_files(spark, folder)
-    return deliveries.extract_records(files, deliveries.judge_deliveries(files), SALES_RECORD)
+    return deliveries.extract_records(deliveries.read_files(spark, folder), SALES_RECORD)
 
 
 def extract_forecast_json(spark: SparkSession, folder: str) -> DataFrame:
     """The raw forecast records of all sound deliveries, typed and with their place in the file."""
-    files = deliveries.read_files(spark, folder)
-    return deliveries.extract_records(files, deliveries.judge_deliveries(files), FORECAST_RECORD)
+    return deliveries.extract_records(deliveries.read_files(spark, folder), FORECAST_RECORD)
+
+
+def convert_to_json_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rewrite the complete deliveries as typed JSON Lines, and account for every landed file."""
+    output = output or work_folder(spark, "json-lines")
+    return json_lines.convert_deliveries(deliveries.read_files(spark, folder), output)
 
 
 def publish_star_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

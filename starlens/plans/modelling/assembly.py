@@ -13,9 +13,20 @@ from starlens.plans.modelling.dimensions import (
 )
 from starlens.plans.modelling.facts import forecast_fact, priced_lines, with_sales_keys
 from starlens.sources.schemas import SOURCE_ORDER
-from starlens.sources.workspace import checkpoint
+from starlens.sources.workspace import checkpoint, stage
 from starlens.star import Star
 
+# All that `planning_star` reads of a line, besides its position.
+PLANNING_COLUMNS = (
+    "order_date",
+    "product_key",
+    "brand",
+    "customer_key",
+    "country_region",
+    "quantity",
+    "net_price",
+)
+
 
 def build_star(lines: DataFrame, forecast: DataFrame) -> Star:
     """Compute all seven tables. The inputs are read several times, so stage them first."""
@@ -52,8 +63,7 @@ def planning_star(lines: DataFrame, forecast: DataFrame) -> Star:
     It gives the same answers as ``build_star``, but export positions serve as its keys and the
     forecast keeps its names, so nothing has to be numbered.
     """
-    needed = ["order_date", "product_key", "brand", "customer_key", "country_region"]
-    lines = checkpoint(lines.selectExpr(SOURCE_ORDER, *needed, "quantity", "net_price"))
+    lines = stage(lines.select(SOURCE_ORDER, *PLANNING_COLUMNS))
     return Star.of(
         date=date_dimension(lines, forecast),
         product=product_dimension(lines, ["brand"]),

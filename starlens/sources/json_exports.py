@@ -1,136 +1,212 @@
-"""Exports as JSON: files that each hold one array of flat records.
+"""Exports as JSON: files that each hold one array of records, or one record per line.
 
-Spark's JSON source reads an array in one task and accepts some broken ones. So small files are
-read as text and parsed strictly, and large ones are first cut between records, which lets many
-tasks share one file.
+Spark's JSON source reads an array in one task and accepts some broken ones. So arrays are read as
+text that is cut at every closing brace. That suits any size, indentation and field order, and for
+flat records each piece is one record. Only a file with a brace inside a string or with nested
+objects is read a second time, and its pieces are joined to records by running totals.
 """
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Literal
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.json_arrays import count_records, parse_records
+from starlens.functions.json_arrays import parse_object, parse_records
 from starlens.functions.text import quoted
 from starlens.operators.joins import lookup
-from starlens.sources.schemas import SOURCE_ORDER, Table
-from starlens.sources.tables import local_table
+from starlens.operators.ordering import running_total
+from starlens.sources.schemas import SOURCE_ORDER, Field, Table
+from starlens.sources.workspace import stage
 
-_INVALID_FILE = "not a JSON array of objects: "
-_WHOLE_FILE_BYTES = 16 * 2**20
-# This grows along a file, because a task reads fewer records than its split has bytes.
-_PLACE_IN_FILE = f"split_start + (monotonically_increasing_id() & {2**33 - 1})"
+ExportFormat = Literal["array", "lines"]
+
+_WHITE_SPACE = " \t\r\n"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst|zstd)$"
+# This grows along a file, because a task reads fewer pieces than its split has bytes.
+_PLACE_IN_FILE = f"input_file_block_start() + (monotonically_increasing_id() & {2**33 - 1})"
 
 
 class ExportError(ValueError):
     """An export file is missing, empty or not what it should be."""
 
 
-@contextmanager
-def reporting_invalid_files() -> Iterator[None]:
-    """Turn the job failure that an invalid export causes into an ``ExportError``."""
-    try:
-        yield
-    except SparkRuntimeException as error:
-        complaint = re.search(f"{_INVALID_FILE}\\S+", str(error))
-        if complaint is None:
-            raise
-        raise ExportError(complaint.group()) from error
+def typed_fields(record: Table, struct: str = "record") -> list[Column]:
+    """The record's columns from a struct of parsed text; a value of the wrong type is null.
 
+    An integer may be spelled like ``12.0`` or ``1e3``, as tools do once its column holds a null.
+    """
+    return [_typed(f"{struct}.{quoted(field.label)}", field) for field in record.fields]
 
-def typed_fields(record: Table, struct: str = "record") -> list[Column]:
-    """The record's columns from a struct of parsed text; a value of the wrong type is null."""
-    return [
-        F.expr(f"try_cast({struct}.{quoted(field.label)} AS {field.type}) AS {field.name}")
-        for field in record.fields
-    ]
+
+def _typed(text: str, field: Field) -> Column:
+    value = f"try_cast({text} AS {field.type})"
+    if field.type in ("int", "bigint"):
+        number = f"try_cast({text} AS decimal(38, 18))"
+        value = f"coalesce({value}, if({number} % 1 = 0, try_cast({number} AS {field.type}), NULL))"
+    return F.expr(f"{value} AS {field.name}")
 
 
 def read_json_export(
-    spark: SparkSession, path: str, record: Table, whole_file_bytes: int = _WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, record: Table, export_format: ExportFormat = "array"
 ) -> DataFrame:
-    """Read a file, folder or pattern of JSON arrays as typed rows.
+    """Read a file, folder or pattern as typed rows, which are staged on shared storage.
 
-    ``source_order`` follows the file paths and then the position in each file. A missing or empty
-    file raises ``ExportError`` at once; invalid JSON fails the first action at the latest, naming
-    its file. Files are cut up as soon as one is larger than ``whole_file_bytes``.
+    ``source_order`` follows the file paths and then the position in each file. ``ExportError``
+    names a missing or invalid file, an array file without a byte, and required fields that no
+    record carries.
     """
-    files, largest = _list_files(spark, path)
-    boundary = _record_boundary(spark, path, record) if largest > whole_file_bytes else None
-    arrays = _cut_at(spark, path, boundary) if boundary else _read_text(spark, path, wholetext=True)
-
-    fail = F.raise_error(F.concat(F.lit(_INVALID_FILE), "file_path"))
-    records = F.when(F.is_valid_utf8("value"), parse_records("value", record.labels))
-    placed = arrays.withColumn("record", F.explode(F.coalesce(records, fail))).select(
-        "file_path", F.expr(f"{_PLACE_IN_FILE} AS place"), *typed_fields(record)
+    n_files = len(_listing(spark, path)._jdf.inputFiles())
+    if not n_files:
+        raise ExportError(f"no export at {path}")
+    if export_format == "lines":
+        parsed = stage(parse_json_lines(spark, path, record))
+        files = _judge_files(parsed, record, F.expr("every(is_record)"))
+    else:
+        parsed, files = _read_arrays(spark, path, record)
+
+    totals = files.selectExpr(
+        "count(*) AS files",
+        "min(file_path) FILTER (WHERE NOT sound) AS invalid",
+        *(f"sum({name}) AS {name}" for name in ["records", *record.columns]),
+    ).first()
+    if totals.invalid:
+        raise _invalid(totals.invalid, export_format)
+    if export_format == "array" and totals.files < n_files:
+        raise ExportError(f"empty export file: {_unread_file(spark, path, files)}")
+    if totals.records:
+        _require(spark, path, [field.label for field in record.required if not totals[field.name]])
+
+    numbers = files.select("file_path", "file_number")
+    rows = lookup(parsed.where("is_record"), numbers, "file_path", spread_by="place")
+    order = f"(file_number - 1L) * {2**62 // n_files} + place AS {SOURCE_ORDER}"
+    return rows.selectExpr(order, *record.columns)
+
+
+def parse_json_lines(spark: SparkSession, path: str, record: Table) -> DataFrame:
+    """The typed fields of every line that isn't blank, and whether it ``is_record`` at all."""
+    records = parse_records("value", record.labels)
+    return (
+        _pieces(spark, path, "\n")
+        .where(F.col("value").rlike(f"[^{_WHITE_SPACE}]"))
+        .withColumn("value", F.expr("'[' || value || ']'"))
+        .withColumn("records", F.explode(F.array(F.when(F.is_valid_utf8("value"), records))))
+        .select(
+            "file_path",
+            "place",
+            F.expr("array_size(records) <=> 1 AS is_record"),
+            *typed_fields(record, "get(records, 0)"),
+        )
     )
-    rows = lookup(placed, files, "file_path", spread_by="place", sample_from=arrays)
-    file_start = "coalesce(file_start, raise_error('landed during the load: ' || file_path))"
-    return rows.selectExpr(f"{file_start} + place AS {SOURCE_ORDER}", *record.columns)
 
 
-def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True, **options).selectExpr(
-        "input_file_name() AS file_path", "input_file_block_start() AS split_start", "value"
-    )
+def _invalid(file_path: str, export_format: ExportFormat = "array") -> ExportError:
+    expected = "one JSON object per line" if export_format == "lines" else "a JSON array of objects"
+    return ExportError(f"not {expected}: {file_path}")
 
 
-def _list_files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """Each file with the start of its own range of positions, and the size of the largest."""
+def _listing(spark: SparkSession, path: str) -> DataFrame:
     try:
-        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return spark.read.text(path, recursiveFileLookup=True)
     except AnalysisException as error:
         raise ExportError(f"no export at {path}") from error
-    paths = sorted(listing.inputFiles())
-    if not paths:
-        raise ExportError(f"no export at {path}")
-    starts = [(name, number * (2**62 // len(paths))) for number, name in enumerate(paths)]
-    files = local_table(spark, starts, "file_path string, file_start bigint")
 
-    # Scans skip files of zero bytes without a word. This one reads no content.
-    scanned, largest = listing.agg(F.count("*"), F.max("length")).first()
-    if scanned < len(paths):
-        filled = listing.selectExpr("input_file_name() AS file_path")
-        empty = files.join(filled, "file_path", "left_anti").first()
-        raise ExportError(f"empty export file: {empty.file_path}")
-    return files, largest
 
+def _unread_file(spark: SparkSession, path: str, files: DataFrame) -> str:
+    """Scans skip files of zero bytes without a word; only the listing knows them."""
+    listed = spark.createDataFrame(zip(_listing(spark, path).inputFiles()), "file_path string")
+    return listed.join(files, "file_path", "left_anti").first().file_path
 
-def _record_boundary(spark: SparkSession, path: str, record: Table) -> str | None:
-    """How the export spells the step from one record to the next, such as ``},{"ProductKey"``.
 
-    It ends in a quoted field name, so it can't occur inside a JSON string.
-    """
-    step = rf'\A[ \t\r\n]*,[ \t\r\n]*\{{[ \t\r\n]*"({"|".join(map(re.escape, record.labels))})"'
-    after_brace = _read_text(spark, path, lineSep="}").where(F.col("value").rlike(step))
-    found = after_brace.select(F.regexp_extract("value", step, 0)).first()
-    return "}" + found[0] if found else None
-
-
-def _cut_at(spark: SparkSession, path: str, boundary: str) -> DataFrame:
-    """The text between boundaries, each piece completed to an array of its own."""
-    opening = F.when(~F.col("opens"), "[" + boundary[boundary.index("{") :])
-    is_complete = F.col("value").contains("]") & count_records("value").isNotNull()
-    pieces = (
-        _read_text(spark, path, lineSep=boundary)
-        .withColumn("opens", F.col("value").rlike(r"\A\s*\["))
-        .withColumn("value", F.concat_ws("", opening, "value"))
-        .withColumn("closes", is_complete)
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    return spark.read.text(path, lineSep=separator, recursiveFileLookup=True).selectExpr(
+        "input_file_name() AS file_path",
+        "_metadata.file_size",
+        f"{_PLACE_IN_FILE} AS place",
+        "value",
     )
-    # Valid pieces make a valid file only if just the first opens the array and the last closes it.
-    unframed = (
-        pieces.withColumn("place", F.expr(_PLACE_IN_FILE))
-        .groupBy("file_path")
-        .agg(
-            F.expr("max(place) FILTER (WHERE opens) <=> min(place) AS opened"),
-            F.expr("min(place) FILTER (WHERE closes) <=> max(place) AS closed"),
+
+
+def _require(spark: SparkSession, path: str, labels: list[str]) -> None:
+    """Fields that are null throughout must at least be spelled out somewhere."""
+    if labels:
+        spelled = (F.bool_or(F.col("value").rlike(rf'"{re.escape(name)}"\s*:')) for name in labels)
+        found = _pieces(spark, path, "}").agg(*spelled).first()
+        if missing := [name for name, is_there in zip(labels, found) if not is_there]:
+            raise ExportError(f"no record of {path} has {', '.join(missing)}")
+
+
+def _judge_files(parsed: DataFrame, record: Table, sound: Column, *more: Column) -> DataFrame:
+    """Each file's number in path order, whether it is ``sound``, and its counts of values."""
+    counts = [F.count(name).alias(name) for name in record.columns]
+    return stage(
+        parsed.groupBy("file_path")
+        .agg(sound.alias("sound"), F.expr("count_if(is_record) AS records"), *counts, *more)
+        .withColumn("file_number", F.row_number().over(Window.orderBy("file_path")))
+    )
+
+
+def _read_arrays(spark: SparkSession, path: str, record: Table) -> tuple[DataFrame, DataFrame]:
+    """The parsed pieces of all files, and the verdict on each file."""
+    # A brace at the very end makes no piece of its own, but shows in the size of the file.
+    stray_brace = F.expr("sum(bytes) = max(file_size)") & ~F.col("file_path").rlike(_COMPRESSED)
+    framed = """max(place) FILTER (WHERE opens) <=> min(place)
+        AND min(place) FILTER (WHERE closes) <=> max(place)"""
+    sound = F.expr(f"every(is_record OR closes) AND {framed}") & ~stray_brace
+
+    pieces = _pieces(spark, path, "}")
+    parsed = stage(_parse_pieces(pieces, record))
+    files = _judge_files(parsed, record, sound, F.expr("max(place) AS last_place"))
+    doubtful = files.where("NOT sound").select("file_path", "last_place")
+    if doubtful.isEmpty():
+        return parsed, files
+    rejoined = stage(_parse_pieces(_rejoin(stage(pieces.join(doubtful, "file_path"))), record))
+    parsed = parsed.join(doubtful, "file_path", "left_anti").unionByName(rejoined)
+    return parsed, _judge_files(parsed, record, sound)
+
+
+def _parse_pieces(pieces: DataFrame, record: Table) -> DataFrame:
+    """A piece is ``[`` or ``,`` and an object without its last brace, or the end of the array."""
+    lead = F.translate(F.substring_index("value", "{", 1), _WHITE_SPACE, "")
+    body = F.expr("if(is_valid_utf8(value), substring(value, brace) || '}', NULL)")
+    return (
+        pieces.withColumns({"lead": lead, "brace": F.instr("value", "{")})
+        .withColumn("record", F.explode(F.array(parse_object(body, record.labels))))
+        .select(
+            "file_path",
+            "file_size",
+            "place",
+            F.expr("octet_length(value) + 1 AS bytes"),
+            F.expr("lead IN ('[', '[]') AS opens"),
+            F.expr("brace = 0 AND lead IN (']', '[]') AS closes"),
+            F.expr(
+                "brace > 0 AND lead IN ('[', ',') AND record IS NOT NULL AND record.corrupt IS NULL"
+            ).alias("is_record"),
+            *typed_fields(record),
         )
-        .where("NOT (opened AND closed)")
-        .first()
     )
-    if unframed:
-        raise ExportError(_INVALID_FILE + unframed.file_path)
-    return pieces.withColumn("value", F.expr("if(closes, value, value || '}]')"))
+
+
+def _rejoin(pieces: DataFrame) -> DataFrame:
+    """Join the pieces up to each brace that lies outside all strings and closes a record."""
+
+    def with_total(rows: DataFrame, name: str, step: str) -> DataFrame:
+        stepped = rows.withColumn("step", F.expr(step))
+        return running_total(stepped, ["file_path", "place"], "step", "row", name).drop("row")
+
+    marked = pieces.withColumn("marks", F.regexp_replace("value", r'(?s)\\.?|[^"{\\]+', ""))
+    quotes = with_total(marked, "quotes", "length(replace(marks, '{'))")
+    outside = """regexp_replace(repeat('"', (quotes - step) % 2) || marks, '"[{]*"?', '')"""
+    depths = with_total(quotes, "depth", f"length({outside}) - int(quotes % 2 = 0 AND place < last_place)")
+    ends_record = "depth = 0 AND quotes % 2 = 0"
+    # The totals run through all files, so only the first that ends unbalanced is to blame.
+    unbalanced = depths.where(f"place = last_place AND NOT ({ends_record})").agg(F.min("file_path"))
+    if file_path := unbalanced.first()[0]:
+        raise _invalid(file_path)
+    return (
+        with_total(depths, "ended", f"int({ends_record})")
+        .groupBy("file_path", "file_size", F.expr("ended - step AS number"))
+        .agg(F.expr("sort_array(collect_list(struct(place, value))) AS parts"))
+        .selectExpr("*", "parts[0].place AS place", "array_join(parts.value, '}') AS value")
+    )

@@ -13,13 +13,17 @@ from starlens.plans.incremental.order_lines import (
 )
 from starlens.plans.incremental.totals import net_changes, net_totals
 from starlens.sources.store import TableStore, Update
-from starlens.streaming.runner import arrived_now, start_updating, with_batch_time
+from starlens.streaming.runner import StreamOptions, arrived_now, start_updating, with_batch_time
 
 _LATE_AFTER_HOURS = 24
 
 
 def follow_top_products(
-    feed: DataFrame, product: DataFrame, store: TableStore, interval: str | None = None, n: int = 10
+    feed: DataFrame,
+    product: DataFrame,
+    store: TableStore,
+    options: StreamOptions = StreamOptions(),
+    n: int = 10,
 ) -> StreamingQuery:
     """Keep ``top_products`` current: each month's product names ranked ``n`` or better.
 
@@ -41,11 +45,11 @@ def follow_top_products(
             ranking = ranking.union(update.read("top_products").where(~is_touched))
         update.replace("top_products", ranking)
 
-    return start_updating(feed, store, apply, interval)
+    return start_updating(feed, store, apply, options)
 
 
 def follow_feed_quality(
-    feed: DataFrame, store: TableStore, interval: str | None = None
+    feed: DataFrame, store: TableStore, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep ``feed_quality`` current: messages, redeliveries and problem messages per UTC hour."""
     delay = "unix_micros(received_at) - unix_micros(changed_at)"
@@ -82,4 +86,4 @@ def follow_feed_quality(
         )
         update.replace("feed_quality", hourly)
 
-    return start_updating(changes, store, apply, interval)
+    return start_updating(changes, store, apply, options)

@@ -1,8 +1,8 @@
 """Streaming jobs on the tables of a data folder.
 
 Each works off the files that have arrived and returns its stored table. Pass the same ``output``
-folder again to continue from there; without one, a new one on shared storage is used. With an
-``interval`` the job keeps running instead.
+folder again to continue from there; without one, a new one on shared storage is used.
+``options`` can keep the job running instead, and size its state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,17 @@ from starlens.sources.schemas import EXPORT_FILES, MART, ORDER_LINE_FEED, SALES_
 from starlens.sources.store import open_store
 from starlens.sources.tables import read_table, stream_table
 from starlens.streaming import order_feed, sales
+from starlens.streaming.runner import StreamOptions
+
+_ONCE = StreamOptions()
 
 
 def stream_clean_sales(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = _ONCE
 ) -> DataFrame:
     """The clean lines of all valid sales files, each once however many files repeat it."""
     store, files = open_store(spark, output), stream_table(spark, folder, EXPORT_FILES)
-    sales.follow_sales_files(files, store, interval).awaitTermination()
+    sales.follow_sales_files(files, store, options).awaitTermination()
     return store.read("sales_lines").select(
         "order_date",
         "product_key",
@@ -35,38 +38,38 @@ def stream_clean_sales(
 
 
 def stream_daily_sales(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = _ONCE
 ) -> DataFrame:
     """Sales per order date and country; a late line counts on the day it was ordered."""
     store, export = open_store(spark, output), stream_table(spark, folder, SALES_EXPORT)
-    sales.follow_daily_sales(export, store, interval).awaitTermination()
+    sales.follow_daily_sales(export, store, options).awaitTermination()
     return store.read("daily_sales")
 
 
 def stream_forecast_attainment(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = _ONCE
 ) -> DataFrame:
     """The share of each forecast that has been sold, and the day on which it was reached."""
     store, export = open_store(spark, output), stream_table(spark, folder, SALES_EXPORT)
     forecast = clean_forecast(spark, folder)
-    sales.follow_attainment(export, forecast, store, interval).awaitTermination()
+    sales.follow_attainment(export, forecast, store, options).awaitTermination()
     return store.read("attainment")
 
 
 def stream_top_products(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = _ONCE
 ) -> DataFrame:
     """Each month's ten best-selling product names, after all corrections and cancellations."""
     store, feed = open_store(spark, output), stream_table(spark, folder, ORDER_LINE_FEED)
     product = read_table(spark, folder, MART["product"])
-    order_feed.follow_top_products(feed, product, store, interval).awaitTermination()
+    order_feed.follow_top_products(feed, product, store, options).awaitTermination()
     return store.read("top_products")
 
 
 def stream_feed_quality(
-    spark: SparkSession, folder: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = _ONCE
 ) -> DataFrame:
     """Hourly counts of messages, redeliveries, cancellations, and late and invalid messages."""
     store, feed = open_store(spark, output), stream_table(spark, folder, ORDER_LINE_FEED)
-    order_feed.follow_feed_quality(feed, store, interval).awaitTermination()
+    order_feed.follow_feed_quality(feed, store, options).awaitTermination()
     return store.read("feed_quality")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ from starlens.sources.store import TableStore, Update
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped; without one it works
+    off what has arrived and ends. Its first start fixes the number of ``state_partitions`` for
+    good, by default to the session's shuffle partitions, so choose it for the state to come.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -43,13 +58,9 @@ def start_updating(
     changes: DataFrame,
     store: TableStore,
     apply: Callable[[Update, DataFrame], None],
-    interval: str | None = None,
+    options: StreamOptions,
 ) -> StreamingQuery:
-    """Commit the effect of every batch to the store, once, however often the job is restarted.
-
-    With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one it
-    works off what has arrived and ends.
-    """
+    """Commit the effect of every batch to the store, once, however often the job is restarted."""
     path = store.folder.path
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -61,8 +72,8 @@ def start_updating(
         with target.update("stream", number) as update:
             apply(update, batch)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(changes.sparkSession):
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    with _state_settings(changes.sparkSession, options.state_partitions):
         return (
             changes.writeStream.outputMode("update")
             .option("checkpointLocation", store.folder / "_stream")
@@ -73,19 +84,24 @@ def start_updating(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Defaults for state that outgrows memory. A query copies the settings as it starts."""
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in [*defaults, _PARTITIONS]}
+    changes = {name: value for name, value in defaults.items() if before[name] is None}
+    if partitions is not None:
+        changes[_PARTITIONS] = str(partitions)
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

@@ -1,4 +1,4 @@
-"""Streams of raw sales. Their state has one entry per distinct record, to recognise its copies."""
+"""Streams of raw sales. They remember a digest of each distinct record, to know its copies."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlens.functions.json_arrays import parse_records
 from starlens.functions.money import line_amount, or_zero, ratio, total
-from starlens.functions.text import row_digest
-from starlens.plans.cleaning.sales import clean_rows, tidy, valid_lines
+from starlens.operators.columns import nan_to_null
+from starlens.plans.cleaning.sales import clean_rows, digest_others
+from starlens.plans.incremental.deliveries import line_tables, unseen_records
 from starlens.plans.incremental.facts import forecast_cells
 from starlens.plans.incremental.totals import add_to_totals
 from starlens.plans.loading.deliveries import file_status
@@ -15,15 +16,18 @@ from starlens.sources.json_exports import typed_fields
 from starlens.sources.schemas import SALES_RECORD
 from starlens.sources.store import TableStore, Update
 from starlens.sources.workspace import checkpoint
-from starlens.streaming.runner import first_arrivals, start_updating
+from starlens.streaming.runner import StreamOptions, first_arrivals, start_updating
 
 _CELL = ["country_region", "brand", "forecast_year"]
 
 
 def follow_sales_files(
-    files: DataFrame, store: TableStore, interval: str | None = None
+    files: DataFrame, store: TableStore, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Append the new clean lines of landing JSON files to ``sales_lines``; list ``bad_files``."""
+    """Append the new clean lines of landing JSON files to ``sales_lines``; list ``bad_files``.
+
+    Its memory is the store's table of digests, since Spark's state would hold whole records.
+    """
     status = file_status(F.isnotnull("records"))
     bad_file = F.struct("file_id", "delivery_id", "file_path", status.alias("status"))
     # A bad file travels as a single row without a record, so that one pass feeds both tables.
@@ -36,17 +40,17 @@ def follow_sales_files(
     )
 
     def apply(update: Update, batch: DataFrame) -> None:
-        batch = checkpoint(tidy(batch))
-        lines = valid_lines(batch.drop("bad_file")).withColumn("sales_amount", line_amount())
+        batch = checkpoint(nan_to_null(batch).distinct())
+        fresh = unseen_records(update, batch.where("bad_file IS NULL").drop("bad_file"))
         bad_files = batch.where("bad_file IS NOT NULL").select("bad_file.*")
-        for name in update.append_all({"sales_lines": lines, "bad_files": bad_files}):
+        for name in update.append_all(line_tables(fresh) | {"bad_files": bad_files}):
             update.compact(name)
 
-    return start_updating(first_arrivals(rows), store, apply, interval)
+    return start_updating(rows, store, apply, options)
 
 
 def follow_daily_sales(
-    export: DataFrame, store: TableStore, interval: str | None = None
+    export: DataFrame, store: TableStore, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep ``daily_sales`` current: lines, quantity and sales per order date and country."""
     keys = ["order_date", "country_region"]
@@ -55,11 +59,14 @@ def follow_daily_sales(
         add_to_totals(update, "daily_sales", batch, keys)
 
     changes = _new_lines(export, keys).select(*keys, "line_count", "quantity", "sales")
-    return start_updating(changes, store, apply, interval)
+    return start_updating(changes, store, apply, options)
 
 
 def follow_attainment(
-    export: DataFrame, forecast: DataFrame, store: TableStore, interval: str | None = None
+    export: DataFrame,
+    forecast: DataFrame,
+    store: TableStore,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep ``attainment`` current: how much of each forecast is sold, and since when all of it.
 
@@ -73,14 +80,13 @@ def follow_attainment(
         update.replace("attainment", _attainment(cells, daily))
 
     changes = _new_lines(export, keys).select(*keys, "line_count", "sales")
-    return start_updating(changes, store, apply, interval)
+    return start_updating(changes, store, apply, options)
 
 
 def _new_lines(export: DataFrame, keys: list[str]) -> DataFrame:
     """The lines not seen before. A digest stands in for the columns that the totals don't need."""
     needed = [*keys, "quantity", "net_price"]
-    digest = row_digest([name for name in SALES_RECORD.columns if name not in needed])
-    lines = clean_rows(first_arrivals(export.select(digest.alias("digest"), *needed)))
+    lines = clean_rows(first_arrivals(digest_others(export, needed).select("digest", *needed)))
     return lines.withColumns({"line_count": F.expr("1L"), "sales": line_amount()})
 
 

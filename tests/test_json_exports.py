@@ -1,12 +1,12 @@
-"""Reading JSON array files, whole or cut up. All broken files are made up for the test."""
+"""Reading JSON array files and JSON Lines. All broken files are made up for the test."""
 
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.sources.json_exports import ExportError, read_json_export, reporting_invalid_files
-from starlens.sources.schemas import FORECAST_RECORD
+from starlens.sources.json_exports import ExportError, read_json_export
+from starlens.sources.schemas import FORECAST_RECORD, Field, Table
 from tests.support import settings
 
 # Text that looks like the step from one record to the next.
@@ -19,43 +19,76 @@ RECORDS[7] = dict(reversed(RECORDS[7].items()))
 RECORDS[9] |= {"Extra": {"nested": [{"a": 1}, {"a": 2}]}}
 RECORDS[11] |= {"Extra": []}
 RECORDS[13] |= {"Extra": [{"a": 1}]}
+RECORDS[15] |= {"Previous": [{"CountryRegion": "A"}, {"CountryRegion": "B"}]}
+FLAT = [{"CountryRegion": "Mu", "Brand": None, "Forecast": 1.5, "Year": year} for year in range(600)]
 
 LAYOUTS = {
     "compact": json.dumps(RECORDS, separators=(",", ":"), ensure_ascii=False),
     "indented": json.dumps(RECORDS, indent=2).replace("\n", "\r\n") + "\r\n",
 }
-WHOLE, CUT = 2**30, 0
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2001"}
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
-def read_in_order(spark, path, whole_file_bytes):
-    with reporting_invalid_files():
-        rows = read_json_export(spark, str(path), FORECAST_RECORD, whole_file_bytes)
-        return sorted(rows.withColumn("task", F.spark_partition_id()).collect())
+def read_in_order(spark, path, export_format="array"):
+    rows = read_json_export(spark, str(path), FORECAST_RECORD, export_format)
+    return sorted(rows.withColumn("task", F.spark_partition_id()).collect())
 
 
 @pytest.mark.parametrize("text", LAYOUTS.values(), ids=LAYOUTS)
 def test_one_large_array_is_read_in_order_by_many_tasks(spark, tmp_path, text):
     (tmp_path / "forecast.json").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2001"}):
-        rows = read_in_order(spark, tmp_path, CUT)
+    with settings(spark, SMALL_SPLITS | MANY_PARTITIONS):
+        rows = read_in_order(spark, tmp_path)
     expected = [tuple(record[label] for label in FORECAST_RECORD.labels) for record in RECORDS]
     assert [row[1:-1] for row in rows] == expected
     assert len({row.source_order for row in rows}) == len(rows)
     assert len({row.task for row in rows}) > 10
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE, CUT])
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_files_follow_their_paths_not_their_sizes(spark, tmp_path, whole_file_bytes, threshold):
+def test_files_follow_their_paths_not_their_sizes(spark, tmp_path, threshold):
     parts = {"a b": RECORDS[:1], "b": [], "c": RECORDS[1:90], "d/e": RECORDS[90:100]}
     (tmp_path / "d").mkdir()
     for name, records in parts.items():
         (tmp_path / f"{name}.json").write_text(json.dumps(records))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        rows = read_in_order(spark, tmp_path, whole_file_bytes)
+        rows = read_in_order(spark, tmp_path)
     assert [row.forecast_year for row in rows] == list(range(100))
 
 
+def test_files_of_different_layouts_are_each_read_by_many_tasks(spark, tmp_path):
+    reordered = [dict(reversed(record.items())) for record in FLAT[400:]]
+    (tmp_path / "a.json").write_text(json.dumps(FLAT[:200], indent=2))
+    (tmp_path / "b.json").write_text(json.dumps(FLAT[200:400], separators=(",", ":")))
+    (tmp_path / "c.json").write_text(json.dumps(reordered))
+    with settings(spark, SMALL_SPLITS):
+        rows = read_in_order(spark, tmp_path)
+    assert [row.forecast_year for row in rows] == list(range(600))
+    assert all(len({row.task for row in rows[first : first + 200]}) > 5 for first in (0, 200, 400))
+
+
+def test_whole_numbers_in_any_spelling_are_exact_integers(spark, tmp_path):
+    spellings = {"12.0": 12, "1e3": 1000, "2009.0": 2009, str(2**62 + 1): 2**62 + 1, "12.5": None}
+    records = ",".join(f'{{"Key": {text}}}' for text in spellings)
+    (tmp_path / "keys.json").write_text(f"[{records}]")
+    rows = read_json_export(spark, str(tmp_path), Table("keys", Field("key", "bigint", "Key")))
+    assert [row.key for row in sorted(rows.collect())] == list(spellings.values())
+
+
+def test_json_lines_hold_exactly_one_object_each(spark, tmp_path):
+    lines = [json.dumps(record) for record in RECORDS]
+    (tmp_path / "a.jsonl").write_text("\r\n".join([*lines, "", " "]))
+    rows = read_in_order(spark, tmp_path, "lines")
+    assert [row.forecast_year for row in rows] == list(range(400))
+    (tmp_path / "b.jsonl").write_text(f"{lines[0]},{lines[1]}")
+    with pytest.raises(ExportError, match=r"per line: \S+b\.jsonl"):
+        read_in_order(spark, tmp_path, "lines")
+
+
 SOUND = json.dumps([{"Year": 1}, {"Year": 2}])
 BROKEN = {
     "empty": "",
@@ -65,26 +98,27 @@ BROKEN = {
     "trailing comma": SOUND[:-1] + ",]",
     "two arrays": SOUND + SOUND,
     "closed too early": SOUND + '}, {"Year": 3}]',
+    "stray brace": SOUND + "}",
+    "open string": SOUND[:-2] + ', "Brand": "x}]',
     "error message": "502 Bad Gateway",
 }
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE, CUT])
 @pytest.mark.parametrize("text", BROKEN.values(), ids=BROKEN)
-def test_a_broken_file_is_named(spark, tmp_path, text, whole_file_bytes):
+def test_a_broken_file_is_named(spark, tmp_path, text):
     (tmp_path / "sound.json").write_text(SOUND)
     (tmp_path / "broken.json").write_text(text)
     with pytest.raises(ExportError, match=r"broken\.json"):
-        read_in_order(spark, tmp_path, whole_file_bytes)
+        read_in_order(spark, tmp_path)
 
 
 def test_text_in_another_encoding_is_refused(spark, tmp_path):
     (tmp_path / "latin.json").write_bytes('[{"Brand": "Café"}]'.encode("latin-1"))
     with pytest.raises(ExportError, match=r"latin\.json"):
-        read_in_order(spark, tmp_path, WHOLE)
+        read_in_order(spark, tmp_path)
 
 
 def test_a_missing_export_is_an_error(spark, tmp_path):
     for path in (tmp_path, tmp_path / "nothing.json"):
         with pytest.raises(ExportError, match="no export"):
-            read_in_order(spark, path, WHOLE)
+            read_in_order(spark, path)

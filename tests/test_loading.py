@@ -11,17 +11,31 @@ import pytest
 from starlens.cli import main
 from starlens.plans.cleaning.queries import quarantine_sales_rejects, redundant_color_check
 from starlens.plans.dashboard.refresh import refresh_dashboard
-from starlens.plans.loading.queries import check_export_files, load_warehouse_tables
+from starlens.plans.loading.queries import (
+    check_export_files,
+    convert_to_json_lines,
+    load_warehouse_tables,
+)
 from starlens.plans.loading.star_files import import_star, write_star_csv
 from starlens.plans.validation.integrity import failed_checks
 from starlens.sources.csv_tables import read_csv, write_csv
 from starlens.sources.schemas import MART, SALES_EXPORT
 from starlens.star import read_star
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
+from tests.datasets import table_rows, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    plan_of,
+    run_sql,
+    settings,
+)
 
 LAMP = {"ProductKey": 2, "Product Name": 'Lamp, 12"', "Brand": "Zeta", "Category": "Home"}
 LAMP |= {"Subcategory": "Light", "Color": "Light"}
 BUYER = {"CustomerKey": 5, "Customer Code": "007", "Continent": "North", "CountryRegion": "Mu"}
+BUYER |= dict.fromkeys(["Name", "Education", "Occupation", "City", "State"])
 LINE = LAMP | BUYER | {"OrderDate": "12/30/2008", "Quantity": 2, "Net Price": 10.00004}
 SALES = [
     LINE,
@@ -124,6 +138,60 @@ def test_an_invalid_file_stops_the_load(spark, tmp_path, capsys):
     assert latest_log(tmp_path / "model")[-1]["stage"] == "abort"
 
 
+def test_a_renamed_field_stops_the_load_and_keeps_earlier_output(model, tmp_path, capsys):
+    before = read_csv_folder(model / "fact_sales")
+    renamed = {name.replace("Net Price", "NetPrice"): value for name, value in LINE.items()}
+    assert main(["load", write_exports(tmp_path, [renamed]), str(model)]) == 1
+    assert capsys.readouterr().err.endswith("has Net Price\n")
+    assert read_csv_folder(model / "fact_sales") == before
+
+
+def test_converted_deliveries_load_like_their_arrays(spark, model, tmp_path):
+    deliveries = [
+        (1, "sales", SALES[:3]),
+        (1, "sales", SALES[3:]),
+        (1, "forecast", [entry | {"Year": 2009.0} for entry in FORECAST]),
+        (2, "sales", [LINE | {"Quantity": 99}]),
+        (2, "forecast", [{"Brand": None, "year": 2009, "Forecast": 1}]),
+    ]
+    files = [
+        (number, delivery, dataset, f"{number}.json", None, json.dumps(records))
+        for number, (delivery, dataset, records) in enumerate(deliveries)
+    ]
+    folder = write_tables(tmp_path, {"export_files": table_rows("export_files", *files[::-1])})
+    assert_same_rows(
+        convert_to_json_lines(spark, folder, f"{folder}/lines").drop("delivery_id", "dataset"),
+        [
+            (0, "ok", None, True, 3, 3, 5),
+            (1, "ok", None, True, 3, 3, 5),
+            (2, "ok", None, True, 3, 3, 2009),
+            (3, "ok", None, False, 0, 0, None),
+            (4, "incomplete", "CountryRegion,Year", False, 0, 0, None),
+        ],
+    )
+    assert main(["load", f"{folder}/lines", f"{folder}/model", "--format", "lines"]) == 0
+    for table in ("fact_sales", "fact_forecast", "dim_customer"):
+        assert read_csv_folder(tmp_path / "model" / table) == read_csv_folder(model / table)
+
+
+def test_a_year_slicer_prunes_a_loaded_star(spark, model):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(read_star(spark, str(model)).sales_by([], {"calendar_year": [2009]}))
+    assert "Scan parquet" in plan and "GreaterThanOrEqual(date_key,20090101)" in plan
+
+
+def test_slicers_drive_the_whole_dashboard(spark, model, tmp_path):
+    options = ["--year", "2009", "--slice", "calendar_year=2008", "--slice", "brand=Zeta"]
+    assert main(["dashboard", str(model), str(tmp_path), *options]) == 0
+    expected = {
+        "kpi_summary": (40, 30, -0.25, None, 1.0),
+        "country_comparison": ("Mu", 30, 40, None),
+        "brand_mix": ("Zeta", 40, 1.0),
+    }
+    for visual, row in expected.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{visual}.parquet"), [row])
+
+
 def test_reports_run_on_the_output_of_a_load(spark, model, tmp_path):
     measures = ["total_sales", "forecast_accuracy"]
     options = ["--by", "brand", "--slice", "calendar_year=2009", "--save", f"{tmp_path}/measures"]

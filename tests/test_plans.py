@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from starlens.catalog import all_queries
+from starlens.operators import joins
 from starlens.sources.workspace import CHECKPOINT_SETTING, work_folder
 from starlens.star import read_star
 from tests.datasets import write_tables
@@ -47,6 +48,28 @@ def test_the_fact_is_summed_before_it_meets_a_large_dimension(large_plan):
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
 
 
+def test_the_fact_is_summed_between_two_large_dimensions(large_plan):
+    steps = operators(large_plan("sales_growth"))
+    first, second = (at for at, step in enumerate(steps) if step == "SortMergeJoin")
+    assert "HashAggregate" in steps[first:second]
+
+
+def test_a_star_finds_its_hot_keys_once(spark, awkward_folder, monkeypatch):
+    searches, find = [], joins.find_hot_keys
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *args: searches.append(args) or find(*args))
+    star = read_star(spark, awkward_folder)
+    with settings(spark, AS_IF_LARGE):
+        star.lines("city")
+        star.purchases().sales_by(["country_region", "brand"])
+    assert len(searches) == 1
+
+
+@pytest.mark.parametrize("name", ["extract_sales_json", "extract_forecast_json"])
+def test_no_raw_json_travels_through_the_join_with_the_verdicts(large_plan, name):
+    plan = large_plan(name)
+    assert "LeftAnti" in plan and "file_text" not in plan
+
+
 def test_dimensions_are_broadcast_only_while_they_are_small(spark, awkward_folder):
     assert "SortMergeJoin" not in plan_of(QUERIES["sales_growth"](spark, awkward_folder))
     with settings(spark, AS_IF_LARGE):

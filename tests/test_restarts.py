@@ -15,6 +15,7 @@ from starlens.sources.store import TableStore
 from starlens.sources.tables import read_table, stream_table
 from starlens.star import read_star
 from starlens.streaming.order_feed import follow_top_products
+from starlens.streaming.runner import StreamOptions
 from tests.datasets import awkward_tables, write_parquet
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
@@ -149,6 +150,24 @@ def test_a_ranking_follows_corrections_over_many_small_batches(spark, awkward_fo
     assert_matches_sql(store.read("top_products"), awkward_folder, "stream_top_products")
 
 
+def test_a_stream_keeps_its_state_in_the_partitions_it_is_given(spark, awkward_folder, tmp_path):
+    options = StreamOptions(state_partitions=3)
+    QUERIES["stream_daily_sales"](spark, awkward_folder, str(tmp_path), options)
+    assert {path.name for path in tmp_path.glob("_stream/state/0/[0-9]*")} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_stream_of_files_remembers_only_digests(spark, awkward_folder, tmp_path):
+    QUERIES["stream_clean_sales"](spark, awkward_folder, str(tmp_path))
+    assert TableStore(spark, str(tmp_path)).read("seen_records").columns == ["order_month", "digest"]
+    assert not (tmp_path / "_stream/state").exists()
+
+
+def test_the_delivery_store_compacts(spark, awkward_folder):
+    deliveries = incremental.incremental_delivery_load(spark, awkward_folder, runs=2)
+    assert len({Path(file).parent for file in deliveries.inputFiles()}) == 1
+
+
 STREAMED_TABLES = {
     "stream_clean_sales": "export_files",
     "stream_daily_sales": "sales_export",
