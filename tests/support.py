@@ -78,10 +78,19 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
-    """Compare a result, column names included, with the named SQL file's."""
+    """Compare a result, column names and kinds of type included, with the named SQL file's."""
     expected = run_sql(folder, f"-- uses: {name}\nFROM {name}")
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    actual = result.toArrow()
+    assert list(map(_typed_name, actual.schema)) == list(map(_typed_name, expected.schema))
+    assert_same_rows(actual, expected)
+
+
+def _typed_name(field: pa.Field) -> str:
+    """A column with its type, less the widths in which two engines differ."""
+    kind = field.type
+    if pa.types.is_integer(kind) or pa.types.is_decimal(kind):
+        return f"{field.name}: exact to {getattr(kind, 'scale', 0)} places"
+    return f"{field.name}: {'timestamp' if pa.types.is_timestamp(kind) else kind}"
 
 
 def _sort_key(row: tuple) -> tuple:
