@@ -6,6 +6,7 @@ an item. The shortest such run of an item's words is a *window*.
 """
 
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -77,36 +78,42 @@ class _Matcher:
 
     def __init__(self, items: pa.Table, limits: MatchLimits):
         words = _words(items["text"].combine_chunks())
-        sequences = [row.tolist() for row in words.codes]
+        self._item_ids = np.array(items["item_id"].to_pylist(), object)
         self._symbols = {word: symbol for symbol, word in enumerate(words.vocabulary)}
-        self._automaton = SuffixAutomaton(sequences)
-        self._windows: dict[int, dict[int, set[str]]] = {}
-        self._shortest_window = np.full(len(self._symbols) + 1, np.iinfo(np.int32).max)
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            width = limits.window(len(sequence))
-            self._shortest_window[sequence] = np.minimum(self._shortest_window[sequence], width)
-            self._mark_windows(item_id, sequence, width)
-        self._nearest_marked = self._nearest_marked_suffixes()
+        self._automaton = SuffixAutomaton(row.tolist() for row in words.codes)
+        widths = np.array([limits.window(size) for size in words.codes.lengths], np.int32)
+        self._index_windows(words.codes, widths)
+
+        # The extra last entry is that of unknown words.
+        self._shortest_window = np.full(len(self._symbols) + 1, np.iinfo(np.int32).max, np.int32)
+        np.minimum.at(self._shortest_window, words.codes.values, widths[words.codes.owners()])
         moves = self._automaton.moves
-        pairs = [(first, second) for first, state in moves[ROOT].items() for second in moves[state]]
+        pairs = [(first, second) for first, state in moves(ROOT) for second, _ in moves(state)]
         self._pairs = pd.Index(self._pair_keys(*np.array(pairs, np.int64).reshape(-1, 2).T))
 
-    def _mark_windows(self, item_id: str, sequence: list[int], width: int) -> None:
-        automaton, state = self._automaton, ROOT
-        for read, symbol in enumerate(sequence, start=1):
-            state = automaton.moves[state][symbol]
-            while automaton.lengths[automaton.links[state]] >= width:
-                state = automaton.links[state]
-            if read >= width:
-                self._windows.setdefault(state, {}).setdefault(width, set()).add(item_id)
-
-    def _nearest_marked_suffixes(self) -> list[int]:
-        """For each state the first one with windows along its suffix links, itself included."""
-        automaton = self._automaton
-        nearest = [ROOT] * len(automaton.links)
+    def _index_windows(self, items: Ragged, widths: np.ndarray) -> None:
+        """Number the distinct windows by their state and width, and note the items of each."""
+        automaton, found = self._automaton, array("i")
+        for item, (sequence, width) in enumerate(zip(items, widths.tolist())):
+            state = ROOT
+            for read, symbol in enumerate(sequence.tolist(), start=1):
+                state = automaton.step(state, symbol)
+                while automaton.lengths[automaton.links[state]] >= width:
+                    state = automaton.links[state]
+                if read >= width:
+                    found.extend((state, width, item))
+        states, widths, holders = np.unique(np.array(found).reshape(-1, 3), axis=0).T
+        firsts = np.flatnonzero(arrays.run_starts(states) | arrays.run_starts(widths))
+        self._holders = Ragged(holders.copy(), np.append(firsts, len(holders)))
+        self._widths = array("i", widths[firsts])
+        bounds = states[firsts].searchsorted(np.arange(len(automaton.links) + 1))
+        self._first_window = array("i", bounds)
+
+        # For each state, the first one with windows along its suffix links, itself included.
+        self._nearest_marked = nearest = array("i", range(len(automaton.links)))
         for state in np.argsort(automaton.lengths)[1:].tolist():
-            nearest[state] = state if state in self._windows else nearest[automaton.links[state]]
-        return nearest
+            if self._first_window[state] == self._first_window[state + 1]:
+                nearest[state] = nearest[automaton.links[state]]
 
     def _pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return first * (len(self._symbols) + 1) + second
@@ -116,17 +123,17 @@ class _Matcher:
         known = (self._symbols.get(word, _UNKNOWN) for word in words.vocabulary)
         symbols = words.mapped(np.fromiter(known, np.int64, len(words.vocabulary)))
         matches: dict[int, _Match] = defaultdict(_Match)
-        seen: dict[int, set[tuple[int, int]]] = defaultdict(set)
+        seen: dict[int, set[int]] = defaultdict(set)
         for row, first, stretch in self._stretches(symbols):
             for end, (state, matched) in enumerate(self._automaton.walk(stretch), start=first + 1):
                 if self._nearest_marked[state] and (ending := self._ending(state, matched)):
                     seen[row].update(ending)
-                    matches[row].ranges.append([end - max(width for _, width in ending), end])
+                    matches[row].ranges.append([end - max(self._widths[w] for w in ending), end])
                     matches[row].longest = max(matches[row].longest, matched)
         for row, match in matches.items():
             match.ranges = _merged(match.ranges)
-            holders = (self._windows[state][width] for state, width in seen[row])
-            match.item_ids = list(set().union(*holders))
+            holders = np.concatenate([self._holders[window] for window in seen[row]])
+            match.item_ids = self._item_ids[arrays.distinct(holders)].tolist()
         return dict(matches)
 
     def _stretches(self, symbols: Ragged) -> Iterator[tuple[int, int, list[int]]]:
@@ -146,11 +153,12 @@ class _Matcher:
             row = int(symbols.offsets.searchsorted(start, "right")) - 1
             yield row, int(start - symbols.offsets[row]), stretches[number].tolist()
 
-    def _ending(self, state: int, matched: int) -> list[tuple[int, int]]:
-        """The state and width of every window that is a suffix of the current match."""
+    def _ending(self, state: int, matched: int) -> list[int]:
+        """Every window that is a suffix of the current match."""
         ending = []
         while (state := self._nearest_marked[state]) != ROOT:
-            ending += [(state, width) for width in self._windows[state] if width <= matched]
+            own = range(self._first_window[state], self._first_window[state + 1])
+            ending += [window for window in own if self._widths[window] <= matched]
             state = self._automaton.links[state]
         return ending
 
@@ -195,7 +203,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     limits: MatchLimits = MatchLimits(),
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add what each text shares with the ``item_id`` and ``text`` rows of a benchmark.
 
@@ -206,8 +214,9 @@ def find_contamination(
     span, or null if there is none. A null text has no words. An item without words matches
     nothing, one without an id has the id ``""``, and a repeated id counts once.
 
-    An automaton holds about ``automaton_bytes`` of item text and takes some 80 times that in
-    memory. A larger benchmark is matched in parts, at one scan each, with the same result.
+    An automaton holds about ``automaton_bytes`` of item text. It takes some 10 times that in a
+    worker, and 80 times while it is built. A larger benchmark is matched in parts, at one scan
+    each, with the same result.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), valid_text().alias("text")).dropna()

@@ -3,6 +3,8 @@
 See Blumer et al., "The smallest automaton recognizing the subwords of a text" (1985).
 """
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 ROOT = 0
@@ -12,31 +14,56 @@ class SuffixAutomaton:
     """A state stands for the substrings that end at the same places.
 
     The longest of them has ``lengths[state]`` symbols, and ``links[state]`` is the state of the
-    longest suffix that also ends elsewhere. There are at most two states per symbol added.
+    longest suffix that also ends elsewhere. There are at most two states per symbol added. Once
+    built, all of it is kept in flat integer arrays, since every worker holds a copy.
     """
 
     def __init__(self, sequences: Iterable[Iterable[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.links = [-1]
-        self.lengths = [0]
+        builder = _Builder()
         for sequence in sequences:
             state = ROOT
             for symbol in sequence:
-                state = self._extend(state, symbol)
+                state = builder.extend(state, symbol)
+        self.links, self.lengths = builder.links, builder.lengths
+        self._first_move, self._symbols, self._targets = array("i", [0]), array("i"), array("i")
+        for moves in builder.moves:
+            symbols = sorted(moves)
+            self._symbols.extend(symbols)
+            self._targets.extend(map(moves.get, symbols))
+            self._first_move.append(len(self._symbols))
+
+    def moves(self, state: int) -> Iterator[tuple[int, int]]:
+        """Every symbol that can follow, with the state that it leads to."""
+        own = slice(self._first_move[state], self._first_move[state + 1])
+        return zip(self._symbols[own], self._targets[own])
+
+    def step(self, state: int, symbol: int) -> int | None:
+        """The state that a symbol leads to, if it can follow."""
+        end = self._first_move[state + 1]
+        move = bisect_left(self._symbols, symbol, self._first_move[state], end)
+        return self._targets[move] if move < end and self._symbols[move] == symbol else None
 
     def walk(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each symbol, the state and the length of the longest match that ends there."""
-        moves, links, lengths = self.moves, self.links, self.lengths
         state, matched = ROOT, 0
         for symbol in symbols:
-            while state != ROOT and symbol not in moves[state]:
-                state = links[state]
-                matched = lengths[state]
-            if symbol in moves[state]:
-                state, matched = moves[state][symbol], matched + 1
+            while (target := self.step(state, symbol)) is None and state != ROOT:
+                state = self.links[state]
+                matched = self.lengths[state]
+            if target is not None:
+                state, matched = target, matched + 1
             yield state, matched
 
-    def _extend(self, last: int, symbol: int) -> int:
+
+class _Builder:
+    """The automaton while it grows, one symbol at a time."""
+
+    def __init__(self):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links = array("i", [-1])
+        self.lengths = array("i", [0])
+
+    def extend(self, last: int, symbol: int) -> int:
         if symbol in self.moves[last]:
             return self._exact_successor(last, symbol)
         added, state = self._add({}, ROOT, self.lengths[last] + 1), last
