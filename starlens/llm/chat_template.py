@@ -25,9 +25,8 @@ CONTROL_STRINGS = (
     "<|endoftext|>",
 )
 
-_TO_ESCAPE = re.compile(
-    "|".join([r"\\", *(f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in CONTROL_STRINGS)])
-)
+_CONTROL_STARTS = [f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in CONTROL_STRINGS]
+_TO_ESCAPE = re.compile("|".join([r"\\", *_CONTROL_STARTS]))
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _PLACEHOLDER = re.compile(rf"<\|({'|'.join(PLACEHOLDERS)})\|>")
 

@@ -3,7 +3,7 @@
 See Yu and Weber, "HyperMinHash: MinHash in LogLog space" (2017). Shingle hashes are dealt into
 buckets, and a bucket's minimum is stored like a small float: its count of leading zeros and the
 ten bits after the first one. These 16-bit registers are banded. Their agreement, less what chance
-collisions explain, estimates the similarity, and the pairs that it leaves are verified on full sets.
+collisions explain, estimates the similarity, and the likely pairs are verified on full sets.
 """
 
 import math
@@ -65,7 +65,8 @@ class HyperMinHash(Sketcher):
             bucket_bits = 64 - _RANDOM_BITS
             buckets = arrays.top_bits(hashes, bucket_bits) * self.registers >> bucket_bits
             ranks = (throws << _RANDOM_BITS | hashes & ((1 << _RANDOM_BITS) - 1)).view(np.int64)
-            np.minimum.at(minima.ravel(), (owners * self.registers + buckets).ravel(), ranks.ravel())
+            cells = owners * self.registers + buckets
+            np.minimum.at(minima.ravel(), cells.ravel(), ranks.ravel())
             unfilled = (minima.max(1) == _EMPTY)[owners]
             values, owners, thrown = values[unfilled], owners[unfilled], thrown + at_once
         return minima

@@ -18,12 +18,14 @@ def sample_labels(labels: DataFrame, name: str, max_labelled: int = MAX_LABELLED
 
     Rows with a null id or label are skipped. Of several labels for one id the highest counts.
     """
+    known = labels.select("doc_id", F.col(name).cast("int").alias("label")).dropna()
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first bounds what the one task that applies the limit has to read.
     return (
-        labels.select("doc_id", F.col(name).cast("int").alias("label"))
-        .dropna()
+        known.where(draw <= 2 * max_labelled / max(known.count(), 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(draw, "doc_id")
         .limit(max_labelled)
     )
 

@@ -115,14 +115,16 @@ class ToxicityModel:
             significant = [each for each in found if self.decay * each.score > chance]
             excess = [self.decay * each.score - chance for each in significant]
             spans = words.spans(row, [(each.start, each.end) for each in significant])
-            surprise[row] = sum(excess)
+            # A passage that is merely repeated is no new draw, so it counts once.
+            spelled = (words.codes[row][each.start : each.end].tobytes() for each in significant)
+            surprise[row] = sum(dict(zip(spelled, excess)).values())
             passages.append(
                 [
                     (*span, each.score, math.exp(-beyond))
                     for span, each, beyond in zip(spans, significant, excess)
                 ]
             )
-        # By chance the excesses are Poisson(1) many unit exponentials; this bounds their sum's tail.
+        # Chance excesses are Poisson(1) many unit exponentials; this bounds the tail of their sum.
         p_values = np.exp(-np.square(np.sqrt(np.maximum(surprise, 1)) - 1))
         scores = significance / (significance + p_values)
         return scores, (scores >= 0.5).astype(np.int32), p_values, passages
@@ -146,7 +148,8 @@ def _distinct_words(texts: pa.Array, bits: int) -> list[Ragged]:
     """The buckets of each text's words and stems. Repeating a word adds no evidence."""
     words = _words(texts)
     used, _ = sparse_counts([words.codes], len(words.vocabulary).bit_length())
-    return [Ragged(each[used.values], used.offsets) for each in _stem_buckets(words.vocabulary, bits)]
+    levels = _stem_buckets(words.vocabulary, bits)
+    return [Ragged(buckets[used.values], used.offsets) for buckets in levels]
 
 
 def fit_toxicity(

@@ -26,7 +26,8 @@ TRICKY_TEXT = st.text(" \n\t\r\x0b\x1c\x85  　'.!_abestlT09é©€漢😀",
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop", vocabulary: int = 400) -> str:
     """Invented words with a skewed frequency, from a vocabulary that the letters determine."""
     spelling, rng = random.Random(letters), random.Random(seed)
-    known = ["".join(spelling.choices(letters, k=spelling.randint(2, 8))) for _ in range(vocabulary)]
+    lengths = (spelling.randint(2, 8) for _ in range(vocabulary))
+    known = ["".join(spelling.choices(letters, k=length)) for length in lengths]
     return " ".join(rng.choices(known, [1 / (rank + 10) for rank in range(vocabulary)], k=words))
 
 

@@ -33,7 +33,8 @@ def test_words_and_code_points_of_a_sliced_batch(texts):
 def test_shingle_hashes_are_equal_exactly_for_equal_shingles(texts, width):
     hashed = [set(row) for row in arrays.shingles(arrays.code_points(pa.array(texts)), width)]
     exact = [windows(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, exact))
+    assert found == expected
 
 
 @given(st.lists(st.lists(st.integers(0, 7)), min_size=1), st.sampled_from([3, 31, 40]))

@@ -17,7 +17,8 @@ from starlens.llm.chunks import LibraryEncoder, vocabulary_file
 from starlens.llm.tables import SCHEMAS
 from tests.support import frame
 
-FORGERIES = st.lists(st.sampled_from([*CONTROL_STRINGS, "/s>", "|image|>", *"<[\\|s>\né"]), max_size=6)
+FRAGMENTS = [*CONTROL_STRINGS, "/s>", "|image|>", *"<[\\|s>\né"]
+FORGERIES = st.lists(st.sampled_from(FRAGMENTS), max_size=6)
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,8 @@ def test_the_whole_text_decides(spark, model):
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     rows = [(None, text, 7) for text in [None, "", "12 ?! 😀", "abab", "abab", "где"]]
     docs = frame(spark, "doc_id long, text string, lang_pred int", rows)
-    found = Counter((row.lang_pred, row.score > 0) for row in identify_languages(docs, model).collect())
+    result = identify_languages(docs, model).collect()
+    found = Counter((row.lang_pred, row.score > 0) for row in result)
     assert found == {("und", False): 3, ("aa", True): 2, ("cc", True): 1}
     assert keep_languages(docs, model).count() == 3
     wanted = keep_languages(docs, model, ["cc", "und"], min_score=0)

@@ -20,7 +20,9 @@ def shingles(line):
 
 def all_pairs(texts):
     split = [(text or "").split("\n") for text in texts]
-    sets = {(doc, at): shingles(line) for doc, own in enumerate(split) for at, line in enumerate(own)}
+    sets = {
+        (doc, at): shingles(line) for doc, own in enumerate(split) for at, line in enumerate(own)
+    }
     roots = support.smallest_reachable(sets, 80)
     for doc, (text, lines) in enumerate(zip(texts, split)):
         kept = [line for at, line in enumerate(lines) if roots[doc, at] == (doc, at)]
@@ -35,7 +37,8 @@ def test_each_component_keeps_its_first_line(spark):
     def line():
         seed = rng.randrange(10**6)
         variant = edited(rng.choice(common), seed, rng.choice([0, 1, 1, 6]))
-        return rng.choice([variant, variant, prose(seed, 12), "Menu", " MENU\r", "", " \t", "É", "é"])
+        short = ["Menu", " MENU\r", "", " \t", "É", "é"]
+        return rng.choice([variant, variant, prose(seed, 12), *short])
 
     texts = ["\n".join(line() for _ in range(rng.randint(1, 8))) for _ in range(120)] + ODD_TEXTS
     with settings(spark, AS_IF_LARGE):

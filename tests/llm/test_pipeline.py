@@ -42,13 +42,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ids = from_lists(pa.array([row.token_ids for row in result]))
     decoded = BytePairCodec(vocabulary_file(RANKS_FILE)).decode(ids).to_pylist()
     assert [text.decode() for text in decoded] == expected
-    assert [(row.doc_id, row.lang) for row in result] == [(0, "aa"), (2, "aa"), (5, "aa"), (6, "bb")]
+    assert {row.doc_id: row.lang for row in result} == {0: "aa", 2: "aa", 5: "aa", 6: "bb"}
     assert [(row.n_chars, row.lossless) for row in result] == [(len(t), True) for t in expected]
 
 
 @pytest.mark.parametrize("name, apply_stage", corpus_pipeline.STAGES[:-1])
 def test_stages_keep_their_columns_whatever_these_are_called(spark, tmp_path, name, apply_stage):
-    rows = [(None, text, None, None, None) for text in ODD_TEXTS] + [(1, FOOTER, "aa", "web", 0)] * 2
+    rows = [(None, text, None, None, None) for text in ODD_TEXTS]
+    rows += [(1, FOOTER, "aa", "web", 0)] * 2
     extra = ["score", "n_lines", "kept", "spans", "others"]
     docs = frame(spark, SCHEMAS["documents"], rows).selectExpr("*", *(f"7 AS {c}" for c in extra))
     result = apply_stage(spark, docs, corpus_folder(spark, tmp_path, []))

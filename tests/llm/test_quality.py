@@ -31,7 +31,8 @@ def plain_counts(text):
     repeated = {at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    copies = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copies, len(repeated), failed
 
 
 def features(text):
@@ -55,7 +56,8 @@ def test_plain_counts(spark, model):
 
 
 def test_the_ratio_equals_that_of_unhashed_multinomials(spark, model):
-    trusted, raw = (Counter(f for text in side for f in features(text)) for side in (GOOD, GOOD + JUNK))
+    trusted = Counter(feature for text in GOOD for feature in features(text))
+    raw = trusted + Counter(feature for text in JUNK for feature in features(text))
     floor = 1 / trusted.total()
 
     def log_ratio(feature):
@@ -80,7 +82,8 @@ def test_held_out_accuracy(spark, sample_folder):
     docs = read_corpus_table(spark, sample_folder, "documents")
     labelled = docs.join(read_corpus_table(spark, sample_folder, "labels"), "doc_id")
     fitted = fit_quality(labelled.where("quality = 1 AND doc_id % 2 = 0"), docs)
-    rows = judge_quality(labelled.where("doc_id % 2 = 1"), fitted).where("NOT base_failed").collect()
+    judged = judge_quality(labelled.where("doc_id % 2 = 1"), fitted)
+    rows = judged.where("NOT base_failed").collect()
     assert sum(row.kept == row.quality for row in rows) > 0.98 * len(rows)
     assert not all(row.kept for row in rows)
 

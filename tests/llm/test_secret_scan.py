@@ -22,7 +22,7 @@ PATTERNS = {
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
-FRAGMENTS = ["token", "API_KEY", "ſecret", "AKIA", "0123abcd", "MADEUP7", "é", *"=: \"'\n+${}<>/(\\"]
+FRAGMENTS = ["token", "API_KEY", "ſecret", "AKIA", "0123abcd", "MADEUP7", *"é=: \"'\n+${}<>/(\\"]
 
 FOUND = {
     "short value": ('db_password = "fake!42"', ["fake!42"]),
@@ -73,7 +73,8 @@ def literals(text):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_pattern_spans_always_stay(text):
-    assert [found[:3] for found in scan_text(text) if found.kind != "literal"] == pattern_spans(text)
+    spans = [found[:3] for found in scan_text(text) if found.kind != "literal"]
+    assert spans == pattern_spans(text)
 
 
 @pytest.mark.parametrize("text, expected", FOUND.values(), ids=FOUND)

@@ -48,7 +48,8 @@ def test_chunks_give_the_ids_of_whole_texts(encoder, library, texts):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_other_tokenizers_and_a_full_cache(monkeypatch, name):
     monkeypatch.setattr(chunks, "_CACHE_BYTES", 500)
-    encoder, expected = LibraryEncoder(vocabulary_file(name)), list(map(library_encoder(name), ODD_TEXTS))
+    encoder = LibraryEncoder(vocabulary_file(name))
+    expected = list(map(library_encoder(name), ODD_TEXTS))
     for _ in range(2):
         assert [row.tolist() for row in encoder.encode(pa.array(ODD_TEXTS))] == expected
 
@@ -99,6 +100,7 @@ def test_the_query(spark, sample_folder, library):
     expected, start = [], 0
     for doc in in_order(read_corpus_table(spark, sample_folder, "documents")):
         ids = [*library(doc.text), 2]
-        expected.append((doc.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((doc.doc_id, start, len(ids), checksum))
         start += len(ids)
     assert in_order(queries.token_file_index(spark, sample_folder)) == expected
