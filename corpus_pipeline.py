@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given. This file belongs to ``starlens.llm``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from starlens.llm.near_duplicates import drop_near_duplicates
 from starlens.llm.queries import RANKS_FILE
 from starlens.llm.tables import read_corpus_table
 from starlens.llm.tasks import settle
+from starlens.session import session_builder
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The id and text, with all other columns set aside where no operator's output replaces them."""
+    """The id and text, with the other columns set aside where no output can replace them."""
     others = (quoted(name) for name in docs.columns if name != "text")
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = settle(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.folder).write.parquet(args.output)
