@@ -41,7 +41,8 @@ WITH places AS (
     FROM brands
     UNION ALL SELECT 'sales_trend', 'sales', list(sales) FROM (
         SELECT sum(sales_amount) AS sales FROM passing
-        GROUP BY calendar_year, ROLLUP (quarter(calendar_date), month(calendar_date), calendar_date))
+        GROUP BY calendar_year,
+                 ROLLUP (quarter(calendar_date), month(calendar_date), calendar_date))
     UNION ALL SELECT 'top_customers', 'sales', list(sales) FROM (
         SELECT sum(sales_amount) AS sales FROM passing GROUP BY customer_key
         ORDER BY sales DESC LIMIT 10)

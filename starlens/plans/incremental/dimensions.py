@@ -11,7 +11,7 @@ from starlens.functions.text import UNKNOWN
 from starlens.operators.dedup import last_per_key
 from starlens.operators.ordering import number_rows
 from starlens.operators.reshape import union_all
-from starlens.plans.modelling.dimensions import brands, countries, markets
+from starlens.plans.modelling.dimensions import brands, countries, days_between, markets
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, DEMOGRAPHICS, SOURCE_ORDER
 from starlens.sources.store import TableStore, Update
 from starlens.star import SHARED_NAMES
@@ -54,13 +54,8 @@ def add_products(update: Update, products: DataFrame) -> None:
 
 def extend_calendar(update: Update, calendar: DataFrame) -> None:
     """Give ``dim_date`` every day that it lacks between the ends of itself and another calendar."""
-    days = (
-        union_all(rows.select("calendar_date") for rows in (update.read("dim_date"), calendar))
-        .selectExpr("sequence(unix_date(min(calendar_date)), unix_date(max(calendar_date))) AS days")
-        .selectExpr("explode(days) AS day")
-        .selectExpr("date_from_unix_date(day) AS calendar_date")
-        .select(date_key("calendar_date").alias("date_key"), "calendar_date")
-    )
+    both = union_all(rows.select("calendar_date") for rows in (update.read("dim_date"), calendar))
+    days = days_between(both).select(date_key("calendar_date").alias("date_key"), "calendar_date")
     _append_missing(update, "dim_date", days, "date_key")
 
 

@@ -96,7 +96,7 @@ def _run_total(value: str) -> Column:
 
 
 def _with_expectation(days: DataFrame, level_days: int) -> DataFrame:
-    """Add ``expected_lines``, the normal count nearest to the day's, and the ``middle`` of those."""
+    """Add ``expected_lines``, the normal count nearest to the day's, and their ``middle``."""
 
     def mean(window: WindowSpec) -> Column:
         return F.expr("avg(if(healthy, line_count, NULL))").over(window)
@@ -128,7 +128,8 @@ def _with_expectation(days: DataFrame, level_days: int) -> DataFrame:
 def _residual(expected: Column) -> Column:
     """The signed root of the Poisson deviance: close to standard normal even for small counts."""
     count = F.col("line_count")
-    deviance = 2 * (F.coalesce(count * F.ln(fraction(count, expected)), F.lit(0)) - count + expected)
+    log_term = F.coalesce(count * F.ln(fraction(count, expected)), F.lit(0))
+    deviance = 2 * (log_term - count + expected)
     return F.sign(count - expected) * F.sqrt(F.greatest(deviance, F.lit(0)))
 
 

@@ -75,10 +75,14 @@ def calendar_spine(lines: DataFrame, forecast: DataFrame) -> DataFrame:
     planned = forecast.where("forecast_year BETWEEN 1 AND 9999").selectExpr(
         "explode(array(make_date(forecast_year, 1, 1), make_date(forecast_year, 12, 31)))"
     )
+    return days_between(lines.select("order_date").union(planned))
+
+
+def days_between(dates: DataFrame) -> DataFrame:
+    """Every ``calendar_date`` from the earliest to the latest of a single column of dates."""
     return (
-        lines.select("order_date")
-        .union(planned)
-        .selectExpr("sequence(unix_date(min(order_date)), unix_date(max(order_date))) AS days")
+        dates.toDF("known")
+        .selectExpr("sequence(unix_date(min(known)), unix_date(max(known))) AS days")
         .selectExpr("explode(days) AS day")
         .selectExpr("date_from_unix_date(day) AS calendar_date")
     )

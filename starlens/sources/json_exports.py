@@ -197,8 +197,9 @@ def _rejoin(pieces: DataFrame) -> DataFrame:
 
     marked = pieces.withColumn("marks", F.regexp_replace("value", r'(?s)\\.?|[^"{\\]+', ""))
     quotes = with_total(marked, "quotes", "length(replace(marks, '{'))")
-    outside = """regexp_replace(repeat('"', (quotes - step) % 2) || marks, '"[{]*"?', '')"""
-    depths = with_total(quotes, "depth", f"length({outside}) - int(quotes % 2 = 0 AND place < last_place)")
+    opening = """regexp_replace(repeat('"', (quotes - step) % 2) || marks, '"[{]*"?', '')"""
+    closing = "int(quotes % 2 = 0 AND place < last_place)"
+    depths = with_total(quotes, "depth", f"length({opening}) - {closing}")
     ends_record = "depth = 0 AND quotes % 2 = 0"
     # The totals run through all files, so only the first that ends unbalanced is to blame.
     unbalanced = depths.where(f"place = last_place AND NOT ({ends_record})").agg(F.min("file_path"))

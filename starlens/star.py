@@ -168,14 +168,15 @@ class Star:
                 rows = rows.join(joins.broadcast_calendar(table), "_key", "left")
             else:
                 hot = partial(self._unfiltered._find_hot_keys, dimension, slicers)
-                rows = lookup(rows, _shrunk(table, slicers), "_key", "sales_key", known_hot_keys=hot)
+                table = _shrunk(table, slicers)
+                rows = lookup(rows, table, "_key", spread_by="sales_key", known_hot_keys=hot)
         return apply_slicers(rows.drop("_key"), slicers)
 
     def amounts(self, *attributes: str, slicers: Slicers | None = None) -> DataFrame:
         """Rows whose ``sales_amount`` adds up to the sales of each combination of the attributes.
 
         The fact is summed before it meets the last dimension that is too large to broadcast. That
-        leaves a key few rows to shuffle, however hot it is, and raw lines are shuffled once at most.
+        leaves a key few rows to shuffle, however hot it is, and raw lines move once at most.
         """
         for dimension, names in reversed(self._missing([*attributes, *(slicers or {})]).items()):
             table = self._dimension(dimension, names)
@@ -303,7 +304,8 @@ def read_star(spark: SparkSession, path: str) -> Star:
     if find_csv(folder, MODEL["sales"]):
         star, copy = read_star_csv(spark, path), f"{MODEL['sales'].name}/{COLUMNAR_COPY}"
         if folder.exists(copy):
-            return star.replacing(sales=spark.read.schema(MODEL["sales"].ddl).parquet(folder / copy))
+            by_date = spark.read.schema(MODEL["sales"].ddl).parquet(folder / copy)
+            return star.replacing(sales=by_date)
         return star
     return Star(lambda role: read_table(spark, path, MART[role]))
 

@@ -150,8 +150,10 @@ def test_measures_follow_their_definitions(spark, awkward_folder, by, slicers, c
 @pytest.mark.parametrize(
     "by", [["product_key", "customer_key"], ["brand", "product_name", "city", "month_number"]]
 )
-def test_the_forecast_by_product_and_customer_lists_only_pairs_with_sales(spark, awkward_folder, by):
+def test_a_forecast_by_product_and_customer_has_only_pairs_with_sales(spark, awkward_folder, by):
     measures = ["total_sales", "forecast_amount"]
     sold = {tuple(map(line.get, by)) for line in LINES}
-    expected = [(*group, *map(by_definition(dict(zip(by, group)), {}).get, measures)) for group in sold]
+    expected = [
+        (*group, *map(by_definition(dict(zip(by, group)), {}).get, measures)) for group in sold
+    ]
     assert_same_rows(evaluate(read_star(spark, awkward_folder), measures, by), expected)

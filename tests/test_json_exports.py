@@ -20,7 +20,7 @@ RECORDS[9] |= {"Extra": {"nested": [{"a": 1}, {"a": 2}]}}
 RECORDS[11] |= {"Extra": []}
 RECORDS[13] |= {"Extra": [{"a": 1}]}
 RECORDS[15] |= {"Previous": [{"CountryRegion": "A"}, {"CountryRegion": "B"}]}
-FLAT = [{"CountryRegion": "Mu", "Brand": None, "Forecast": 1.5, "Year": year} for year in range(600)]
+FLAT = [{"CountryRegion": "Mu", "Brand": None, "Forecast": 1.5, "Year": n} for n in range(600)]
 
 LAYOUTS = {
     "compact": json.dumps(RECORDS, separators=(",", ":"), ensure_ascii=False),

@@ -159,7 +159,8 @@ def test_a_stream_keeps_its_state_in_the_partitions_it_is_given(spark, awkward_f
 
 def test_the_stream_of_files_remembers_only_digests(spark, awkward_folder, tmp_path):
     QUERIES["stream_clean_sales"](spark, awkward_folder, str(tmp_path))
-    assert TableStore(spark, str(tmp_path)).read("seen_records").columns == ["order_month", "digest"]
+    seen = TableStore(spark, str(tmp_path)).read("seen_records")
+    assert seen.columns == ["order_month", "digest"]
     assert not (tmp_path / "_stream/state").exists()
 
 

@@ -54,9 +54,8 @@ def test_sound_exports_update_the_whole_star_once(spark, tmp_path, monkeypatch):
 
     tables = awkward_tables(seed=1)
     tables["sales_export"] = list(filter(has_an_amount_and_keys, tables["sales_export"]))
-    tables["forecast_export"] = [
-        row for row in tables["forecast_export"] if None not in (row["brand"], row["country_region"])
-    ]
+    entries = tables["forecast_export"]
+    tables["forecast_export"] = [row for row in entries if row["brand"] and row["country_region"]]
     folder, store, rename = write_tables(tmp_path, tables), f"{tmp_path}/store", Folder.rename
 
     def stop_before_second_commit(target, draft, commit):
