@@ -1,22 +1,27 @@
 """Counts of hashed features, per text and over a whole corpus."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.arrays import Ragged, run_starts
+from starlens.llm.arrays import Ragged, run_starts, top_bits
 from starlens.llm.tasks import SLICE_BYTES, slices, valid_text
 
 # Texts to their bucket numbers, with one ``Ragged`` for each kind of feature.
-Featurizer = Callable[[pa.Array], Sequence[Ragged]]
+Featurizer = Callable[[pa.Array], Iterable[Ragged]]
 
 # The most counters that a task holds and a model broadcasts, whatever the size of the corpus.
 MAX_CELLS = 1 << 24
 
 
+def in_buckets(hashes: Ragged, bits: int) -> Ragged:
+    """The bucket of every hash, of ``2 ** bits``."""
+    return Ragged(top_bits(hashes.values, bits), hashes.offsets)
+
+
 def count_buckets(
     docs: DataFrame,
     featurize: Featurizer,
@@ -56,16 +61,13 @@ def count_buckets(
     return counts.reshape(groups, 1 << bits)
 
 
-def sparse_counts(features: Sequence[Ragged], bits: int) -> tuple[Ragged, np.ndarray]:
+def sparse_counts(features: Ragged, bits: int) -> tuple[Ragged, np.ndarray]:
     """A compressed sparse row matrix: each text's distinct buckets, and the count of each."""
-    rows = len(features[0])
-    narrow = np.promote_types(np.min_scalar_type(rows << bits), np.uint32)
-    row_starts = (np.arange(rows + 1) << bits).astype(narrow)
-    cells = np.concatenate(
-        [np.repeat(row_starts[:-1], kind.lengths) | kind.values.astype(narrow) for kind in features]
-    )
+    narrow = np.promote_types(np.min_scalar_type(len(features) << bits), np.uint32)
+    row_starts = (np.arange(len(features) + 1) << bits).astype(narrow)
+    cells = np.repeat(row_starts[:-1], features.lengths) | features.values.astype(narrow)
     cells.sort()
     firsts = np.flatnonzero(run_starts(cells))
     filled = cells[firsts]
-    buckets = Ragged(filled & ((1 << bits) - 1), np.searchsorted(filled, row_starts))
-    return buckets, np.diff(firsts, append=len(cells))
+    buckets = (filled & ((1 << bits) - 1)).astype(np.intp)
+    return Ragged(buckets, filled.searchsorted(row_starts)), np.diff(firsts, append=len(cells))

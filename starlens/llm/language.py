@@ -4,7 +4,7 @@ Training is one scan that shuffles only counters. The matrix of log-probabilitie
 and is broadcast, so prediction is one scan without any shuffle.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.arrays import Ragged, code_points, ngrams, top_bits
-from starlens.llm.counting import MAX_CELLS, count_buckets, sparse_counts
+from starlens.llm.arrays import Ragged, code_points, ngrams
+from starlens.llm.counting import MAX_CELLS, count_buckets, in_buckets, sparse_counts
 from starlens.llm.tasks import share, with_outputs
 
 UNDETERMINED = "und"
@@ -46,20 +46,21 @@ class LanguageModel:
         return names, scores
 
     def _log_joint(self, texts: pa.Array) -> np.ndarray:
-        buckets, counts = sparse_counts(_buckets(texts, self.orders, self.bits), self.bits)
-        columns, weights = buckets.values.astype(np.intp), counts.astype(np.float64)
-        likelihoods = [
-            np.add.reduceat(language[columns] * weights, buckets.offsets[:-1])
-            for language in self.log_probabilities
-        ]
+        likelihoods = np.zeros((len(self.languages), len(texts)))
+        for grams in _buckets(texts, self.orders, self.bits):
+            buckets, counts = sparse_counts(grams, self.bits)
+            filled = np.flatnonzero(buckets.lengths)
+            for likelihood, language in zip(likelihoods, self.log_probabilities):
+                terms = language[buckets.values] * counts
+                likelihood[filled] += np.add.reduceat(terms, buckets.offsets[filled])
         # Each order sees the same characters again; counting them once keeps posteriors honest.
-        return np.array(likelihoods) / len(self.orders) + self.log_priors[:, None]
+        return likelihoods / len(self.orders) + self.log_priors[:, None]
 
 
-def _buckets(texts: pa.Array, orders: Sequence[int], bits: int) -> list[Ragged]:
+def _buckets(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[Ragged]:
     characters = code_points(pc.utf8_lower(texts))
-    hashed = (ngrams(characters, order) for order in orders)
-    return [Ragged(top_bits(grams.values, bits), grams.offsets) for grams in hashed]
+    for order in orders:
+        yield in_buckets(ngrams(characters, order), bits)
 
 
 def fit_languages(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm import arrays
 from starlens.llm.arrays import Ragged, Words
-from starlens.llm.counting import count_buckets
+from starlens.llm.counting import count_buckets, in_buckets
 from starlens.llm.tasks import share, with_outputs
 
 # Runs of punctuation are tokens of their own and case is kept: both tell junk from prose.
@@ -47,10 +47,7 @@ class QualityModel:
 
 def _buckets(texts: pa.Array, bits: int) -> list[Ragged]:
     tokens = arrays.split_words(texts, _WORDS_AND_PUNCTUATION).hashes()
-    return [
-        Ragged(arrays.top_bits(grams.values, bits), grams.offsets)
-        for grams in (tokens, arrays.ngrams(tokens, 2))
-    ]
+    return [in_buckets(tokens, bits), in_buckets(arrays.ngrams(tokens, 2), bits)]
 
 
 def fit_quality(

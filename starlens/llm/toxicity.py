@@ -147,7 +147,7 @@ def _stem_buckets(vocabulary: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 def _distinct_words(texts: pa.Array, bits: int) -> list[Ragged]:
     """The buckets of each text's words and stems. Repeating a word adds no evidence."""
     words = _words(texts)
-    used, _ = sparse_counts([words.codes], len(words.vocabulary).bit_length())
+    used, _ = sparse_counts(words.codes, len(words.vocabulary).bit_length())
     levels = _stem_buckets(words.vocabulary, bits)
     return [Ragged(buckets[used.values], used.offsets) for buckets in levels]
 

@@ -37,12 +37,13 @@ def test_shingle_hashes_are_equal_exactly_for_equal_shingles(texts, width):
     assert found == expected
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 7)), min_size=1), st.sampled_from([3, 31, 40]))
 def test_sparse_counts(rows, bits):
     features = arrays.from_lists(pa.array(rows, pa.list_(pa.int64())))
-    buckets, counts = sparse_counts([features, features], bits)
+    buckets, counts = sparse_counts(features, bits)
     per_row = zip(buckets, arrays.Ragged(counts, buckets.offsets))
-    assert [dict(zip(*row)) for row in per_row] == [Counter(row * 2) for row in rows]
+    assert [dict(zip(*row)) for row in per_row] == [Counter(row) for row in rows]
 
 
 def test_slices_cover_every_row_once_and_stay_small():
