@@ -58,11 +58,6 @@ def parse_object(text: Column, field_names: list[str]) -> Column:
     return F.from_json(text, fields, _STANDARD_JSON)
 
 
-def count_records(text: str) -> Column:
-    """The number of objects; null for invalid JSON. The cheapest check, as it keeps no values."""
-    return F.array_size(parse_records(text, []))
-
-
 def record_field_names(text: str) -> Column:
     """The field names of each object; null for invalid JSON."""
     return F.transform(_parse(text, "map<string,string>"), F.map_keys)

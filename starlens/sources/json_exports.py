@@ -7,10 +7,10 @@ objects is read a second time, and its pieces are joined to records by running t
 """
 
 import re
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.json_arrays import parse_object, parse_records
@@ -32,6 +32,14 @@ class ExportError(ValueError):
     """An export file is missing, empty or not what it should be."""
 
 
+class _Reading(NamedTuple):
+    """The parsed pieces of an export, a verdict on each of its files, and the totals of those."""
+
+    parsed: DataFrame
+    files: DataFrame
+    totals: Row
+
+
 def typed_fields(record: Table, struct: str = "record") -> list[Column]:
     """The record's columns from a struct of parsed text; a value of the wrong type is null.
 
@@ -61,16 +69,11 @@ def read_json_export(
     if not n_files:
         raise ExportError(f"no export at {path}")
     if export_format == "lines":
-        parsed = stage(parse_json_lines(spark, path, record))
-        files = _judge_files(parsed, record, F.expr("every(is_record)"))
+        lines = stage(parse_json_lines(spark, path, record))
+        parsed, files, totals = _judge(lines, record, F.expr("every(is_record)"))
     else:
-        parsed, files = _read_arrays(spark, path, record)
+        parsed, files, totals = _read_arrays(spark, path, record)
 
-    totals = files.selectExpr(
-        "count(*) AS files",
-        "min(file_path) FILTER (WHERE NOT sound) AS invalid",
-        *(f"sum({name}) AS {name}" for name in ["records", *record.columns]),
-    ).first()
     if totals.invalid:
         raise _invalid(totals.invalid, export_format)
     if export_format == "array" and totals.files < n_files:
@@ -137,18 +140,27 @@ def _require(spark: SparkSession, path: str, labels: list[str]) -> None:
             raise ExportError(f"no record of {path} has {', '.join(missing)}")
 
 
-def _judge_files(parsed: DataFrame, record: Table, sound: Column, *more: Column) -> DataFrame:
-    """Each file's number in path order, whether it is ``sound``, and its counts of values."""
-    counts = [F.count(name).alias(name) for name in record.columns]
-    return stage(
+def _judge(parsed: DataFrame, record: Table, sound: Column) -> _Reading:
+    """Number the files in path order, count their values, and name the first that is unsound."""
+    counts = {"records": F.count_if("is_record")} | {name: F.count(name) for name in record.columns}
+    files = stage(
         parsed.groupBy("file_path")
-        .agg(sound.alias("sound"), F.expr("count_if(is_record) AS records"), *counts, *more)
+        .agg(
+            sound.alias("sound"),
+            F.max("place").alias("last_place"),
+            *(count.alias(name) for name, count in counts.items()),
+        )
         .withColumn("file_number", F.row_number().over(Window.orderBy("file_path")))
     )
+    totals = files.selectExpr(
+        "count(*) AS files",
+        "min(file_path) FILTER (WHERE NOT sound) AS invalid",
+        *(f"sum({name}) AS {name}" for name in counts),
+    )
+    return _Reading(parsed, files, totals.first())
 
 
-def _read_arrays(spark: SparkSession, path: str, record: Table) -> tuple[DataFrame, DataFrame]:
-    """The parsed pieces of all files, and the verdict on each file."""
+def _read_arrays(spark: SparkSession, path: str, record: Table) -> _Reading:
     # A brace at the very end makes no piece of its own, but shows in the size of the file.
     stray_brace = F.expr("sum(bytes) = max(file_size)") & ~F.col("file_path").rlike(_COMPRESSED)
     framed = """max(place) FILTER (WHERE opens) <=> min(place)
@@ -156,14 +168,13 @@ def _read_arrays(spark: SparkSession, path: str, record: Table) -> tuple[DataFra
     sound = F.expr(f"every(is_record OR closes) AND {framed}") & ~stray_brace
 
     pieces = _pieces(spark, path, "}")
-    parsed = stage(_parse_pieces(pieces, record))
-    files = _judge_files(parsed, record, sound, F.expr("max(place) AS last_place"))
-    doubtful = files.where("NOT sound").select("file_path", "last_place")
-    if doubtful.isEmpty():
-        return parsed, files
+    flat = _judge(stage(_parse_pieces(pieces, record)), record, sound)
+    if not flat.totals.invalid:
+        return flat
+    doubtful = flat.files.where("NOT sound").select("file_path", "last_place")
     rejoined = stage(_parse_pieces(_rejoin(stage(pieces.join(doubtful, "file_path"))), record))
-    parsed = parsed.join(doubtful, "file_path", "left_anti").unionByName(rejoined)
-    return parsed, _judge_files(parsed, record, sound)
+    others = flat.parsed.join(doubtful, "file_path", "left_anti")
+    return _judge(others.unionByName(rejoined), record, sound)
 
 
 def _parse_pieces(pieces: DataFrame, record: Table) -> DataFrame:
