@@ -1,9 +1,12 @@
 """Strict parsing of text that must hold exactly one JSON array of objects, or one of those."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starlens.functions.text import quoted
+from starlens.sources.schemas import Table
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -13,7 +16,7 @@ _STANDARD_JSON = {
 _SEAL = "_seal"
 
 
-def _parse(text: str, element_type: str) -> Column:
+def _parse(text: Column | str, element_type: str) -> Column:
     """The array's elements, or null unless the whole text is one array of objects.
 
     ``from_json`` alone accepts a lone object and ignores whatever follows the first value. So
@@ -40,22 +43,47 @@ def _parse(text: str, element_type: str) -> Column:
     return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), unseal)[0]
 
 
-def parse_records(text: str, field_names: list[str]) -> Column:
-    """The objects as structs of the given fields, all read as text; null for invalid JSON.
+def parse_records(text: str, record: Table) -> Column:
+    """The objects as structs of a record's fields, all read as text; null for invalid JSON.
 
     Reading values as text keeps one value of the wrong type from spoiling its whole file.
     """
-    fields = ", ".join(f"{quoted(name)} string" for name in [*field_names, _SEAL])
-    return _parse(text, f"struct<{fields}>")
+    element_type = f"struct<{_as_text([*record.labels, _SEAL])}>"
+    return _with_exact_keys(F.col(text), record, lambda source: _parse(source, element_type))
 
 
-def parse_object(text: Column, field_names: list[str]) -> Column:
-    """The given fields of the object that a text begins with, as text.
+def parse_object(text: Column, record: Table) -> Column:
+    """A record's fields, as text, from the object that a text begins with.
 
     The further field ``corrupt`` is null unless the object is invalid.
     """
-    fields = ", ".join(f"{quoted(name)} string" for name in [*field_names, "corrupt"])
-    return F.from_json(text, fields, _STANDARD_JSON)
+    fields = _as_text([*record.labels, "corrupt"])
+    return _with_exact_keys(
+        text, record, lambda source: F.array(F.from_json(source, fields, _STANDARD_JSON))
+    )[0]
+
+
+def _as_text(names: list[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def _with_exact_keys(text: Column, record: Table, parse: Callable[[Column], Column]) -> Column:
+    """Parse a text to an array of structs, and again if a 64-bit field may have lost digits.
+
+    A number with a point or an exponent becomes text by way of a double, unless it is in quotes.
+    """
+    keys = [field.label for field in record.fields if field.type == "bigint"]
+    if not keys:
+        return parse(text)
+    in_quotes = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)([-+.\deE]+)', '$1"$2"')
+
+    def is_huge_double(item: Column) -> Column:
+        return F.concat_ws(" ", *(item[key] for key in keys)).contains("E1")
+
+    def checked(items: Column) -> Column:
+        return F.when(F.exists(items, is_huge_double), parse(in_quotes)).otherwise(items)
+
+    return F.transform(F.array(parse(text)), checked)[0]
 
 
 def record_field_names(text: str) -> Column:

@@ -100,7 +100,7 @@ def parse_files(files: DataFrame, record: Table) -> DataFrame:
     """
     own = F.when(F.col("dataset") == record.name, F.col("records"))
     return stage(
-        files.withColumn("records", parse_records("file_text", record.labels))
+        files.withColumn("records", parse_records("file_text", record))
         .select("*", F.isnotnull("records").alias("is_valid"), own.alias("own"))
         .select("*", F.posexplode_outer("own").alias("position", "record"))
         .select(

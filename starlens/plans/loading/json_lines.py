@@ -78,7 +78,7 @@ def _judge(files: DataFrame) -> DataFrame:
 
 
 def _write_lines(files: DataFrame, record: Table, path: str) -> None:
-    records = F.posexplode(parse_records("file_text", record.labels)).alias("position", "record")
+    records = F.posexplode(parse_records("file_text", record)).alias("position", "record")
     (
         files.where(F.col("dataset") == record.name)
         .select("file_id", "file_text")

@@ -89,7 +89,7 @@ def read_json_export(
 
 def parse_json_lines(spark: SparkSession, path: str, record: Table) -> DataFrame:
     """The typed fields of every line that isn't blank, and whether it ``is_record`` at all."""
-    records = parse_records("value", record.labels)
+    records = parse_records("value", record)
     return (
         _pieces(spark, path, "\n")
         .where(F.col("value").rlike(f"[^{_WHITE_SPACE}]"))
@@ -183,7 +183,7 @@ def _parse_pieces(pieces: DataFrame, record: Table) -> DataFrame:
     body = F.expr("if(is_valid_utf8(value), substring(value, brace) || '}', NULL)")
     return (
         pieces.withColumns({"lead": lead, "brace": F.instr("value", "{")})
-        .withColumn("record", F.explode(F.array(parse_object(body, record.labels))))
+        .withColumn("record", F.explode(F.array(parse_object(body, record))))
         .select(
             "file_path",
             "file_size",

@@ -33,7 +33,7 @@ def follow_sales_files(
     # A bad file travels as a single row without a record, so that one pass feeds both tables.
     rows = (
         files.where(F.col("dataset") == SALES_RECORD.name)
-        .withColumn("records", parse_records("file_text", SALES_RECORD.labels))
+        .withColumn("records", parse_records("file_text", SALES_RECORD))
         .select(F.when(F.isnull("records"), bad_file).alias("bad_file"), "records")
         .select("bad_file", F.explode_outer("records").alias("record"))
         .select("bad_file", *typed_fields(SALES_RECORD))

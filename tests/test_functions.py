@@ -16,6 +16,7 @@ from starlens.functions.dates import parse_month_day_year
 from starlens.functions.json_arrays import parse_records, record_field_names
 from starlens.functions.money import accuracy, relative_change, round_half_even, to_amount
 from starlens.functions.text import PADDING, is_padded, row_digest, trimmed
+from starlens.sources.schemas import SALES_RECORD
 from tests.support import frame, settings
 
 few_examples = hypothesis_settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -88,7 +89,7 @@ def test_only_one_standard_array_of_objects_is_valid(spark):
     bad += ["[1]", "[null]", "[[{}]]", '[""]', "[{'a': 1}]", "[{a: 1}]", '[{"a": NaN}]']
     bad += ['[{"a": 01}]', '[{"a": "\\x"}]', '[{"a": "two\nlines"}]', "[{} /* note */]", '""']
 
-    counts = applied(spark, "string", good + bad, F.array_size(parse_records("x", [])))
+    counts = applied(spark, "string", good + bad, F.array_size(parse_records("x", SALES_RECORD)))
     assert counts == {text: len(json.loads(text)) for text in good} | dict.fromkeys(bad)
     names = applied(spark, "string", good + bad, record_field_names("x"))
     assert names == {text: list(map(list, json.loads(text))) for text in good} | dict.fromkeys(bad)

@@ -71,11 +71,15 @@ def test_files_of_different_layouts_are_each_read_by_many_tasks(spark, tmp_path)
     assert all(len({row.task for row in rows[first : first + 200]}) > 5 for first in (0, 200, 400))
 
 
-def test_whole_numbers_in_any_spelling_are_exact_integers(spark, tmp_path):
+@pytest.mark.parametrize("export_format", ["array", "lines"])
+def test_whole_numbers_in_any_spelling_are_exact_integers(spark, tmp_path, export_format):
     spellings = {"12.0": 12, "1e3": 1000, "2009.0": 2009, str(2**62 + 1): 2**62 + 1, "12.5": None}
-    records = ",".join(f'{{"Key": {text}}}' for text in spellings)
-    (tmp_path / "keys.json").write_text(f"[{records}]")
-    rows = read_json_export(spark, str(tmp_path), Table("keys", Field("key", "bigint", "Key")))
+    spellings |= {f"{2**53 + 1}.0": 2**53 + 1, "-4.611686018427387905e18": -(2**62) - 1}
+    records = [f'{{"Key": {text}}}' for text in spellings]
+    text = "\n".join(records) if export_format == "lines" else f"[{','.join(records)}]"
+    (tmp_path / "keys.json").write_text(text)
+    table = Table("keys", Field("key", "bigint", "Key"))
+    rows = read_json_export(spark, str(tmp_path), table, export_format)
     assert [row.key for row in sorted(rows.collect())] == list(spellings.values())
 
 
