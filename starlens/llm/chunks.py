@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from starlens.llm.arrays import Ragged, classify, utf8
 
-_CACHE_BYTES = 64 << 20
-_ENTRY_OVERHEAD = 120
+_CACHED_CHUNKS = 500_000
+_LONGEST_CACHED = 64
 
 # The first bytes of everything that some regular-expression engine counts as white space.
 _MAY_BEGIN_WHITE_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
@@ -53,12 +53,11 @@ def _chunk_edges(text: Ragged) -> np.ndarray:
 
 
 class ChunkEncoder(ABC):
-    """Encodes batches through a cache of chunks, which is emptied when it outgrows a fixed size."""
+    """Encodes batches through a cache of chunks that has a fixed size."""
 
     def __init__(self, may_cut: bool = True):
         self._may_cut = may_cut
         self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
 
     @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> Iterable[Sequence[int]]:
@@ -76,11 +75,16 @@ class ChunkEncoder(ABC):
     def _packed(self, chunks: list[bytes]) -> list[bytes]:
         packed = list(map(self._cache.get, chunks))
         new = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(new, self.encode_chunks([chunks[index].decode() for index in new])):
-            packed[index] = self._cache[chunks[index]] = struct.pack(f"<{len(ids)}I", *ids)
-            self._cache_bytes += len(chunks[index]) + 4 * len(ids) + _ENTRY_OVERHEAD
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
+        unknown = [chunks[index] for index in new]
+        encoded = self.encode_chunks([chunk.decode() for chunk in unknown])
+        for index, chunk, ids in zip(new, unknown, encoded):
+            packed[index] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(chunk) <= _LONGEST_CACHED:
+                self._cache[chunk] = packed[index]
+        if len(self._cache) > _CACHED_CHUNKS:
+            # Frequent chunks are met first, so it is the latest ones that make room.
+            while len(self._cache) > _CACHED_CHUNKS * 3 // 4:
+                self._cache.popitem()
         return packed
 
 

@@ -79,9 +79,10 @@ def with_outputs(
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     @F.arrow_udf(schema)
-    def derive(values: pa.Array) -> pa.Array:
-        parts = [as_struct(compute(values[part])) for part in slices(values, slice_bytes)]
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices(values, slice_bytes):
+                yield as_struct(compute(values[part]))
 
     # Behind a generator the function runs once, even if a later filter reads one of its outputs.
     derived = F.inline(F.array(derive(valid_text() if source is None else source)))

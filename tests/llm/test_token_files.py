@@ -47,7 +47,7 @@ def test_chunks_give_the_ids_of_whole_texts(encoder, library, texts):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_other_tokenizers_and_a_full_cache(monkeypatch, name):
-    monkeypatch.setattr(chunks, "_CACHE_BYTES", 500)
+    monkeypatch.setattr(chunks, "_CACHED_CHUNKS", 4)
     encoder = LibraryEncoder(vocabulary_file(name))
     expected = list(map(library_encoder(name), ODD_TEXTS))
     for _ in range(2):
