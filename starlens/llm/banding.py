@@ -58,7 +58,11 @@ def similar_components(
     wanted = settle(items.join(homes.hint("shuffle_hash"), "node"))
     candidates = settle(
         add_text(wanted.withColumn("entry", F.struct("node", "signature", "anchors"))).select(
-            "entry.*", "text", F.octet_length("text").alias("text_bytes")
+            "entry.*",
+            "text",
+            F.octet_length("text").alias("text_bytes"),
+            # By row and not by node, so that even a row that is repeated fills no single block.
+            F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
         )
     )
 
@@ -132,8 +136,7 @@ def _blocks_for(condition: str, block: BlockSize) -> Column:
 
 def _tiled(entries: DataFrame) -> DataFrame:
     """A copy of each entry for every tile of its block. Leading blocks meet all the others."""
-    block = """if(label != anchor,
-        pmod(xxhash64(node), outer_blocks), outer_blocks + pmod(xxhash64(node), inner_blocks))"""
+    block = "if(label != anchor, pmod(draw, outer_blocks), outer_blocks + pmod(draw, inner_blocks))"
     partners = "if(block < leading_blocks, outer_blocks + inner_blocks, leading_blocks)"
     return (
         entries.withColumn("block", F.expr(block))

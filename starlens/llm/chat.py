@@ -1,6 +1,6 @@
 """Conversations of typed content parts as training text with a loss mask."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby, islice
 from operator import itemgetter
@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starlens.llm.chat_template import Attachment, FlatTurn, MediaCosts, escape, flatten_turn
+from starlens.llm.chat_template import (
+    TURN_END,
+    Attachment,
+    FlatTurn,
+    MediaCosts,
+    escape,
+    flatten_turn,
+)
 from starlens.llm.chunks import ChunkEncoder
 from starlens.llm.tasks import SLICE_BYTES, share
 
@@ -30,6 +37,8 @@ _MARKERS_PER_TURN = 3
 _TURNS_AT_ONCE = 1024
 _LAST_BLOCK = 2**63 - 1
 
+_Spans = list[tuple[int, int]]
+
 
 def text_parts(text: Column) -> Column:
     """The ``parts`` of a turn that is plain text."""
@@ -42,14 +51,13 @@ class _Segment:
 
     texts: list[str] = field(default_factory=list)
     length: int = 0
-    loss_spans: list[tuple[int, int]] = field(default_factory=list)
+    loss_spans: _Spans = field(default_factory=list)
     attachments: list[Attachment] = field(default_factory=list)
     n_tokens: int = 0
 
-    def add(self, turn: FlatTurn, n_tokens: int, learned: bool) -> None:
+    def add(self, turn: FlatTurn, n_tokens: int, learned: _Spans) -> None:
         base = self.length
-        if learned:
-            self.loss_spans += [(base + start, base + end) for start, end in turn.text_spans]
+        self.loss_spans += [(base + start, base + end) for start, end in learned]
         self.attachments += [one._replace(position=base + one.position) for one in turn.attachments]
         self.texts.append(turn.text)
         self.length += len(turn.text)
@@ -65,6 +73,7 @@ def format_conversations(
     encoder: ChunkEncoder,
     costs: MediaCosts = MediaCosts(),
     learned_roles: Collection[str] = ("assistant",),
+    learn_to_stop: bool = False,
     segment_turns: int = 1024,
     segment_chars: int = 8 << 20,
 ) -> DataFrame:
@@ -73,7 +82,7 @@ def format_conversations(
     ``parts`` has the type ``PARTS`` or some of its fields. The result has the formatted ``text``,
     its ``n_turns``, the half-open ``loss_spans`` of the learned roles' texts, the ``attachments``
     in order, and ``n_tokens``: texts and roles by ``encoder``, one per marker, and attachments as
-    expanded by ``costs``.
+    expanded by ``costs``. With ``learn_to_stop`` the mask also covers those turns' end markers.
 
     A conversation is normally one row. It continues in another after each ``segment_turns`` turn
     numbers, which spreads a huge one over many tasks, and once a row has ``segment_chars``. Its
@@ -85,11 +94,15 @@ def format_conversations(
     shared, schema = share(turns.sparkSession, encoder), StructType.fromDDL(_SEGMENTS)
     row_type = pa.struct(list(to_arrow_schema(schema)))
 
+    def mask(turn: FlatTurn) -> _Spans:
+        stop = [(len(turn.text) - len(TURN_END), len(turn.text))] if learn_to_stop else []
+        return turn.text_spans + stop if turn.role in learned_roles else []
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, waiting = [], 0
         flat = _flattened(batches, shared.value, costs)
         for (conv_id, block), group in groupby(flat, itemgetter(0)):
-            for piece, segment in enumerate(_segments(group, learned_roles, segment_chars)):
+            for piece, segment in enumerate(_segments(group, mask, segment_chars)):
                 rows.append((conv_id, (block, piece), *segment.columns()))
                 if (waiting := waiting + segment.length) >= SLICE_BYTES:
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
@@ -132,12 +145,12 @@ def _prose(turn: FlatTurn) -> list[str]:
 
 
 def _segments(
-    turns: Iterable[tuple[tuple, FlatTurn, int]], learned_roles: Collection[str], max_chars: int
+    turns: Iterable[tuple[tuple, FlatTurn, int]], mask: Callable[[FlatTurn], _Spans], max_chars: int
 ) -> Iterator[_Segment]:
     segment = _Segment()
     for _, turn, n_tokens in turns:
         if segment.texts and segment.length >= max_chars:
             yield segment
             segment = _Segment()
-        segment.add(turn, n_tokens, turn.role in learned_roles)
+        segment.add(turn, n_tokens, mask(turn))
     yield segment

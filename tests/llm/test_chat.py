@@ -82,6 +82,8 @@ def test_typed_parts_become_ordered_placeholders(spark, encoder):
     tokenizer = Tokenizer.from_file(vocabulary_file(queries.TOKENIZER_FILE))
     written = tokenizer.encode_batch(["user", "See 😀", "assistant", "Here", "done", "user"])
     assert row.n_tokens == sum(map(len, written)) + 9 + 4 + 50 + 1024
+    (row,) = format_conversations(turns, encoder, learn_to_stop=True).collect()
+    assert [row.text[start:end] for start, end in row.loss_spans] == ["Here", "done", "</s>"]
 
 
 def test_nulls_ties_and_repeats_are_read_back_in_a_fixed_order(spark):
