@@ -1,9 +1,12 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
-Everything goes under the folder that the session names in ``spark.checkpoint.dir``.
+Everything goes under the folder that the session names in ``spark.checkpoint.dir``. A local session
+without one gets a temporary folder, which ends with the process.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="starlens-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
