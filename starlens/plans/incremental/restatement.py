@@ -14,7 +14,7 @@ from starlens.functions.money import difference, or_zero, total
 from starlens.operators.reshape import union_all
 from starlens.plans.incremental.order_lines import merge_messages
 from starlens.plans.incremental.totals import add_to_totals
-from starlens.sources.store import Snapshot, TableStore
+from starlens.sources.store import Snapshot, TableStore, Update
 from starlens.sources.tables import local_table
 from starlens.star import RequestError
 
@@ -22,21 +22,26 @@ _STATES = ("reported", "restated")
 
 
 def update_monthly_sales(store: TableStore, messages: DataFrame, cut_off: datetime) -> None:
-    """Adjust both states by the lines that the messages change, in one commit.
+    """Adjust both states by the lines that the messages change; a rerun finishes a stopped one.
 
     The store remembers its ``cut_off`` and raises ``RequestError`` for another, because the
     messages that it would take to move it may be gone.
     """
     wanted = cut_off.astimezone(UTC).isoformat()
+    snapshot = store.snapshot()
+    if "cut_off" in snapshot and (stored := snapshot.read("cut_off").first().cut_off) != wanted:
+        raise RequestError(f"this store reports as of {stored}; use a new one for {wanted}")
     with store.update() as update:
         if "cut_off" not in update:
             update.replace("cut_off", local_table(store.spark, [(wanted,)], "cut_off string"))
-        elif (stored := update.read("cut_off").first().cut_off) != wanted:
-            raise RequestError(f"this store reports as of {stored}; use a new one for {wanted}")
-        in_time = messages.where(F.col("received_at") < cut_off)
-        for state, own in zip(_STATES, [in_time, messages]):
-            changes = merge_messages(update, own, f"{state}_versions")
-            add_to_totals(update, f"{state}_totals", changes, ["year_month", "product_key"])
+        _book(update, "reported", messages.where(F.col("received_at") < cut_off))
+    with store.update() as update:
+        _book(update, "restated", messages)
+
+
+def _book(update: Update, state: str, messages: DataFrame) -> None:
+    changes = merge_messages(update, messages, f"{state}_versions")
+    add_to_totals(update, f"{state}_totals", changes, ["year_month", "product_key"])
 
 
 def restatement(snapshot: Snapshot, product: DataFrame) -> DataFrame:
