@@ -153,16 +153,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def ngrams(items: Ragged, width: int) -> Ragged:
     """A 64-bit hash of every ``width`` consecutive values of a row. Shorter rows have none."""
-    count = max(len(items.values) - width + 1, 0)
-    wide = items.values.astype(np.uint64, copy=False)
-    hashes = wide[:count] + GOLDEN
-    within_row = np.ones(len(wide), bool)
+    hashes, covered = items.values.astype(np.uint64) + GOLDEN, 1
+    while covered < width:
+        # Two windows make one that is up to twice as wide.
+        shift = min(covered, width - covered)
+        following = hashes[shift:]
+        hashes = hashes[: len(following)] * np.uint64(pow(int(GOLDEN), covered, 2**64))
+        hashes += following
+        covered += shift
+    within_row = np.ones(len(items.values), bool)
     for step in range(1, width):
-        hashes *= GOLDEN
-        hashes += wide[step : step + count]
         within_row[items.offsets[items.offsets >= step] - step] = False
     lengths = np.maximum(items.lengths - width + 1, 0)
-    return Ragged(scramble(hashes[within_row[:count]]), offsets_of(lengths))
+    return Ragged(scramble(hashes[within_row[: len(hashes)]]), offsets_of(lengths))
 
 
 def shingles(items: Ragged, width: int) -> Ragged:

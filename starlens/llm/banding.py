@@ -22,6 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlens.llm.buckets import shared_buckets
 from starlens.llm.tasks import settle
 from starlens.llm.union_find import FOREST, union_find
 from starlens.llm.verification import Sketcher, link_tiles
@@ -51,9 +52,7 @@ def similar_components(
     is called once, with those of its rows that share a bucket and a further column ``entry``. It
     returns that column and the ``text``.
     """
-    placed = items.select("node", F.explode(_buckets(sketcher)).alias("bucket"))
-    first_node = F.min("node").alias("anchor")
-    members = settle(placed.join(_open_buckets(placed, first_node), "bucket"))
+    members = settle(shared_buckets(items, sketcher))
     homes = members.groupBy("node").agg(F.expr(f"{_FIRST_GROUPS} AS anchors"))
     wanted = settle(items.join(homes.hint("shuffle_hash"), "node"))
     candidates = settle(
@@ -80,29 +79,19 @@ def similar_components(
     return forest
 
 
-def _buckets(sketcher: Sketcher) -> Column:
-    width = 2 * sketcher.band_rows
-    keys = (
-        f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))"
-        for band in range(sketcher.bands)
-    )
-    return F.expr(f"array({', '.join(keys)})")
-
-
-def _open_buckets(contents: DataFrame, anchor: Column) -> DataFrame:
-    """The buckets that have more than one row of contents, each with its ``anchor``."""
-    buckets = contents.groupBy("bucket").agg(anchor, F.count("*").alias("rows"))
-    return settle(buckets.where("rows > 1").drop("rows")).hint("shuffle_hash")
-
-
 def _reopened(members: DataFrame, forest: DataFrame) -> DataFrame | None:
     """The members of buckets that span several components, with their ``label``; None if none."""
     labelled = members.join(forest, "node", "left").selectExpr(
         "bucket", "node", "coalesce(root, node) AS label"
     )
-    commonest = F.expr("min_by(label, struct(-count, label)) AS anchor")
-    buckets = _open_buckets(labelled.groupBy("bucket", "label").count(), commonest)
-    return None if buckets.isEmpty() else labelled.join(buckets, "bucket")
+    buckets = settle(
+        labelled.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("min_by(label, struct(-count, label)) AS anchor"), F.expr("count(*) AS labels"))
+        .where("labels > 1")
+    )
+    return None if buckets.isEmpty() else labelled.join(buckets.hint("shuffle_hash"), "bucket")
 
 
 def _compare(

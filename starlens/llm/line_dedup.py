@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from starlens.llm import arrays
 from starlens.llm.arrays import Ragged
 from starlens.llm.banding import BlockSize, similar_components
-from starlens.llm.tasks import row_identity, settle, valid_text, with_outputs, without
+from starlens.llm.tasks import is_blank, row_identity, settle, valid_text, with_outputs, without
 from starlens.llm.verification import Sketcher
 
-_NOT_BLANK = r"\S"
-
 
 @dataclass(frozen=True)
 class LineMinHash(Sketcher):
@@ -84,7 +82,7 @@ def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
     """A ``node`` for each distinct line, with its ``signature`` and its first ``place``."""
     lines = docs.select(
         row_identity().alias("document"), F.posexplode(_lines(valid_text())).alias("number", "line")
-    ).where(F.col("line").rlike(_NOT_BLANK))
+    ).where(~is_blank(F.col("line")))
     return (
         with_outputs(lines, sketcher.sign, "signature binary", F.col("line"), slice_bytes=1 << 17)
         .groupBy(F.xxhash64("line"), "signature")
@@ -114,7 +112,7 @@ def _once(value: Column) -> Column:
 def _rewritten(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     lines, kept = F.col("lines"), F.coalesce("numbers", F.array())
     blanks = F.array_compact(
-        F.transform(lines, lambda line, number: F.when(~line.rlike(_NOT_BLANK), number))
+        F.transform(lines, lambda line, number: F.when(is_blank(line), number))
     )
     remaining = F.transform(F.sort_array(F.concat(kept, "blanks")), lambda number: lines[number])
     n_lines = F.coalesce(F.array_size(lines) - F.array_size("blanks"), F.lit(0)).cast("long")

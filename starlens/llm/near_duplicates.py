@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from starlens.llm import arrays
 from starlens.llm.arrays import Ragged
 from starlens.llm.banding import BlockSize, similar_components
-from starlens.llm.tasks import settle, valid_text, with_outputs, without
+from starlens.llm.tasks import is_blank, settle, valid_text, with_outputs, without
 from starlens.llm.verification import Sketcher
 
 _MANTISSA_BITS = 10
@@ -71,10 +71,10 @@ class HyperMinHash(Sketcher):
             values, owners, thrown = values[unfilled], owners[unfilled], thrown + at_once
         return minima
 
-    def estimate(self, agreement: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
+    def estimate(self, agreement: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Remove the chance that two unrelated, exponentially distributed minima round alike."""
         precision = 2.0**-_MANTISSA_BITS / (2 * math.log(2))
-        collisions = precision * sizes * size / np.square(sizes + size)
+        collisions = precision * sizes * others / np.square(sizes + others)
         return (agreement - collisions) / (1 - collisions)
 
     def describe(self, texts: pa.Array) -> Sequence:
@@ -114,10 +114,13 @@ def near_duplicate_groups(
         .groupBy("digest", "signature")
         .agg(F.min("doc_id").alias("node"))
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), valid_text().alias("text"))
-    forest = similar_components(
-        sets, lambda wanted: texts.join(wanted.hint("shuffle_hash"), "node"), sketcher, block
-    )
+
+    def add_text(wanted: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+        worded = texts.where(~is_blank(F.col("text").cast("string")))
+        return worded.join(wanted.hint("shuffle_hash"), "node").withColumn("text", valid_text())
+
+    forest = similar_components(sets, add_text, sketcher, block)
     roots = sets.join(forest, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
     component = F.when(comparable, F.col("root")).otherwise(F.col("doc_id"))
     return described.join(roots, "digest", "left").select(

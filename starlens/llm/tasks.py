@@ -28,6 +28,11 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a text is only ASCII white space. Its first byte nearly always settles that."""
+    return (text < "!") & ~text.rlike(r"\S")
+
+
 def row_identity() -> Column:
     """A join key that tells documents apart even if their ids are null or repeated.
 

@@ -1,10 +1,10 @@
-"""Finding the links within one tile of candidates, inside a task."""
+"""Finding the links within tiles of candidates, inside a task."""
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from starlens.llm.tasks import slices
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
+_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,17 @@ class Sketcher(ABC):
     def bands(self) -> int:
         return self.registers // self.band_rows
 
+    def band_slices(self, signatures: np.ndarray) -> list[np.ndarray]:
+        """The first register of every band of each row, then the second, and so on."""
+        used = self.bands * self.band_rows
+        return [signatures[:, first : used : self.band_rows] for first in range(self.band_rows)]
+
     def recall(self, similarity: float) -> float:
         """The probability that two texts of this similarity become candidates."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
-    def estimate(self, agreement: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
-        """Similarities of one set with others, from the shares of registers that agree."""
+    def estimate(self, agreement: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The similarity of pairs of sets, from their sizes and the share of equal registers."""
         return agreement
 
 
@@ -58,16 +64,7 @@ def link_tiles(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterato
     Only links that join two components are returned, so a tile yields fewer than it has rows.
     """
     for rows in _whole_tiles(batches):
-        texts, labels = rows["text"], rows["label"].to_numpy().copy()
-        signatures = utf8(rows["signature"]).values.view("<u2").reshape(len(rows), -1)
-        sets = [distinct(row) for part in slices(texts) for row in sketcher.shingles(texts[part])]
-        starts = np.flatnonzero(run_starts(rows["tile"].to_numpy())).tolist()
-        links = [
-            link
-            for first, end in pairwise([*starts, len(rows)])
-            for link in _link(labels[first:end], signatures[first:end], sets[first:end], sketcher)
-        ]
-        nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
+        nodes, roots = np.array(list(_link(rows, sketcher)), np.int64).reshape(-1, 2).T
         yield pa.record_batch({"node": nodes, "root": roots})
 
 
@@ -86,40 +83,55 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _link(
-    labels: np.ndarray, signatures: np.ndarray, sets: Sequence[np.ndarray], sketcher: Sketcher
-) -> Iterator[tuple[int, int]]:
-    """Compare each row with the earlier ones of other components, likeliest partners first."""
-    sizes = np.array([len(each) for each in sets])
-    for row in range(1, len(labels)):
-        partners, step = _candidates(row, labels, signatures, sizes, sketcher), 1
-        while len(partners):
-            tried, partners = partners[:step], partners[step:]
-            shared = _overlaps(sets[row], [sets[other] for other in tried])
-            alike = shared / (sizes[row] + sizes[tried] - shared) >= sketcher.threshold
-            for label in set(labels[tried[alike]].tolist()):
-                yield labels[row], label
-                labels[labels == label] = labels[row]
-            partners, step = partners[labels[partners] != labels[row]], step * 8
+def _link(rows: pa.RecordBatch, sketcher: Sketcher) -> Iterator[tuple[int, int]]:
+    """Verify each row's likeliest partners first, and skip those that it has joined by then."""
+    texts, labels = rows["text"], rows["label"].to_numpy().copy()
+    sets = [distinct(row) for part in slices(texts) for row in sketcher.shingles(texts[part])]
+    sizes = [len(each) for each in sets]
+    for row, partners in _candidates(rows, labels, np.array(sizes), sketcher):
+        step = 2
+        while len(partners := partners[labels[partners] != labels[row]]):
+            tried, partners, step = partners[:step].tolist(), partners[step:], step * 16
+            for other, shared in zip(tried, _overlaps(sets[row], [sets[at] for at in tried])):
+                alike = shared / (sizes[row] + sizes[other] - shared) >= sketcher.threshold
+                if alike and labels[other] != labels[row]:
+                    yield labels[row], labels[other]
+                    labels[labels == labels[other]] = labels[row]
 
 
 def _candidates(
-    row: int, labels: np.ndarray, signatures: np.ndarray, sizes: np.ndarray, sketcher: Sketcher
-) -> np.ndarray:
-    others = np.flatnonzero(labels[:row] != labels[row])
-    if not len(others):
-        return others
-    agrees = signatures[others] == signatures[row]
-    agreement = agrees.sum(1, dtype=np.uint16) / sketcher.registers
-    estimates = sketcher.estimate(agreement, sizes[others], sizes[row])
+    rows: pa.RecordBatch, labels: np.ndarray, sizes: np.ndarray, sketcher: Sketcher
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the earlier ones of its tile that share a band and may be alike, best first."""
+    signatures = utf8(rows["signature"]).values.view("<u2").reshape(len(rows), -1)
     error = math.sqrt(sketcher.threshold * (1 - sketcher.threshold) / sketcher.registers)
-    hopeful = np.flatnonzero(estimates >= sketcher.threshold - _STANDARD_ERRORS * error)
-    banded = agrees[hopeful, : sketcher.bands * sketcher.band_rows]
-    hopeful = hopeful[banded.reshape(-1, sketcher.bands, sketcher.band_rows).all(2).any(1)]
-    return others[hopeful[np.argsort(-estimates[hopeful])]]
-
-
-def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """The size of a sorted set's intersection with each of the others."""
-    joined = Ragged(np.concatenate(others), offsets_of([len(other) for other in others]))
-    return joined.count(own.take(own.searchsorted(joined.values), mode="clip") == joined.values)
+    for pairs in _tile_pairs(rows["tile"].to_numpy()):
+        later, earlier = pairs[:, labels[pairs[0]] != labels[pairs[1]]]
+        agrees = signatures[later] == signatures[earlier]
+        agreement = agrees.sum(1, dtype=np.uint16) / sketcher.registers
+        estimates = sketcher.estimate(agreement, sizes[later], sizes[earlier])
+        hopeful = np.flatnonzero(estimates >= sketcher.threshold - _STANDARD_ERRORS * error)
+        hopeful = hopeful[np.logical_and.reduce(sketcher.band_slices(agrees[hopeful])).any(1)]
+        hopeful = hopeful[np.lexsort((-estimates[hopeful], later[hopeful]))]
+        firsts = np.flatnonzero(run_starts(later[hopeful]))
+        partners = Ragged(earlier[hopeful], np.append(firsts, len(hopeful)))
+        yield from zip(later[hopeful[firsts]].tolist(), partners)
+
+
+def _tile_pairs(tiles: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of a later and an earlier row of the same tile, a few thousand at a time."""
+    positions = np.arange(len(tiles))
+    n_earlier = positions - np.maximum.accumulate(positions * run_starts(tiles))
+    cuts = np.flatnonzero(run_starts(n_earlier.cumsum() // _PAIRS_AT_ONCE))
+    for part in np.split(positions, cuts[1:]):
+        counts = n_earlier[part]
+        later = np.repeat(part, counts)
+        distances = np.arange(len(later)) - np.repeat(offsets_of(counts)[:-1], counts) + 1
+        yield np.stack([later, later - distances])
+
+
+def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> list[int]:
+    """The size of a sorted set's intersection with each of the others, none of which is empty."""
+    joined, starts = np.concatenate(others), list(accumulate(map(len, others[:-1]), initial=0))
+    is_shared = own.take(own.searchsorted(joined), mode="clip") == joined
+    return np.add.reduceat(is_shared, starts).tolist()

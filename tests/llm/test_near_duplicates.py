@@ -81,6 +81,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert result == [(-7, text, 1, 2), (3, None, 1, 2), (4, None, 1, 2), (None, text, 1, 2)]
 
 
+def test_an_id_may_also_have_rows_without_words(spark):
+    text = prose(1, 200)
+    rows = [(1, text), (1, None), (2, " "), (2, edited(text, 1, 1))]
+    result = near_duplicate_groups(frame(spark, "doc_id long, text string", rows)).collect()
+    found = sorted((row.doc_id, row.n_shingles > 0, row.component_id) for row in result)
+    assert found == [(1, False, 1), (1, True, 1), (2, False, 2), (2, True, 1)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
