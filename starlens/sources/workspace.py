@@ -8,6 +8,8 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,18 +37,31 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{new_run_id()}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage, which is deleted when the block ends."""
+    name = work_folder(spark, "scratch")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system.mkdirs(path)
+    try:
+        yield name
+    finally:
+        file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Best for narrow rows that are read whole."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet.
+def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute the rows once into Parquet, optionally ``within`` a ``scratch_folder``.
 
     It costs more than ``checkpoint``, but readers can skip columns and the planner sees the true
     size when it decides whether to broadcast.
     """
-    path = work_folder(rows.sparkSession, "stage")
+    path = f"{within}/{new_run_id()}" if within else work_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

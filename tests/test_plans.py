@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from starlens.catalog import all_queries
 from starlens.operators import joins
-from starlens.sources.workspace import CHECKPOINT_SETTING, work_folder
+from starlens.sources.workspace import CHECKPOINT_SETTING, scratch_folder, stage, work_folder
 from starlens.star import read_star
 from tests.datasets import write_tables
 from tests.support import AS_IF_LARGE, plan_of, settings
@@ -100,6 +101,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in work_folder(spark, "test")
 
 
+def test_a_scratch_folder_takes_only_its_own_tables_along(spark):
+    with scratch_folder(spark) as scratch:
+        result = stage(stage(spark.range(3), scratch))
+    assert not Path(scratch.removeprefix("file:")).exists()
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
