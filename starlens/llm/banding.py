@@ -1,4 +1,4 @@
-"""Components of similar texts from banded signatures, without ever listing a bucket's pairs.
+"""Components of similar texts from banded signatures, without ever shuffling a bucket's pairs.
 
 Texts that share a bucket are sent to a common *group*, named after one of them, its *anchor*. A
 group is cut into blocks of bounded size, two blocks make a *tile*, and a task verifies a tile in
@@ -45,41 +45,42 @@ def similar_components(
     add_text: Callable[[DataFrame], DataFrame],
     sketcher: Sketcher,
     block: BlockSize,
+    scratch: str,
 ) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest it can reach as ``root``.
 
     ``items`` has a unique ``node`` and its ``signature``, and is read several times. ``add_text``
     is called once, with those of its rows that share a bucket and a further column ``entry``. It
-    returns that column and the ``text``.
+    returns that column and the ``text``. Intermediate tables go to the folder ``scratch``.
     """
-    members = settle(shared_buckets(items, sketcher))
+    members = settle(shared_buckets(items, sketcher), scratch)
     homes = members.groupBy("node").agg(F.expr(f"{_FIRST_GROUPS} AS anchors"))
-    wanted = settle(items.join(homes.hint("shuffle_hash"), "node"))
+    wanted = settle(items.join(homes.hint("shuffle_hash"), "node"), scratch)
+    fetched = add_text(wanted.withColumn("entry", F.struct("node", "signature", "anchors")))
+    # Blocks are drawn by row and not by node, so that even a row that is repeated fills none.
+    draw = "xxhash64(monotonically_increasing_id()) AS draw"
     candidates = settle(
-        add_text(wanted.withColumn("entry", F.struct("node", "signature", "anchors"))).select(
-            "entry.*",
-            "text",
-            F.octet_length("text").alias("text_bytes"),
-            # By row and not by node, so that even a row that is repeated fills no single block.
-            F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
-        )
+        fetched.selectExpr("entry.*", "text", "octet_length(text) AS text_bytes", draw), scratch
     )
-
-    entries, reach = candidates.selectExpr("*", "node AS label", "explode(anchors) AS anchor"), 1
-    links, _ = _compare(entries, sketcher, block, reach)
-    forest = union_find(links)
-    while (members := _reopened(members, forest)) is not None:
+    compare = partial(_compare, sketcher=sketcher, block=block, scratch=scratch)
+
+    reach = 1
+    entries = candidates.selectExpr("*", "node AS label", "explode(anchors) AS anchor")
+    links, _ = compare(entries, reach)
+    forest = union_find(links, within=scratch)
+    while (members := _reopened(members, forest, scratch)) is not None:
+        reach *= _REACH_GROWTH
         grouped = members.select("anchor", "node", "label").distinct()
-        entries = settle(grouped.join(candidates.drop("anchors"), "node"))
-        links, unfinished = _compare(entries, sketcher, block, reach := reach * _REACH_GROWTH)
-        forest = union_find(forest.unionByName(links))
+        entries = settle(grouped.join(candidates.drop("anchors"), "node"), scratch)
+        links, unfinished = compare(entries, reach)
+        forest = union_find(forest.unionByName(links), within=scratch)
         if unfinished.isEmpty():
             break
-        members = settle(members.join(unfinished, "anchor", "left_semi"))
+        members = settle(members.join(unfinished, "anchor", "left_semi"), scratch)
     return forest
 
 
-def _reopened(members: DataFrame, forest: DataFrame) -> DataFrame | None:
+def _reopened(members: DataFrame, forest: DataFrame, scratch: str) -> DataFrame | None:
     """The members of buckets that span several components, with their ``label``; None if none."""
     labelled = members.join(forest, "node", "left").selectExpr(
         "bucket", "node", "coalesce(root, node) AS label"
@@ -89,13 +90,14 @@ def _reopened(members: DataFrame, forest: DataFrame) -> DataFrame | None:
         .count()
         .groupBy("bucket")
         .agg(F.expr("min_by(label, struct(-count, label)) AS anchor"), F.expr("count(*) AS labels"))
-        .where("labels > 1")
+        .where("labels > 1"),
+        scratch,
     )
     return None if buckets.isEmpty() else labelled.join(buckets.hint("shuffle_hash"), "bucket")
 
 
 def _compare(
-    entries: DataFrame, sketcher: Sketcher, block: BlockSize, reach: int
+    entries: DataFrame, reach: int, sketcher: Sketcher, block: BlockSize, scratch: str
 ) -> tuple[DataFrame, DataFrame]:
     """Links within groups, and the anchors of those with over ``reach`` blocks of outsiders."""
     large = settle(
@@ -105,7 +107,8 @@ def _compare(
             _blocks_for("label = anchor", block).alias("inner_blocks"),
         )
         .where("outer_blocks + inner_blocks > 2")
-        .withColumn("leading_blocks", F.expr(f"if(outer_blocks <= {reach}, outer_blocks, 1)"))
+        .withColumn("leading_blocks", F.expr(f"if(outer_blocks <= {reach}, outer_blocks, 1)")),
+        scratch,
     )
     sized = entries.join(large, "anchor", "left").fillna(1, large.columns[1:])
     links = (

@@ -7,6 +7,7 @@ component keeps the line that comes first in the corpus.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from starlens.llm.arrays import Ragged
 from starlens.llm.banding import BlockSize, similar_components
 from starlens.llm.tasks import is_blank, row_identity, settle, valid_text, with_outputs, without
 from starlens.llm.verification import Sketcher
+from starlens.sources.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -62,15 +64,16 @@ def dedup_lines(
     A null text stays null and counts 0. Rows that are equal in id and text are one document, and
     each gets its result. Different texts with the same id are different documents.
     """
-    distinct = settle(_distinct_lines(docs, sketcher))
-    forest = similar_components(distinct, lambda wanted: _with_text(wanted, docs), sketcher, block)
-    keepers = (
-        distinct.join(forest.hint("shuffle_hash"), "node", "left")
-        .groupBy(F.coalesce("root", "node"))
-        .agg(F.min("place").alias("place"))
-        .groupBy("place.document")
-        .agg(F.collect_list("place.number").alias("numbers"))
-    )
+    with scratch_folder(docs.sparkSession) as scratch:
+        lines = settle(_distinct_lines(docs, sketcher), scratch)
+        forest = similar_components(lines, partial(_with_text, docs=docs), sketcher, block, scratch)
+        keepers = settle(
+            lines.join(forest.hint("shuffle_hash"), "node", "left")
+            .groupBy(F.coalesce("root", "node"))
+            .agg(F.min("place").alias("place"))
+            .groupBy("place.document")
+            .agg(F.collect_list("place.number").alias("numbers"))
+        )
     return _rewritten(docs, keepers)
 
 

@@ -9,6 +9,7 @@ collisions explain, estimates the similarity, and the likely pairs are verified
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from starlens.llm.arrays import Ragged
 from starlens.llm.banding import BlockSize, similar_components
 from starlens.llm.tasks import is_blank, settle, valid_text, with_outputs, without
 from starlens.llm.verification import Sketcher
+from starlens.sources.workspace import scratch_folder
 
 _MANTISSA_BITS = 10
 # A hash value is the number of its throw, followed by this many random bits.
@@ -100,34 +102,29 @@ def near_duplicate_groups(
     A row without words or without an id is linked with nothing, and kept. A repeated row is
     reported each time. If different texts share an id, their groups may merge through it.
     """
-    described = settle(
-        with_outputs(
-            docs.select(F.col("doc_id").cast("long"), "text"),
-            sketcher.describe,
-            "n_shingles long, digest binary, signature binary",
-            slice_bytes=1 << 18,
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    outputs = "n_shingles long, digest binary, signature binary"
+    sketched = with_outputs(texts, sketcher.describe, outputs, slice_bytes=1 << 18)
+    comparable = "doc_id IS NOT NULL AND n_shingles > 0"
+    with scratch_folder(docs.sparkSession) as scratch:
+        sketched = settle(sketched, scratch)
+        by_set = sketched.where(comparable).groupBy("digest", "signature")
+        sets = settle(by_set.agg(F.min("doc_id").alias("node")), scratch)
+        forest = similar_components(sets, partial(_with_text, texts), sketcher, block, scratch)
+        component = f"if({comparable}, coalesce(root, node), doc_id) AS component_id"
+        return settle(
+            sketched.join(sets.join(forest, "node", "left"), "digest", "left")
+            .selectExpr("doc_id", "n_shingles", component)
+            .withColumn("kept", F.expr("component_id <=> doc_id"))
         )
-    )
-    comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    sets = settle(
-        described.where(comparable)
-        .groupBy("digest", "signature")
-        .agg(F.min("doc_id").alias("node"))
-    )
 
-    def add_text(wanted: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-        worded = texts.where(~is_blank(F.col("text").cast("string")))
-        return worded.join(wanted.hint("shuffle_hash"), "node").withColumn("text", valid_text())
-
-    forest = similar_components(sets, add_text, sketcher, block)
-    roots = sets.join(forest, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
-    component = F.when(comparable, F.col("root")).otherwise(F.col("doc_id"))
-    return described.join(roots, "digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+
+def _with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return (
+        texts.where(~is_blank(F.col("text")))
+        .withColumnRenamed("doc_id", "node")
+        .join(wanted.hint("shuffle_hash"), "node")
+        .withColumn("text", valid_text())
     )
 
 

@@ -94,7 +94,7 @@ def with_outputs(
     return rows.select(*without(rows, schema.names), derived)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write the rows to shared storage, and let Spark drop the shuffle files that led to them.
 
     A job of many steps then needs local disk for its largest shuffle, not for all together.
@@ -103,7 +103,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = conf.get(_RELEASE_SHUFFLES)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows)
+        return stage(rows, within)
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
 

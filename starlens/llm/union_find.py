@@ -11,11 +11,13 @@ from starlens.operators.reshape import stack
 FOREST = "node long, root long"
 
 
-def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+def union_find(
+    links: DataFrame, links_per_task: int = 500_000, within: str | None = None
+) -> DataFrame:
     """Each linked ``node`` with its ``root``, the smallest node of its component.
 
     ``links`` has the same two columns, in any direction; it is read twice. Roots have no row, and
-    links that are null or lead to their own node are ignored.
+    links that are null or lead to their own node are ignored. Tables are kept ``within`` a folder.
 
     Every shard unites its own links in memory, which leaves it a forest of stars. Then paths are
     compressed across shards by pointing each node at its grandparent, and the links are dealt
@@ -27,11 +29,11 @@ def union_find(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     shards = links.count() // links_per_task + 1
     while True:
         sharded = links.withColumn("shard", F.pmod(F.xxhash64("node"), shards))
-        forest = settle(sharded.groupBy("shard").applyInArrow(_unite, FOREST))
+        forest = settle(sharded.groupBy("shard").applyInArrow(_unite, FOREST), within)
         if shards == 1 or _is_flat(forest):
             return forest
-        parents = settle(forest.groupBy("node").agg(F.min("root")).toDF("root", "grandparent"))
-        links = forest.join(parents, "root", "left").selectExpr(
+        parents = forest.groupBy("node").agg(F.min("root")).toDF("root", "grandparent")
+        links = forest.join(settle(parents, within), "root", "left").selectExpr(
             "node", "coalesce(grandparent, root) AS root"
         )
 
