@@ -18,17 +18,19 @@ from starlens.llm.verification import Sketcher
 _BATCHES_AT_ONCE = 4
 
 
-def shared_buckets(items: DataFrame, sketcher: Sketcher, keys_per_task: int = 1 << 21) -> DataFrame:
+def shared_buckets(items: DataFrame, sketcher: Sketcher, keys_per_task: int = 1 << 23) -> DataFrame:
     """``bucket`` and ``node`` for every band of a ``signature`` that another item has too.
 
     ``anchor`` is the smallest of the bucket's nodes that met this one in a task. A node that met
     others on both sides of the shuffle has a row for each side.
     """
-    shards = items.count() * sketcher.bands // keys_per_task + 1
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(partitions, items.count() * sketcher.bands // keys_per_task + 1)
     scatter = partial(_scatter, sketcher=sketcher, shards=shards)
     return (
         items.select("node", "signature")
-        .mapInArrow(scatter, "shard long, keys binary, nodes binary")
+        .mapInArrow(scatter, "shard int, keys binary, nodes binary")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(_gather, "bucket long, node long, anchor long")
     )
@@ -69,7 +71,7 @@ def _scatter(
         offsets = np.append(cuts, [len(firsts), len(sent)])
         yield pa.record_batch(
             {
-                "shard": np.append(own_shards[cuts], int(keys.sum()) % shards),
+                "shard": np.append(own_shards[cuts], int(keys.sum()) % shards).astype(np.int32),
                 "keys": Ragged(keys[sent], offsets).to_binary().cast(pa.binary()),
                 "nodes": Ragged(nodes[sent], offsets).to_binary().cast(pa.binary()),
             }
