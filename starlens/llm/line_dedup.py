@@ -83,9 +83,12 @@ def _lines(text: Column) -> Column:
 
 def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
     """A ``node`` for each distinct line, with its ``signature`` and its first ``place``."""
-    lines = docs.select(
-        row_identity().alias("document"), F.posexplode(_lines(valid_text())).alias("number", "line")
-    ).where(~is_blank(F.col("line")))
+    # Selected beside the generator, the identity would hash the whole text again for every line.
+    lines = (
+        docs.select(row_identity().alias("document"), "text")
+        .select("document", F.posexplode(_lines(valid_text())).alias("number", "line"))
+        .where(~is_blank(F.col("line")))
+    )
     return (
         with_outputs(lines, sketcher.sign, "signature binary", F.col("line"), slice_bytes=1 << 17)
         .groupBy(F.xxhash64("line"), "signature")

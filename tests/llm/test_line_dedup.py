@@ -7,11 +7,11 @@ import pyarrow as pa
 
 from starlens.llm import queries
 from starlens.llm.banding import BlockSize
-from starlens.llm.line_dedup import LineMinHash, dedup_lines
+from starlens.llm.line_dedup import LineMinHash, _distinct_lines, dedup_lines
 from starlens.llm.tables import read_corpus_table
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, settings
 
 
 def shingles(line):
@@ -62,6 +62,15 @@ def test_very_long_lines_and_very_many(spark):
     assert [row.text for row in result] == [long, "own", "\n".join(many)]
 
 
+def test_a_text_is_hashed_before_it_is_split_into_lines(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    documents(spark, ["a\nb"]).write.parquet(path)
+    plan = plan_of(_distinct_lines(spark.read.parquet(path), LineMinHash()))
+    per_document, per_line = plan.split("posexplode(")
+    assert "xxhash64(text" in per_document
+    assert "xxhash64(text" not in per_line
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a\nb"), (1, "b\nc"), (1, "b\nc"), (1, "d\na"), (2, "c\nd")]
     docs = frame(spark, "doc_id long, text string", rows)
