@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.money import accuracy, relative_change, total
+from starlens.operators.joins import fits_broadcast
 from starlens.operators.reshape import stack, union_all
 from starlens.plans.measures.evaluation import evaluate
 from starlens.star import Slicers, Star
 
+_COUNTRIES_PER_LIST = 1024
+
 
 def kpi_cards(star: Star, year: int, slicers: Slicers | None = None) -> DataFrame:
     """The five figures as one row, under any slicers."""
@@ -58,13 +61,18 @@ def kpi_grid(star: Star, year: int) -> DataFrame:
 def _country_brand_choices(star: Star) -> DataFrame:
     """Each entry of the brand slicer with the entries of the country slicer, blanks included.
 
-    Only the countries are gathered into one list, as they don't grow with the business.
+    A country is free text, so those of a large dimension are dealt into lists of bounded size.
     """
-    countries = star.customer.agg(F.collect_set("country_region")).scalar()
+    countries = star.members("customer", ["country_region"])
+    n_lists = 1 if fits_broadcast(countries) else countries.count() // _COUNTRIES_PER_LIST + 1
+    lists = countries.groupBy(F.pmod(F.hash("country_region"), n_lists).alias("list")).agg(
+        F.collect_list("country_region").alias("countries")
+    )
     blank = star.product.sparkSession.range(1).selectExpr("string(NULL)")
     return (
         star.members("product", ["brand"])
         .union(blank)
-        .withColumn("countries", countries)
+        .selectExpr("brand", f"explode(sequence(0, {n_lists - 1})) AS list")
+        .join(lists, "list", "left")
         .selectExpr("brand", "explode_outer(countries) AS country_region")
     )

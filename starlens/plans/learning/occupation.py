@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from starlens.functions.text import UNKNOWN, row_hash
 from starlens.operators.joins import lookup
 from starlens.sources.workspace import checkpoint, stage
-from starlens.star import Star
+from starlens.star import RequestError, Star
 
 # One in this many customers with a known occupation is held out to measure the model.
 _HOLDOUT_EVERY = 5
 
 
-def predict_occupations(star: Star, attributes: Sequence[str] = ("category",)) -> DataFrame:
+def predict_occupations(
+    star: Star, attributes: Sequence[str] = ("category",), max_occupations: int = 10_000
+) -> DataFrame:
     """Every customer's ``customer_role`` in training, and their ``predicted_occupation``.
 
     A feature is one combination of the product ``attributes``. Customers without usable purchases
-    get the commonest occupation.
+    get the commonest occupation. Every purchase is scored for every occupation, so more than
+    ``max_occupations`` of them raise ``RequestError``: such a column is free text, not a class.
     """
     role = f"""
         CASE WHEN occupation = '{UNKNOWN}' THEN 'unknown'
@@ -31,12 +34,14 @@ def predict_occupations(star: Star, attributes: Sequence[str] = ("category",)) -
     """
     customers = star.customer.selectExpr("customer_key", "occupation", f"{role} AS customer_role")
     trainers = customers.where("customer_role = 'train'")
+    priors = checkpoint(trainers.groupBy("occupation").agg(F.expr("ln(count(*)) AS prior")))
+    if (found := priors.count()) > max_occupations:
+        raise RequestError(f"{found} occupations are more than the {max_occupations} allowed")
     baskets = checkpoint(
         star.lines(*attributes)
         .groupBy("customer_key", F.expr(f"{row_hash(attributes)} AS feature"))
         .agg(F.expr("count(*) AS lines"))
     )
-    priors = checkpoint(trainers.groupBy("occupation").agg(F.expr("ln(count(*)) AS prior")))
     model = _likelihoods(baskets.join(trainers, "customer_key"), priors)
     best = (
         lookup(baskets, model, "feature", spread_by="customer_key")

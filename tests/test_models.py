@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from starlens.plans.learning import queries
+from starlens.plans.learning.occupation import predict_occupations
+from starlens.star import RequestError, read_star
 from tests.datasets import awkward_tables, calendar_rows, table_rows, write_tables
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql, settings
 
@@ -182,6 +184,14 @@ def test_without_known_occupations_nothing_is_predicted(spark, tmp_path):
     assert_same_rows(predicted, [(1, "Unknown", "unknown", None)])
 
 
+def test_too_many_occupations_are_refused(spark, tmp_path):
+    customers = [{"customer_key": key, "occupation": f"Job {key}"} for key in (1, 2, 3)]
+    star = read_star(spark, write_tables(tmp_path, {"mart_customer": customers}))
+    with pytest.raises(RequestError, match="3 occupations"):
+        predict_occupations(star, max_occupations=2)
+    assert predict_occupations(star, max_occupations=3).count() == 3
+
+
 def lasting(first: date, days: int, alert: str, factor: float) -> dict:
     """The same fault on each of some consecutive days on which the shops are open."""
     run = (first + timedelta(offset) for offset in range(days))

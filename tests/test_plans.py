@@ -11,7 +11,7 @@ from starlens.operators import joins
 from starlens.sources.workspace import CHECKPOINT_SETTING, scratch_folder, stage, work_folder
 from starlens.star import read_star
 from tests.datasets import write_tables
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 
 QUERIES = all_queries()
 
@@ -112,3 +112,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_the_kpi_grid_is_whole_when_its_countries_fill_many_lists(
+    spark, awkward_folder, monkeypatch
+):
+    monkeypatch.setattr("starlens.plans.dashboard.cards._COUNTRIES_PER_LIST", 1)
+    with settings(spark, AS_IF_LARGE):
+        grid = QUERIES["kpi_summary"](spark, awkward_folder)
+        assert_matches_sql(grid, awkward_folder, "kpi_summary")
