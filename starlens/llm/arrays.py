@@ -18,6 +18,7 @@ ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_WORK_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -143,38 +144,54 @@ def hash_all(strings: np.ndarray | list[bytes]) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix 64-bit values in place, one to one, so that every bit depends on all."""
+    """Mix unsigned values in place, one to one, so that every bit depends on all."""
+    shift, shifted = 4 * values.itemsize - 1, np.empty_like(values)
     for multiplier in _SCRAMBLERS:
-        values ^= values >> np.uint64(31)
-        values *= multiplier
-    values ^= values >> np.uint64(31)
+        values ^= np.right_shift(values, shift, out=shifted)
+        values *= multiplier.astype(values.dtype)
+    values ^= np.right_shift(values, shift, out=shifted)
     return values
 
 
-def ngrams(items: Ragged, width: int) -> Ragged:
-    """A 64-bit hash of every ``width`` consecutive values of a row. Shorter rows have none."""
-    hashes, covered = items.values.astype(np.uint64) + GOLDEN, 1
+def ngrams(items: Ragged, width: int, dtype: type[np.unsignedinteger] = np.uint64) -> Ragged:
+    """A hash of every ``width`` consecutive values of a row. Shorter rows have none."""
+    within_row = np.ones(len(items.values), bool)
+    for step in range(1, width):
+        within_row[items.offsets[items.offsets >= step] - step] = False
+    offsets = offsets_of(np.maximum(items.lengths - width + 1, 0))
+    hashes, filled = np.empty(offsets[-1], dtype), 0
+    # Small work arrays stay in the CPU's cache, and are reused without new pages from the system.
+    at_once = _WORK_BYTES // hashes.itemsize
+    for first in range(0, len(within_row), at_once):
+        sums = _window_sums(items.values[first : first + at_once + width - 1].astype(dtype), width)
+        found = scramble(sums[within_row[first : first + len(sums)]])
+        hashes[filled : filled + len(found)] = found
+        filled += len(found)
+    return Ragged(hashes, offsets)
+
+
+def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """Every ``width`` consecutive values as the coefficients of a polynomial in ``GOLDEN``."""
+    sums, covered = values + GOLDEN.astype(values.dtype), 1
     while covered < width:
         # Two windows make one that is up to twice as wide.
         shift = min(covered, width - covered)
-        following = hashes[shift:]
-        hashes = hashes[: len(following)] * np.uint64(pow(int(GOLDEN), covered, 2**64))
-        hashes += following
+        following = sums[shift:]
+        sums = sums[: len(following)] * pow(int(GOLDEN), covered, 256**values.itemsize)
+        sums += following
         covered += shift
-    within_row = np.ones(len(items.values), bool)
-    for step in range(1, width):
-        within_row[items.offsets[items.offsets >= step] - step] = False
-    lengths = np.maximum(items.lengths - width + 1, 0)
-    return Ragged(scramble(hashes[within_row[: len(hashes)]]), offsets_of(lengths))
+    return sums
 
 
-def shingles(items: Ragged, width: int) -> Ragged:
+def shingles(items: Ragged, width: int, dtype: type[np.unsignedinteger] = np.uint64) -> Ragged:
     """Like ``ngrams``, but a shorter row that isn't empty is one shingle."""
     lengths = items.lengths
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-    filler = np.iinfo(items.values.dtype).max
-    padded = np.insert(items.values, np.repeat(items.offsets[1:], missing), filler)
-    return ngrams(Ragged(padded, offsets_of(lengths + missing)), width)
+    if missing.any():
+        filler = np.iinfo(items.values.dtype).max
+        padded = np.insert(items.values, np.repeat(items.offsets[1:], missing), filler)
+        items = Ragged(padded, offsets_of(lengths + missing))
+    return ngrams(items, width, dtype)
 
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:

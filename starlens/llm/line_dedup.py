@@ -35,19 +35,19 @@ class LineMinHash(Sketcher):
     registers: int = 80
     band_rows: int = 5
 
-    def shingles(self, texts: pa.Array) -> Ragged:
+    def shingles(self, texts: pa.Array, dtype: type[np.unsignedinteger] = np.uint64) -> Ragged:
         characters = arrays.code_points(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
-        return arrays.shingles(characters, self.shingle_size)
+        return arrays.shingles(characters, self.shingle_size, dtype)
 
     def sign(self, lines: pa.Array) -> Sequence:
         """The signature of each line, none of which is blank: every minimum folded to 16 bits."""
-        shingles = self.shingles(lines)
-        hashes = shingles.values.astype(np.uint32)
+        shingles = self.shingles(lines, np.uint32)
         seeds = arrays.scramble(np.arange(1, self.registers + 1, dtype=np.uint64) * arrays.GOLDEN)
-        permuted, minima = np.empty_like(hashes), np.empty((self.registers, len(lines)), np.uint32)
+        hashes, minima = shingles.values, np.empty((self.registers, len(lines)), np.uint32)
         for multiplier, least in zip(seeds.astype(np.uint32) | 1, minima):
-            np.multiply(hashes, multiplier, out=permuted)
-            np.minimum.reduceat(permuted, shingles.offsets[:-1], out=least)
+            # A product of odd numbers is odd, so each step gives another permutation.
+            hashes *= multiplier
+            np.minimum.reduceat(hashes, shingles.offsets[:-1], out=least)
         folded = (minima ^ minima >> 16).astype("<u2").T.ravel()
         return [Ragged(folded, np.arange(len(lines) + 1) * self.registers).to_binary()]
 

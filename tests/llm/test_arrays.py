@@ -4,13 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starlens.llm import arrays
 from starlens.llm.counting import sparse_counts
 from starlens.llm.tasks import slices
-from tests.llm.support import TRICKY_TEXT, spaced_words, windows
+from tests.llm.support import TRICKY_TEXT, prose, spaced_words, windows
 
 BATCHES = st.lists(st.none() | TRICKY_TEXT, min_size=1, max_size=6)
 
@@ -37,6 +38,18 @@ def test_shingle_hashes_are_equal_exactly_for_equal_shingles(texts, width):
     assert found == expected
 
 
+@pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
+@pytest.mark.parametrize("width", [1, 3, 8])
+def test_an_ngram_has_one_hash_wherever_the_work_arrays_end(width, dtype, monkeypatch):
+    monkeypatch.setattr(arrays, "_WORK_BYTES", 40)
+    texts = [prose(1, 300), "", "ab", prose(1, 200), "c"]
+    hashed = arrays.ngrams(arrays.code_points(pa.array(texts)), width, dtype)
+    grams = [[text[at : at + width] for at in range(len(text) - width + 1)] for text in texts]
+    pairs = {pair for row in zip(grams, hashed, strict=True) for pair in zip(*row, strict=True)}
+    assert hashed.values.dtype == dtype
+    assert len(pairs) == len(dict(pairs)) == len(set(hashed.values))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 7)), min_size=1), st.sampled_from([3, 31, 40]))
 def test_sparse_counts(rows, bits):
