@@ -21,6 +21,7 @@ from starlens.llm.chat_template import (
 )
 from starlens.llm.chunks import ChunkEncoder
 from starlens.llm.tasks import SLICE_BYTES, share
+from starlens.operators.reshape import union_all
 
 PARTS = (
     "array<struct<kind: string, text: string, uri: string, "
@@ -28,8 +29,8 @@ PARTS = (
 )
 
 _SEGMENTS = (
-    "conv_id long, segment struct<block: long, piece: long>, n_turns long, text string, "
-    "loss_spans array<struct<start: long, end: long>>, "
+    "conv_id long, segment struct<block: long, piece: long>, whole boolean, "
+    "n_turns long, text string, loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<kind: string, uri: string, position: long, n_tokens: long>>, "
     "n_tokens long"
 )
@@ -54,6 +55,7 @@ class _Segment:
     loss_spans: _Spans = field(default_factory=list)
     attachments: list[Attachment] = field(default_factory=list)
     n_tokens: int = 0
+    ends_block: bool = False
 
     def add(self, turn: FlatTurn, n_tokens: int, learned: _Spans) -> None:
         base = self.length
@@ -86,7 +88,8 @@ def format_conversations(
 
     A conversation is normally one row. It continues in another after each ``segment_turns`` turn
     numbers, which spreads a huge one over many tasks, and once a row has ``segment_chars``. Its
-    rows in the order of ``segment`` are the whole conversation.
+    rows in the order of ``segment`` are the whole conversation. ``whole`` marks the usual case: a
+    conversation in a single row, whose turn numbers lie between 0 and ``segment_turns - 1``.
 
     Null turns come last, equal turns are ordered by role and content, and repeated rows all stay.
     A null role or text is empty. The rows without a ``conv_id`` form one conversation.
@@ -101,33 +104,50 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, waiting = [], 0
         flat = _flattened(batches, shared.value, costs)
-        for (conv_id, block), group in groupby(flat, itemgetter(0)):
+        for (conv_id, block, only_block), group in groupby(flat, itemgetter(0)):
             for piece, segment in enumerate(_segments(group, mask, segment_chars)):
-                rows.append((conv_id, (block, piece), *segment.columns()))
+                whole = only_block and piece == 0 and segment.ends_block
+                rows.append((conv_id, (block, piece), whole, *segment.columns()))
                 if (waiting := waiting + segment.length) >= SLICE_BYTES:
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                     rows, waiting = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
+    return _in_blocks(turns, segment_turns).mapInArrow(assemble, schema)
+
+
+def _in_blocks(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """The turns of each block together and in order.
+
+    If a conversation has turns outside block 0, that block begins with a row that says so and is
+    no turn. Its task thus learns that it holds only a part, without a join that moves the texts.
+    """
+    block = f"bigint(turn) DIV {segment_turns:d} - int(bigint(turn) < 0)"
+    rows = turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        f"coalesce({block}, {_LAST_BLOCK}) AS block",
+        "true AS is_turn",
+        "turn",
+        "make_valid_utf8(string(role)) AS role",
+        "parts",
+    )
+    continued = rows.where("block != 0").select("conv_id").distinct()
     return (
-        turns.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            f"coalesce(bigint(turn) DIV {segment_turns:d}, {_LAST_BLOCK}) AS block",
-            "turn",
-            "make_valid_utf8(string(role)) AS role",
-            "parts",
-        )
+        union_all([rows, continued.selectExpr("conv_id", "0L AS block", "false AS is_turn")])
         .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", "turn", "role", "parts")
+        .sortWithinPartitions(rows.columns)
         .drop("turn")
-        .mapInArrow(assemble, schema)
     )
 
 
 def _flattened(
     batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder, costs: MediaCosts
 ) -> Iterator[tuple[tuple, FlatTurn, int]]:
-    """Each turn's conversation and block, its formatted form, and its expanded token count."""
+    """Each turn's place, its formatted form, and its expanded token count.
+
+    The place is the conversation, the block, and whether that is block 0 and the only one.
+    """
+    continued = None
     for batch in batches:
         for first in range(0, len(batch), _TURNS_AT_ONCE):
             rows = batch.slice(first, _TURNS_AT_ONCE).to_pylist()
@@ -137,7 +157,11 @@ def _flattened(
             for row, turn in zip(rows, flat):
                 written = sum(islice(counts, 1 + len(turn.text_spans))) + _MARKERS_PER_TURN
                 attached = sum(each.n_tokens for each in turn.attachments)
-                yield (row["conv_id"], row["block"]), turn, written + attached
+                key = row["conv_id"], row["block"]
+                if row["is_turn"]:
+                    yield (*key, row["block"] == 0 and key != continued), turn, written + attached
+                else:
+                    continued = key
 
 
 def _prose(turn: FlatTurn) -> list[str]:
@@ -153,4 +177,5 @@ def _segments(
             yield segment
             segment = _Segment()
         segment.add(turn, n_tokens, mask(turn))
+    segment.ends_block = True
     yield segment

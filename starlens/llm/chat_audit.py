@@ -1,60 +1,95 @@
 """Digests of formatted conversations, to prove that formatting lost and changed nothing."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starlens.llm.chat_template import read_turns, unescape
-from starlens.llm.tasks import slices
+from starlens.llm.tasks import SLICE_BYTES, slices
 
 _DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, "
     "formatted_chars long, n_tokens long"
 )
+_ROWS_AT_ONCE = 10_000
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
     """One row per conversation, read back from the output of ``format_conversations``.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 can't be split, so
-    the segments of a conversation stream through one task, which holds one at a time.
-    """
-    schema = StructType.fromDDL(_DIGESTS)
-    row_type = pa.struct(list(to_arrow_schema(schema)))
-
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch["text"]))
-        segments = (row for part in parts for row in part.to_pylist())
-        conversations = groupby(segments, itemgetter("conv_id"))
-        for rows in batched(((key, *_digests(group)) for key, group in conversations), 10_000):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+    and ``loss_sha256`` cover the unescaped text under the loss mask.
 
-    return (
-        formatted.select("conv_id", "segment", "text", "loss_spans", "n_tokens")
+    A ``whole`` conversation is digested where it lies, so its text is not shuffled. SHA-256 can't
+    be split, so the segments of any other stream through one task, which holds one at a time.
+    """
+    digests = F.lit(None).cast(StructType.fromDDL(_DIGESTS)).alias("digests")
+    rows = formatted.select(
+        "conv_id", "segment", "whole", "text", "loss_spans", "n_tokens", digests
+    )
+    ordered = (
+        _map_rows(rows, _digest_whole, rows.schema)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "segment")
-        .mapInArrow(audit, schema)
     )
+    return (
+        _map_rows(ordered, _digest_segmented, rows.select("conv_id", "digests").schema)
+        .select("conv_id", "digests.*")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+    )
+
+
+def _map_rows(
+    rows: DataFrame, change: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType
+) -> DataFrame:
+    """Stream each partition through ``change``, with little ``text`` in memory at a time."""
+    schema = schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+        waiting, size = [], 0
+        for row in change(row for part in parts for row in part.to_pylist()):
+            waiting.append(row)
+            size += len(row.get("text", ""))
+            if size >= SLICE_BYTES or len(waiting) >= _ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+    for row in rows:
+        yield {"conv_id": row["conv_id"], "digests": _digests([row])} if row["whole"] else row
+
+
+def _digest_segmented(rows: Iterator[dict]) -> Iterator[dict]:
+    for conv_id, segments in groupby(rows, itemgetter("conv_id")):
+        first = next(segments)
+        digests = first["digests"] or _digests(chain([first], segments))
+        yield {"conv_id": conv_id, "digests": digests}
 
 
-def _digests(segments: Iterable[dict]) -> tuple:
+def _digests(segments: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
-    n_turns = loss_chars = formatted_chars = n_tokens = 0
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
     for segment in segments:
         for role, texts, _ in read_turns(segment["text"]):
             turns.update(f"{role}\n{''.join(texts)}\n".encode())
-            n_turns += 1
+            totals["n_turns"] += 1
         for span in segment["loss_spans"]:
             learned = unescape(segment["text"][span["start"] : span["end"]])
             loss.update(learned.encode())
-            loss_chars += len(learned)
-        formatted_chars += len(segment["text"])
-        n_tokens += segment["n_tokens"]
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_tokens
+            totals["loss_chars"] += len(learned)
+        totals["formatted_chars"] += len(segment["text"])
+        totals["n_tokens"] += segment["n_tokens"]
+    return totals | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}

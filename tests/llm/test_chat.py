@@ -113,3 +113,15 @@ def test_a_huge_conversation_is_cut_into_bounded_segments(spark, encoder):
     assert max(len(row.text) for row in segments.collect()) < 4100
     (row,) = audit_conversations(segments).collect()
     assert row[1:5] == digests([("assistant", str(turn)) for turn in range(3000)])
+
+
+def test_only_conversations_in_a_single_row_are_whole(spark, encoder):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [-1, 0], 4: [1, None], 5: [8, 9], 6: [0] * 9, None: [2, 7]}
+    rows = [(key, turn, "assistant", str(turn)) for key, own in numbers.items() for turn in own]
+    turns = frame(spark, SCHEMAS["conversations"], rows)
+    turns = turns.withColumn("parts", text_parts(F.col("text")))
+    segments = format_conversations(turns, encoder, segment_turns=4, segment_chars=100)
+    assert [row.conv_id for row in segments.collect() if row.whole] == [1]
+    assert {row.conv_id: row[1:5] for row in audit_conversations(segments).collect()} == {
+        key: digests([("assistant", str(turn)) for turn in own]) for key, own in numbers.items()
+    }
