@@ -42,26 +42,23 @@ class BlockSize:
 
 def similar_components(
     items: DataFrame,
-    add_text: Callable[[DataFrame], DataFrame],
+    fetch: Callable[[DataFrame], DataFrame],
     sketcher: Sketcher,
     block: BlockSize,
     scratch: str,
 ) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest it can reach as ``root``.
 
-    ``items`` has a unique ``node`` and its ``signature``, and is read several times. ``add_text``
-    is called once, with those of its rows that share a bucket and a further column ``entry``. It
-    returns that column and the ``text``. Intermediate tables go to the folder ``scratch``.
+    ``items`` has a unique ``node`` and its ``signature``, and is read twice. ``fetch`` is called
+    once, with the ``node`` and ``anchors`` of the items that share a bucket, and adds their
+    ``signature`` and ``text``. Intermediate tables go to the folder ``scratch``.
     """
     members = settle(shared_buckets(items, sketcher), scratch)
     homes = members.groupBy("node").agg(F.expr(f"{_FIRST_GROUPS} AS anchors"))
-    wanted = settle(items.join(homes.hint("shuffle_hash"), "node"), scratch)
-    fetched = add_text(wanted.withColumn("entry", F.struct("node", "signature", "anchors")))
+    fetched = fetch(homes).select("node", "signature", "anchors", "text")
     # Blocks are drawn by row and not by node, so that even a row that is repeated fills none.
     draw = "xxhash64(monotonically_increasing_id()) AS draw"
-    candidates = settle(
-        fetched.selectExpr("entry.*", "text", "octet_length(text) AS text_bytes", draw), scratch
-    )
+    candidates = settle(fetched.selectExpr("*", "octet_length(text) AS text_bytes", draw), scratch)
     compare = partial(_compare, sketcher=sketcher, block=block, scratch=scratch)
 
     reach = 1

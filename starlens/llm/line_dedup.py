@@ -22,6 +22,9 @@ from starlens.llm.tasks import is_blank, row_identity, settle, valid_text, with_
 from starlens.llm.verification import Sketcher
 from starlens.sources.workspace import scratch_folder
 
+# Every character yields a hash that is read once per register, so a slice must stay in the cache.
+_SLICE_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class LineMinHash(Sketcher):
@@ -66,9 +69,11 @@ def dedup_lines(
     """
     with scratch_folder(docs.sparkSession) as scratch:
         lines = settle(_distinct_lines(docs, sketcher), scratch)
-        forest = similar_components(lines, partial(_with_text, docs=docs), sketcher, block, scratch)
+        places = lines.select("node", "place")
+        fetch = partial(_fetch, places=places, docs=docs, sketcher=sketcher)
+        forest = similar_components(lines, fetch, sketcher, block, scratch)
         keepers = settle(
-            lines.join(forest.hint("shuffle_hash"), "node", "left")
+            places.join(forest.hint("shuffle_hash"), "node", "left")
             .groupBy(F.coalesce("root", "node"))
             .agg(F.min("place").alias("place"))
             .groupBy("place.document")
@@ -81,6 +86,10 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _signed(lines: DataFrame, sketcher: LineMinHash) -> DataFrame:
+    return with_outputs(lines, sketcher.sign, "signature binary", F.col("line"), _SLICE_BYTES)
+
+
 def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
     """A ``node`` for each distinct line, with its ``signature`` and its first ``place``."""
     # Selected beside the generator, the identity would hash the whole text again for every line.
@@ -90,24 +99,34 @@ def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
         .where(~is_blank(F.col("line")))
     )
     return (
-        with_outputs(lines, sketcher.sign, "signature binary", F.col("line"), slice_bytes=1 << 17)
+        _signed(lines, sketcher)
         .groupBy(F.xxhash64("line"), "signature")
         .agg(F.min(F.struct("document", "number")).alias("place"))
         .select(F.monotonically_increasing_id().alias("node"), "signature", "place")
     )
 
 
-def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = lines.groupBy("place.document").agg(
-        F.collect_list(F.struct("place.number", "entry")).alias("wanted")
+def _fetch(
+    nodes: DataFrame, places: DataFrame, docs: DataFrame, sketcher: LineMinHash
+) -> DataFrame:
+    """The nodes with the ``text`` and ``signature`` of their lines.
+
+    A signature is nearly as large as a line. Signing the few wanted lines again costs less than
+    shuffling the signatures of all.
+    """
+    wanted = (
+        places.join(nodes.hint("shuffle_hash"), "node")
+        .groupBy("place.document")
+        .agg(F.collect_list(F.struct("place.number", "node", "anchors")).alias("wanted"))
     )
-    return (
+    lines = (
         docs.select(row_identity().alias("document"), "text")
         .join(wanted.hint("shuffle_hash"), "document")
         .select(_once(_lines(valid_text())).alias("lines"), "wanted")
-        .selectExpr("inline(transform(wanted, w -> struct(w.entry, lines[w.number])))")
-        .toDF("entry", "text")
+        .selectExpr("inline(transform(wanted, w -> struct(w.node, w.anchors, lines[w.number])))")
+        .toDF("node", "anchors", "line")
     )
+    return _signed(lines, sketcher).withColumnRenamed("line", "text")
 
 
 def _once(value: Column) -> Column:

@@ -110,7 +110,8 @@ def near_duplicate_groups(
         sketched = settle(sketched, scratch)
         by_set = sketched.where(comparable).groupBy("digest", "signature")
         sets = settle(by_set.agg(F.min("doc_id").alias("node")), scratch)
-        forest = similar_components(sets, partial(_with_text, texts), sketcher, block, scratch)
+        fetch = partial(_fetch, sets=sets, texts=texts, scratch=scratch)
+        forest = similar_components(sets, fetch, sketcher, block, scratch)
         component = f"if({comparable}, coalesce(root, node), doc_id) AS component_id"
         return settle(
             sketched.join(sets.join(forest, "node", "left"), "digest", "left")
@@ -119,7 +120,9 @@ def near_duplicate_groups(
         )
 
 
-def _with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _fetch(nodes: DataFrame, sets: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+    """The nodes with the ``signature`` and ``text`` of their documents."""
+    wanted = settle(sets.drop("digest").join(nodes.hint("shuffle_hash"), "node"), scratch)
     return (
         texts.where(~is_blank(F.col("text")))
         .withColumnRenamed("doc_id", "node")
