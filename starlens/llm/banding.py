@@ -15,14 +15,12 @@ capped or sampled, so the result doesn't depend on block sizes or partitioning.
 anchors take both sides straight from a shuffle, which lets adaptive execution split hot keys.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.buckets import shared_buckets
 from starlens.llm.tasks import settle
 from starlens.llm.union_find import FOREST, union_find
 from starlens.llm.verification import Sketcher, link_tiles
@@ -40,25 +38,23 @@ class BlockSize:
     text_bytes: int = 2 << 20
 
 
+def first_groups(members: DataFrame) -> DataFrame:
+    """Each ``node`` of ``shared_buckets``, with the ``anchors`` of the groups it first goes to."""
+    return members.groupBy("node").agg(F.expr(f"{_FIRST_GROUPS} AS anchors")).hint("shuffle_hash")
+
+
 def similar_components(
-    items: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    sketcher: Sketcher,
-    block: BlockSize,
-    scratch: str,
+    members: DataFrame, texts: DataFrame, sketcher: Sketcher, block: BlockSize, scratch: str
 ) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest it can reach as ``root``.
 
-    ``items`` has a unique ``node`` and its ``signature``, and is read twice. ``fetch`` is called
-    once, with the ``node`` and ``anchors`` of the items that share a bucket, and adds their
-    ``signature`` and ``text``. Intermediate tables go to the folder ``scratch``.
+    ``members`` is a stored result of ``shared_buckets``. ``texts`` has its ``first_groups`` with
+    their ``signature`` and ``text``, and is read once. Intermediate tables go to ``scratch``.
     """
-    members = settle(shared_buckets(items, sketcher), scratch)
-    homes = members.groupBy("node").agg(F.expr(f"{_FIRST_GROUPS} AS anchors"))
-    fetched = fetch(homes).select("node", "signature", "anchors", "text")
+    texts = texts.select("node", "signature", "anchors", "text")
     # Blocks are drawn by row and not by node, so that even a row that is repeated fills none.
     draw = "xxhash64(monotonically_increasing_id()) AS draw"
-    candidates = settle(fetched.selectExpr("*", "octet_length(text) AS text_bytes", draw), scratch)
+    candidates = settle(texts.selectExpr("*", "octet_length(text) AS text_bytes", draw), scratch)
     compare = partial(_compare, sketcher=sketcher, block=block, scratch=scratch)
 
     reach = 1

@@ -7,7 +7,6 @@ component keeps the line that comes first in the corpus.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,19 @@ from pyspark.sql import functions as F
 
 from starlens.llm import arrays
 from starlens.llm.arrays import Ragged
-from starlens.llm.banding import BlockSize, similar_components
-from starlens.llm.tasks import is_blank, row_identity, settle, valid_text, with_outputs, without
+from starlens.llm.banding import BlockSize, first_groups, similar_components
+from starlens.llm.buckets import shared_buckets
+from starlens.llm.tasks import (
+    is_blank,
+    row_identity,
+    settle,
+    slices,
+    valid_text,
+    with_outputs,
+    without,
+)
 from starlens.llm.verification import Sketcher
+from starlens.operators.reshape import union_all
 from starlens.sources.workspace import scratch_folder
 
 # Every character yields a hash that is read once per register, so a slice must stay in the cache.
@@ -69,25 +78,44 @@ def dedup_lines(
     """
     with scratch_folder(docs.sparkSession) as scratch:
         lines = settle(_distinct_lines(docs, sketcher), scratch)
-        places = lines.select("node", "place")
-        fetch = partial(_fetch, places=places, docs=docs, sketcher=sketcher)
-        forest = similar_components(lines, fetch, sketcher, block, scratch)
-        keepers = settle(
-            places.join(forest.hint("shuffle_hash"), "node", "left")
-            .groupBy(F.coalesce("root", "node"))
-            .agg(F.min("place").alias("place"))
-            .groupBy("place.document")
-            .agg(F.collect_list("place.number").alias("numbers"))
-        )
+        members = settle(shared_buckets(lines, sketcher), scratch)
+        rivals = settle(lines.drop("signature").join(first_groups(members), "node"), scratch)
+        texts = _with_text(rivals, docs, sketcher)
+        forest = similar_components(members, texts, sketcher, block, scratch)
+        keepers = settle(_keepers(lines, rivals, forest))
     return _rewritten(docs, keepers)
 
 
+def _keepers(lines: DataFrame, rivals: DataFrame, forest: DataFrame) -> DataFrame:
+    """The ``numbers`` of each document's lines that stay. Only those in a shared bucket compete."""
+    winners = (
+        rivals.join(forest.hint("shuffle_hash"), "node", "left")
+        .groupBy(F.coalesce("root", "node"))
+        .agg(F.min("place").alias("place"))
+    )
+    places = union_all(
+        rows.select("place.document", F.col("place.number").alias(name))
+        for name, rows in {"line": lines, "rival": rivals, "winner": winners}.items()
+    )
+    unrivalled = F.array_except(F.collect_list("line"), F.collect_list("rival"))
+    # A document's lines lie in many tasks, so combining them before the shuffle gains nothing.
+    return (
+        places.repartition("document")
+        .groupBy("document")
+        .agg(F.concat(unrivalled, F.collect_list("winner")).alias("numbers"))
+    )
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def _signed(lines: DataFrame, sketcher: LineMinHash) -> DataFrame:
-    return with_outputs(lines, sketcher.sign, "signature binary", F.col("line"), _SLICE_BYTES)
+    def sign(batch: pa.Array) -> Sequence:
+        parts = (sketcher.sign(batch[part]) for part in slices(batch, _SLICE_BYTES))
+        return [pa.concat_arrays([signatures for (signatures,) in parts])]
+
+    return with_outputs(lines, sign, "signature binary", F.col("line"), 32 * _SLICE_BYTES)
 
 
 def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
@@ -106,18 +134,14 @@ def _distinct_lines(docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
     )
 
 
-def _fetch(
-    nodes: DataFrame, places: DataFrame, docs: DataFrame, sketcher: LineMinHash
-) -> DataFrame:
-    """The nodes with the ``text`` and ``signature`` of their lines.
+def _with_text(rivals: DataFrame, docs: DataFrame, sketcher: LineMinHash) -> DataFrame:
+    """The ``node`` and ``anchors`` of some lines, with their ``text`` and ``signature``.
 
     A signature is nearly as large as a line. Signing the few wanted lines again costs less than
     shuffling the signatures of all.
     """
-    wanted = (
-        places.join(nodes.hint("shuffle_hash"), "node")
-        .groupBy("place.document")
-        .agg(F.collect_list(F.struct("place.number", "node", "anchors")).alias("wanted"))
+    wanted = rivals.groupBy("place.document").agg(
+        F.collect_list(F.struct("place.number", "node", "anchors")).alias("wanted")
     )
     lines = (
         docs.select(row_identity().alias("document"), "text")

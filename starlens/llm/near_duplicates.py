@@ -9,7 +9,6 @@ collisions explain, estimates the similarity, and the likely pairs are verified
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from xxhash import xxh3_128_digest
 
 from starlens.llm import arrays
 from starlens.llm.arrays import Ragged
-from starlens.llm.banding import BlockSize, similar_components
+from starlens.llm.banding import BlockSize, first_groups, similar_components
+from starlens.llm.buckets import shared_buckets
 from starlens.llm.tasks import is_blank, settle, valid_text, with_outputs, without
 from starlens.llm.verification import Sketcher
 from starlens.sources.workspace import scratch_folder
@@ -110,8 +110,9 @@ def near_duplicate_groups(
         sketched = settle(sketched, scratch)
         by_set = sketched.where(comparable).groupBy("digest", "signature")
         sets = settle(by_set.agg(F.min("doc_id").alias("node")), scratch)
-        fetch = partial(_fetch, sets=sets, texts=texts, scratch=scratch)
-        forest = similar_components(sets, fetch, sketcher, block, scratch)
+        members = settle(shared_buckets(sets, sketcher), scratch)
+        wanted = settle(sets.drop("digest").join(first_groups(members), "node"), scratch)
+        forest = similar_components(members, _with_text(texts, wanted), sketcher, block, scratch)
         component = f"if({comparable}, coalesce(root, node), doc_id) AS component_id"
         return settle(
             sketched.join(sets.join(forest, "node", "left"), "digest", "left")
@@ -120,9 +121,7 @@ def near_duplicate_groups(
         )
 
 
-def _fetch(nodes: DataFrame, sets: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
-    """The nodes with the ``signature`` and ``text`` of their documents."""
-    wanted = settle(sets.drop("digest").join(nodes.hint("shuffle_hash"), "node"), scratch)
+def _with_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return (
         texts.where(~is_blank(F.col("text")))
         .withColumnRenamed("doc_id", "node")
