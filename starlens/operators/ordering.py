@@ -33,9 +33,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         f"int(shiftright(_place, {_POSITION_BITS})) AS _slice",
         f"(_place & {2**_POSITION_BITS - 1}) + 1 AS _number",
     )
-    (rows_before,) = _in_earlier_slices(placed, F.count("*"))
-    number = (F.col("_number") + rows_before).alias(name)
-    return placed.select(number, *map(quoted, rows.columns))
+    number = F.col("_number")
+    # Nothing was shuffled after slicing, so here one partition is one slice.
+    if placed.rdd.getNumPartitions() > 1:
+        (rows_before,) = _in_earlier_slices(placed, F.count("*"))
+        number += rows_before
+    return placed.select(number.alias(name), *map(quoted, rows.columns))
 
 
 def running_total(
@@ -104,11 +107,12 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _in_earlier_slices(sliced: DataFrame, *sums: Column) -> list[Column]:
-    """For each aggregate, its total over the slices before a row's own."""
-    slice_count = sliced.rdd.getNumPartitions()
-    if slice_count <= 1:
-        return [F.lit(0) for _ in sums]
+    """For each aggregate, its total over the slices before a row's own.
+
+    Only the rows tell how many slices there are: after a window, one partition may hold several.
+    """
     summary = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*sums).collect()}
+    slice_count = max(summary, default=0) + 1
     per_slice = [summary.get(index, [0] * len(sums)) for index in range(slice_count)]
     return [
         F.expr(f"array({', '.join(map(str, accumulate(values, initial=0)))})[_slice]")

@@ -79,6 +79,22 @@ def test_numbers_and_running_totals_cross_slices(spark):
     assert_same_rows(running_total(rows, [F.desc("value"), "key"], "value", "n", "sum"), expected)
 
 
+@pytest.mark.parametrize("partition_bytes", ["24k", "128k"])
+def test_running_totals_cross_slices_that_share_a_partition(spark, partition_bytes):
+    # Many small blocks compress badly, so the first shuffle is larger than the window's.
+    rows = spark.range(0, 6000, 1, 50).selectExpr("id * 7919 % 6000 AS key", "id % 2 AS odd")
+    merging = {
+        "spark.sql.shuffle.partitions": "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+    }
+    expected = [(key, key % 2, key + 1, (key + 1) // 2) for key in range(6000)]
+    with settings(spark, merging):
+        assert_same_rows(running_total(rows, ["key"], "odd", "n", "sum"), expected)
+
+
 def test_dense_ranks_cross_slices_and_long_ties(spark):
     rng = random.Random(4)
     data = [
