@@ -25,6 +25,7 @@ from starlens.plans.loading.star_files import write_star_csv
 from starlens.plans.modelling.assembly import build_star
 from starlens.plans.validation.integrity import ValidationError, failed_checks
 from starlens.plans.validation.totals import table_totals
+from starlens.session import with_small_splits
 from starlens.sources.files import Folder, new_run_id
 from starlens.sources.json_exports import ExportFormat, read_json_export
 from starlens.sources.schemas import FORECAST_RECORD, MODEL, SALES_RECORD, Table
@@ -38,6 +39,8 @@ logger = logging.getLogger(__name__)
 SALES_FILES = "[Ss]ales*"
 FORECAST_FILES = "[Ff]orecast*"
 
+# A task keeps the distinct rows of its split in memory while it removes copies.
+_SPLIT_BYTES = 16 * 2**20
 _NEEDS_ATTENTION = {*REJECT_REASONS, "flagged", "color_mismatch"}
 _SUMMARY = f"table_name string, row_count bigint, column_count int, total {TOTAL}, written boolean"
 
@@ -95,7 +98,7 @@ def attempt_etl(
     """Like ``run_etl``, but a star that fails the gate is described instead of raising."""
     with _run_log(spark, output) as log:
         log.add("extract", source=source)
-        sales, forecast = _extract(spark, source, export_format)
+        sales, forecast = _extract(with_small_splits(spark, _SPLIT_BYTES), source, export_format)
         steps = {
             "audit": partial(_audit_cleaning, log, sales, forecast),
             "star": partial(build_star, valid_lines(sales), forecast),

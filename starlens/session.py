@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The library itself accepts any session."""
+"""Spark sessions for the command line, tests and loads. The library itself accepts any session."""
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +20,25 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# So many tiny files may share a split, as under Spark's default sizes.
+_FILES_PER_SPLIT = 32
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with settings that suit these jobs. Master and resources are left to the caller."""
     return SparkSession.builder.appName("starlens").config(map=_SETTINGS)
+
+
+def with_small_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A sibling session with the same settings, whose tasks read ``split_bytes`` at most.
+
+    Spark sizes a scan's tasks by the bytes on disk. Wide, repetitive rows take some twenty times
+    that in the hash table or shuffle buffer behind the scan. The given session stays as it is.
+    """
+    # Unlike newSession, a clone also keeps the settings that conf.set refuses to copy.
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    split_bytes = min(split_bytes, spark._jconf.filesMaxPartitionBytes())
+    open_cost = min(split_bytes // _FILES_PER_SPLIT, spark._jconf.filesOpenCostInBytes())
+    sibling.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    sibling.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    return sibling
