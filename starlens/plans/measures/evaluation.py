@@ -1,6 +1,7 @@
 """Any selection of the eleven measures, for a caller's own grouping and slicers."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -74,14 +75,15 @@ def evaluate(
         parts.append(prior_year_sales(star, by, slicers))
     if "forecast" in inputs:
         parts.append(star.forecast_by(by, slicers))
-    groups = _merge(parts, by)
+    merge = partial(_merge, by=by, tasks=star.tasks_for(by))
+    groups = merge(parts)
 
     if "years" in inputs:
         year_by = _other_than(by, "calendar_year")
         years = sales_for_years(summed, year_by, [year, year - 1], remaining)
         years = years.toDF(*year_by, "year_sales", "base_year_sales")
         by_year = "calendar_year" in by
-        groups = attach_totals(groups, years, year_by) if by_year else _merge([*parts, years], by)
+        groups = attach_totals(groups, years, year_by) if by_year else merge([*parts, years])
     return groups.select(*by, *(MEASURES[name].formula().alias(name) for name in measures))
 
 
@@ -102,7 +104,10 @@ def _other_than(by: Sequence[str], left_out: str) -> list[str]:
     return [name for name in by if name != left_out]
 
 
-def _merge(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+def _merge(parts: Sequence[DataFrame], by: Sequence[str], tasks: int | None) -> DataFrame:
     """Full-outer-join tables of one row per group, all in one shuffle."""
     rows = union_all(parts)
+    if tasks:
+        # No part repeats a group, so grouping ahead of the shuffle would only fill memory.
+        rows = rows.repartition(tasks, *by)
     return rows.groupBy(*by).agg(*(F.expr(f"max({c}) AS {c}") for c in rows.columns if c not in by))

@@ -36,6 +36,7 @@ def prior_year_sales(star: Star, by: Sequence[str], slicers: Slicers | None = No
     )
     return (
         star.booked()
+        .clustered_for(other_by, slicers)
         .lines("calendar_date", *other_by, slicers=without(slicers, ATTRIBUTES["date"]))
         .selectExpr("calendar_date AS sold_on", *other_by, "sales_amount")
         .join(broadcast_calendar(earlier_days), "sold_on")

@@ -5,7 +5,7 @@ kept per country, brand and year, so it is reached through those three values in
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from threading import Lock
 from typing import Self
 
@@ -16,6 +16,7 @@ from starlens.functions.dates import CALENDAR_ATTRIBUTES
 from starlens.functions.money import total
 from starlens.operators import joins
 from starlens.operators.joins import fits_broadcast, join_groups, lookup, within_range
+from starlens.operators.partitions import fan_out, tasks_for
 from starlens.sources.csv_tables import find_csv, read_csv
 from starlens.sources.files import Folder
 from starlens.sources.schemas import MART, MODEL, Layout
@@ -63,6 +64,11 @@ def attributes_of(dimension: str, names: Iterable[str]) -> list[str]:
     return [name for name in names if name in ATTRIBUTES[dimension]]
 
 
+def fine_dimensions(names: Collection[str]) -> list[str]:
+    """The dimensions that give a grouping by these attributes ever more groups as they grow."""
+    return [dimension for dimension, fine in _FINE_ATTRIBUTES.items() if not fine.isdisjoint(names)]
+
+
 def without(slicers: Slicers | None, names: Collection[str]) -> Slicers:
     """The slicers with those on the given attributes cleared."""
     return {name: values for name, values in (slicers or {}).items() if name not in names}
@@ -146,6 +152,28 @@ class Star:
         """The star with only the sales rows whose amount is above 0."""
         return self.where("sales_amount > 0")
 
+    def tasks_for(self, by: Collection[str]) -> int | None:
+        """The tasks that must share the groups of ``by``; None if these are few anyway."""
+        return tasks_for(self.sales, self._unfiltered._line_count) if fine_dimensions(by) else None
+
+    def clustered_for(self, by: Collection[str], slicers: Slicers | None = None) -> Self:
+        """The star with its sales dealt so that no task meets too many groups of ``by``.
+
+        Each task gets a range of products or customers, and a hot key spans several tasks. Nothing
+        moves where the join with a large dimension deals the rows anew anyway.
+        """
+        for dimension, names in self._missing([*by, *(slicers or {})]).items():
+            if dimension != "date" and not fits_broadcast(self._dimension(dimension, names)):
+                return self
+        joined = set(by) - self._resolved
+        tasks = self.tasks_for(joined)
+        if tasks is None or tasks <= self.sales.rdd.getNumPartitions():
+            return self
+        keys = [f"{dimension}_key" for dimension in fine_dimensions(joined)]
+        clustered = self.replacing(sales=self.sales.repartitionByRange(tasks, *keys, "sales_key"))
+        clustered._unfiltered = self._unfiltered
+        return clustered
+
     def members(
         self, dimension: str, attributes: Sequence[str], slicers: Slicers | None = None
     ) -> DataFrame:
@@ -190,7 +218,7 @@ class Star:
                     .join(table, "_key", "left")
                     .transform(apply_slicers, slicers)
                 )
-        return self.booked().lines(*attributes, slicers=slicers)
+        return self.booked().clustered_for(attributes, slicers).lines(*attributes, slicers=slicers)
 
     def sales_by(self, by: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
         """Total ``sales`` per group with lines; without ``by``, one row for everything."""
@@ -227,10 +255,14 @@ class Star:
             shared: self.members(dimension, [shared, *attributes_of(dimension, by)], slicers)
             for dimension, shared in FORECAST_GRAIN.items()
         }
-        entries = self.forecast_entries()
-        if any(fine.isdisjoint(by) for fine in _FINE_ATTRIBUTES.values()):
-            for shared, members in visible.items():
-                entries = entries.join(members, shared)
+        entries, fine = self.forecast_entries(), fine_dimensions(by)
+        if len(fine) < len(_FINE_ATTRIBUTES):
+            for dimension, shared in FORECAST_GRAIN.items():
+                if dimension not in fine:
+                    entries = entries.join(visible[shared], shared)
+            for dimension in fine:
+                shared, own = FORECAST_GRAIN[dimension], attributes_of(dimension, by)
+                entries = fan_out(visible[shared], stage(entries), shared, spread_by=own)
         else:
             groups = self.sales_by(by, slicers).select(*by)
             for shared, members in visible.items():
@@ -252,6 +284,10 @@ class Star:
         sales = self.sales_by(names, slicers).withColumnRenamed("sales", "sales_amount")
         return self.replacing(resolved=names, sales=checkpoint(sales))
 
+    @cached_property
+    def _line_count(self) -> int:
+        return self.sales.count()
+
     def _find_hot_keys(self, dimension: str, slicers: Slicers | None) -> DataFrame:
         """The fact's hot keys of a dimension, sampled once for each choice of days."""
         days = {name: tuple(slicers[name]) for name in attributes_of("date", slicers or {})}
