@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.dates import parse_month_day_year
@@ -71,14 +71,24 @@ class RedundancyCheck(NamedTuple):
     dropped: bool
 
 
-def drop_redundant_column(rows: DataFrame, column: str, twin: str) -> RedundancyCheck:
+def redundancy_counts(column: str, twin: str) -> dict[str, Column]:
+    """The aggregates that tell whether ``column`` only repeats ``twin``."""
+    return {"checked": F.count("*"), "equal": F.count_if(F.col(column) == F.col(twin))}
+
+
+def drop_redundant_column(
+    rows: DataFrame, column: str, twin: str, known_counts: Mapping[str, int] | None = None
+) -> RedundancyCheck:
     """Drop ``column`` only if it equals ``twin`` on every row; any null is a mismatch.
 
-    Rows without the column pass unchanged. This runs a job, as the schema depends on the data.
+    Rows without the column pass unchanged. This runs a job, as the schema depends on the data,
+    unless an earlier pass over the rows took their ``redundancy_counts``.
     """
     if column not in rows.columns:
         return RedundancyCheck(rows, rows.count(), 0, False)
-    checked, equal = rows.agg(F.count("*"), F.count_if(F.col(column) == F.col(twin))).first()
+    counts = redundancy_counts(column, twin)
+    found = known_counts or dict(zip(counts, rows.agg(*counts.values()).first()))
+    checked, equal = found["checked"], found["equal"]
     redundant = checked == equal
     kept = rows.drop(column) if redundant else rows
     return RedundancyCheck(kept, checked, checked - equal, redundant)

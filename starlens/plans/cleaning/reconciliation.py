@@ -1,11 +1,16 @@
 """An account of what cleaning did with every row that was read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.reshape import stack
 from starlens.plans.cleaning.sales import REJECT_REASONS, reject_reason
 from starlens.sources.schemas import DEMOGRAPHICS
+from starlens.sources.tables import local_table
+
+Counts = Mapping[str, int]
 
 _INTAKE = {"read": "coalesce(sum(copies), 0)", "duplicate": "coalesce(sum(copies - 1), 0)"}
 _SALES_METRICS = {
@@ -17,18 +22,44 @@ _SALES_METRICS = {
 _FORECAST_METRICS = {**_INTAKE, "kept": "count(*)", "flagged": "count_if(needs_review)"}
 
 
-def reconcile_rows(tidied_sales: DataFrame, tidied_forecast: DataFrame) -> DataFrame:
+def with_reason(tidied_sales: DataFrame) -> DataFrame:
+    """Add the ``reason`` for which cleaning drops a row; null for a valid one."""
+    return tidied_sales.withColumn("reason", reject_reason(F.col("order_date")))
+
+
+def sales_metrics() -> dict[str, Column]:
+    """The aggregates that account for tidied distinct sales rows ``with_reason``."""
+    return {metric: F.expr(count) for metric, count in _SALES_METRICS.items()}
+
+
+def forecast_metrics() -> dict[str, Column]:
+    """The aggregates that account for tidied distinct forecast rows."""
+    return {metric: F.expr(count) for metric, count in _FORECAST_METRICS.items()}
+
+
+def reconcile_rows(
+    tidied_sales: DataFrame,
+    tidied_forecast: DataFrame,
+    known_counts: Mapping[str, Counts] | None = None,
+) -> DataFrame:
     """A ``row_count`` per ``dataset`` and ``metric``, from both exports' tidied distinct rows.
 
-    Rows read always equal duplicates plus rejects plus rows kept.
+    Rows read always equal duplicates plus rejects plus rows kept. A dataset isn't read again if
+    ``known_counts`` holds its metrics from an earlier pass.
     """
-    sales = tidied_sales.withColumn("reason", reject_reason(F.col("order_date")))
-    return _count(sales, "sales", _SALES_METRICS).union(
-        _count(tidied_forecast, "forecast", _FORECAST_METRICS)
+    known = known_counts or {}
+    return _count(with_reason(tidied_sales), "sales", _SALES_METRICS, known.get("sales")).union(
+        _count(tidied_forecast, "forecast", _FORECAST_METRICS, known.get("forecast"))
     )
 
 
-def _count(rows: DataFrame, dataset: str, metrics: dict[str, str]) -> DataFrame:
+def _count(
+    rows: DataFrame, dataset: str, metrics: dict[str, str], known: Counts | None
+) -> DataFrame:
+    if known:
+        cells = [(dataset, metric, known[metric]) for metric in metrics]
+        ddl = "dataset string, metric string, row_count bigint"
+        return local_table(rows.sparkSession, cells, ddl)
     counts = rows.selectExpr(*(f"{count} AS {metric}" for metric, count in metrics.items()))
     cells = [(f"'{dataset}'", f"'{metric}'", metric) for metric in metrics]
     return counts.select(stack(["dataset", "metric", "row_count"], cells))

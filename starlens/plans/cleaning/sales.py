@@ -5,7 +5,7 @@ They are removed first, on the raw values: rows that only become equal through c
 different records and all stay.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from starlens.operators.columns import (
     fill_unknown,
     filter_positive,
     parse_dates,
+    redundancy_counts,
     standardize_types,
     trim_text,
 )
@@ -96,9 +97,16 @@ def rejected_rows(export: DataFrame) -> DataFrame:
     return distinct_rows(export.where(reason.isNotNull())).withColumn("reason", reason)
 
 
-def check_color(trimmed_rows: DataFrame) -> RedundancyCheck:
+def color_counts() -> dict[str, Column]:
+    """The aggregates over trimmed rows that ``check_color`` judges by."""
+    return redundancy_counts("color", "subcategory")
+
+
+def check_color(
+    trimmed_rows: DataFrame, known_counts: Mapping[str, int] | None = None
+) -> RedundancyCheck:
     """Whether ``color`` only ever repeats the subcategory, as it does when it is mis-mapped."""
-    return drop_redundant_column(trimmed_rows, "color", "subcategory")
+    return drop_redundant_column(trimmed_rows, "color", "subcategory", known_counts)
 
 
 def without_redundant_color(export: DataFrame) -> DataFrame:

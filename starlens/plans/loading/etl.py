@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from starlens.concurrency import run_together
 from starlens.functions.money import TOTAL
 from starlens.plans.cleaning.forecast import tidy_forecast
-from starlens.plans.cleaning.reconciliation import reconcile_rows
+from starlens.plans.cleaning.reconciliation import (
+    Counts,
+    forecast_metrics,
+    reconcile_rows,
+    sales_metrics,
+    with_reason,
+)
 from starlens.plans.cleaning.sales import (
     REJECT_REASONS,
     check_color,
+    color_counts,
     distinct_rows,
     tidy,
     valid_lines,
@@ -30,7 +37,7 @@ from starlens.sources.files import Folder, new_run_id
 from starlens.sources.json_exports import ExportFormat, read_json_export
 from starlens.sources.schemas import FORECAST_RECORD, MODEL, SALES_RECORD, Table
 from starlens.sources.tables import local_table
-from starlens.sources.workspace import stage
+from starlens.sources.workspace import stage_with_totals
 from starlens.star import Star
 
 logger = logging.getLogger(__name__)
@@ -98,12 +105,10 @@ def attempt_etl(
     """Like ``run_etl``, but a star that fails the gate is described instead of raising."""
     with _run_log(spark, output) as log:
         log.add("extract", source=source)
-        sales, forecast = _extract(with_small_splits(spark, _SPLIT_BYTES), source, export_format)
-        steps = {
-            "audit": partial(_audit_cleaning, log, sales, forecast),
-            "star": partial(build_star, valid_lines(sales), forecast),
-        }
-        star = run_together(spark, steps)["star"]
+        small = with_small_splits(spark, _SPLIT_BYTES)
+        sales, forecast, counted = _extract(small, source, export_format)
+        _audit_cleaning(log, sales, forecast, counted)
+        star = build_star(valid_lines(sales), forecast)
         steps = {"tables": partial(_describe, log, star), "failures": partial(_validate, log, star)}
         tables, failures = run_together(spark, steps).values()
         if not failures:
@@ -120,8 +125,8 @@ def attempt_etl(
 
 def _extract(
     spark: SparkSession, source: str, export_format: ExportFormat
-) -> tuple[DataFrame, DataFrame]:
-    """Parse both exports once and stage their distinct, tidied rows."""
+) -> tuple[DataFrame, DataFrame, dict[str, Counts]]:
+    """Parse both exports once, stage their distinct, tidied rows and count these on the way."""
 
     def distinct(pattern: str, record: Table) -> DataFrame:
         return distinct_rows(read_json_export(spark, f"{source}/{pattern}", record, export_format))
@@ -129,17 +134,25 @@ def _extract(
     staged = run_together(
         spark,
         {
-            "sales": lambda: stage(tidy(distinct(SALES_FILES, SALES_RECORD))),
-            "forecast": lambda: stage(tidy_forecast(distinct(FORECAST_FILES, FORECAST_RECORD))),
+            "sales": lambda: stage_with_totals(
+                with_reason(tidy(distinct(SALES_FILES, SALES_RECORD))),
+                sales_metrics() | color_counts(),
+            ),
+            "forecast": lambda: stage_with_totals(
+                tidy_forecast(distinct(FORECAST_FILES, FORECAST_RECORD)), forecast_metrics()
+            ),
         },
     )
-    return staged["sales"], staged["forecast"]
+    (sales, sales_counts), (forecast, forecast_counts) = staged.values()
+    return sales, forecast, {"sales": sales_counts, "forecast": forecast_counts}
 
 
-def _audit_cleaning(log: RunLog, sales: DataFrame, forecast: DataFrame) -> None:
-    counts = reconcile_rows(sales, forecast).collect()
+def _audit_cleaning(
+    log: RunLog, sales: DataFrame, forecast: DataFrame, counted: dict[str, Counts]
+) -> None:
+    counts = reconcile_rows(sales, forecast, counted).collect()
     # Color reaches no table. If it stops repeating the subcategory, it may be worth modelling.
-    color = "sales", "color_mismatch", check_color(sales).mismatches
+    color = "sales", "color_mismatch", check_color(sales, counted["sales"]).mismatches
     for dataset, metric, rows in [*counts, color]:
         level = logging.WARNING if rows and metric in _NEEDS_ATTENTION else logging.INFO
         log.add("clean", level, dataset=dataset, metric=metric, row_count=rows)

@@ -34,19 +34,20 @@ def build_star(lines: DataFrame, forecast: DataFrame) -> Star:
         lines.sparkSession,
         {
             "sales": lambda: with_sales_keys(priced_lines(lines)),
-            "date": lambda: checkpoint(date_dimension(lines, forecast)),
             "product": lambda: checkpoint(product_dimension(lines)),
             "customer": lambda: checkpoint(customer_dimension(lines)),
             "plan": lambda: forecast_tables(lines, forecast),
         },
     )
     plan = tables.pop("plan")
+    plan["date"] = checkpoint(plan["date"])
     return Star.of(**tables, **plan)
 
 
 def forecast_tables(lines: DataFrame, forecast: DataFrame) -> dict[str, DataFrame]:
-    """The ``forecast`` fact and the two shared dimensions that it points at."""
+    """The ``forecast`` fact and the three dimensions that it shares with the sales."""
     sold = markets(lines)
+    outer_days = sold.selectExpr("explode(array(first_date, last_date)) AS order_date")
     shared = run_together(
         lines.sparkSession,
         {
@@ -54,7 +55,10 @@ def forecast_tables(lines: DataFrame, forecast: DataFrame) -> dict[str, DataFram
             "brand": lambda: brand_dimension(sold, forecast),
         },
     )
-    return shared | {"forecast": forecast_fact(forecast, **shared)}
+    return shared | {
+        "date": date_dimension(outer_days, forecast),
+        "forecast": forecast_fact(forecast, **shared),
+    }
 
 
 def planning_star(lines: DataFrame, forecast: DataFrame) -> Star:

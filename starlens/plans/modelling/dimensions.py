@@ -39,8 +39,14 @@ def _first_seen(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def markets(lines: DataFrame) -> DataFrame:
-    """All that the country and brand dimensions need of the lines, from a single pass."""
-    return checkpoint(_first_seen(lines, "continent", "country_region", "brand"))
+    """All that the country, brand and date dimensions need of the lines, from a single pass."""
+    return checkpoint(
+        lines.groupBy("continent", "country_region", "brand").agg(
+            F.min(SOURCE_ORDER).alias(SOURCE_ORDER),
+            F.min("order_date").alias("first_date"),
+            F.max("order_date").alias("last_date"),
+        )
+    )
 
 
 def countries(lines: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from starlens.functions.text import quoted
 from starlens.operators.joins import lookup
 from starlens.operators.ordering import running_total
 from starlens.sources.schemas import SOURCE_ORDER, Field, Table
-from starlens.sources.workspace import stage
+from starlens.sources.workspace import stage, stage_with_totals
 
 ExportFormat = Literal["array", "lines"]
 
@@ -79,7 +79,7 @@ def read_json_export(
     if export_format == "array" and totals.files < n_files:
         raise ExportError(f"empty export file: {_unread_file(spark, path, files)}")
     if totals.records:
-        _require(spark, path, [field.label for field in record.required if not totals[field.name]])
+        _require(spark, path, totals.always_null)
 
     numbers = files.select("file_path", "file_number")
     rows = lookup(parsed.where("is_record"), numbers, "file_path", spread_by="place")
@@ -141,23 +141,29 @@ def _require(spark: SparkSession, path: str, labels: list[str]) -> None:
 
 
 def _judge(parsed: DataFrame, record: Table, sound: Column) -> _Reading:
-    """Number the files in path order, count their values, and name the first that is unsound."""
-    counts = {"records": F.count_if("is_record")} | {name: F.count(name) for name in record.columns}
-    files = stage(
+    """Number the files in path order; name the first unsound one and the fields without a value."""
+    # One complete record vouches for all fields, which saves reading every value back to count it.
+    filled = [f"{field.name} IS NOT NULL" for field in record.required]
+    complete = parsed.where(" AND ".join(["is_record", *filled]))
+    doubted = record.required if complete.isEmpty() else []
+    counts = {"records": F.count_if("is_record")}
+    counts |= {field.name: F.count(field.name) for field in doubted}
+    files, totals = stage_with_totals(
         parsed.groupBy("file_path")
         .agg(
             sound.alias("sound"),
             F.max("place").alias("last_place"),
             *(count.alias(name) for name, count in counts.items()),
         )
-        .withColumn("file_number", F.row_number().over(Window.orderBy("file_path")))
+        .withColumn("file_number", F.row_number().over(Window.orderBy("file_path"))),
+        {
+            "files": F.count("*"),
+            "invalid": F.expr("min(if(NOT sound, file_path, NULL))"),
+            **{name: F.sum(name) for name in counts},
+        },
     )
-    totals = files.selectExpr(
-        "count(*) AS files",
-        "min(file_path) FILTER (WHERE NOT sound) AS invalid",
-        *(f"sum({name}) AS {name}" for name in counts),
-    )
-    return _Reading(parsed, files, totals.first())
+    always_null = [field.label for field in doubted if not totals[field.name]]
+    return _Reading(parsed, files, Row(**totals, always_null=always_null))
 
 
 def _read_arrays(spark: SparkSession, path: str, record: Table) -> _Reading:

@@ -8,10 +8,10 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starlens.sources.files import new_run_id
 
@@ -65,3 +65,13 @@ def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
     path = f"{within}/{new_run_id()}" if within else work_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_with_totals(rows: DataFrame, totals: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    """``stage`` the rows, and take the named aggregates over them while they are written.
+
+    Spark counts only one attempt of each writing task, so a retry doesn't change the totals.
+    """
+    seen = Observation()
+    staged = stage(rows.observe(seen, *(total.alias(name) for name, total in totals.items())))
+    return staged, seen.get

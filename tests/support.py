@@ -1,11 +1,14 @@
-"""Comparing results, and changing settings for the length of a test."""
+"""Comparing results, measuring jobs, and changing settings for the length of a test."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.catalog import with_dependencies
@@ -36,6 +39,33 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class StageRows(NamedTuple):
+    """The rows that a stage read from files, and those that it wrote to a shuffle."""
+
+    read: int
+    shuffled: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[StageRows]]:
+    """A list that gets the block's stages when the block ends."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # In a long session Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = store.lastStageAttempt(number)
+            stages.append(StageRows(stage.inputRecords(), stage.shuffleWriteRecords()))
+    assert stages
+
+
 def frame(spark: SparkSession, ddl: str, rows: Iterable) -> DataFrame:
     """Test rows spread over several partitions. Rows of one column may be bare values."""
     records = [row if isinstance(row, tuple) else (row,) for row in rows]
