@@ -59,7 +59,8 @@ def lookup(
         return rows.join(table, key, "left")
 
     sample_from = rows if sample_from is None else sample_from
-    hot_keys = F.broadcast(known_hot_keys() if known_hot_keys else find_hot_keys(sample_from, key))
+    found = known_hot_keys() if known_hot_keys else find_hot_keys(sample_from, key)
+    hot_keys = F.broadcast(found.select(key, "_pieces"))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -70,18 +71,23 @@ def lookup(
     return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def find_hot_keys(rows: DataFrame, key: str, *other_keys: str) -> DataFrame:
     """The keys that are worth cutting up, each with ``_pieces`` in proportion to its rows.
 
     The pieces add up to a fixed multiple of the shuffle partitions, which bounds this table. It
     comes from a sample, so it is checkpointed: both sides of a join must see the same one.
+
+    The same scan serves ``other_keys`` of the same type. Their values stand under ``key`` too, and
+    ``_column`` says which column a value is hot in.
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get(_ADAPTIVE_PARTITIONS, conf.get("spark.sql.shuffle.partitions")))
-    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    keys = [key, *other_keys]
+    sample = rows.select(keys).sample(fraction=_SAMPLE_FRACTION, seed=0)
+    counts = sample.unpivot([], keys, "_column", key).groupBy("_column", key).count()
+    share = F.col("count") * len(keys) / counts.agg(F.sum("count")).scalar()
     pieces = (share * partitions * _PIECES_PER_PARTITION).cast("int")
-    return checkpoint(counts.select(key, pieces.alias("_pieces")).where("_pieces > 1"))
+    return checkpoint(counts.select("_column", key, pieces.alias("_pieces")).where("_pieces > 1"))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

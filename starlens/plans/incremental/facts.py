@@ -1,6 +1,6 @@
 """Bring stored facts up to date from a new export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starlens.functions.money import total
@@ -9,17 +9,45 @@ from starlens.plans.cleaning.sales import clean_sales_export
 from starlens.plans.incremental.dimensions import continue_keys
 from starlens.plans.modelling.facts import sales_fact
 from starlens.sources.store import TableStore, Update
+from starlens.sources.workspace import stage_with_totals
 
 _CELL = ["country_region", "brand", "forecast_year"]
 _ENTRY = [*_CELL, "forecast"]
 _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _ENTRY)
+_STARTS_TASK = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
 
 
-def export_fingerprint(export: DataFrame) -> str:
-    """An id that follows an export's content, whatever its path or its split into files."""
-    all_rows_hash = f"hex(bit_xor({row_hash(export.columns)}))"
-    rows, digest = export.selectExpr("count(*)", all_rows_hash).first()
-    return f"{rows}-{digest}"
+def export_fingerprint(export: DataFrame, observed: dict | None = None) -> str:
+    """An id that follows an export's content, whatever its path or its split into files.
+
+    Totals ``observed`` during another scan save reading the export. Ahead of a shuffle, Spark
+    adds up every attempt of a task, so they only serve if each of their ``tasks`` ran once.
+    """
+    is_exact = observed and len(observed["tasks"]) == len(set(observed["tasks"]))
+    content = observed if is_exact else _hashed(export).agg(*_content_totals()).first()
+    return f"{content['rows']}-{content['digest']}"
+
+
+def _hashed(export: DataFrame) -> DataFrame:
+    return export.withColumn("_hash", F.expr(row_hash(export.columns)))
+
+
+def _content_totals() -> list[Column]:
+    return [F.count("*").alias("rows"), F.hex(F.bit_xor("_hash")).alias("digest")]
+
+
+def stage_sales_export(export: DataFrame) -> tuple[DataFrame, str]:
+    """The staged clean lines of a raw export and its fingerprint, from a single scan."""
+    seen = Observation()
+    watched = (
+        _hashed(export)
+        .withColumn("_task", F.expr(f"if({_STARTS_TASK}, spark_partition_id(), NULL)"))
+        .observe(seen, *_content_totals(), F.collect_list("_task").alias("tasks"))
+        .drop("_hash", "_task")
+    )
+    lines, staged = stage_with_totals(clean_sales_export(watched), {"lines": F.count("*")})
+    # Spark discards the plan below a shuffle that turns out empty, and its observation with it.
+    return lines, export_fingerprint(export, seen.get if staged["lines"] else None)
 
 
 def sales_source(export_id: str) -> str:

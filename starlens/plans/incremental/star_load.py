@@ -38,14 +38,18 @@ def apply_exports(store: TableStore, sales: DataFrame, forecast: DataFrame) -> S
     Sales are appended, customers and forecast cells are overwritten, and the other dimensions gain
     what they lack. Each export is recognised by its content and applied only once.
     """
-    export_id = facts.export_fingerprint(sales)
-    sales_source = facts.sales_source(export_id)
     forecast_source = f"forecast export {facts.export_fingerprint(forecast)}"
-    dimension_source = f"dimensions of {sales_source}"
-    if store.has_applied(dimension_source) and store.has_applied(forecast_source):
-        return StarUpdate(export_id, {})
-
-    lines, entries = stage(clean_sales_export(sales)), stage(clean_forecast_export(forecast))
+    if store.has_applied(forecast_source):
+        # The whole pair may be a repeat, which is worth knowing before the sales are cleaned.
+        export_id = facts.export_fingerprint(sales)
+        if store.has_applied(_dimension_source(export_id)):
+            return StarUpdate(export_id, {})
+        lines = stage(clean_sales_export(sales))
+    else:
+        lines, export_id = facts.stage_sales_export(sales)
+    sales_source, dimension_source = facts.sales_source(export_id), _dimension_source(export_id)
+
+    entries = stage(clean_forecast_export(forecast))
     incoming = build_star(lines, entries)
     if failures := failed_checks(incoming):
         for check, violations in failures.items():
@@ -74,6 +78,10 @@ def apply_exports(store: TableStore, sales: DataFrame, forecast: DataFrame) -> S
     return StarUpdate(export_id, {})
 
 
+def _dimension_source(export_id: str) -> str:
+    return f"dimensions of {facts.sales_source(export_id)}"
+
+
 def _revise_forecast(update: Update, stored: DataFrame, incoming: DataFrame) -> None:
     adopted = facts.adopted_forecast(stored)
     update.replace("forecast", adopted["forecast"])

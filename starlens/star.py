@@ -115,7 +115,7 @@ class Star:
         self.table = cache(open_table)
         self._resolved = frozenset(resolved)
         self._unfiltered = self
-        self._hot_keys: dict[tuple, DataFrame] = {}
+        self._hot_keys: dict[tuple, dict[str, DataFrame]] = {}
         self._hot_keys_lock = Lock()
 
     @classmethod
@@ -188,15 +188,17 @@ class Star:
         key is unmatched, and that goes for a key that is asked for as an attribute too.
         """
         rows = self._sales_near(slicers)
-        for dimension, names in self._missing([*attributes, *(slicers or {})]).items():
+        missing = self._missing([*attributes, *(slicers or {})])
+        tables = {role: self._dimension(role, names) for role, names in missing.items()}
+        tables |= {role: _shrunk(tables[role], slicers) for role in tables if role != "date"}
+        large = [role for role in tables if role != "date" and not fits_broadcast(tables[role])]
+        for dimension, table in tables.items():
             key = f"{dimension}_key"
-            rows = rows.withColumn("_key", F.expr(key)).drop(*names)
-            table = self._dimension(dimension, names)
+            rows = rows.withColumn("_key", F.expr(key)).drop(*missing[dimension])
             if dimension == "date":
                 rows = rows.join(joins.broadcast_calendar(table), "_key", "left")
             else:
-                hot = partial(self._unfiltered._find_hot_keys, dimension, slicers)
-                table = _shrunk(table, slicers)
+                hot = partial(self._unfiltered._find_hot_keys, dimension, large, slicers)
                 rows = lookup(rows, table, "_key", spread_by="sales_key", known_hot_keys=hot)
         return apply_slicers(rows.drop("_key"), slicers)
 
@@ -288,15 +290,21 @@ class Star:
     def _line_count(self) -> int:
         return self.sales.count()
 
-    def _find_hot_keys(self, dimension: str, slicers: Slicers | None) -> DataFrame:
-        """The fact's hot keys of a dimension, sampled once for each choice of days."""
+    def _find_hot_keys(
+        self, dimension: str, large: Sequence[str], slicers: Slicers | None
+    ) -> DataFrame:
+        """The fact's hot keys of one of the ``large`` dimensions.
+
+        All of those are sampled in one scan, once for each choice of days.
+        """
         days = {name: tuple(slicers[name]) for name in attributes_of("date", slicers or {})}
-        request = dimension, *days.items()
         with self._hot_keys_lock:
-            if request not in self._hot_keys:
-                keys = self._sales_near(days).selectExpr(f"{dimension}_key AS _key")
-                self._hot_keys[request] = joins.find_hot_keys(keys, "_key")
-        return self._hot_keys[request]
+            known = self._hot_keys.setdefault(tuple(days.items()), {})
+            if keys := [f"{role}_key" for role in large if f"{role}_key" not in known]:
+                found = joins.find_hot_keys(self._sales_near(days), *keys)
+                found = found.withColumnRenamed(keys[0], "_key")
+                known |= {key: found.where(F.col("_column") == key) for key in keys}
+        return known[f"{dimension}_key"]
 
     def _sales_near(self, slicers: Slicers | None) -> DataFrame:
         """The fact, limited to the key range of the selected days where that saves reading."""
