Unpivot only disputed keys in hierarchy_conflicts

Symptom: hierarchy_conflicts shuffled about six times the size of its input.
Evidence: On 0.06 GB, 119 of 369 MB came from repeating all 255,755 product and customer descriptions once per attribute, through two shuffles of about 1.7 M rows each. Only 11,555 keys had more than one description.
Fix: The descriptions are staged, and a semi join keeps the keys that have several before they are repeated. Places and subcategories are still judged on all descriptions. The join has no broadcast hint, and Spark can split a hot key in it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 496 -> 479 s, shuffle 4.05 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.77 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2185 -> 1642 s, shuffle 25.93 -> 18.60 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 4.65 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 670 -> 776 s, shuffle 6.54 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.03 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,10 +1,14 @@
 """Members whose lines disagree about their attributes. The dimensions show only the first line."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlens.operators.joins import join_groups
 from starlens.operators.reshape import stack
 from starlens.sources.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, SOURCE_ORDER
+from starlens.sources.workspace import stage
 
 # Each child column should determine its parent column.
 DEPENDENCIES = (
@@ -15,27 +19,19 @@ DEPENDENCIES = (
     ("state_name", "country_region"),
     ("country_region", "continent"),
 )
+_KEYS = ["product_key", "customer_key"]
 
 
 def conflicting_members(lines: DataFrame) -> DataFrame:
     """Each child value with several parent values, its first parent and the lines that differ."""
-    product = ["product_key", *PRODUCT_ATTRIBUTES]
-    customer = ["customer_key", *CUSTOMER_ATTRIBUTES]
-    # Lines shrink to distinct descriptions before they are repeated per dependency. The other
-    # entity's columns are null in a description, so its dependencies fall out as null children.
-    descriptions = lines.groupingSets([product, customer], *product, *customer).agg(
-        F.expr("count(*) AS n"), F.min(SOURCE_ORDER).alias("first_line")
+    children, parents = map(list, zip(*DEPENDENCIES))
+    descriptions = stage(_descriptions(lines))
+    claims = _claims(_of_disputed_keys(descriptions), _KEYS).union(
+        _claims(descriptions, set(children).difference(_KEYS))
     )
     member = ["child_value", "dependency"]
-    claims = [
-        (f"string({child})", str(number), parent)
-        for number, (child, parent) in enumerate(DEPENDENCIES)
-    ]
-    children, parents = (F.lit(list(names)) for names in zip(*DEPENDENCIES))
     return (
-        descriptions.select(stack([*member, "parent_value"], claims), "n", "first_line")
-        .where("child_value IS NOT NULL")
-        .groupBy(*member, "parent_value")
+        claims.groupBy(*member, "parent_value")
         .agg(F.expr("sum(n) AS n"), F.expr("min(first_line) AS first_line"))
         .groupBy(*member)
         .agg(
@@ -45,11 +41,43 @@ def conflicting_members(lines: DataFrame) -> DataFrame:
         )
         .where("parent_values > 1")
         .select(
-            F.get(children, "dependency").alias("child_column"),
-            F.get(parents, "dependency").alias("parent_column"),
+            F.get(F.lit(children), "dependency").alias("child_column"),
+            F.get(F.lit(parents), "dependency").alias("parent_column"),
             "child_value",
             "parent_values",
             "first_parent",
             "other_lines",
         )
     )
+
+
+def _descriptions(lines: DataFrame) -> DataFrame:
+    """The distinct descriptions of products and customers; the other's columns are null in each."""
+    product = ["product_key", *PRODUCT_ATTRIBUTES]
+    customer = ["customer_key", *CUSTOMER_ATTRIBUTES]
+    return lines.groupingSets([product, customer], *product, *customer).agg(
+        F.expr("count(*) AS n"), F.min(SOURCE_ORDER).alias("first_line")
+    )
+
+
+def _of_disputed_keys(descriptions: DataFrame) -> DataFrame:
+    """The descriptions of keys that have several. A key with just one can't be in conflict.
+
+    A window could count them too, but would gather all descriptions of a hot key in one task.
+    """
+    keyed = descriptions.dropna(how="all", subset=_KEYS)
+    disputed = stage(keyed.groupBy(*_KEYS).count().where("count > 1").select(*_KEYS))
+    # Staged, so that no task sorts for this join and counts claims at the same time.
+    return stage(join_groups(keyed, disputed, _KEYS, "left_semi"))
+
+
+def _claims(descriptions: DataFrame, children: Collection[str]) -> DataFrame:
+    """One row per description and dependency of the given child columns, unless these are null."""
+    claims = [
+        (f"string({child})", str(number), parent)
+        for number, (child, parent) in enumerate(DEPENDENCIES)
+        if child in children
+    ]
+    return descriptions.select(
+        stack(["child_value", "dependency", "parent_value"], claims), "n", "first_line"
+    ).where("child_value IS NOT NULL")
